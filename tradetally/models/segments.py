@@ -33,12 +33,14 @@ def segment_users(events: DataFrame, rates: DataFrame, num_segments: int = 5, se
 
     Users are clustered on the standardised ln(1 + measure), so that whales do not get segments to themselves.
     """
-    users, num_users = Scratch.until_exit(events.sparkSession).keep_counted(user_measures(events, rates))
-    if num_users < 2:
+    # Single precision keeps the last digits of a sum, which depend on its order, from passing for a difference.
+    logs = {f"log_{name}": F.log1p(name).cast("float") for name in _MEASURES}
+    users, widest_range = Scratch.until_exit(events.sparkSession).keep_measured(
+        user_measures(events, rates), F.greatest(*(F.max(log) - F.min(log) for log in logs.values()))
+    )
+    if not widest_range:
         return users.withColumn("segment", F.lit(0))
 
-    # Rounding keeps the last digits of a sum, which depend on its order, from passing for a difference.
-    logs = {f"log_{name}": F.log1p(name).cast("float") for name in _MEASURES}
     points = users.withColumns(logs)
     model = Pipeline(
         stages=[

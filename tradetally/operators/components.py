@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tradetally.operators.joins import join_lookup
 from tradetally.sinks.scratch import Scratch, materialize
 
+_SHORTCUTS_PER_STEP = 2
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as given (`forward`) and reversed."""
@@ -67,12 +69,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """`node` and a `label` shared by exactly the nodes that reach one another.
 
-    Every node on a cycle is listed; other nodes are missing or alone under their label. Each pass finds the
+    Every node on a cycle with others is listed; the rest are missing or alone under their label. Each pass finds the
     lowest node upstream and the lowest downstream of every node. Where they are the same, it names the
     component. Edges between nodes that disagree on either lie on no cycle and go, which splits the rest.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep(edges.select("src", "dst"))
+        edges = scratch.keep(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
         found = edges.toDF("node", "label").limit(0)
         for seed in itertools.count():
             edges, remaining = scratch.keep_counted(_without_loose_ends(edges))
@@ -103,23 +105,24 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
 def _lowest_up_and_downstream(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Spread the lowest node along the edges in both directions at once, until nothing changes."""
     key = ["forward", "node"]
-    links = both_ways(edges).withColumnRenamed("src", "node")
-    nodes = links.select(F.explode(F.array(F.lit(True), F.lit(False))).alias("forward"), "node").distinct()
-    known, changed = nodes.withColumn("lowest", _shuffled("node", seed)), True
+    nodes = both_ways(edges).select("src").distinct()
+    # With a loop at every node, one join both passes values on and keeps them.
+    links = scratch.keep(both_ways(edges.union(nodes.select("src", "src"))).withColumnRenamed("src", "node"))
+    is_loop = F.col("node") == F.col("dst")
+    known, changed = links.where(is_loop).select(*key, _shuffled("node", seed).alias("lowest")), True
     while changed:
-        passed_on = join_lookup(links, known, key, "inner").select("forward", F.col("dst").alias("node"), "lowest")
         stepped = (
-            known.withColumn("before", F.col("lowest"))
-            .unionByName(passed_on, allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(F.min("lowest")["node"].alias("via"), F.min("before").alias("before"))
-        )
-        # Whatever reaches a node's lowest node reaches the node too. This shortcut doubles the distance covered.
-        beyond = known.withColumnRenamed("node", "via")
-        known, changed = scratch.keep_measured(
-            join_lookup(stepped, beyond, ["forward", "via"]), F.count_if(F.col("lowest") != F.col("before"))
+            join_lookup(links, known, key, "inner")
+            .groupBy("forward", "dst")
+            .agg(F.min("lowest").alias("lowest"), F.min(F.when(is_loop, F.col("lowest"))).alias("before"))
+            .withColumnRenamed("dst", "node")
         )
-        known = known.select(*key, "lowest")
+        stepped, changed = scratch.keep_measured(stepped, F.count_if(F.col("lowest") != F.col("before")))
+        # Whatever reaches a node's lowest node reaches the node too. Such shortcuts multiply the distance covered.
+        known = stepped = stepped.drop("before")
+        for _ in range(_SHORTCUTS_PER_STEP if changed else 0):
+            pointing = known.select(*key, F.col("lowest.node").alias("via"))
+            known = join_lookup(pointing, stepped.withColumnRenamed("node", "via"), ["forward", "via"]).drop("via")
 
     def lowest_where(condition: Column) -> Column:
         return F.min(F.when(condition, F.col("lowest.node")))

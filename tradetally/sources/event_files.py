@@ -10,10 +10,11 @@ from tradetally.operators.projection import compute_once
 from tradetally.schemas import EVENT_JSON_COLUMNS, EVENTS, LONG, TIMESTAMP
 from tradetally.sources.deliveries import FileFormat
 
-# RFC 4180. Spark's CSV reader repairs stray and unclosed quotes without a word, so they are ruled out first.
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A(?:{_CELL},){{{len(EVENTS) - 1}}}+{_CELL}\z"
-_CELLS_AS_TEXT = ", ".join(f"`{name}` string" for name in EVENTS.names)
+# One cell of RFC 4180 and its comma, directly after the cell before. Spark's CSV reader is no use here, as it
+# repairs stray and unclosed quotes without a word and ends a line at the character U+FFFF.
+_NEXT_CELL = r'\G("?+)((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)\1,'
+# No line holds a line end, so as an added last cell it is reached only if all before it are well quoted.
+_LAST_CELL = "\n"
 _READERS = {TIMESTAMP: event_time, LONG: integer}
 
 
@@ -28,20 +29,25 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     The reason is `shape` unless the line has exactly sixteen well-quoted cells, and otherwise the first
     column whose cell does not fit its type. Empty cells are null, and nothing is trimmed.
     """
-    line, cells = F.col("line"), F.col("cells")
-    well_shaped = F.when(line.rlike(_RECORD), line)
-    split = lines.withColumn("cells", F.from_csv(well_shaped, _CELLS_AS_TEXT, {"escape": '"'}))
-
-    values = {}
-    reason = F.when(cells.isNull(), "shape")
-    for field in EVENTS:
-        cell = values[field.name] = F.col(f"cells.{field.name}")
+    cells = F.col("cells")
+    empty, quote, doubled_quote = F.lit(""), F.lit('"'), F.lit('""')
+    ended = F.concat("line", F.lit(f",{_LAST_CELL},"))
+    texts = lines.withColumn("cells", F.regexp_extract_all(ended, F.lit(_NEXT_CELL), 2)).withColumns(
+        {
+            name: F.replace(F.nullif(F.get(cells, place), empty), doubled_quote, quote)
+            for place, name in enumerate(EVENTS.names)
+        }
+    )
+
+    typed = {}
+    reason = F.when(~F.get(cells, len(EVENTS)).eqNullSafe(_LAST_CELL), "shape")
+    for place, field in enumerate(EVENTS):
         if field.dataType in _READERS:
-            values[field.name] = _READERS[field.dataType](cell)
-            reason = reason.when(cell.isNotNull() & F.col(field.name).isNull(), field.name)
+            typed[field.name] = _READERS[field.dataType](F.col(field.name))
+            reason = reason.when((F.get(cells, place) != empty) & F.col(field.name).isNull(), field.name)
         elif field.name in EVENT_JSON_COLUMNS:
-            reason = reason.when(~is_json(cell), field.name)
-    return compute_once(split.withColumns(values), reason=reason).drop("cells")
+            reason = reason.when(~is_json(F.col(field.name)), field.name)
+    return compute_once(texts.withColumns(typed), reason=reason).drop("cells")
 
 
 EVENT_FILES = FileFormat("raw/events", r".*?\.csv", EVENTS, parse_event_lines, has_header=True)
