@@ -20,7 +20,7 @@ ODD_CELLS = [None, "null", "[]", "{}", '{"currencySymbol":"SFL"} x', '{"currency
 def odd_tables(seed: int) -> dict[str, list]:
     chance = random.Random(seed)
     return {
-        "market_events": _events(chance, 900) + _burst(),
+        "market_events": [*_events(chance, 900), *_burst(), event("0001-01-02", project_id=9, user_id="ann")],
         "exchange_rates": _rates(chance),
         "event_csv_lines": _event_lines(chance),
         "rate_json_lines": _rate_lines(chance),
@@ -81,7 +81,8 @@ def _rates(chance: random.Random) -> list[tuple]:
         (_day(chance), chance.choice([chance.choice(useless), 2.0, chance.uniform(1.5, 2.5)]), chance.choice(symbols))
         for _ in range(520)
     ]
-    return [*rows, (None, 1.0, "SFL"), (_day(chance), 90.0, "MATIC"), *((_day(chance), 3.0, "RARE") for _ in range(3))]
+    rare = [(_day(chance), 3.0, "RARE") for _ in range(3)]
+    return [*rows, *rare, (None, 1.0, "SFL"), (dt.date.min, 1.0, "SFL"), (_day(chance), 90.0, "MATIC")]
 
 
 def _event_lines(chance: random.Random) -> list[tuple]:
@@ -124,5 +125,6 @@ def _responses(chance: random.Random) -> list[tuple]:
         quotes += [chance.choice(odd_quotes)] if chance.random() < 0.2 else []
         body = chance.choice(odd_bodies) if chance.random() < 0.15 else json.dumps({"rates": quotes})
         status = chance.choice([200] * 8 + [299, 300, None])
-        rows.append((response_id, _day(chance), chance.randrange(2), START + dt.timedelta(chance.randrange(2)), status, body))
+        page = _day(chance), chance.randrange(2)
+        rows.append((response_id, *page, START + dt.timedelta(chance.randrange(2)), status, body))
     return rows

@@ -103,7 +103,8 @@ def test_heavy_users(spark, folder):
 def test_heavy_users_stand_out_among_more_users_than_the_sketch_holds(spark):
     number = F.col("id")
     user = F.when(number % 3 == 0, -1).when(number % 150 < 5, -2).when(number % 150 == 7, -3).otherwise(number)
-    events = spark.range(0, 300_000, numPartitions=7).select(F.lit(1).alias("project_id"), user.cast("string").alias("user_id"))
+    numbers = spark.range(0, 300_000, numPartitions=7)
+    events = numbers.select(F.lit(1).alias("project_id"), user.cast("string").alias("user_id"))
     assert_heavy_users_found(as_pandas(sketches.approx_heavy_users(events)), as_pandas(events))
 
 
@@ -119,7 +120,8 @@ def test_comoving_currencies_are_nearly_the_true_nearest(spark, marketplace):
 
     assert sorted(row[:2] for row in found) == [(symbol, rank) for symbol in sorted(units.index) for rank in (1, 2, 3)]
     assert all(abs(similarity - truth.at[symbol, other]) < 1e-9 for symbol, _, other, similarity in found)
-    assert np.mean([similarity >= truth[symbol].nlargest(rank).min() - 0.02 for symbol, rank, _, similarity in found]) >= 0.95
+    shortfalls = np.array([truth[symbol].nlargest(rank).min() - similarity for symbol, rank, _, similarity in found])
+    assert np.mean(shortfalls <= 0.02) >= 0.95
 
 
 def test_forecasts_beat_repeating_the_last_week(spark, marketplace):
@@ -132,7 +134,9 @@ def test_forecasts_beat_repeating_the_last_week(spark, marketplace):
     ahead = found.date.map(lambda date: (date - CUTOFF).days)
     assert len(found) == 14 * events.query("ahead < 0").project.nunique() and set(ahead) == set(range(14))
     for name, actual in actuals.items():
-        truth, naive = (np.log1p(actual.reindex(zip(found.project, lag)).fillna(0).to_numpy()) for lag in (ahead, ahead % 7 - 7))
+        truth, naive = (
+            np.log1p(actual.reindex(zip(found.project, lag)).fillna(0).to_numpy()) for lag in (ahead, ahead % 7 - 7)
+        )
         assert np.mean((np.log1p(found[name]) - truth) ** 2) <= 0.65 * np.mean((naive - truth) ** 2)
 
 
@@ -187,7 +191,8 @@ def test_recommendations_run_short_only_when_no_project_is_left(spark):
 @pytest.mark.parametrize("model", PREDICTIONS)
 def test_later_rows_do_not_change_a_prediction(spark, tmp_path, model):
     source = data_folder("sf0.01")
-    for name, earlier in {"market_events": pc.field("ts") < at(str(CUTOFF)), "exchange_rates": pc.field("date") < CUTOFF}.items():
+    filters = {"market_events": pc.field("ts") < at(str(CUTOFF)), "exchange_rates": pc.field("date") < CUTOFF}
+    for name, earlier in filters.items():
         pq.write_table(pq.read_table(f"{source}/{name}.parquet", filters=earlier)[::-1], tmp_path / f"{name}.parquet")
     assert_same_rows(model(spark, str(tmp_path)), model(spark, source))
 

@@ -77,8 +77,9 @@ def test_connected_components(spark, seed):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_strong_components(spark, seed):
-    chained_pairs = [edge for n in range(8) for edge in [(f"a{n}", f"b{n}"), (f"b{n}", f"a{n}"), (f"b{n}", f"a{n + 1}")]]
-    edges = random_edges(seed, 150, 210) + chained_pairs
+    edges = random_edges(seed, 150, 210)
+    for pair in range(8):
+        edges += [(f"a{pair}", f"b{pair}"), (f"b{pair}", f"a{pair}"), (f"b{pair}", f"a{pair + 1}")]
     found = groups_of(tuples(strong_components(frame(spark, "src string, dst string", edges))))
     assert found <= mutually_reachable(edges)
     assert found >= {group for group in mutually_reachable(edges) if len(group) > 1}

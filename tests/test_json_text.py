@@ -102,7 +102,7 @@ def texts(spark):
         parsed = strictly_parsed(text)
         return not isinstance(parsed, tuple) or len(dict(parsed)) == len(parsed)
 
-    return frame(spark, "text string", [(text,) for text in [*TRICKY, *random_texts(6000)] if has_no_repeated_name(text)])
+    return frame(spark, "text string", zip(filter(has_no_repeated_name, [*TRICKY, *random_texts(6000)])))
 
 
 def test_is_json_accepts_exactly_strict_json(texts):
@@ -114,7 +114,8 @@ def test_member_gives_scalars_as_written(texts):
     for text, found in tuples(texts.select("text", member(F.col("text"), "a"))):
         parsed = strictly_parsed(text)
         value = dict(parsed).get("a") if isinstance(parsed, tuple) else None
-        assert found == (json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None), text
+        written = json.dumps(value) if isinstance(value, bool) else value
+        assert found == (written if isinstance(written, str) else None), text
 
 
 def test_members_are_listed_with_their_types(texts):
@@ -125,7 +126,8 @@ def test_members_are_listed_with_their_types(texts):
     )
     for text, found in tuples(texts.select("text", listed)):
         parsed = strictly_parsed(text)
-        assert found == ([[name, types[type(value)]] for name, value in parsed] if isinstance(parsed, tuple) else None), text
+        expected = [[name, types[type(value)]] for name, value in parsed] if isinstance(parsed, tuple) else None
+        assert found == expected, text
 
 
 def test_parse_object_demands_one_object_with_the_declared_types(texts):

@@ -29,11 +29,12 @@ def reasons(spark, parse, lines):
 def test_text_cells_survive_a_round_trip_in_both_quoting_styles(spark):
     chance = random.Random(3)
     typed = {"ts", "project_id", "ident", "props", "nums"}
-    pieces = ['"', '""', ",", " ", "\t", "\\", "#", "\0", "￿", "NA", "07", "null", "🎲"]
-    rows = [
-        tuple(None if name in typed else "".join(chance.choices(pieces, k=chance.randrange(4))) or None for name in EVENTS.names)
-        for _ in range(500)
-    ]
+    pieces = ['"', '""', ",", " ", "\t", "\\", "#", "\0", "\uffff", "NA", "07", "null", "🎲"]
+
+    def cell(name):
+        return None if name in typed else "".join(chance.choices(pieces, k=chance.randrange(4))) or None
+
+    rows = [tuple(map(cell, EVENTS.names)) for _ in range(500)]
     lines = []
     for row in rows:
         text = io.StringIO()

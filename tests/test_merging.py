@@ -55,7 +55,8 @@ def test_merging_the_same_quotes_again_keeps_every_rate(spark, tmp_path):
         book.merge(revisions, revision=1)
     first = [("SFL", 3.0, 2.0, "updated"), ("NEW", 5.0, None, "inserted"), ("OLD", 7.0, 7.0, "kept")]
     assert_same_rows(book.merge(revisions, revision=1).drop("date"), first)
-    assert_same_rows(book.merge(revisions, revision=2).drop("date"), [(row[0], row[1], row[1], "kept") for row in first])
+    second = [(symbol, rate, rate, "kept") for symbol, rate, *_ in first]
+    assert_same_rows(book.merge(revisions, revision=2).drop("date"), second)
     with pytest.raises(ValueError, match="numbered from 1"):
         book.merge(revisions, revision=0)
 

@@ -67,7 +67,8 @@ def test_medians_of_sorted_arrays(spark):
 
 
 def test_strict_dates(spark):
-    invalid = ["2024-4-5", "2024-02-30", "2023-02-29", "0000-01-01", " 2024-01-18", "2024-04-09\n", "２０２４-04-09", None]
+    impossible = ["2024-02-30", "2023-02-29", "0000-01-01"]
+    invalid = [*impossible, "2024-4-5", " 2024-01-18", "2024-04-09\n", "２０２４-04-09", None]
     expected = dict.fromkeys(invalid) | {text: day(text) for text in ("2024-02-29", "0001-01-01", "9999-12-31")}
     assert applied(spark, strict_date, expected) == expected
 
@@ -96,8 +97,9 @@ def test_a_quote_keeps_the_day_of_its_own_offset(spark):
 
 
 def test_quote_times_need_a_t_an_offset_and_a_real_day(spark):
-    expected = {"2024-04-15T00:00:00Z": True, "2024-04-15 00:00:00Z": False, "2024-04-15T00:00:00": False}
-    assert applied(spark, is_rfc_3339, [*expected, "2024-02-30T00:00:00Z"]) == expected | {"2024-02-30T00:00:00Z": False}
+    refused = ["2024-04-15 00:00:00Z", "2024-04-15T00:00:00", "2024-02-30T00:00:00Z"]
+    expected = dict.fromkeys(refused, False) | {"2024-04-15T00:00:00Z": True}
+    assert applied(spark, is_rfc_3339, expected) == expected
 
 
 def test_days_change_at_utc_midnight_also_before_1970(spark):

@@ -70,7 +70,7 @@ def test_as_of_join(spark):
     joined = join_as_of(
         frame(spark, "key string, ts timestamp, id long", rows),
         frame(spark, "key string, ts timestamp, value long", history),
-        "key",
+        ["key"],
         "ts",
     )
 
@@ -88,7 +88,8 @@ def test_intersection_sizes_are_exact_however_elements_are_cut(spark, chunk_size
     memberships = [(element, owner) for element, its_owners in enumerate(owners) for owner in its_owners]
     shared = collections.Counter(pair for members in owners for pair in itertools.combinations(sorted(members), 2))
 
-    found = intersection_sizes(frame(spark, "user long, project long", memberships), "user", "project", chunk_size=chunk_size)
+    rows = frame(spark, "user long, project long", memberships)
+    found = intersection_sizes(rows, "user", "project", chunk_size=chunk_size)
 
     assert_same_rows(found, [(*pair, count) for pair, count in shared.items()])
 
@@ -96,7 +97,8 @@ def test_intersection_sizes_are_exact_however_elements_are_cut(spark, chunk_size
 def searched(spark, vectors, k=3):
     rows = [(str(number), list(range(len(vector))), list(vector)) for number, vector in enumerate(vectors)]
     sparse = frame(spark, "id string, axes array<long>, values array<double>", rows)
-    return tuples(neighbours.nearest_by_cosine(sparse, len(vectors[0]), k).select("id", "rank", "neighbour", "similarity"))
+    nearest = neighbours.nearest_by_cosine(sparse, len(vectors[0]), k)
+    return tuples(nearest.select("id", "rank", "neighbour", "similarity"))
 
 
 @pytest.mark.parametrize("shape", ["clustered", "pure noise", "a third alike"])

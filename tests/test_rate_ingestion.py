@@ -150,10 +150,10 @@ def test_a_missing_archive_or_an_undated_document_is_an_error(spark, tmp_path):
 def test_the_service_is_asked_once_per_day_and_again_only_after_passing_trouble(spark, tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()
-    key, answers = KEY, {MON: [(200, body(MON, SFL=1))], TUE: [None, (429, "{}"), (200, body(TUE, SFL=2))], WED: [(404, "{}")]}
+    answers = {MON: [(200, body(MON, SFL=1))], TUE: [None, (429, "{}"), (200, body(TUE, SFL=2))], WED: [(404, "{}")]}
 
     def transport(url, headers, timeout):
-        assert headers == {"X-Key": key}
+        assert headers == {"X-Key": KEY}
         date = url.removeprefix("https://rates.example.invalid/v1/exchangerate/USD?time=")
         attempt = len(list(calls.glob(f"{date}*")))
         (calls / f"{date}.{attempt}").touch()

@@ -7,6 +7,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,17 +29,24 @@ from tradetally.streaming import queries as stream_queries
 # The key is taken from the environment because arguments show up in process lists and job logs.
 KEY_VARIABLE = "TRADETALLY_API_KEY"
 
+Query = Callable[[SparkSession, str], DataFrame]
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of a session and a data folder that the `query` command can run."""
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
-        for module in (job_queries, step_queries, report_queries, model_queries, stream_queries)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """Every function of a session and a data folder that the `query` command can run."""
+    return queries_in(job_queries, step_queries, report_queries, model_queries, stream_queries)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")

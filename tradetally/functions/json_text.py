@@ -12,16 +12,18 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tradetally.schemas import STRING, schema
 
-# The tokens of RFC 8259. Quantifiers are possessive, so matching takes linear time and no stack.
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_SCALAR = rf"(?:{_STRING}|{_NUMBER}|true|false|null)"
+# The tokens of RFC 8259. Groups repeat possessively, so matching takes linear time and no stack.
+_UNESCAPED = r'[^"\\\x00-\x1f]*'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
+_STRING = rf'"{_UNESCAPED}(?:"|(?:{_ESCAPE}{_UNESCAPED})++")'
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_SCALAR_MEMBER = rf"{_STRING}: *(?:{_STRING}|{_NUMBER}|true|false|null)"
 _STRICT_QUOTING = rf"""\A(?:{_STRING}|[^"']++)*+\z"""
 
 
-def _flat_object(key: str) -> str:
+def _flat_object(member_pattern: str) -> str:
     """A pattern for a whole one-line object of scalars, which is what nearly every event cell holds."""
-    return rf'\A\{{(?:{key}{_SCALAR}(?:, *+(?=")|(?=\}})))*+\}}\z'
+    return rf'\A\{{(?:(?:{member_pattern})(?:, *(?=")|\}}\z))++\z'
 
 
 def _seal(text: Column) -> Column:
@@ -34,11 +36,15 @@ def _tag_scalars(text: Column) -> Column:
     return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|([^\s,:\[\]{}"]++)', '"$2|$1"')
 
 
+def _parses_strictly(text: Column) -> Column:
+    seal = _seal(text)
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "$[1]")
+    return text.rlike(_STRICT_QUOTING) & F.equal_null(second, seal)
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value; null for null."""
-    sealed = F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
-    one_value = text.rlike(_STRICT_QUOTING) & F.get_json_object(sealed, "$[1]").eqNullSafe(_seal(text))
-    return text.rlike(_flat_object(f"{_STRING}: *+")) | one_value
+    return text.rlike(_flat_object(_SCALAR_MEMBER)) | _parses_strictly(text)
 
 
 def member(text: Column, name: str) -> Column:
@@ -49,13 +55,13 @@ def member(text: Column, name: str) -> Column:
     """
     if not re.fullmatch(r"[\w-]+", name):
         raise ValueError(f"member names may hold letters, digits, _ and -, not {name!r}")
-    plain_value = r'(?="?+((?<=")[^"\\]++(?=")|(?<!")(?:[-+.\deE]++|true|false)))'
-    quick = F.regexp_extract(text, _flat_object(f'(?:"{name}": *+{plain_value}|{_STRING}: *+)'), 1)
+    wanted = rf'"{name}": *("?+)((?<="){_UNESCAPED}|{_NUMBER}|true|false)\1'
+    quick = F.regexp_extract(text, _flat_object(f"{wanted}|{_SCALAR_MEMBER}"), 2)
 
     tagged = F.get_json_object(_tag_scalars(text), f"$['|{name}']")
     untagged = F.get(F.regexp_extract_all(tagged, F.lit(r"(?s)(?<=\A\|).*|\A(?!null)[^|\[{]++"), 0), 0)
     may_be_there = text.contains(f'"{name}"') | text.contains("\\u")
-    return F.coalesce(F.nullif(quick, F.lit("")), F.when(may_be_there & is_json(text), untagged))
+    return F.coalesce(F.nullif(quick, F.lit("")), F.when(may_be_there & _parses_strictly(text), untagged))
 
 
 def tagged_members(text: Column) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tradetally.schemas import AMOUNT, LONG
 
-_MANTISSA = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
-_WITHOUT_EXPONENT = rf"{_MANTISSA} *+\z"
-_WITH_EXPONENT = rf"{_MANTISSA}[eE][+-]?+\d++ *+\z"
+_MANTISSA = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_WITHOUT_EXPONENT = rf"{_MANTISSA} *\z"
+_WITH_EXPONENT = rf"{_MANTISSA}[eE][+-]?\d+ *\z"
 # Zero times any power of ten, or a power of minus a million and below. Spark's cast refuses the first and
 # spends minutes rounding the second.
 _VANISHING = r"\A[^1-9eE]*+[eE]|[eE]-0*+\d{7}"
@@ -28,7 +28,7 @@ def number(text: Column) -> Column:
 
 def integer(text: Column) -> Column:
     """An optional sign and ASCII digits as a 64-bit integer; null for anything else, spaces included."""
-    return F.when(text.rlike(r"\A[+-]?+\d++\z"), text.try_cast(LONG))
+    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(LONG))
 
 
 def is_positive_finite(value: Column) -> Column:

@@ -55,7 +55,7 @@ def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5, num_f
 def _tastes(favourites: DataFrame, known: DataFrame) -> DataFrame:
     """Per favourite, every project's `standing` (they sum to 1) and `place` among its users."""
     # Votes are whole numbers so that their sums, and with them the places, do not depend on row order.
-    vote = F.ceil(F.col("say") * F.col("share") * 1e6)
+    vote = 1 + F.rint(F.col("say") * F.col("share") * 1e6).cast("long")
     of_favourite = Window.partitionBy("favourite")
     return materialize(
         join_lookup(known, favourites.select("user_id", "favourite", "say"), ["user_id"], "inner")

@@ -1,6 +1,7 @@
 """An as-of join that no busy key can overload."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,31 +12,31 @@ from tradetally.sinks.scratch import materialize
 
 
 def join_as_of(
-    rows: DataFrame, history: DataFrame, key: str, time: str, slot: dt.timedelta = dt.timedelta(minutes=10)
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], time: str, slot: dt.timedelta = dt.timedelta(minutes=10)
 ) -> DataFrame:
-    """Add the struct `latest`: the last row of `history` with the same key at or before the row's time.
+    """Add the struct `latest`: the last row of `history` with the same keys at or before the row's time.
 
     Among history rows of equal time the greatest wins. Both inputs are merged into one timeline, which is
     sorted per key and time slot, never per key. What carries over from earlier slots is worked out on one
     row per slot. No row is paired with more than one history row, however dense both are.
     """
-    entry = F.struct(time, *(name for name in history.columns if name not in (key, time)))
-    entries = history.dropna(subset=[key, time]).groupBy(key, time).agg(F.max(entry).alias("entry"))
+    entry = F.struct(time, *(name for name in history.columns if name not in (*keys, time)))
+    entries = history.dropna(subset=[*keys, time]).groupBy(*keys, time).agg(F.max(entry).alias("entry"))
     timeline = materialize(
         rows.unionByName(entries, allowMissingColumns=True).withColumn("slot", time_slot(time, slot))
     )
     is_row = F.col("entry").isNull()
 
-    earlier_slots = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slots = Window.partitionBy(*keys).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        timeline.groupBy(key, "slot")
+        timeline.groupBy(*keys, "slot")
         .agg(F.max("entry").alias("closing"), F.bool_or(is_row).alias("needed"))
         .withColumn("carried", F.max("closing").over(earlier_slots))
         .where("needed")
-        .select(key, "slot", "carried")
+        .select(*keys, "slot", "carried")
     )
-    so_far_in_slot = Window.partitionBy(key, "slot").orderBy(time)
+    so_far_in_slot = Window.partitionBy(*keys, "slot").orderBy(time)
     matched = timeline.withColumn("in_slot", F.max("entry").over(so_far_in_slot)).where(is_row)
-    return join_lookup(matched, carried, [key, "slot"]).select(
+    return join_lookup(matched, carried, [*keys, "slot"]).select(
         *rows.columns, F.coalesce("in_slot", "carried").alias("latest")
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradetally.operators.components import both_ways, follow_merges, with_end_labels
+from tradetally.operators.graphs import NumberedGraph, between_labels, both_ways, follow_merges
 from tradetally.operators.joins import join_lookup
-from tradetally.sinks.scratch import Scratch, materialize
+from tradetally.sinks.scratch import Scratch
 
 
 def communities(edges: DataFrame, *, max_sweeps: int = 12, settled_share: float = 0.02) -> DataFrame:
@@ -15,7 +15,8 @@ def communities(edges: DataFrame, *, max_sweeps: int = 12, settled_share: float
     them want to. Then each community becomes one node and the same is done again, until nothing merges.
     """
     with Scratch(edges.sparkSession) as scratch:
-        links, total_weight = scratch.keep_measured(_added_up(both_ways(edges)), F.sum("weight"))
+        graph = NumberedGraph(edges.select("src", "dst", "weight"), scratch)
+        links, total_weight = scratch.keep_measured(_added_up(both_ways(graph.edges)), F.sum("weight"))
         merges = []
         while True:
             alone = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
@@ -28,9 +29,8 @@ def communities(edges: DataFrame, *, max_sweeps: int = 12, settled_share: float
                     break
             merges.append(members.select("node", "label"))
             if members.select("label").distinct().count() >= (1 - settled_share) * num_nodes:
-                return materialize(follow_merges(merges))
-            merged = with_end_labels(links, members).select("src_label", "dst_label", "weight")
-            links = scratch.keep(_added_up(merged.toDF("src", "dst", "weight")))
+                return graph.with_names(follow_merges(merges))
+            links = scratch.keep(_added_up(between_labels(links, members)))
 
 
 def _added_up(links: DataFrame) -> DataFrame:

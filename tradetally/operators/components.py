@@ -1,48 +1,19 @@
-"""Connected and strongly connected components of a graph given as `src` and `dst` columns.
+"""Connected and strongly connected components.
 
-Both run to the exact end, with no limit on path length. Nodes are ordered by a hash that changes with each
-pass, so long chains take a number of passes logarithmic in their length whatever their ids are.
+Both run to the exact end, with no limit on path length. Nodes are compared by a hash rather than by name, so a
+long chain takes a number of passes logarithmic in its length however its nodes are named.
 """
 
-import functools
 import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradetally.operators.joins import join_lookup
+from tradetally.operators.graphs import NumberedGraph, between_labels, both_ways, follow_merges, with_end_labels
+from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.sinks.scratch import Scratch, materialize
 
-_SHORTCUTS_PER_STEP = 2
-
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each edge as given (`forward`) and reversed."""
-    ways = F.stack(F.lit(2), "src", "dst", F.lit(True), "dst", "src", F.lit(False))
-    return edges.select(ways.alias("src", "dst", "forward"), *edges.drop("src", "dst").columns)
-
-
-def with_end_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add `src_label` and `dst_label` from a table of `node` and `label`, dropping edges that lack either."""
-    for end in ("src", "dst"):
-        of_end = labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
-        edges = join_lookup(edges, of_end, [end], "inner")
-    return edges
-
-
-def named_groups(labels: DataFrame) -> DataFrame:
-    """One row per `label`, with its `smallest` node and its `size`."""
-    return labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
-
-
-def follow_merges(merges: list[DataFrame]) -> DataFrame:
-    """Chain successive tables of `node` and `label`, where the labels of one are the nodes of the next."""
-
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = later.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        return join_lookup(earlier, onward, ["label"]).select("node", F.coalesce("final", "label").alias("label"))
-
-    return functools.reduce(follow, reversed(merges))
+_STEPS_PER_CHECKPOINT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,14 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A pass merges every node into the lowest one nearby and drops the edges that fall inside a merged node,
     so the graph shrinks by a constant factor each time (Boegeholz, Brand and Todor, 2020).
     """
+    ends = ("src", "dst")
     with Scratch(edges.sparkSession) as scratch:
-        edges, merges = scratch.keep(edges.select("src", "dst")), []
+        edges, merges = scratch.keep(edges.select(*ends)), []
         for seed in itertools.count():
-            lowest = F.min(F.least(_shuffled("src", seed), _shuffled("dst", seed)))["node"]
+            shuffled = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ends)
+            lowest = F.min(F.least(*shuffled))["node"]
             nearest = both_ways(edges).groupBy(F.col("src").alias("node")).agg(lowest.alias("label"))
             merges.append(scratch.keep(follow_merges([nearest, nearest])))
-            merged = with_end_labels(edges, merges[-1]).where(F.col("src_label") != F.col("dst_label"))
-            ends = ("src_label", "dst_label")
+            merged = between_labels(edges, merges[-1]).where(F.col("src") != F.col("dst"))
             edges, remaining = scratch.keep_counted(
                 merged.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
             )
@@ -69,26 +41,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """`node` and a `label` shared by exactly the nodes that reach one another.
 
-    Every node on a cycle with others is listed; the rest are missing or alone under their label. Each pass finds the
-    lowest node upstream and the lowest downstream of every node. Where they are the same, it names the
-    component. Edges between nodes that disagree on either lie on no cycle and go, which splits the rest.
+    Every node on a cycle with others is listed; the rest are missing or alone under their label. Each pass
+    finds the lowest node upstream and the lowest downstream of every node. Where they are the same, it names
+    the component. Edges between nodes that disagree on either lie on no cycle and go, which splits the rest.
     """
+    is_settled = F.col("label.upstream") == F.col("label.downstream")
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
+        graph = NumberedGraph(edges.select("src", "dst").where(F.col("src") != F.col("dst")), scratch)
+        edges, remaining = scratch.keep_counted(graph.edges)
         found = edges.toDF("node", "label").limit(0)
-        for seed in itertools.count():
+        while remaining:
             edges, remaining = scratch.keep_counted(_without_loose_ends(edges))
-            if not remaining:
-                return materialize(found)
-            labels = _lowest_up_and_downstream(edges, seed, scratch)
-            is_settled = F.col("label.upstream") == F.col("label.downstream")
-            found = found.union(labels.where(is_settled).select("node", "label.upstream"))
-            open_edges = with_end_labels(edges, labels.where(~is_settled))
-            edges = scratch.keep(open_edges.where(F.col("src_label") == F.col("dst_label")).select("src", "dst"))
-
-
-def _shuffled(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("order"), F.col(node).alias("node"))
+            if remaining:
+                labels = _lowest_up_and_downstream(edges, scratch)
+                found = found.union(labels.where(is_settled).select("node", "label.upstream"))
+                unsettled = with_end_labels(edges, labels.where(~is_settled))
+                agreeing = unsettled.where(F.col("src_label") == F.col("dst_label"))
+                edges, remaining = scratch.keep_counted(agreeing.select("src", "dst"))
+        return graph.with_names(found)
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
@@ -102,31 +72,29 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     return with_end_labels(edges, passable).select("src", "dst")
 
 
-def _lowest_up_and_downstream(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """Spread the lowest node along the edges in both directions at once, until nothing changes."""
+def _lowest_up_and_downstream(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Spread the lowest node along the edges in both directions at once, until a step changes nothing."""
     key = ["forward", "node"]
-    nodes = both_ways(edges).select("src").distinct()
     # With a loop at every node, one join both passes values on and keeps them.
-    links = scratch.keep(both_ways(edges.union(nodes.select("src", "src"))).withColumnRenamed("src", "node"))
-    is_loop = F.col("node") == F.col("dst")
-    known, changed = links.where(is_loop).select(*key, _shuffled("node", seed).alias("lowest")), True
+    loops = both_ways(edges).select("src", "src").distinct()
+    links = broadcast_if_small(*scratch.keep_counted(both_ways(edges.union(loops)).withColumnRenamed("src", "node")))
+    forward, lowest, is_loop = F.col("forward"), F.col("lowest"), F.col("node") == F.col("dst")
+
+    known, changed = links.where(is_loop).select(*key, F.col("node").alias("lowest")), True
     while changed:
-        stepped = (
-            join_lookup(links, known, key, "inner")
-            .groupBy("forward", "dst")
-            .agg(F.min("lowest").alias("lowest"), F.min(F.when(is_loop, F.col("lowest"))).alias("before"))
-            .withColumnRenamed("dst", "node")
-        )
-        stepped, changed = scratch.keep_measured(stepped, F.count_if(F.col("lowest") != F.col("before")))
-        # Whatever reaches a node's lowest node reaches the node too. Such shortcuts multiply the distance covered.
-        known = stepped = stepped.drop("before")
-        for _ in range(_SHORTCUTS_PER_STEP if changed else 0):
-            pointing = known.select(*key, F.col("lowest.node").alias("via"))
-            known = join_lookup(pointing, stepped.withColumnRenamed("node", "via"), ["forward", "via"]).drop("via")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            known = (
+                join_lookup(known, links, key, "inner")
+                .groupBy(forward, F.col("dst").alias("node"))
+                .agg(F.min(lowest).alias("lowest"), F.min(F.when(is_loop, lowest)).alias("before"))
+            )
+        reached, changed = scratch.keep_measured(known, F.count_if(lowest != F.col("before")))
+        # Whatever reaches a node's lowest node reaches the node too. This shortcut doubles the distance covered.
+        beyond = reached.select(forward, F.col("node").alias("via"), lowest)
+        known = join_lookup(reached.select(*key, lowest.alias("via")), beyond, ["forward", "via"])
 
     def lowest_where(condition: Column) -> Column:
-        return F.min(F.when(condition, F.col("lowest.node")))
+        return F.min(F.when(condition, lowest))
 
-    forward = F.col("forward")
     label = F.struct(lowest_where(forward).alias("upstream"), lowest_where(~forward).alias("downstream"))
-    return known.groupBy("node").agg(label.alias("label"))
+    return reached.groupBy("node").agg(label.alias("label"))

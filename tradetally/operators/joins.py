@@ -24,6 +24,37 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
+def join_every_match(rows: DataFrame, matches: DataFrame, keys: Sequence[str], *, part_size: int = 1000) -> DataFrame:
+    """A left join that gives a row for every match, for when one key may have very many on both sides.
+
+    Such a key has a small input and a huge output, which adaptive execution cannot foresee. So its matches are
+    dealt into parts of about `part_size` rows, identical ones too, and each part is joined on its own.
+    """
+    crowded = matches.groupBy(*keys).agg(F.ceil(F.count("*") / part_size).alias("_parts")).where(F.col("_parts") > 1)
+    if crowded.isEmpty():
+        return join_lookup(rows, matches, keys)
+
+    copies = F.col("_copies")
+    runs = (
+        matches.groupBy(*matches.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(part_size))))
+        .withColumn("_copies", F.least(copies - F.col("_start"), F.lit(part_size)))
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = join_lookup(runs, crowded, keys).withColumn("_part", F.pmod(F.xxhash64(*matches.columns, "_start"), parts))
+    spread = join_lookup(rows, crowded, keys).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+
+    # A fixed number of partitions is not merged again for being small.
+    spread = spread.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys, "_part")
+    return (
+        join_lookup(spread, dealt.drop("_parts", "_start"), [*keys, "_part"])
+        .where(copies.isNotNull() | F.col("_parts").isNull())
+        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), copies)))
+        .drop("_parts", "_part", "_copies", "_copy")
+    )
+
+
 def broadcast_if_small(lookup: DataFrame, num_rows: int) -> DataFrame:
     """Mark a counted lookup of narrow rows for broadcast, or leave a large one to a shuffle join."""
     return F.broadcast(lookup) if num_rows <= MAX_BROADCAST_ROWS else lookup

@@ -2,6 +2,9 @@
 
 Values are put into narrow logarithmic *bands*. Counting rows per band is a plain aggregate, and the counts
 tell which places each band holds, so only single bands ever need sorting.
+
+Give these functions materialized rows. They shuffle by value, and a sum of doubles that is computed again after
+the loss of an executor may differ in its last digit and go to another task.
 """
 
 import functools
@@ -38,8 +41,7 @@ def values_at(
     """One row per group, with the value at each named place of its ascending values.
 
     Each pass keeps only the bands that hold a wanted place. A band of equal values is its own answer, one
-    with more than `max_sorted_rows` is cut into finer bands, and the rest are sorted. `rows` is read once per
-    pass, so it should be materialized.
+    with more than `max_sorted_rows` is cut into finer bands, and the rest are sorted.
     """
     scratch = Scratch.until_exit(rows.sparkSession)
     names, group = list(places), list(keys)

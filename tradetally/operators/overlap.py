@@ -25,7 +25,8 @@ def intersection_sizes(memberships: DataFrame, element: str, owner: str, *, chun
     askers = split.where(F.col("chunk") > 0).select(
         element, F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)).alias("chunk"), "owners"
     )
-    across = join_lookup(askers, split.select(element, "chunk", F.col("owners").alias("others")), [element, "chunk"], "inner")
+    asked = split.select(element, "chunk", F.col("owners").alias("others"))
+    across = join_lookup(askers, asked, [element, "chunk"], "inner")
     tiles = (
         chunks.where(F.size("owners") > 1)
         .unionByName(across, allowMissingColumns=True)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradetally.operators.graphs import NumberedGraph
 from tradetally.operators.joins import broadcast_if_small, join_lookup
-from tradetally.sinks.scratch import Scratch, materialize
+from tradetally.sinks.scratch import Scratch
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 10
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
@@ -16,29 +17,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -
     mass = 1 + damping * inflow, so the steps need no global sum and are normalised once at the end. Mass only
     grows, and when no node gained more than `tolerance` in a step, every score is within that relative error.
     """
+    node, mass = F.col("node"), F.col("mass")
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.keep(edges.select("src", "dst", "weight"))
-        outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+        graph = NumberedGraph(edges.select("src", "dst", "weight"), scratch)
+        weighted = scratch.keep(graph.edges.withColumnRenamed("src", "node"))
+        outflow = weighted.groupBy("node").agg(F.sum("weight").alias("outflow"))
         share = damping * F.col("weight") / F.col("outflow")
-        shares = join_lookup(edges, outflow, ["src"]).select(F.col("src").alias("node"), "dst", share.alias("share"))
+        # A loop that carries nothing keeps every node in each step's result, and shows its mass before the step.
+        shares = (
+            join_lookup(weighted, outflow, ["node"])
+            .select("node", "dst", share.alias("share"))
+            .union(graph.nodes.select(node, node, F.lit(0.0)))
+        )
         shares = broadcast_if_small(*scratch.keep_counted(shares))
-        nodes = scratch.keep(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
-        base = nodes.withColumn("mass", F.lit(1.0))
 
-        def received(masses: DataFrame) -> DataFrame:
-            sent = join_lookup(masses, shares, ["node"], "inner").select("dst", F.col("mass") * F.col("share"))
-            return base.union(sent)
-
-        masses, largest_gain = base, 1.0
+        receiver = F.col("dst").alias("node")
+        new_mass = (1 + F.sum(mass * F.col("share"))).alias("mass")
+        old_mass = F.max(F.when(node == F.col("dst"), mass)).alias("before")
+        masses, largest_gain = graph.nodes.withColumn("mass", F.lit(1.0)), 1.0
         while largest_gain and largest_gain > tolerance:
-            for _ in range(_STEPS_PER_CHECKPOINT - 1):
-                masses = received(masses).groupBy("node").agg(F.sum("mass").alias("mass"))
-            compared = (
-                received(masses)
-                .unionByName(masses.withColumnRenamed("mass", "before"), allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.sum("mass").alias("mass"), F.sum("before").alias("before"))
-            )
-            masses, largest_gain = scratch.keep_measured(compared, F.max(F.col("mass") - F.col("before")))
-        total = masses.agg(F.sum("mass")).first()[0]
-        return materialize(masses.select("node", (F.col("mass") / F.lit(total)).alias("score")))
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                masses = join_lookup(masses, shares, ["node"], "inner").groupBy(receiver).agg(new_mass, old_mass)
+            masses, largest_gain = scratch.keep_measured(masses, F.max(mass - F.col("before")))
+        total = masses.agg(F.sum(mass)).first()[0]
+        return graph.with_names(masses.select(node, (mass / F.lit(total)).alias("score")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.operators.amounts import stop_at_bad_amounts, with_amounts, with_ruled_amounts
-from tradetally.operators.joins import join_lookup
+from tradetally.operators.joins import join_every_match, join_lookup
 from tradetally.operators.pricing import RATE_KEY
 
 REPORT_KEY = ["date", "project_id"]
@@ -34,7 +34,7 @@ def add_up_totals(totals: DataFrame) -> DataFrame:
 
 def pair_with_rate_rows(totals: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per total and matching rate row, with its `rate` and `volume_usd`; unmatched totals stay."""
-    paired = join_lookup(totals, rates.select(*RATE_KEY, "rate").dropna(subset=RATE_KEY), RATE_KEY)
+    paired = join_every_match(totals, rates.select(*RATE_KEY, "rate").dropna(subset=RATE_KEY), RATE_KEY)
     return paired.withColumn("volume_usd", F.col("total_amount").cast("double") / _divisor())
 
 

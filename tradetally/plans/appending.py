@@ -75,5 +75,7 @@ class GrowingWarehouse:
         arrived = self.totals.read_batch(batch).select("date").union(self.rates.read_batch(batch).select("date"))
         is_changed = among("date", self.result.partitions_of(arrived))
         totals = add_up_totals(self.totals.read().where(is_changed))
-        self.result.replace_partitions(project_totals(totals, self.rates.read().where(is_changed)))
+        report = project_totals(totals, self.rates.read().where(is_changed))
+        with Scratch(self.spark) as scratch:
+            self.result.replace_partitions(*scratch.keep_counted(report))
         self.ledger.append(verdicts, batch)

@@ -9,7 +9,7 @@ from tradetally.operators.quotes import revised_rates
 from tradetally.operators.volume import REPORT_KEY
 from tradetally.schemas import DAILY_VOLUME, DATE, DOUBLE, LONG, STRING, schema
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import BatchTable, KeyedTable, among, distinct_values
+from tradetally.sinks.tables import BatchTable, KeyedTable, Values, among, distinct_values
 
 REVISED_RATES = schema(date=DATE, symbol=STRING, rate=DOUBLE, previous_rate=DOUBLE, revision=LONG)
 AMOUNT_TOTALS = schema(date=DATE, project_id=LONG, symbol=STRING, num_events=LONG, num_amounts=LONG, amount=DOUBLE)
@@ -45,7 +45,7 @@ class RateBook:
         action = F.when(previous.isNull(), "inserted").when(previous != F.col("rate"), "updated").otherwise("kept")
         return self.table.read().select(*RATE_KEY, "rate", previous.alias("previous_rate"), action.alias("action"))
 
-    def _merge(self, single_rates: DataFrame, weeks: list, revision: int) -> None:
+    def _merge(self, single_rates: DataFrame, weeks: Values, revision: int) -> None:
         def revise(stored: DataFrame) -> DataFrame:
             both = stored.join(single_rates.withColumnRenamed("rate", "new_rate"), RATE_KEY, "full")
             differs = F.col("new_rate").isNotNull() & ~F.equal_null("new_rate", "rate")

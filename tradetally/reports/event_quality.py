@@ -1,18 +1,21 @@
 """What is wrong with the events and their files, and what it does to the volume report."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_day
 from tradetally.functions.json_text import member, member_name, member_type, tagged_members
 from tradetally.functions.numbers import number
+from tradetally.functions.text import ascii_upper
 from tradetally.operators.amounts import amount_text, is_bad_amount, raw_symbol, with_amounts, with_symbols
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pricing import RATE_KEY, day_rates, usd_totals
 from tradetally.operators.projection import compute_once
 from tradetally.operators.requests import landing_path
+from tradetally.operators.sequences import holes
 from tradetally.operators.volume import TOTALS_KEY
 from tradetally.schemas import EVENT_JSON_COLUMNS
+from tradetally.sinks.scratch import materialize
 from tradetally.sources.event_files import is_event_record, parse_event_lines
 from tradetally.sources.rate_files import is_rate_record, parse_rate_lines
 
@@ -120,7 +123,9 @@ def unit_scale_audit(events: DataFrame) -> DataFrame:
     Where the two are mostly equal, the amounts are really `in_base_units` and need a unit power.
     """
     texts = events.select(
-        raw_symbol().alias("raw_symbol"), amount_text().alias("value"), member(F.col("nums"), "baseUnits").alias("units")
+        raw_symbol().alias("raw_symbol"),
+        amount_text().alias("value"),
+        member(F.col("nums"), "baseUnits").alias("units"),
     )
     value, units = F.col("value"), F.col("units")
     power = F.round(F.log10(units.cast("double") / value.cast("double"))).cast("int")
@@ -141,14 +146,11 @@ def unit_scale_audit(events: DataFrame) -> DataFrame:
 
 def symbol_alias_candidates(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Symbols without a day rate, each with the quoted symbols that differ only in case and punctuation."""
-
-    def folded(name: str) -> Column:
-        return F.upper(F.regexp_replace(name, "[^A-Za-z0-9]", "")).alias("fold")
-
+    fold = ascii_upper(F.regexp_replace("symbol", "[^A-Za-z0-9]", ""))
     known = day_rates(rates)
     traded = with_symbols(events).groupBy(*RATE_KEY).count().dropna()
-    missing = join_lookup(traded, known, RATE_KEY, "anti").select("*", folded("symbol"))
-    candidates = known.select("date", F.col("symbol").alias("candidate"), folded("symbol"))
+    missing = compute_once(join_lookup(traded, known, RATE_KEY, "anti"), fold=fold)
+    candidates = known.select("date", F.col("symbol").alias("candidate"), fold.alias("fold"))
     return (
         join_lookup(missing.where(F.col("fold") != ""), candidates, ["date", "fold"], "inner")
         .groupBy("symbol", "candidate")
@@ -195,3 +197,19 @@ def late_arrival_revisions(events: DataFrame, rates: DataFrame) -> DataFrame:
         F.sum("usd_value").over(so_far).alias("volume_usd_so_far"),
         (F.sum("num_events").over(so_far) / F.sum("num_events").over(whole_day)).alias("share_so_far"),
     )
+
+
+def missing_event_numbers(events: DataFrame) -> DataFrame:
+    """The runs of idents that never arrived, with the times of the events around each, to ask the sender for them.
+
+    `num_missing` is null for a run too long to count in 64 bits.
+    """
+    arrived = materialize(events.dropna(subset="ident").groupBy("ident").agg(F.min("ts").alias("ts")))
+    first_missing = F.col("before.ident") + 1
+    return holes(arrived, "ident").select(
+        first_missing.alias("first_missing"),
+        (F.col("after.ident") - 1).alias("last_missing"),
+        F.try_subtract("after.ident", first_missing).alias("num_missing"),
+        F.col("before.ts").alias("ts_before"),
+        F.col("after.ts").alias("ts_after"),
+    )

@@ -3,18 +3,16 @@
 Windows here run over rows that were first reduced to one per project and day, never over events.
 """
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradetally.functions.dates import month_start, utc_day, week_start
+from tradetally.functions.dates import month_start, utc_day
 from tradetally.functions.numbers import sorted_array_median
+from tradetally.functions.text import ascii_lower, ascii_upper
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.order_statistics import percentile_place, values_at
 from tradetally.operators.pricing import positive_trades, usd_totals, with_usd_values
 from tradetally.operators.projection import compute_once
-from tradetally.operators.transfers import is_purchase_or_sale
 from tradetally.sinks.scratch import materialize
 
 _ROLLUP_LEVELS = ["symbol", "project", "month", "total"]
@@ -54,9 +52,8 @@ def volume_by_country_device(events: DataFrame, rates: DataFrame) -> DataFrame:
     Stray spaces and ASCII case are evened out first. `rolled_up` adds 4, 2 and 1 for the columns, in that
     order, that a row sums over.
     """
-    lower, upper = string.ascii_lowercase, string.ascii_uppercase
-    recasing = {"country": (lower, upper), "device_type": (upper, lower), "event": (upper, lower)}
-    tidied = {name: F.nullif(F.translate(F.trim(name), *cases), F.lit("")) for name, cases in recasing.items()}
+    recasing = {"country": ascii_upper, "device_type": ascii_lower, "event": ascii_lower}
+    tidied = {name: F.nullif(recase(F.trim(name)), F.lit("")) for name, recase in recasing.items()}
     keys = list(recasing)
     return (
         usd_totals(events, rates, *keys)
@@ -175,24 +172,6 @@ def trade_size_percentiles(events: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def item_price_candles(events: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each item's weekly opening, highest, lowest and closing dollar price over its purchases and sales."""
-    trades = positive_trades(events.where(is_purchase_or_sale()).dropna(subset="project_id"), rates, "item")
-    in_order = F.struct("ts", "usd_value")
-    return (
-        trades.dropna(subset="item")
-        .groupBy("project_id", "item", week_start("date").alias("week_start"))
-        .agg(
-            F.min(in_order)["usd_value"].alias("open_usd"),
-            F.max("usd_value").alias("high_usd"),
-            F.min("usd_value").alias("low_usd"),
-            F.max(in_order)["usd_value"].alias("close_usd"),
-            F.sum("usd_value").alias("volume_usd"),
-            F.count("*").alias("num_trades"),
-        )
-    )
-
-
 def _project_days(events: DataFrame, rates: DataFrame) -> DataFrame:
     return (
         usd_totals(events.dropna(subset=["ts", "project_id"]), rates, "project_id")

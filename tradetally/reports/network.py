@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tradetally.functions.dates import micros, time_slot
 from tradetally.operators.communities import communities
-from tradetally.operators.components import connected_components, named_groups, strong_components, with_end_labels
+from tradetally.operators.components import connected_components, strong_components
+from tradetally.operators.graphs import named_groups, with_end_labels
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pagerank import pagerank
 from tradetally.operators.transfers import transfers

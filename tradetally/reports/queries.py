@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradetally.reports import (
     currencies,
     event_quality,
+    items,
     market,
     network,
     rate_quality,
@@ -79,7 +80,17 @@ def trade_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly opening, highest, lowest and closing dollar prices of each item."""
-    return market.item_price_candles(read_events(spark, data_dir), read_rates(spark, data_dir))
+    return items.item_price_candles(read_events(spark, data_dir), read_rates(spark, data_dir))
+
+
+def project_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's weekly price level, from items that traded in two weeks running."""
+    return items.project_price_index(read_events(spark, data_dir), read_rates(spark, data_dir))
+
+
+def item_resales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What resold items cost and fetched, and how long they were held."""
+    return items.item_resales(read_events(spark, data_dir), read_rates(spark, data_dir))
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +184,16 @@ def late_arrival_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_quality.late_arrival_revisions(read_events(spark, data_dir), read_rates(spark, data_dir))
 
 
+def missing_event_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of event numbers that never arrived."""
+    return event_quality.missing_event_numbers(read_events(spark, data_dir))
+
+
+def rate_file_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rates in each landed file are already loaded, and how many of those disagree."""
+    return rate_quality.rate_file_overlaps(read_table(spark, data_dir, "rate_json_lines"), read_rates(spark, data_dir))
+
+
 def duplicate_rate_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated rate rows inflate the volume report."""
     return rate_quality.duplicate_rate_inflation(read_events(spark, data_dir), read_rates(spark, data_dir))

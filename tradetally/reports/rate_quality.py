@@ -14,6 +14,7 @@ from tradetally.operators.projection import compute_once
 from tradetally.operators.quotes import current_sound_quotes
 from tradetally.operators.requests import requested_days
 from tradetally.operators.volume import REPORT_KEY, currency_totals, with_reported_measures
+from tradetally.sources.rate_files import parse_rate_lines
 
 
 def duplicate_rate_inflation(events: DataFrame, rates: DataFrame) -> DataFrame:
@@ -33,6 +34,27 @@ def duplicate_rate_inflation(events: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def rate_file_overlaps(rate_lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per landed rate file, how many of its good lines are for a date and symbol that is already loaded.
+
+    Appending such lines multiplies the report's figures, so this is worth a look before. A line conflicts if a
+    loaded row has another rate than it.
+    """
+    landed = parse_rate_lines(rate_lines).where(F.col("reason").isNull())
+    loaded = rates.dropna(subset=RATE_KEY).groupBy(*RATE_KEY)
+    ranges = loaded.agg(F.count("*").alias("rows"), F.min("rate").alias("lowest"), F.max("rate").alias("highest"))
+    conflicts = (F.col("rate") != F.col("lowest")) | (F.col("rate") != F.col("highest"))
+    return (
+        join_lookup(landed, ranges, RATE_KEY)
+        .groupBy("file_date")
+        .agg(
+            F.count("*").alias("num_rates"),
+            F.count("rows").alias("num_already_loaded"),
+            F.count_if(conflicts).alias("num_conflicting"),
+        )
+    )
+
+
 def plan_missing_rate_days(events: DataFrame, rates: DataFrame, requests: DataFrame) -> DataFrame:
     """The days worth fetching again, ranked by the events that wait for a rate of a symbol quoted on other days."""
     known = day_rates(rates)

@@ -169,7 +169,8 @@ def session_metrics(events: DataFrame, rates: DataFrame) -> DataFrame:
 
 def spender_concentration(events: DataFrame, rates: DataFrame) -> DataFrame:
     """How much each project depends on a few users: the share of its ten largest, and the Gini coefficient."""
-    spends = positive_trades(events.dropna(subset=_MEMBER), rates).groupBy(*_MEMBER).agg(F.sum("usd_value").alias("spend"))
+    trades = positive_trades(events.dropna(subset=_MEMBER), rates)
+    spends = materialize(trades.groupBy(*_MEMBER).agg(F.sum("usd_value").alias("spend")).drop("user_id"))
     largest = top_rows(spends, ["project_id"], [F.desc("spend")], 10)
     top_spend = largest.groupBy("project_id").agg(F.sum("spend").alias("top_spend"))
     users, total = F.col("count"), F.col("total")

@@ -68,7 +68,7 @@ def volume_at_quote_time(
     quotes = current_sound_quotes(responses).select("symbol", F.col("quoted_at").alias("ts"), "rate")
     is_fresh = F.unix_micros("ts") - F.unix_micros("latest.ts") <= micros(max_age)
     return (
-        join_as_of(moments, quotes, "symbol", "ts")
+        join_as_of(moments, quotes, ["symbol"], "ts")
         .groupBy(utc_day("ts").alias("date"), "project_id")
         .agg(
             F.sum("num_events").alias("num_transactions"),

@@ -18,14 +18,19 @@ from tradetally.schemas import DATE, LONG, schema
 from tradetally.sinks import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ROWS_PER_TASK = 100_000
 
+# Partition values are handled as text, as in folder names: not every date survives a trip through Python.
+Values = Sequence[str | None]
 
-def distinct_values(rows: DataFrame, column: Column | str) -> list:
+
+def distinct_values(rows: DataFrame, column: Column | str) -> Values:
     """The distinct values of a column that has few by its nature, such as days or bucket numbers."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+    distinct = rows.select(column).distinct().toDF("value")
+    return [row[0] for row in distinct.select(F.col("value").cast("string")).collect()]
 
 
-def among(column: str, values: Sequence) -> Column:
+def among(column: str, values: Values) -> Column:
     """`isin` that also matches null when the list holds None."""
     listed = F.col(column).isin([value for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed
@@ -41,6 +46,12 @@ def _read(spark: SparkSession, location: str, columns: StructType) -> DataFrame:
     return spark.read.schema(columns).parquet(location).select(*columns.names)
 
 
+def _write(rows: DataFrame, location: str, columns: StructType) -> int:
+    written = Observation()
+    rows.select(*columns.names).observe(written, F.count("*").alias("rows")).write.parquet(location, "overwrite")
+    return written.get["rows"]
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """An append-only table with one partition per numbered batch. Writing a batch again replaces it."""
@@ -51,10 +62,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int) -> int:
         """Store the rows as that batch and return how many there were."""
-        written = Observation()
-        counted = rows.select(*self.columns.names).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self._folder(batch), mode="overwrite")
-        return written.get["rows"]
+        return _write(rows, self._folder(batch), self.columns)
 
     def read(self) -> DataFrame:
         """All rows, each with the number of its `batch`."""
@@ -84,7 +92,7 @@ class Partitioning:
     data_type: DataType
     value: Callable[[], Column]
 
-    def folder(self, value: object) -> str:
+    def folder(self, value: str | None) -> str:
         return f"{self.name}={_NULL_PARTITION if value is None else value}"
 
 
@@ -104,7 +112,7 @@ class KeyedTable:
     key: Sequence[str]
     partitioning: Partitioning = BY_WEEK
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Values | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
         name = self.partitioning.name
         rows = _read(self.spark, self.location, self._stored_columns())
@@ -112,23 +120,26 @@ class KeyedTable:
             rows = rows.where(among(name, partitions))
         return rows.select(*self.columns.names)
 
-    def read_since(self, first_partition: object) -> DataFrame:
+    def read_since(self, first_partition: Column) -> DataFrame:
         """The rows of that partition and of all later ones."""
         rows = _read(self.spark, self.location, self._stored_columns())
         return rows.where(F.col(self.partitioning.name) >= first_partition).select(*self.columns.names)
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> Values:
         return distinct_values(rows, self.partitioning.value())
 
-    def replace_partitions(self, rows: DataFrame) -> list:
+    def replace_partitions(self, rows: DataFrame, num_rows: int) -> Values:
         """Replace the partitions that occur in `rows`, and list them. `rows` must not read this table."""
         name = self.partitioning.name
+        placed = rows.select(*self.columns.names).withColumn(name, self.partitioning.value())
+        if num_rows > _ROWS_PER_TASK:
+            dealt = placed.hint("rebalance", name)
+        else:
+            # Rebalancing splits large partitions, but would leave all small ones to a single task.
+            dealt = placed.repartition(self.spark.sparkContext.defaultParallelism, name)
         written = Observation()
         (
-            rows.select(*self.columns.names)
-            .withColumn(name, self.partitioning.value())
-            .hint("rebalance", name)
-            .observe(written, F.collect_set(F.struct(name)).alias("partitions"))
+            dealt.observe(written, F.collect_set(F.struct(F.col(name).cast("string"))).alias("partitions"))
             .sortWithinPartitions(name, *self.key)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.location, mode="overwrite", partitionBy=name)
@@ -154,7 +165,7 @@ class KeyedTable:
         self.rewrite(change_id, self.partitions_of(changes), revise)
 
     def rewrite(
-        self, change_id: object, partitions: Sequence, revise: Callable[[DataFrame], DataFrame]
+        self, change_id: object, partitions: Values, revise: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the rows of `partitions` by `revise(those rows)`, exactly once per `change_id`.
 
@@ -165,8 +176,11 @@ class KeyedTable:
         if not partitions or self._has_applied(change_id):
             return
         staged = files.OwnFolder(self.spark, f"{self.location}/_staged/{uuid.uuid4().hex}")
-        revise(self.read(partitions)).select(*self.columns.names).write.parquet(f"{staged.location}/rows")
-        plan = {"change_id": str(change_id), "folders": list(map(self.partitioning.folder, partitions))}
+        plan = {
+            "change_id": str(change_id),
+            "folders": list(map(self.partitioning.folder, partitions)),
+            "num_rows": _write(revise(self.read(partitions)), f"{staged.location}/rows", self.columns),
+        }
         files.write_note(self.spark, f"{staged.location}/plan.json", json.dumps(plan))
         files.write_note(self.spark, f"{staged.location}/ready")
         self._apply(staged.location)
@@ -185,7 +199,7 @@ class KeyedTable:
         if self._has_applied(plan["change_id"]):
             return
         rows = _read(self.spark, f"{staged}/rows", self.columns)
-        filled = set(map(self.partitioning.folder, self.replace_partitions(rows)))
+        filled = set(map(self.partitioning.folder, self.replace_partitions(rows, plan["num_rows"])))
         # A dynamic overwrite leaves a partition alone when no row is left for it.
         for folder in set(plan["folders"]) - filled:
             if files.exists(self.spark, f"{self.location}/{folder}"):

@@ -12,7 +12,7 @@ from tradetally.sources.deliveries import FileFormat
 
 # One cell of RFC 4180 and its comma, directly after the cell before. Spark's CSV reader is no use here, as it
 # repairs stray and unclosed quotes without a word and ends a line at the character U+FFFF.
-_NEXT_CELL = r'\G("?+)((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)\1,'
+_NEXT_CELL = r'\G("?+)((?<=")[^"]*(?:""[^"]*)*+|[^",]*)\1,'
 # No line holds a line end, so as an added last cell it is reached only if all before it are well quoted.
 _LAST_CELL = "\n"
 _READERS = {TIMESTAMP: event_time, LONG: integer}

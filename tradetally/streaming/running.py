@@ -49,7 +49,8 @@ def start_batches(
         with Scratch(spark) as scratch:
             apply(batch, number, scratch)
 
-    return start_writer(spark, rows.writeStream.outputMode("update").foreachBatch(apply_with_scratch), location, interval)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_with_scratch)
+    return start_writer(spark, writer, location, interval)
 
 
 def price_batch(totals: DataFrame, rates: DataFrame, scratch: Scratch) -> DataFrame:

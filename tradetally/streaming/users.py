@@ -69,14 +69,16 @@ def limit_crossings(spending: DataFrame, limit: float) -> DataFrame:
         )
         .where(reaches(F.col("after")) & ~reaches(F.col("before")))
     )
-    alert = [*_USER_DAY, "day_volume_usd", "num_transactions"]
+    day_totals = [F.max(name).alias(name) for name in ("day_volume_usd", "num_transactions")]
+    # Summed in another order, the minute can fall short by a last digit; it is then reached at its end.
+    crossed_at = F.coalesce(F.min(F.when(reaches(F.col("so_far")), F.col("ts"))), F.max("ts"))
     return (
         join_lookup(spending, crossing, [*_USER_DAY, "minute"], "inner")
-        .groupBy(*alert, "before", "ts")
-        .agg(F.sum("usd_value").alias("usd_value"))
+        .groupBy(*_USER_DAY, "ts")
+        .agg(F.sum("usd_value").alias("usd_value"), F.max("before").alias("before"), *day_totals)
         .withColumn("so_far", F.col("before") + F.sum("usd_value").over(whole_day.orderBy("ts")))
-        .groupBy(*alert)
-        .agg(F.coalesce(F.min(F.when(reaches(F.col("so_far")), F.col("ts"))), F.max("ts")).alias("crossed_at"))
+        .groupBy(*_USER_DAY)
+        .agg(crossed_at.alias("crossed_at"), *day_totals)
     )
 
 
@@ -128,7 +130,8 @@ class LiveVisits:
             joined = join_visits(within_reach(stored, True).unionByName(pieces), self.gap)
             return within_reach(stored, False).unionByName(joined)
 
-        recent = self.visits.read_since(min(weeks) - dt.timedelta(weeks=1) - self.gap)
+        first_week = F.array_min(F.lit(weeks).cast("array<date>"))
+        recent = self.visits.read_since(F.date_sub(first_week, 7 + self.gap.days))
         self.visits.rewrite(batch, list({*weeks, *self.visits.partitions_of(within_reach(recent, True))}), revise)
 
 
