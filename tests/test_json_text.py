@@ -15,6 +15,7 @@ from tradetally.functions.json_text import (
     member_name,
     member_type,
     parse_object,
+    skeleton,
     tagged_members,
 )
 from tradetally.schemas import DOUBLE, schema
@@ -118,10 +119,11 @@ def test_member_gives_scalars_as_written(texts):
         assert found == (written if isinstance(written, str) else None), text
 
 
-def test_members_are_listed_with_their_types(texts):
+@pytest.mark.parametrize("view", [skeleton, lambda text: text], ids=["skeleton", "whole text"])
+def test_members_are_listed_with_their_types(texts, view):
     types = {Written: "number", str: "string", bool: "boolean", type(None): "null", tuple: "object", list: "array"}
     listed = F.transform(
-        F.map_entries(tagged_members(F.col("text"))),
+        F.map_entries(tagged_members(view(F.col("text")))),
         lambda entry: F.array(member_name(entry["key"]), member_type(entry["value"])),
     )
     for text, found in tuples(texts.select("text", listed)):

@@ -29,6 +29,14 @@ from tradetally.streaming import queries as stream_queries
 # The key is taken from the environment because arguments show up in process lists and job logs.
 KEY_VARIABLE = "TRADETALLY_API_KEY"
 
+# Parameters that only some queries have.
+_QUERY_OPTIONS = {
+    "cutoff": (dt.date.fromisoformat, "for predictions: the first day they may not see"),
+    "currency": (str, "for reports in or against one currency"),
+    "limit": (float, "for spend alerts: the daily dollar limit"),
+    "documents": (str, "for scanning saved responses: a folder of them to read instead of the table"),
+}
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
@@ -97,7 +105,7 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
     query = named_queries()[options.name]
-    given = {name: value for name in ("cutoff", "currency", "limit") if (value := getattr(options, name))}
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name)) is not None}
     if unknown := given.keys() - inspect.signature(query).parameters:
         raise JobError(f"{options.name} takes no --{min(unknown)}")
     result = query(spark, options.data, **given)
@@ -170,8 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="the folder of the input tables")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
-    query.add_argument("--cutoff", type=dt.date.fromisoformat, help="for models: the first day they may not see")
-    query.add_argument("--currency", help="for reports in or against one currency")
-    query.add_argument("--limit", type=float, help="for spend alerts: the daily dollar limit")
+    for name, (convert, meaning) in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name}", type=convert, help=meaning)
     commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
     return parser

@@ -64,6 +64,15 @@ def member(text: Column, name: str) -> Column:
     return F.coalesce(F.nullif(quick, F.lit("")), F.when(may_be_there & _parses_strictly(text), untagged))
 
 
+def skeleton(text: Column) -> Column:
+    """The text with plain string values emptied and digits cut short, which makes most cells of a column equal.
+
+    It is strict JSON exactly if the text is, and has the same members with the same types.
+    """
+    any_string = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+    return F.regexp_replace(text, rf'("){_UNESCAPED}"(?!\s*:)|({any_string})|([1-9])\d+', "$1$1$2$3")
+
+
 def tagged_members(text: Column) -> Column:
     """A map of the top-level members for `member_name` and `member_type`; null unless a strict object."""
     is_object = text.rlike(r"\A\s*+\{") & is_json(text)

@@ -18,9 +18,9 @@ def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5, num_f
     """For each user, the `count` best projects that they had not traded in before `cutoff`.
 
     A user is described by their favourite projects. Each favourite has a *taste*: where else the users who
-    share that favourite trade. A project's `score` adds up its standing in the tastes of the user's favourites.
-    Everyone also has the market as a faint favourite, whose taste covers all projects, so a list is short only
-    when no other project is left. The work is linear in the number of user-project pairs.
+    share that favourite trade. A project's `score` is its best standing in those tastes, each weighted by how
+    much the user trades in the favourite. Everyone also has the market as a faint favourite, whose taste covers all
+    projects, so a list is short only when no other project is left. The work is linear in the user-project pairs.
     """
     past = events.where(F.col("ts") < utc_midnight(cutoff)).dropna(subset=["user_id", "project_id"])
     interests = past.groupBy("user_id", "project_id").agg(F.count("*").alias("num_events"))
@@ -37,15 +37,15 @@ def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5, num_f
         "user_id", "num_known", F.inline(F.when(F.col("rank") == 1, F.array(own, market)).otherwise(F.array(own)))
     )
 
-    # Looking this far down a taste finds at least twice `count` projects that are new to the user.
-    depth = F.col("num_known").cast("int") + 2 * count
+    # Looking this far down a taste finds `count` projects that are new to the user, so none further down can win.
+    depth = F.col("num_known").cast("int") + count
     asked = favourites.withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
     suggested = join_lookup(asked, _tastes(favourites, known), ["favourite", "place"], "inner")
     scores = (
         suggested.select("user_id", "project_id", (F.col("weight") * F.col("standing")).alias("score"))
         .unionByName(known.select("user_id", "project_id", "num_events"), allowMissingColumns=True)
         .groupBy("user_id", "project_id")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.max("num_events").alias("num_events"))
+        .agg(F.round(F.max("score"), 12).alias("score"), F.max("num_events").alias("num_events"))
         .where(F.col("num_events").isNull())
     )
     best = top_rows(scores, ["user_id"], [F.desc("score"), "project_id"], count)

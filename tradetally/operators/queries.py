@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradetally.functions.dates import instant, utc_day, written_day
 from tradetally.functions.numbers import number
 from tradetally.operators import amounts, pricing, quotes, requests, volume
-from tradetally.sources.responses import saved_responses
+from tradetally.sources.responses import read_response_folder, saved_responses
 from tradetally.sources.tables import read_events, read_rates, read_requests, read_responses, read_table
 
 
@@ -112,9 +112,10 @@ def fetch_rate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return source(requests.requested_days(read_requests(spark, data_dir)))
 
 
-def scan_rate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each saved response decodes, and into how many quotes."""
-    return quotes.response_verdicts(read_responses(spark, data_dir))
+def scan_rate_snapshots(spark: SparkSession, data_dir: str, documents: str | None = None) -> DataFrame:
+    """Whether each saved response decodes, and into how many quotes; from the table or a folder of documents."""
+    archive = read_response_folder(spark, documents) if documents else read_responses(spark, data_dir)
+    return quotes.response_verdicts(archive)
 
 
 def parse_rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,13 +59,9 @@ class FullRun:
 
     def _load(self, file_format: FileFormat, table: BatchTable) -> None:
         with Scratch(self.spark) as scratch:
-            checked = check_files(scratch, self.landing, file_format)
-            if self.fail_fast:
-                checked.require_all_accepted()
+            checked = check_files(scratch, self.landing, file_format, fail_fast=self.fail_fast)
             table.append(checked.rows, _ONLY_BATCH)
-            report = self.refused_files(table)
-            if num_refused := report.append(checked.refused, _ONLY_BATCH):
-                log.warning("refused %d files in %s; see %s", num_refused, file_format.folder, report.location)
+            self.refused_files(table).append(checked.refused, _ONLY_BATCH)
 
     def _report(self) -> None:
         report = volume_report(self.events.read(), self.rates.read(), fail_fast=self.fail_fast)

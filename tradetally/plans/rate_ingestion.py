@@ -63,14 +63,14 @@ def ingest_requested_days(
     run = report.next_batch()
     days = requested_days(requests).select("snapshot_date")
     with Scratch(spark) as scratch:
-        decoded = scratch.keep(decode_responses(source(days)).drop("body"))
+        decoded, num_quotes = _decode(source(days), scratch)
         num_problems = report.append(_problems(requests, days, decoded), run)
         problems = report.read_batch(run)
         if num_problems:
             log.warning("%d requests, responses or days had a problem; see %s", num_problems, report.location)
         if fail_fast and (fatal := problems.where(among("problem", _FATAL_PROBLEMS)).first()):
             raise BadDeliveryError(f"{fatal.problem}: {fatal.snapshot_date or repr(fatal.date_text)}")
-        write_rate_days(quote_rows(current_responses(decoded)), landing)
+        write_rate_days(quote_rows(current_responses(decoded)), landing, num_quotes)
     return Ingestion(landing, problems)
 
 
@@ -90,8 +90,8 @@ def backfill_rates(
     for start in range(0, len(pending), days_per_step):
         days = requested.where(among("snapshot_date", pending[start : start + days_per_step]))
         with Scratch(spark) as scratch:
-            decoded = scratch.keep(decode_responses(source(days)).drop("body"))
-            write_rate_days(quote_rows(current_responses(decoded)), landing)
+            decoded, num_quotes = _decode(source(days), scratch)
+            write_rate_days(quote_rows(current_responses(decoded)), landing, num_quotes)
             ledger.append(_ledger_entries(days, decoded), ledger.next_batch())
     return read_backfill_ledger(spark, landing)
 
@@ -107,6 +107,10 @@ def _ledger_table(spark: SparkSession, landing: str) -> BatchTable:
     return BatchTable(spark, f"{landing}/reports/rate-backfill", LEDGER)
 
 
+def _decode(responses: DataFrame, scratch: Scratch) -> tuple[DataFrame, int | None]:
+    return scratch.keep_measured(decode_responses(responses).drop("body"), F.sum("num_quotes"))
+
+
 def _problems(requests: DataFrame, days: DataFrame, decoded: DataFrame) -> DataFrame:
     rejected = rejected_requests(requests).select(F.lit("invalid_date").alias("problem"), "request_id", "date_text")
     unusable = decoded.where(~is_usable()).select(F.col("verdict").alias("problem"), *PAGE_KEY, "response_id")

@@ -1,7 +1,5 @@
 """Building the warehouse: typed, write-once tables of events, rates and daily volume."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetally.operators.volume import in_report_order, volume_report
@@ -12,8 +10,6 @@ from tradetally.sources.deliveries import FileFormat, check_files
 from tradetally.sources.event_files import EVENT_FILES
 from tradetally.sources.rate_files import RATE_FILES
 
-log = logging.getLogger(__name__)
-
 
 def load_files(
     dataset: Dataset, table_name: str, landing: str, file_format: FileFormat, *, fail_fast: bool = False
@@ -26,13 +22,9 @@ def load_files(
     table = dataset.table(table_name, file_format.columns)
     table.require_empty()
     with Scratch(dataset.spark) as scratch:
-        checked = check_files(scratch, landing, file_format)
-        if fail_fast:
-            checked.require_all_accepted()
+        checked = check_files(scratch, landing, file_format, fail_fast=fail_fast)
         table.load(checked.rows)
-        report = dataset.table(f"{table_name}_refused_files", FILE_VERDICTS)
-        if num_refused := report.append(checked.refused):
-            log.warning("refused %d files in %s; see %s", num_refused, file_format.folder, report.name)
+        dataset.table(f"{table_name}_refused_files", FILE_VERDICTS).append(checked.refused)
     return table.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_day
-from tradetally.functions.json_text import member, member_name, member_type, tagged_members
+from tradetally.functions.json_text import member, member_name, member_type, skeleton, tagged_members
 from tradetally.functions.numbers import number
 from tradetally.functions.text import ascii_upper
 from tradetally.operators.amounts import amount_text, is_bad_amount, raw_symbol, with_amounts, with_symbols
@@ -161,7 +161,8 @@ def symbol_alias_candidates(events: DataFrame, rates: DataFrame) -> DataFrame:
 def json_member_profile(events: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level member of props and nums occurs with each JSON type.
 
-    A cell that is no strict JSON object counts under a null member with the type `not_object`.
+    A cell that is no strict JSON object counts under a null member with the type `not_object`. Cells are counted
+    by their skeleton first, so only a few have to be parsed.
     """
     cells = events.select(utc_day("ts").alias("date"), *EVENT_JSON_COLUMNS).unpivot(
         "date", list(EVENT_JSON_COLUMNS), "column_name", "cell"
@@ -169,13 +170,15 @@ def json_member_profile(events: DataFrame) -> DataFrame:
     members = F.coalesce(tagged_members(F.col("cell")), F.create_map(F.lit(""), F.lit(None)))
     return (
         cells.dropna(subset="cell")
-        .select("column_name", "date", F.explode(members))
+        .groupBy("column_name", skeleton(F.col("cell")).alias("cell"))
+        .agg(F.count("*").alias("count"), F.min("date").alias("first"), F.max("date").alias("last"))
+        .select("*", F.explode(members))
         .groupBy(
             "column_name",
             F.when(F.col("value").isNotNull(), member_name(F.col("key"))).alias("member"),
             F.coalesce(member_type(F.col("value")), F.lit("not_object")).alias("json_type"),
         )
-        .agg(F.count("*").alias("num_events"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .agg(F.sum("count").alias("num_events"), F.min("first").alias("first_date"), F.max("last").alias("last_date"))
     )
 
 

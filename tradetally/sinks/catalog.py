@@ -5,8 +5,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradetally.errors import TableNotEmptyError
@@ -41,11 +40,9 @@ class CatalogTable:
         self.require_empty()
         self.append(rows)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add the rows, bound to the table's columns by name, and return how many there were."""
-        written = Observation()
-        rows.select(*self.read().columns).observe(written, F.count("*").alias("rows")).write.insertInto(self.name)
-        return written.get["rows"]
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows, bound to the table's columns by name."""
+        rows.select(*self.read().columns).write.insertInto(self.name)
 
 
 @dataclass(frozen=True)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.operators.requests import RATES_FOLDER
+from tradetally.sinks.layout import deal_by_partition
 
 
-def write_rate_days(rates: DataFrame, landing: str) -> None:
+def write_rate_days(rates: DataFrame, landing: str, num_rows: int | None = None) -> None:
     """Store (symbol, rate, date) as newline-delimited JSON in one folder per `snapshot_date`.
 
     The days that occur in `rates` are replaced whole, and only once every task has succeeded; other days are
@@ -17,8 +18,7 @@ def write_rate_days(rates: DataFrame, landing: str) -> None:
     # Spark writes infinity as a string, which a strict load would refuse. This number reads back the same.
     line = F.regexp_replace(line, '"rate":"(-?)Infinity"', r'"rate":$1\1e999')
     (
-        rates.select("snapshot_date", "symbol", "rate", "date")
-        .hint("rebalance", "snapshot_date")
+        deal_by_partition(rates.select("snapshot_date", "symbol", "rate", "date"), "snapshot_date", num_rows)
         .select("snapshot_date", line.alias("line"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -8,7 +8,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ class Scratch:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
-    def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+    def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """`keep`, plus the value of an aggregate that is observed during the write."""
         observation = Observation()
         kept = self.keep(rows.observe(observation, measure.alias("value")))

@@ -16,9 +16,9 @@ from tradetally.functions.dates import week_start
 from tradetally.operators.joins import join_lookup
 from tradetally.schemas import DATE, LONG, schema
 from tradetally.sinks import files
+from tradetally.sinks.layout import deal_by_partition
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ROWS_PER_TASK = 100_000
 
 # Partition values are handled as text, as in folder names: not every date survives a trip through Python.
 Values = Sequence[str | None]
@@ -132,14 +132,10 @@ class KeyedTable:
         """Replace the partitions that occur in `rows`, and list them. `rows` must not read this table."""
         name = self.partitioning.name
         placed = rows.select(*self.columns.names).withColumn(name, self.partitioning.value())
-        if num_rows > _ROWS_PER_TASK:
-            dealt = placed.hint("rebalance", name)
-        else:
-            # Rebalancing splits large partitions, but would leave all small ones to a single task.
-            dealt = placed.repartition(self.spark.sparkContext.defaultParallelism, name)
         written = Observation()
         (
-            dealt.observe(written, F.collect_set(F.struct(F.col(name).cast("string"))).alias("partitions"))
+            deal_by_partition(placed, name, num_rows)
+            .observe(written, F.collect_set(F.struct(F.col(name).cast("string"))).alias("partitions"))
             .sortWithinPartitions(name, *self.key)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.location, mode="overwrite", partitionBy=name)

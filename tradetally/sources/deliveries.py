@@ -4,6 +4,7 @@ A *delivery* is one landed file, or one folder of part files that stands for it.
 text, so a huge one is spread over many tasks, and their rows are never shuffled by file.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from tradetally.errors import BadDeliveryError
 from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.sinks.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 
 def _whole_folder(spark: SparkSession, folder: str) -> list[str]:
     return [folder]
@@ -63,11 +66,6 @@ class CheckedFiles:
     def refused(self) -> DataFrame:
         return self.verdicts.where(~F.col("accepted"))
 
-    def require_all_accepted(self) -> None:
-        first = self.refused.orderBy("file_name").first()
-        if first:
-            raise BadDeliveryError(f"{first.file_name} has a bad line ({first.reason}): {first.bad_line}")
-
 
 def list_deliveries(spark: SparkSession, landing: str, file_format: FileFormat) -> DataFrame:
     """The `file_name` and `landed_at` of every delivery. No file is opened."""
@@ -94,43 +92,50 @@ def scan_lines(
 
 
 def check_files(
-    scratch: Scratch, landing: str, file_format: FileFormat, names: Sequence[str] | None = None
+    scratch: Scratch,
+    landing: str,
+    file_format: FileFormat,
+    names: Sequence[str] | None = None,
+    *,
+    fail_fast: bool = False,
 ) -> CheckedFiles:
-    """Validate every cell of the named deliveries, or of all. A missing folder is an error.
+    """Validate every cell of the named deliveries, or of all. With `fail_fast`, a bad line is an error.
 
-    Lines are parsed once, into `scratch`, so the rows that get loaded are the very rows that were checked.
+    Lines are parsed once, into `scratch`, so the rows that get loaded are the very rows that were checked. A
+    missing folder is always an error.
     """
-    numbered = scan_lines(scratch.spark, landing, file_format, names).withColumn(
-        "position", F.monotonically_increasing_id()
-    )
-    is_filled = F.col("line") != ""
-    is_bad = is_filled & F.col("reason").isNotNull()
-    lines = scratch.keep(
-        file_format.parse(numbered).select(
-            "path",
-            F.when(F.col("in_first_split") & file_format.has_header, F.col("position")).alias("position"),
-            (is_filled & ~is_bad).alias("is_good"),
-            F.when(is_bad, F.col("reason")).alias("reason"),
-            F.when(is_bad, F.col("line")).alias("bad_line"),
-            *file_format.columns.names,
-        )
-    )
+    lines = scratch.keep(_judge_lines(scan_lines(scratch.spark, landing, file_format, names), file_format))
 
     # A header is nearly always a bad line and drops out by itself, so few files need looking up.
     is_special = F.col("refused") | F.col("good_header").isNotNull()
-    parts, num_special = scratch.keep_measured(_summarise_parts(lines, file_format), F.count_if(is_special))
+    parts, (num_special, num_bad) = scratch.keep_measured(
+        _summarise_parts(lines, file_format), F.struct(F.count_if(is_special), F.sum("num_bad"))
+    )
     special = broadcast_if_small(parts.where(is_special).select("path", "refused", "good_header"), num_special)
     dropped = F.col("refused") | (F.col("position") == F.col("good_header"))
     rows = join_lookup(lines.where("is_good"), special, ["path"]).where(~F.coalesce(dropped, F.lit(False)))
 
-    verdicts = parts.groupBy("file_name").agg(
-        F.sum(F.col("num_good") + F.col("num_bad")).alias("num_records"),
-        F.sum("num_bad").alias("num_bad"),
-        F.bool_and(~F.col("refused")).alias("accepted"),
-        F.min("example")["reason"].alias("reason"),
-        F.min("example")["bad_line"].alias("bad_line"),
+    checked = CheckedFiles(rows.select(*file_format.columns.names), _verdicts(parts))
+    if num_bad and fail_fast:
+        first = checked.refused.orderBy("file_name").first()
+        raise BadDeliveryError(f"{first.file_name} has a bad line ({first.reason}): {first.bad_line}")
+    if num_bad:
+        log.warning("%d bad lines in %s; the files that hold them are refused", num_bad, file_format.folder)
+    return checked
+
+
+def _judge_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Parse the lines, and give a rising `position` to those that could be a header."""
+    is_filled = F.col("line") != ""
+    is_bad = is_filled & F.col("reason").isNotNull()
+    return file_format.parse(lines.withColumn("position", F.monotonically_increasing_id())).select(
+        "path",
+        F.when(F.col("in_first_split") & file_format.has_header, F.col("position")).alias("position"),
+        (is_filled & ~is_bad).alias("is_good"),
+        F.when(is_bad, F.col("reason")).alias("reason"),
+        F.when(is_bad, F.col("line")).alias("bad_line"),
+        *file_format.columns.names,
     )
-    return CheckedFiles(rows.select(*file_format.columns.names), verdicts)
 
 
 def _summarise_parts(lines: DataFrame, file_format: FileFormat) -> DataFrame:
@@ -157,3 +162,13 @@ def _summarise_parts(lines: DataFrame, file_format: FileFormat) -> DataFrame:
         num_bad.alias("num_bad"),
         F.when(num_bad > 0, F.struct("example.reason", "example.bad_line")).alias("example"),
     ).withColumn("refused", F.sum("num_bad").over(Window.partitionBy("file_name")) > 0)
+
+
+def _verdicts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("file_name").agg(
+        F.sum(F.col("num_good") + F.col("num_bad")).alias("num_records"),
+        F.sum("num_bad").alias("num_bad"),
+        F.bool_and(~F.col("refused")).alias("accepted"),
+        F.min("example")["reason"].alias("reason"),
+        F.min("example")["bad_line"].alias("bad_line"),
+    )
