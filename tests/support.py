@@ -26,6 +26,9 @@ def start_session(folder: Path) -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Hundreds of tiny queries end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")

@@ -10,8 +10,9 @@ from tests.stopping import stopped_after
 from tests.support import assert_same_rows, day, frame
 from tradetally.schemas import DATE, LONG, STRING, schema
 from tradetally.sinks import files
+from tradetally.sinks.layout import BY_DAY
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import BY_DAY, BatchTable, KeyedTable
+from tradetally.sinks.tables import BatchTable, KeyedTable
 
 COUNTS = schema(date=DATE, name=STRING, count=LONG)
 MONDAY, TUESDAY = day("2024-04-15"), day("2024-04-16")
@@ -65,7 +66,7 @@ def test_a_half_written_batch_is_the_next_one_and_gets_replaced(spark, tmp_path)
         batches.append(frame(spark, COUNTS, [(MONDAY, "a", batch)]), batch)
     (tmp_path / "batches/batch=1/_SUCCESS").unlink()
 
-    assert batches.next_batch() == 1
+    assert (batches.next_batch(), batches.read().count()) == (1, 1)
     assert batches.append(frame(spark, COUNTS, []), 1) == 0
     assert_same_rows(batches.read(), [(MONDAY, "a", 0, 0)])
 

@@ -43,6 +43,8 @@ def test_building_makes_three_typed_tables_and_reports_refused_files(spark, land
     assert tuples(refused.select("file_name", "reason")) == [("raw/events/b.csv", "project_id")]
     with pytest.raises(AnalysisException, match="SCHEMA_ALREADY_EXISTS"):
         build_warehouse(spark, str(landing), name)
+    with pytest.raises(TableNotEmptyError, match="is not empty"):
+        build_warehouse(spark, str(landing), f"other_{name}", location=str(tmp_path / "it's here"))
 
 
 def test_fail_fast_loads_nothing_when_a_line_is_bad(spark, landing, name):

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetally.errors import JobError
@@ -65,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         options.job(SparkSession.getActiveSession() or build_session(), options).show(options.show, False)
-    except JobError as error:
+    except (JobError, PySparkException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

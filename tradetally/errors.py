@@ -10,4 +10,4 @@ class BadDeliveryError(JobError):
 
 
 class TableNotEmptyError(JobError):
-    """A write-once table already has rows."""
+    """A write-once table or dataset already has rows."""

@@ -58,7 +58,7 @@ def instant(text: Column) -> Column:
         return F.concat(local, F.lit("Z")).try_cast("timestamp")
 
     shifted = as_utc(F.left(text, F.length(text) - 6)) - tail.try_cast("interval hour to minute")
-    unshifted = as_utc(F.rtrim(text, F.lit("Z")))
+    unshifted = as_utc(F.replace(text, F.lit("Z")))
     return F.when(F.substring(tail, 1, 1).isin("+", "-"), shifted).otherwise(unshifted)
 
 

@@ -40,13 +40,13 @@ def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5, num_f
     # Looking this far down a taste finds `count` projects that are new to the user, so none further down can win.
     depth = F.col("num_known").cast("int") + count
     asked = favourites.withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
-    suggested = join_lookup(asked, _tastes(favourites, known), ["favourite", "place"], "inner")
+    suggested = join_lookup(asked, _tastes(favourites, known), ["favourite", "place"])
     scores = (
         suggested.select("user_id", "project_id", (F.col("weight") * F.col("standing")).alias("score"))
         .unionByName(known.select("user_id", "project_id", "num_events"), allowMissingColumns=True)
         .groupBy("user_id", "project_id")
         .agg(F.round(F.max("score"), 12).alias("score"), F.max("num_events").alias("num_events"))
-        .where(F.col("num_events").isNull())
+        .where(F.col("num_events").isNull() & F.col("score").isNotNull())
     )
     best = top_rows(scores, ["user_id"], [F.desc("score"), "project_id"], count)
     return best.select("user_id", "rank", "project_id", "score")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import time_slot
-from tradetally.operators.joins import join_lookup
 from tradetally.sinks.scratch import materialize
 
 
@@ -32,11 +31,13 @@ def join_as_of(
         timeline.groupBy(*keys, "slot")
         .agg(F.max("entry").alias("closing"), F.bool_or(is_row).alias("needed"))
         .withColumn("carried", F.max("closing").over(earlier_slots))
-        .where("needed")
-        .select(*keys, "slot", "carried")
+        .where(F.col("needed") & F.col("carried").isNotNull())
+        .select(*keys, "slot", f"carried.{time}", F.col("carried").alias("entry"))
     )
     so_far_in_slot = Window.partitionBy(*keys, "slot").orderBy(time)
-    matched = timeline.withColumn("in_slot", F.max("entry").over(so_far_in_slot)).where(is_row)
-    return join_lookup(matched, carried, [*keys, "slot"]).select(
-        *rows.columns, F.coalesce("in_slot", "carried").alias("latest")
+    return (
+        timeline.unionByName(carried, allowMissingColumns=True)
+        .withColumn("latest", F.max("entry").over(so_far_in_slot))
+        .where(is_row)
+        .select(*rows.columns, "latest")
     )

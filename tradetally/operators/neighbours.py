@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.operators.order_statistics import top_rows
+from tradetally.operators.selection import no_rows
 from tradetally.schemas import DOUBLE, STRING, schema
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import no_rows
 
 # Send the task functions along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

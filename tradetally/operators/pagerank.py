@@ -8,6 +8,7 @@ from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.sinks.scratch import Scratch
 
 _STEPS_PER_CHECKPOINT = 10
+_EDGES_PER_ROW = 256
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
@@ -20,16 +21,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -
     node, mass = F.col("node"), F.col("mass")
     with Scratch(edges.sparkSession) as scratch:
         graph = NumberedGraph(edges.select("src", "dst", "weight"), scratch)
-        weighted = scratch.keep(graph.edges.withColumnRenamed("src", "node"))
-        outflow = weighted.groupBy("node").agg(F.sum("weight").alias("outflow"))
-        share = damping * F.col("weight") / F.col("outflow")
         # A loop that carries nothing keeps every node in each step's result, and shows its mass before the step.
-        shares = (
-            join_lookup(weighted, outflow, ["node"])
-            .select("node", "dst", share.alias("share"))
-            .union(graph.nodes.select(node, node, F.lit(0.0)))
-        )
-        shares = broadcast_if_small(*scratch.keep_counted(shares))
+        loops = graph.nodes.select(node, node.alias("dst"), F.lit(0.0).alias("weight"))
+        weighted, num_edges = scratch.keep_counted(graph.edges.withColumnRenamed("src", "node").unionByName(loops))
+        outgoing = broadcast_if_small(scratch.keep(_outgoing_shares(weighted, damping)), num_edges)
 
         receiver = F.col("dst").alias("node")
         new_mass = (1 + F.sum(mass * F.col("share"))).alias("mass")
@@ -37,7 +32,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -
         masses, largest_gain = graph.nodes.withColumn("mass", F.lit(1.0)), 1.0
         while largest_gain and largest_gain > tolerance:
             for _ in range(_STEPS_PER_CHECKPOINT):
-                masses = join_lookup(masses, shares, ["node"], "inner").groupBy(receiver).agg(new_mass, old_mass)
+                sent = join_lookup(masses, outgoing, ["node"], "inner").select(node, mass, F.inline("shares"))
+                masses = sent.groupBy(receiver).agg(new_mass, old_mass)
             masses, largest_gain = scratch.keep_measured(masses, F.max(mass - F.col("before")))
         total = masses.agg(F.sum(mass)).first()[0]
         return graph.with_names(masses.select(node, (mass / F.lit(total)).alias("score")))
+
+
+def _outgoing_shares(weighted: DataFrame, damping: float) -> DataFrame:
+    """Each node's edges packed into short lists, so that a step joins about one row per node, not per edge."""
+    totals = weighted.groupBy("node").agg(
+        F.sum("weight").alias("outflow"), F.ceil(F.count("*") / _EDGES_PER_ROW).alias("num_lists")
+    )
+    share = F.when(F.col("weight") > 0, damping * F.col("weight") / F.col("outflow")).otherwise(0.0)
+    return (
+        join_lookup(weighted, totals, ["node"])
+        .groupBy("node", F.pmod(F.hash("dst"), "num_lists").alias("list"))
+        .agg(F.collect_list(F.struct("dst", share.alias("share"))).alias("shares"))
+        .drop("list")
+    )

@@ -3,19 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradetally.functions.json_text import member
 from tradetally.operators.pricing import with_usd_values
+from tradetally.operators.projection import compute_once
 
 
 def is_purchase_or_sale() -> Column:
     return F.col("event").isin("purchase", "sale")
 
 
-def transfers(events: DataFrame, rates: DataFrame, *props_members: str) -> DataFrame:
-    """The purchases and sales between two different accounts, with `buyer`, `seller` and `usd_value`."""
+def transfers(events: DataFrame) -> DataFrame:
+    """The purchases and sales between two different accounts, with their `buyer` and `seller`."""
     user, counterparty = F.col("user_id"), F.col("counterparty")
     user_buys = F.col("event") == "purchase"
     return (
-        with_usd_values(events.where(is_purchase_or_sale()), rates, "counterparty", *props_members)
+        compute_once(events.where(is_purchase_or_sale()), counterparty=member(F.col("props"), "counterparty"))
         .where(user != counterparty)
         .withColumns(
             {
@@ -24,3 +26,8 @@ def transfers(events: DataFrame, rates: DataFrame, *props_members: str) -> DataF
             }
         )
     )
+
+
+def valued_transfers(events: DataFrame, rates: DataFrame, *props_members: str) -> DataFrame:
+    """`transfers` with their `usd_value` and any further members of props."""
+    return with_usd_values(transfers(events), rates, *props_members)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradetally.errors import TableNotEmptyError
 from tradetally.operators.amounts import with_amounts
+from tradetally.operators.selection import among, no_rows
 from tradetally.operators.volume import REPORT_KEY, add_up_totals, currency_totals, project_totals
 from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, EVENTS, FILE_VERDICTS, RATES
 from tradetally.sinks import files
+from tradetally.sinks.layout import BY_DAY
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import BY_DAY, BatchTable, KeyedTable, among, no_rows
+from tradetally.sinks.tables import BatchTable, KeyedTable
 from tradetally.sources.deliveries import FileFormat, check_files, list_deliveries
 from tradetally.sources.event_files import EVENT_FILES
 from tradetally.sources.rate_files import RATE_FILES
@@ -45,11 +47,11 @@ class GrowingWarehouse:
         handled = 0
         more = True
         while more:
-            batch = self.ledger.next_batch()
-            event_files = self._new_files(landing, EVENT_FILES, batch, files_per_step)
-            rate_files = self._new_files(landing, RATE_FILES, batch, files_per_step)
+            event_files = self._new_files(landing, EVENT_FILES, files_per_step)
+            rate_files = self._new_files(landing, RATE_FILES, files_per_step)
             if not event_files and not rate_files:
                 break
+            batch = self.ledger.next_batch()
             with Scratch(self.spark) as scratch:
                 events = check_files(scratch, landing, EVENT_FILES, event_files)
                 rates = check_files(scratch, landing, RATE_FILES, rate_files)
@@ -59,12 +61,10 @@ class GrowingWarehouse:
             more = files_per_step in (len(event_files), len(rate_files))
         return handled
 
-    def _new_files(self, landing: str, file_format: FileFormat, batch: int, limit: int) -> list[str]:
+    def _new_files(self, landing: str, file_format: FileFormat, limit: int) -> list[str]:
         if not files.exists(self.spark, f"{landing}/{file_format.folder}"):
             return []
-        entries = self.ledger.read()
-        known = entries.where(entries["batch"] < batch)
-        new = list_deliveries(self.spark, landing, file_format).join(known, "file_name", "anti")
+        new = list_deliveries(self.spark, landing, file_format).join(self.ledger.read(), "file_name", "anti")
         return [row.file_name for row in new.orderBy("landed_at", "file_name").take(limit)]
 
     def _store(self, batch: int, events: DataFrame, rates: DataFrame, verdicts: DataFrame) -> None:

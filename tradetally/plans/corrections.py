@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tradetally.operators.amounts import with_amounts
 from tradetally.plans.quarantine import split_event_lines
 from tradetally.schemas import AMOUNT, LANDED_EVENTS, LONG, QUARANTINE, STRING, schema
+from tradetally.sinks.layout import Partitioning
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import BatchTable, KeyedTable, Partitioning
+from tradetally.sinks.tables import BatchTable, KeyedTable
 
 LATEST_VERSIONS = schema(LANDED_EVENTS, symbol=STRING, amount=AMOUNT, num_versions=LONG)
 # The version that is greatest in these columns wins, nulls being lowest.
@@ -15,7 +16,7 @@ PRECEDENCE = ["landed_at", "amount", "ts", "project_id", "symbol", "user_id"]
 
 # Senders number their events in sequence. Keeping runs of 2^24 idents together lets a delivery of recent
 # events touch few of the 256 buckets, while any numbering still spreads over all of them.
-BY_IDENT = Partitioning("bucket", LONG, lambda: F.pmod(F.shiftright("ident", 24), F.lit(256)))
+BY_IDENT = Partitioning("bucket", lambda: F.pmod(F.shiftright("ident", 24), F.lit(256)))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:

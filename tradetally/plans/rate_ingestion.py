@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tradetally.errors import BadDeliveryError
 from tradetally.operators.quotes import PAGE_KEY, current_responses, decode_responses, is_usable, quote_rows
 from tradetally.operators.requests import rejected_requests, requested_days
+from tradetally.operators.selection import among, distinct_values
 from tradetally.schemas import DATE, LONG, STRING, schema
 from tradetally.sinks.rate_files import write_rate_days
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import BatchTable, among, distinct_values
+from tradetally.sinks.tables import BatchTable
 from tradetally.sources.rate_files import read_rate_days
 from tradetally.sources.responses import ResponseSource
 

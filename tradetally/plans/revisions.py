@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pricing import RATE_KEY, amount_totals, day_rates, price_totals
 from tradetally.operators.quotes import revised_rates
+from tradetally.operators.selection import Values, among, distinct_values
 from tradetally.operators.volume import REPORT_KEY
 from tradetally.schemas import DAILY_VOLUME, DATE, DOUBLE, LONG, STRING, schema
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import BatchTable, KeyedTable, Values, among, distinct_values
+from tradetally.sinks.tables import BatchTable, KeyedTable
 
 REVISED_RATES = schema(date=DATE, symbol=STRING, rate=DOUBLE, previous_rate=DOUBLE, revision=LONG)
 AMOUNT_TOTALS = schema(date=DATE, project_id=LONG, symbol=STRING, num_events=LONG, num_amounts=LONG, amount=DOUBLE)

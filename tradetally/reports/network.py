@@ -11,9 +11,12 @@ from tradetally.operators.components import connected_components, strong_compone
 from tradetally.operators.graphs import named_groups, with_end_labels
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pagerank import pagerank
-from tradetally.operators.transfers import transfers
+from tradetally.operators.transfers import transfers, valued_transfers
 from tradetally.sinks.scratch import materialize
 
+# An item and the two accounts it moves between. It goes `down` when the lower id buys.
+_ROUTE = ["project_id", "item", "lower", "higher"]
+
 
 def round_trip_volume(
     events: DataFrame, rates: DataFrame, within: dt.timedelta = dt.timedelta(hours=168)
@@ -24,9 +27,8 @@ def round_trip_volume(
     exactly if the last opposite one of its own and the previous slot is recent enough, or the first of its own
     and the next slot is soon enough.
     """
-    route = ["project_id", "item", "lower", "higher"]
     legs = materialize(
-        transfers(events.dropna(subset=["ts", "project_id"]), rates, "item")
+        valued_transfers(events.dropna(subset=["ts", "project_id"]), rates, "item")
         .dropna(subset="item")
         .select(
             "project_id",
@@ -40,26 +42,14 @@ def round_trip_volume(
             "usd_value",
         )
     )
-    at, down = F.col("at"), F.col("down")
-    ways = {"down": down, "up": ~down}
-    slots = legs.groupBy(*route, "slot").agg(
-        *(F.min(F.when(goes, at)).alias(f"first_{way}") for way, goes in ways.items()),
-        *(F.max(F.when(goes, at)).alias(f"last_{way}") for way, goes in ways.items()),
-    )
-    by_slot = Window.partitionBy(*route).orderBy("slot")
-    nearby = slots.withColumns(
-        {f"first_{way}": F.min(f"first_{way}").over(by_slot.rangeBetween(0, 1)) for way in ways}
-        | {f"last_{way}": F.max(f"last_{way}").over(by_slot.rangeBetween(-1, 0)) for way in ways}
-    )
-    for way in ways:
-        nearby = nearby.dropna(how="all", subset=[f"first_{way}", f"last_{way}"])
+    at = F.col("at")
 
     def meets(way: str) -> Column:
         return (at - F.col(f"last_{way}") <= micros(within)) | (F.col(f"first_{way}") - at <= micros(within))
 
-    returned = F.when(down, meets("up")).otherwise(meets("down"))
+    returned = F.when(F.col("down"), meets("up")).otherwise(meets("down"))
     return (
-        join_lookup(legs, nearby, [*route, "slot"])
+        join_lookup(legs, _nearby_moments(legs), [*_ROUTE, "slot"])
         .groupBy("date", "project_id")
         .agg(
             F.count_if(returned).alias("num_round_trips"),
@@ -71,6 +61,23 @@ def round_trip_volume(
     )
 
 
+def _nearby_moments(legs: DataFrame) -> DataFrame:
+    """Each way's last moment up to a slot's end and first from its start, where both ways are used near the slot."""
+    at, ways = F.col("at"), {"down": F.col("down"), "up": ~F.col("down")}
+    slots = legs.groupBy(*_ROUTE, "slot").agg(
+        *(F.min(F.when(goes, at)).alias(f"first_{way}") for way, goes in ways.items()),
+        *(F.max(F.when(goes, at)).alias(f"last_{way}") for way, goes in ways.items()),
+    )
+    by_slot = Window.partitionBy(*_ROUTE).orderBy("slot")
+    nearby = slots.withColumns(
+        {f"first_{way}": F.min(f"first_{way}").over(by_slot.rangeBetween(0, 1)) for way in ways}
+        | {f"last_{way}": F.max(f"last_{way}").over(by_slot.rangeBetween(-1, 0)) for way in ways}
+    )
+    for way in ways:
+        nearby = nearby.dropna(how="all", subset=[f"first_{way}", f"last_{way}"])
+    return nearby
+
+
 def linked_user_groups(events: DataFrame) -> DataFrame:
     """Each user with the group of accounts it is chained to by shared sessions, named by the smallest id.
 
@@ -104,13 +111,20 @@ def trading_rings(events: DataFrame, rates: DataFrame, min_times: int = 3) -> Da
 
     A seller points to a buyer after selling to them at `min_times` different moments.
     """
-    sales = materialize(
-        transfers(events, rates)
-        .groupBy(F.col("seller").alias("src"), F.col("buyer").alias("dst"))
-        .agg(F.count_distinct("ts").alias("times"), F.sum("usd_value").alias("usd_value"))
+    as_edge = {"seller": "src", "buyer": "dst"}
+    sales = transfers(events).withColumnsRenamed(as_edge)
+    arrows = sales.groupBy("src", "dst").agg(F.count_distinct("ts").alias("times")).where(F.col("times") >= min_times)
+    labels = strong_components(materialize(arrows))
+
+    # Few accounts are in a ring, so only their events are priced.
+    of_members = join_lookup(events, labels.select(F.col("node").alias("user_id")), ["user_id"], "semi")
+    volumes = (
+        with_end_labels(valued_transfers(of_members, rates).withColumnsRenamed(as_edge), labels)
+        .where(F.col("src_label") == F.col("dst_label"))
+        .groupBy(F.col("src_label").alias("label"))
+        .agg(F.sum("usd_value").alias("usd_value"))
     )
-    labels = strong_components(sales.where(F.col("times") >= min_times))
-    rings = named_groups(labels).where(F.col("size") > 1).join(_inside(sales, labels), "label")
+    rings = named_groups(labels).where(F.col("size") > 1).join(volumes, "label")
     return join_lookup(labels, rings, ["label"], "inner").select(
         F.col("node").alias("user_id"),
         F.col("smallest").alias("ring_id"),
@@ -122,7 +136,7 @@ def trading_rings(events: DataFrame, rates: DataFrame, min_times: int = 3) -> Da
 def trader_rank(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Each account's PageRank in the network of dollar payments, and how many accounts paid it."""
     payments = materialize(
-        transfers(events, rates)
+        valued_transfers(events, rates)
         .where(F.col("usd_value") > 0)
         .groupBy(F.col("buyer").alias("src"), F.col("seller").alias("dst"))
         .agg(F.sum("usd_value").alias("weight"))
@@ -142,7 +156,7 @@ def trader_communities(events: DataFrame, rates: DataFrame) -> DataFrame:
     those transfers, and `inside_share` their share of all transfers that involve the community.
     """
     trade = materialize(
-        transfers(events, rates)
+        valued_transfers(events, rates)
         .groupBy(F.least("buyer", "seller").alias("src"), F.greatest("buyer", "seller").alias("dst"))
         .agg(F.count("*").alias("weight"), F.sum("usd_value").alias("usd_value"))
     )
@@ -164,9 +178,3 @@ def trader_communities(events: DataFrame, rates: DataFrame) -> DataFrame:
         "community_volume_usd",
         "inside_share",
     )
-
-
-def _inside(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per label, the summed `usd_value` of the edges with both ends under it."""
-    internal = with_end_labels(edges, labels).where(F.col("src_label") == F.col("dst_label"))
-    return internal.groupBy(F.col("src_label").alias("label")).agg(F.sum("usd_value").alias("usd_value"))

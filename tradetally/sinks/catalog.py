@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradetally.errors import TableNotEmptyError
+from tradetally.sinks import files
 from tradetally.sinks.scratch import new_location
 
 
@@ -56,10 +57,13 @@ class Dataset:
     def create(cls, spark: SparkSession, name: str, location: str | None = None) -> Self:
         """Create the dataset, by default in the catalog's warehouse folder. Fails if it exists."""
         statement = f"CREATE SCHEMA {quoted_name(name)}"
-        if location:
-            spark.sql(f"{statement} LOCATION :location", args={"location": location})
-        else:
+        if not location:
             spark.sql(statement)
+        elif files.children(spark, location):
+            # Spark's default catalog forgets its datasets with the session, but their files stay.
+            raise TableNotEmptyError(f"{location} is not empty, so the dataset {name} cannot be created there")
+        else:
+            spark.sql(f"{statement} LOCATION :location", args={"location": files.full_uri(spark, location)})
         return cls(spark, name)
 
     @classmethod

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Whether a finished write leaves a file called _SUCCESS. Clusters differ in their default.
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _resolve(spark: SparkSession, location: str):
     context = spark.sparkContext
@@ -9,6 +12,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with its file system spelled out and, if it was relative, made absolute."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)

@@ -1,7 +1,17 @@
-"""Dealing rows out to tasks before a partitioned write."""
+"""How the rows of a table are put into folders, and dealt out to the tasks that write them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tradetally.functions.dates import utc_day, week_start
+from tradetally.operators.selection import Values, distinct_values, no_rows
+from tradetally.sinks import files
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ROWS_PER_TASK = 100_000
 
 
@@ -14,3 +24,52 @@ def deal_by_partition(rows: DataFrame, column: str, num_rows: int | None) -> Dat
     if num_rows is not None and num_rows <= _ROWS_PER_TASK:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return rows.hint("rebalance", column)
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Folders called NAME=VALUE, where the value is a date or integer that is computed from each row."""
+
+    name: str
+    value: Callable[[], Column]
+
+    def folder(self, value: str | None) -> str:
+        return f"{self.name}={_NULL_PARTITION if value is None else value}"
+
+    def values_in(self, rows: DataFrame) -> Values:
+        return distinct_values(rows, self.value())
+
+    def stored_values(self, spark: SparkSession, location: str) -> Values:
+        names = (name.partition("=") for name in files.children(spark, location))
+        return [None if value == _NULL_PARTITION else value for name, _, value in names if name == self.name]
+
+    def existing_folders(self, spark: SparkSession, location: str, values: Values | None) -> list[str]:
+        stored = set(map(self.folder, self.stored_values(spark, location)))
+        return sorted(stored if values is None else stored.intersection(map(self.folder, values)))
+
+    def read(self, spark: SparkSession, location: str, columns: StructType, values: Values | None) -> DataFrame:
+        """The rows of some partitions, or of all. The files of the others are not even listed."""
+        folders = [f"{location}/{folder}" for folder in self.existing_folders(spark, location, values)]
+        if not folders:
+            return no_rows(spark, columns)
+        return spark.read.schema(columns).option("basePath", location).parquet(*folders).select(*columns.names)
+
+    def overwrite(
+        self, rows: DataFrame, num_rows: int, location: str, subfolders: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> None:
+        """Replace the folders, or subfolders by further columns, that occur in `rows`, and no others."""
+        folders = [self.name, *subfolders]
+        dealt = deal_by_partition(rows.withColumn(self.name, self.value()), self.name, num_rows)
+        writer = dealt.sortWithinPartitions(*folders, *order).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(location, mode="overwrite", partitionBy=folders)
+
+
+BY_DAY = Partitioning("date", lambda: F.col("date"))
+# Late events make nearly every change reach back some weeks, so weekly folders cost little more to rewrite
+# than daily ones and hold a seventh of the files.
+BY_WEEK = Partitioning("week", lambda: week_start("date"))
+
+
+def by_week_of(instant: str) -> Partitioning:
+    """Weekly folders by a timestamp column."""
+    return Partitioning("week", lambda: week_start(utc_day(instant)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradetally.errors import JobError
-from tradetally.sinks.files import OwnFolder
+from tradetally.sinks.files import SUCCESS_MARKER_OPTION, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +62,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as read back."""
         location = self.new_location()
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(location)
+        rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -1,6 +1,6 @@
 """Parquet tables whose writes can be repeated after a stop without losing or doubling rows.
 
-Both kinds are ordinary partitioned folders that `spark.read.parquet` can read. Each expects one writer.
+All are ordinary partitioned folders that `spark.read.parquet` can read. Each expects one writer.
 """
 
 import json
@@ -10,51 +10,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from tradetally.functions.dates import week_start
 from tradetally.operators.joins import join_lookup
-from tradetally.schemas import DATE, LONG, schema
+from tradetally.operators.selection import Values, no_rows
+from tradetally.schemas import LONG, schema
 from tradetally.sinks import files
-from tradetally.sinks.layout import deal_by_partition
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Partition values are handled as text, as in folder names: not every date survives a trip through Python.
-Values = Sequence[str | None]
-
-
-def distinct_values(rows: DataFrame, column: Column | str) -> Values:
-    """The distinct values of a column that has few by its nature, such as days or bucket numbers."""
-    distinct = rows.select(column).distinct().toDF("value")
-    return [row[0] for row in distinct.select(F.col("value").cast("string")).collect()]
-
-
-def among(column: str, values: Values) -> Column:
-    """`isin` that also matches null when the list holds None."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
-
-
-def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
-    return spark.range(0, numPartitions=1).select().to(columns).limit(0)
+from tradetally.sinks.layout import BY_WEEK, Partitioning
 
 
 def _read(spark: SparkSession, location: str, columns: StructType) -> DataFrame:
     if not files.exists(spark, location):
         return no_rows(spark, columns)
-    return spark.read.schema(columns).parquet(location).select(*columns.names)
+    return spark.read.schema(columns).parquet(location)
 
 
 def _write(rows: DataFrame, location: str, columns: StructType) -> int:
     written = Observation()
-    rows.select(*columns.names).observe(written, F.count("*").alias("rows")).write.parquet(location, "overwrite")
+    writer = rows.select(*columns.names).observe(written, F.count("*").alias("rows")).write
+    writer.option(files.SUCCESS_MARKER_OPTION, True).parquet(location, mode="overwrite")
     return written.get["rows"]
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with one partition per numbered batch. Writing a batch again replaces it."""
+    """An append-only table with one folder per numbered batch. Writing a batch again replaces it."""
 
     spark: SparkSession
     location: str
@@ -65,8 +45,9 @@ class BatchTable:
         return _write(rows, self._folder(batch), self.columns)
 
     def read(self) -> DataFrame:
-        """All rows, each with the number of its `batch`."""
-        return _read(self.spark, self.location, schema(self.columns, batch=LONG))
+        """The rows of all finished batches, each with the number of its `batch`."""
+        rows = _read(self.spark, self.location, schema(self.columns, batch=LONG))
+        return rows.where(F.col("batch") < self.next_batch())
 
     def read_batch(self, batch: int) -> DataFrame:
         return _read(self.spark, self._folder(batch), self.columns)
@@ -85,21 +66,21 @@ class BatchTable:
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """The date or integer by which a table's rows are put into folders."""
-
-    name: str
-    data_type: DataType
-    value: Callable[[], Column]
+class PartitionedLog:
+    """An append-only table for a stream that looks back at a few partitions among very many batches."""
 
-    def folder(self, value: str | None) -> str:
-        return f"{self.name}={_NULL_PARTITION if value is None else value}"
+    spark: SparkSession
+    location: str
+    columns: StructType
+    partitioning: Partitioning = BY_WEEK
 
+    def append(self, rows: DataFrame, batch: int, num_rows: int) -> None:
+        """Store the rows as that batch. Handing in the same batch again replaces it."""
+        numbered = rows.select(*self.columns.names, F.lit(batch).alias("batch"))
+        self.partitioning.overwrite(numbered, num_rows, self.location, subfolders=["batch"])
 
-BY_DAY = Partitioning("date", DATE, lambda: F.col("date"))
-# Late events make nearly every change reach back some weeks, so weekly folders cost little more to rewrite
-# than daily ones and hold a seventh of the files.
-BY_WEEK = Partitioning("week", DATE, lambda: week_start("date"))
+    def read(self, partitions: Values | None = None) -> DataFrame:
+        return self.partitioning.read(self.spark, self.location, self.columns, partitions)
 
 
 @dataclass(frozen=True)
@@ -114,44 +95,30 @@ class KeyedTable:
 
     def read(self, partitions: Values | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
-        name = self.partitioning.name
-        rows = _read(self.spark, self.location, self._stored_columns())
-        if partitions is not None:
-            rows = rows.where(among(name, partitions))
-        return rows.select(*self.columns.names)
+        return self.partitioning.read(self.spark, self.location, self.columns, partitions)
 
-    def read_since(self, first_partition: Column) -> DataFrame:
-        """The rows of that partition and of all later ones."""
-        rows = _read(self.spark, self.location, self._stored_columns())
-        return rows.where(F.col(self.partitioning.name) >= first_partition).select(*self.columns.names)
+    def partitions(self) -> Values:
+        return self.partitioning.stored_values(self.spark, self.location)
 
     def partitions_of(self, rows: DataFrame) -> Values:
-        return distinct_values(rows, self.partitioning.value())
-
-    def replace_partitions(self, rows: DataFrame, num_rows: int) -> Values:
-        """Replace the partitions that occur in `rows`, and list them. `rows` must not read this table."""
-        name = self.partitioning.name
-        placed = rows.select(*self.columns.names).withColumn(name, self.partitioning.value())
-        written = Observation()
-        (
-            deal_by_partition(placed, name, num_rows)
-            .observe(written, F.collect_set(F.struct(F.col(name).cast("string"))).alias("partitions"))
-            .sortWithinPartitions(name, *self.key)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location, mode="overwrite", partitionBy=name)
-        )
-        return [row[0] for row in written.get["partitions"]]
-
-    def upsert(self, change_id: object, changes: DataFrame) -> None:
-        """Insert the rows of `changes`, replacing stored rows with the same key."""
+        return self.partitioning.values_in(rows)
+
+    def replace_partitions(self, rows: DataFrame, num_rows: int) -> None:
+        """Replace the partitions that occur in `rows`, which must not be read from this table."""
+        self.partitioning.overwrite(rows.select(*self.columns.names), num_rows, self.location, order=self.key)
+
+    def upsert(self, change_id: int, changes: DataFrame) -> Values:
+        """Insert `changes`, replacing stored rows with the same key, and return the partitions they fall in."""
 
         def revise(stored: DataFrame) -> DataFrame:
             unchanged = join_lookup(stored, changes.select(*self.key), self.key, "anti")
             return unchanged.unionByName(changes.select(*self.columns.names))
 
-        self.rewrite(change_id, self.partitions_of(changes), revise)
+        partitions = self.partitions_of(changes)
+        self.rewrite(change_id, partitions, revise)
+        return partitions
 
-    def accumulate(self, change_id: object, changes: DataFrame, **totals: Callable[[str], Column]) -> None:
+    def accumulate(self, change_id: int, changes: DataFrame, **totals: Callable[[str], Column]) -> None:
         """Combine `changes` with the stored rows of the same key, by one aggregate per other column."""
 
         def revise(stored: DataFrame) -> DataFrame:
@@ -160,9 +127,7 @@ class KeyedTable:
 
         self.rewrite(change_id, self.partitions_of(changes), revise)
 
-    def rewrite(
-        self, change_id: object, partitions: Values, revise: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def rewrite(self, change_id: int, partitions: Values, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `partitions` by `revise(those rows)`, exactly once per `change_id`.
 
         The new rows must belong to those partitions. They are staged in full before a stored row is touched;
@@ -173,8 +138,8 @@ class KeyedTable:
             return
         staged = files.OwnFolder(self.spark, f"{self.location}/_staged/{uuid.uuid4().hex}")
         plan = {
-            "change_id": str(change_id),
-            "folders": list(map(self.partitioning.folder, partitions)),
+            "change_id": change_id,
+            "old_folders": self.partitioning.existing_folders(self.spark, self.location, partitions),
             "num_rows": _write(revise(self.read(partitions)), f"{staged.location}/rows", self.columns),
         }
         files.write_note(self.spark, f"{staged.location}/plan.json", json.dumps(plan))
@@ -182,7 +147,7 @@ class KeyedTable:
         self._apply(staged.location)
         staged.remove()
 
-    def _has_applied(self, change_id: object) -> bool:
+    def _has_applied(self, change_id: int) -> bool:
         return files.exists(self.spark, f"{self.location}/_applied/{change_id}")
 
     def _finish_pending(self) -> None:
@@ -194,16 +159,12 @@ class KeyedTable:
         plan = json.loads(files.read_note(self.spark, f"{staged}/plan.json"))
         if self._has_applied(plan["change_id"]):
             return
-        rows = _read(self.spark, f"{staged}/rows", self.columns)
-        filled = set(map(self.partitioning.folder, self.replace_partitions(rows, plan["num_rows"])))
-        # A dynamic overwrite leaves a partition alone when no row is left for it.
-        for folder in set(plan["folders"]) - filled:
-            if files.exists(self.spark, f"{self.location}/{folder}"):
+        rows = self.spark.read.schema(self.columns).parquet(f"{staged}/rows")
+        self.replace_partitions(rows, plan["num_rows"])
+        if plan["old_folders"]:
+            # A dynamic overwrite leaves a partition alone when no row is left for it.
+            filled = set(map(self.partitioning.folder, self.partitions_of(rows)))
+            for folder in set(plan["old_folders"]) - filled:
                 nothing = rows.drop(self.partitioning.name).limit(0)
                 nothing.write.parquet(f"{self.location}/{folder}", mode="overwrite")
         files.write_note(self.spark, f"{self.location}/_applied/{plan['change_id']}")
-
-    def _stored_columns(self) -> StructType:
-        if self.partitioning.name in self.columns.names:
-            return self.columns
-        return schema(self.columns, **{self.partitioning.name: self.partitioning.data_type})

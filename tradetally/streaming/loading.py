@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tradetally.operators.amounts import with_amounts
 from tradetally.operators.quotes import decode_responses, sound_quotes
 from tradetally.plans.quarantine import QuarantiningLoader
-from tradetally.schemas import DOUBLE, EVENTS, INT, LONG, STRING, TIMESTAMP, schema
+from tradetally.schemas import DOUBLE, EVENTS, LONG, STRING, TIMESTAMP, schema
+from tradetally.sinks.layout import Partitioning
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import KeyedTable, Partitioning
+from tradetally.sinks.tables import KeyedTable
 from tradetally.streaming.running import start_batches, start_writer
 
 LATEST_QUOTES = schema(symbol=STRING, quoted_at=TIMESTAMP, rate=DOUBLE, response_id=LONG, num_quotes=LONG)
@@ -76,7 +77,7 @@ class LiveLatestRates:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
-        by_symbol = Partitioning("bucket", INT, lambda: F.pmod(F.hash("symbol"), F.lit(8)))
+        by_symbol = Partitioning("bucket", lambda: F.pmod(F.hash("symbol"), F.lit(8)))
         self.latest = KeyedTable(spark, f"{location}/latest_rates", LATEST_QUOTES, ["symbol"], by_symbol)
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradetally.operators.pricing import day_rates, price_totals
+from tradetally.operators.selection import among, distinct_values
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import among, distinct_values
 from tradetally.sources.tables import TABLE_SCHEMAS, read_table, table_location
 
 # State without a watermark only grows, so it is kept on disk rather than on the executors' heaps.

@@ -15,8 +15,9 @@ from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pricing import RATE_KEY, sum_amounts
 from tradetally.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
+from tradetally.sinks.layout import by_week_of
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import BatchTable, KeyedTable, Partitioning, among, distinct_values
+from tradetally.sinks.tables import KeyedTable, PartitionedLog
 from tradetally.streaming.running import price_batch, start_batches
 
 VISITS = schema(user_id=STRING, visit_start=TIMESTAMP, visit_end=TIMESTAMP, num_transactions=LONG, volume_usd=DOUBLE)
@@ -88,9 +89,9 @@ class LiveVisits:
     def __init__(self, spark: SparkSession, location: str, gap: dt.timedelta = dt.timedelta(minutes=30)):
         self.location = location
         self.gap = gap
-        # Filed by their end, the visits that an event can touch are never in an older week than the last.
-        by_end = Partitioning("week", DATE, lambda: week_start(utc_day("visit_end")))
-        self.visits = KeyedTable(spark, f"{location}/visits", VISITS, ["user_id", "visit_start"], by_end)
+        # Visits are filed by their end, so that a batch need not look further back than its oldest event.
+        key = ["user_id", "visit_start"]
+        self.visits = KeyedTable(spark, f"{location}/visits", VISITS, key, by_week_of("visit_end"))
 
     def start(self, events: DataFrame, rates: DataFrame, interval: str | None = None) -> StreamingQuery:
         def apply(amounts: DataFrame, batch: int, scratch: Scratch) -> None:
@@ -107,15 +108,16 @@ class LiveVisits:
                     F.sum("usd_value").alias("volume_usd"),
                 )
             )
-            self._add(scratch.keep(pieces.drop("slot")), batch)
+            earliest_end = F.timestamp_micros(F.unix_micros(F.min("visit_start")) - micros(self.gap))
+            pieces, first_week = scratch.keep_measured(pieces, week_start(utc_day(earliest_end)).cast("string"))
+            if first_week:
+                self._add(pieces.drop("slot"), first_week, batch)
 
         amounts = with_amounts(events.dropna(subset=["ts", "user_id"])).select("user_id", "ts", *RATE_KEY, "amount")
         return start_batches(amounts, self.location, interval, apply)
 
-    def _add(self, pieces: DataFrame, batch: int) -> None:
-        weeks = self.visits.partitions_of(pieces)
-        if not weeks:
-            return
+    def _add(self, pieces: DataFrame, first_week: str, batch: int) -> None:
+        """Join new pieces with the stored visits that they can touch, none of which ends before `first_week`."""
         reach = pieces.groupBy("user_id").agg(
             (F.unix_micros(F.min("visit_start")) - micros(self.gap)).alias("earliest"),
             (F.unix_micros(F.max("visit_end")) + micros(self.gap)).alias("latest"),
@@ -130,9 +132,8 @@ class LiveVisits:
             joined = join_visits(within_reach(stored, True).unionByName(pieces), self.gap)
             return within_reach(stored, False).unionByName(joined)
 
-        first_week = F.array_min(F.lit(weeks).cast("array<date>"))
-        recent = self.visits.read_since(F.date_sub(first_week, 7 + self.gap.days))
-        self.visits.rewrite(batch, list({*weeks, *self.visits.partitions_of(within_reach(recent, True))}), revise)
+        recent = self.visits.read([week for week in self.visits.partitions() if week >= first_week])
+        self.visits.rewrite(batch, self.visits.partitions_of(within_reach(recent, True).unionByName(pieces)), revise)
 
 
 class LiveSpendAlerts:
@@ -146,16 +147,20 @@ class LiveSpendAlerts:
             raise ValueError("the limit must be positive")
         self.location = location
         self.limit = limit
-        self.spending = BatchTable(spark, f"{location}/spending", SPENDING)
+        self.spending = PartitionedLog(spark, f"{location}/spending", SPENDING)
         self.alerts = KeyedTable(spark, f"{location}/alerts", ALERTS, _USER_DAY)
 
     def start(self, events: DataFrame, rates: DataFrame, interval: str | None = None) -> StreamingQuery:
         def apply(amounts: DataFrame, batch: int, scratch: Scratch) -> None:
             priced = price_batch(sum_amounts(amounts, "user_id", "ts", *RATE_KEY), rates, scratch)
-            self.spending.append(priced.where(F.col("usd_value") > 0).sortWithinPartitions("date"), batch)
-            touched = self.spending.read_batch(batch).select(*_USER_DAY).distinct()
-            of_days = self.spending.read().where(among("date", distinct_values(touched, "date")))
-            crossings = limit_crossings(join_lookup(of_days, touched, _USER_DAY, "semi"), self.limit)
+            spent, num_rows = scratch.keep_counted(priced.where(F.col("usd_value") > 0).select(*SPENDING.names))
+            self.spending.append(spent, batch, num_rows)
+            recent = self.spending.read(self.alerts.partitions_of(spent))
+            # Most days stay far below the limit, and a plain sum is enough to leave those out.
+            totals = recent.groupBy(*_USER_DAY).agg(F.sum("usd_value").alias("total"))
+            near_limit = totals.where(F.col("total") >= 0.999 * self.limit - 1e-6)
+            wanted = scratch.keep(near_limit.join(spent.select(*_USER_DAY).distinct(), _USER_DAY, "semi"))
+            crossings = limit_crossings(join_lookup(recent, wanted, _USER_DAY, "semi"), self.limit)
             self.alerts.upsert(batch, scratch.keep(crossings))
 
         amounts = with_amounts(events.dropna(subset=["ts", "user_id"])).where(F.col("amount") > 0)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradetally.functions.dates import utc_day, week_start
 from tradetally.functions.numbers import is_positive_finite
 from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pricing import RATE_KEY, day_rates, sum_amounts
+from tradetally.operators.selection import among, distinct_values
 from tradetally.operators.volume import REPORT_KEY, TOTALS_KEY, add_up_totals, currency_totals, project_totals
-from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, DATE, DOUBLE, LONG, RATES, TIMESTAMP, schema
+from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, DOUBLE, LONG, RATES, TIMESTAMP, schema
+from tradetally.sinks.layout import by_week_of
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import KeyedTable, Partitioning, among, distinct_values
+from tradetally.sinks.tables import KeyedTable
 from tradetally.streaming.running import price_batch, start_batches
 
 WINDOWS = schema(
@@ -35,8 +36,7 @@ class LiveDailyVolume:
     def start(self, events: DataFrame, rates: DataFrame, interval: str | None = None) -> StreamingQuery:
         def apply(changed_totals: DataFrame, batch: int, scratch: Scratch) -> None:
             changed = scratch.keep(changed_totals)
-            self.totals.upsert(batch, changed)
-            weeks = self.totals.partitions_of(changed)
+            weeks = self.totals.upsert(batch, changed)
             is_changed = among("date", distinct_values(changed, "date"))
             report = project_totals(self.totals.read(weeks).where(is_changed), rates.where(is_changed))
             self.result.rewrite(batch, weeks, lambda stored: stored.where(~is_changed.eqNullSafe(True)).union(report))
@@ -55,8 +55,8 @@ class LiveSlidingVolume:
         self.location = location
         self.step = f"{step_minutes} minutes"
         self.length = f"{step_minutes * steps_per_window} minutes"
-        by_week = Partitioning("week", DATE, lambda: week_start(utc_day("window_start")))
-        self.windows = KeyedTable(spark, f"{location}/windows", WINDOWS, ["window_start", "project_id"], by_week)
+        key = ["window_start", "project_id"]
+        self.windows = KeyedTable(spark, f"{location}/windows", WINDOWS, key, by_week_of("window_start"))
 
     def start(self, events: DataFrame, rates: DataFrame, interval: str | None = None) -> StreamingQuery:
         def apply(amounts: DataFrame, batch: int, scratch: Scratch) -> None:
