@@ -117,6 +117,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    expected = run_sql(data_dir, statement)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    found, expected = result.toArrow(), run_sql(data_dir, statement)
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(found, expected)

@@ -163,6 +163,13 @@ def test_with_no_history_to_train_on_rare_visitors_still_seem_likelier_to_churn(
     assert 0 < chances["daily"] < chances["once"] < 1
 
 
+def test_churn_can_be_learned_from_users_who_all_look_alike(spark):
+    dates = {"gone": ["2024-02-20"], "back": ["2024-02-20", "2024-03-10"]}
+    rows = [event(date, user_id=f"{kind}{n}") for kind in dates for date in dates[kind] for n in range(15)]
+    chances = as_pandas(churn.predict_user_churn(frame(spark, LANDED_EVENTS, rows), CUTOFF)).churn_probability
+    assert len(chances) == 30 and chances.between(0, 1).all()
+
+
 def test_recommendations_beat_the_most_popular_projects(spark, marketplace):
     events = valued_events(marketplace).dropna(subset=["ts", "project", "user_id"])
     past = events.query("ahead < 0")

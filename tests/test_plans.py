@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_folder, day, frame, tuples
+from tradetally.operators import joins
 from tradetally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_every_match
 from tradetally.operators.pricing import positive_trades, with_usd_values
 from tradetally.operators.queries import agg_project_totals, project_rate_rows
@@ -50,7 +51,20 @@ def test_responses_are_decoded_once_and_superseded_ones_dropped_before_the_shuff
     assert "Exchange WindowGroupLimit" in " ".join(operators_of(rows))
 
 
-def test_without_a_broadcast_the_events_of_a_hot_currency_are_split_over_tasks(spark, configure):
+def test_too_many_rates_are_narrowed_to_the_traded_ones_instead_of_shuffling_events(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    events, rates = read_events(spark, data_folder("sf0.01")), read_rates(spark, data_folder("sf0.01"))
+    with_all_rates = with_usd_values(events, rates)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", rates.count() // 2)
+
+    narrowed = with_usd_values(events, rates)
+
+    assert "Exchange" not in operators_of(narrowed)
+    assert_same_rows(narrowed, with_all_rates)
+
+
+def test_without_a_broadcast_the_events_of_a_hot_currency_are_split_over_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -67,6 +81,7 @@ def test_without_a_broadcast_the_events_of_a_hot_currency_are_split_over_tasks(s
 
     per_task = collections.Counter(task for task, *_ in tuples(valued.select(F.spark_partition_id(), "*")))
 
+    assert "SortMergeJoin" in operators_of(valued)
     assert per_task.total() == 40_000
     assert max(per_task.values()) <= 10_000
 

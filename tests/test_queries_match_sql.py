@@ -5,7 +5,9 @@ import pytest
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, data_folder, write_tables
 from tradetally.cli import named_queries
+from tradetally.operators import joins
 from tradetally.plain_sql import plain_statements
+from tradetally.sinks import layout
 
 QUERIES, STATEMENTS = named_queries(), plain_statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
@@ -28,7 +30,10 @@ def test_on_marketplace_data(spark, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_folder, name):
+def test_on_odd_rows_with_the_plans_for_large_data(spark, configure, monkeypatch, odd_folder, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(layout, "_ROWS_PER_TASK", 0)
     assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, STATEMENTS[name])
 
 

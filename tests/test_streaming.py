@@ -114,7 +114,9 @@ def test_totals_wait_for_their_rates(spark, tmp_path, folder, interrupted):
 def test_repeats_stay_suppressed_after_a_restart(spark, tmp_path, folder):
     job, feed = LiveDistinctEvents(spark, str(tmp_path)), Feed(spark, tmp_path, "market_events")
     events = TABLES["market_events"]
-    job.start(feed.add(events[::2]).stream()).awaitTermination()
+    first_run = job.start(feed.add(events[::2]).stream())
+    first_run.awaitTermination()
+    assert "rocksdbSstFileSize" in first_run.lastProgress.stateOperators[0].customMetrics
     job.start(feed.add([row | {"landed_at": at("2030-01-01")} for row in events]).stream()).awaitTermination()
     distinct = job.read().select("ident", "ts", "project_id", "user_id", "props", "nums")
     assert_matches_sql(distinct, folder, STATEMENTS["stream_dedup_events"])

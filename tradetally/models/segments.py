@@ -27,11 +27,10 @@ def user_measures(events: DataFrame, rates: DataFrame) -> DataFrame:
     return activity.join(breadth, "user_id").select("user_id", *_MEASURES)
 
 
-def segment_users(events: DataFrame, rates: DataFrame, num_segments: int = 5, num_starts: int = 3) -> DataFrame:
+def segment_users(events: DataFrame, rates: DataFrame, num_segments: int = 5, seed: int = 1) -> DataFrame:
     """`user_measures` with a k-means `segment`, numbered from 0 for the lightest users upwards.
 
     Users are clustered on the standardised ln(1 + measure), so that whales do not get segments to themselves.
-    The tightest of `num_starts` clusterings is kept.
     """
     # Single precision keeps the last digits of a sum, which depend on its order, from passing for a difference.
     logs = {f"log_{name}": F.log1p(name).cast("float") for name in _MEASURES}
@@ -43,8 +42,7 @@ def segment_users(events: DataFrame, rates: DataFrame, num_segments: int = 5, nu
 
     assembled = VectorAssembler(inputCols=list(logs), outputCol="logs").transform(users.withColumns(logs))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(assembled).transform(assembled)
-    fits = (KMeans(k=num_segments, seed=seed, maxIter=60, tol=0.01).fit(points) for seed in range(num_starts))
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    model = KMeans(k=num_segments, seed=seed, maxIter=60, tol=0.01).fit(points)
 
     weights = [float(centre.sum()) for centre in model.clusterCenters()]
     lightest_first = sorted(range(len(weights)), key=weights.__getitem__)

@@ -13,7 +13,7 @@ MAX_BROADCAST_ROWS = 500_000
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of `lookup` to the rows with equal `keys`. A null key matches a null key.
 
-    No broadcast is forced: Spark broadcasts the lookup only if its size is under the session's threshold.
+    An unmarked lookup is broadcast by Spark only if its size is under the session's threshold.
     Beyond that both sides are shuffled, and adaptive execution splits the partitions of hot keys. It can do
     that only when both sides come straight from a shuffle, which is not so when a plain join reuses the
     partitioning of an aggregate. Null-safe keys are hashed differently, so they always get that shuffle.
@@ -55,6 +55,10 @@ def join_every_match(rows: DataFrame, matches: DataFrame, keys: Sequence[str], *
     )
 
 
+def fits_broadcast(num_rows: int) -> bool:
+    return num_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(lookup: DataFrame, num_rows: int) -> DataFrame:
     """Mark a counted lookup of narrow rows for broadcast, or leave a large one to a shuffle join."""
-    return F.broadcast(lookup) if num_rows <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if fits_broadcast(num_rows) else lookup

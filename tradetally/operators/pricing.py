@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.functions.numbers import is_positive_finite
-from tradetally.operators.amounts import with_amounts
-from tradetally.operators.joins import join_lookup
+from tradetally.operators.amounts import with_amounts, with_symbols
+from tradetally.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
+from tradetally.sinks.scratch import Scratch
 
 RATE_KEY = ["date", "symbol"]
 
@@ -21,9 +22,22 @@ def day_rates(rates: DataFrame) -> DataFrame:
     return usable.groupBy(*RATE_KEY).agg(F.max("rate").alias("rate"))
 
 
+def day_rates_for(events: DataFrame, rates: DataFrame) -> DataFrame:
+    """The day rates for pricing events one by one, marked for broadcast if there are few enough.
+
+    The service quotes far more symbols than a marketplace trades in. So when the rates are too many, they are
+    narrowed to those the events use: that takes a scan, but saves shuffling every event.
+    """
+    if fits_broadcast(rates.count()):
+        return F.broadcast(day_rates(rates))
+    scratch = Scratch.until_exit(events.sparkSession)
+    traded = broadcast_if_small(*scratch.keep_counted(with_symbols(events).select(*RATE_KEY).distinct()))
+    return broadcast_if_small(*scratch.keep_counted(day_rates(join_lookup(rates, traded, RATE_KEY, "semi"))))
+
+
 def with_usd_values(events: DataFrame, rates: DataFrame, *props_members: str) -> DataFrame:
     """The rows of `with_amounts`, each with its day `rate` and `usd_value`."""
-    rated = join_lookup(with_amounts(events, *props_members), day_rates(rates), RATE_KEY)
+    rated = join_lookup(with_amounts(events, *props_members), day_rates_for(events, rates), RATE_KEY)
     return rated.withColumn("usd_value", F.col("amount").cast("double") / F.col("rate"))
 
 

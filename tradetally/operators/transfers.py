@@ -14,20 +14,22 @@ def is_purchase_or_sale() -> Column:
 
 def transfers(events: DataFrame) -> DataFrame:
     """The purchases and sales between two different accounts, with their `buyer` and `seller`."""
-    user, counterparty = F.col("user_id"), F.col("counterparty")
-    user_buys = F.col("event") == "purchase"
-    return (
-        compute_once(events.where(is_purchase_or_sale()), counterparty=member(F.col("props"), "counterparty"))
-        .where(user != counterparty)
-        .withColumns(
-            {
-                "buyer": F.when(user_buys, user).otherwise(counterparty),
-                "seller": F.when(user_buys, counterparty).otherwise(user),
-            }
-        )
-    )
+    trades = events.where(is_purchase_or_sale())
+    return _with_sides(compute_once(trades, counterparty=member(F.col("props"), "counterparty")))
 
 
 def valued_transfers(events: DataFrame, rates: DataFrame, *props_members: str) -> DataFrame:
     """`transfers` with their `usd_value` and any further members of props."""
-    return with_usd_values(transfers(events), rates, *props_members)
+    trades = events.where(is_purchase_or_sale())
+    return _with_sides(with_usd_values(trades, rates, "counterparty", *props_members))
+
+
+def _with_sides(trades: DataFrame) -> DataFrame:
+    user, counterparty = F.col("user_id"), F.col("counterparty")
+    user_buys = F.col("event") == "purchase"
+    return trades.where(user != counterparty).withColumns(
+        {
+            "buyer": F.when(user_buys, user).otherwise(counterparty),
+            "seller": F.when(user_buys, counterparty).otherwise(user),
+        }
+    )

@@ -43,7 +43,10 @@ class GrowingWarehouse:
         self._store(0, events, rates, no_rows(self.spark, FILE_VERDICTS))
 
     def append_new_files(self, landing: str, *, files_per_step: int = 10_000) -> int:
-        """Load or refuse each file that the ledger does not know yet, and return how many there were."""
+        """Load or refuse each file that the ledger does not know yet, and return how many there were.
+
+        The ledger knows files by name, so a repaired file has to land under a new one.
+        """
         handled = 0
         more = True
         while more:
@@ -69,8 +72,10 @@ class GrowingWarehouse:
 
     def _store(self, batch: int, events: DataFrame, rates: DataFrame, verdicts: DataFrame) -> None:
         self.events.append(events, batch)
-        self.rates.append(rates, batch)
-        self.totals.append(currency_totals(with_amounts(self.events.read_batch(batch))), batch)
+        new_totals = currency_totals(with_amounts(self.events.read_batch(batch)))
+        # In files sorted by date, later runs can skip the days that they do not need.
+        self.rates.append(rates.sortWithinPartitions("date"), batch)
+        self.totals.append(new_totals.sortWithinPartitions("date"), batch)
 
         arrived = self.totals.read_batch(batch).select("date").union(self.rates.read_batch(batch).select("date"))
         is_changed = among("date", self.result.partitions_of(arrived))

@@ -74,7 +74,7 @@ class RestatedVolume:
     def start_from(self, events: DataFrame, rates: DataFrame) -> None:
         """Store the volume of the events at the rates known so far."""
         self.rates.start_from(rates)
-        self.totals.append(amount_totals(events, "project_id"), _START)
+        self.totals.append(amount_totals(events, "project_id").sortWithinPartitions("date"), _START)
         totals = self.totals.read()
         volume = (
             price_totals(totals, self.rates.table.read().select(*RATE_KEY, "rate"))
