@@ -116,7 +116,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), (found[len(wanted) :][:3], wanted[len(found) :][:3])
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, *, may_be_empty: bool = False) -> None:
     found, expected = result.toArrow(), run_sql(data_dir, statement)
+    assert expected.num_rows or may_be_empty, "the input does not exercise this query"
     assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(found, expected)

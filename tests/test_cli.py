@@ -3,8 +3,11 @@ import uuid
 import pytest
 
 from tests.landing import HEADER, body, event_line, land
-from tests.support import day, event, tuples, write_tables
+from tests.support import day, event, frame, tuples, write_tables
 from tradetally.cli import KEY_VARIABLE, main
+from tradetally.schemas import LANDED_EVENTS, RATES
+from tradetally.sources.tables import TABLE_SCHEMAS
+from tradetally.streaming.following import LIVE_JOBS
 
 REPORT = [(day("2024-04-15"), 1, 1, 2.0)]
 
@@ -44,6 +47,23 @@ def test_a_named_query_takes_its_options_and_writes_its_result(spark, tmp_path):
     assert main([*arguments, "--limit", "5"]) == 1
 
 
+def test_a_stream_takes_only_new_files_when_it_is_run_again(spark, tmp_path):
+    frame(spark, RATES, [(day("2024-04-15"), 4, "SFL")]).write.parquet(str(tmp_path / "exchange_rates.parquet"))
+    for _ in range(2):
+        arrival = frame(spark, LANDED_EVENTS, [event("2024-04-15", amount="8")])
+        arrival.write.parquet(str(tmp_path / "market_events.parquet"), mode="append")
+        assert main(["stream", "daily-volume", "--data", str(tmp_path), "--output", str(tmp_path / "out")]) == 0
+    result = spark.read.parquet(str(tmp_path / "out/daily_volume")).drop("week")
+    assert tuples(result) == [(day("2024-04-15"), 1, 2, 4.0)]
+
+
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_every_stream_starts_on_folders_that_are_still_empty(spark, tmp_path, name):
+    for table in TABLE_SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert main(["stream", name, "--data", str(tmp_path), "--output", str(tmp_path / "out")]) == 0
+
+
 def test_the_service_needs_its_key(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     arguments = ["--landing", str(tmp_path), "--service", "https://rates.example.invalid", "--date", "2024-04-15"]

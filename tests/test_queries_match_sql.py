@@ -41,6 +41,6 @@ def test_on_odd_rows_with_the_plans_for_large_data(spark, configure, monkeypatch
 def test_on_empty_tables(spark, empty_folder, name):
     result = QUERIES[name](spark, empty_folder)
     if name in STATEMENTS:
-        assert_matches_sql(result, empty_folder, STATEMENTS[name])
+        assert_matches_sql(result, empty_folder, STATEMENTS[name], may_be_empty=True)
     else:
         assert result.collect() == []

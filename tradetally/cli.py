@@ -1,4 +1,4 @@
-"""The command line: ingest rates, build or grow the warehouse, and run any query over a data folder."""
+"""The command line: ingest rates, build or grow the warehouse, keep live tables, and run queries."""
 
 import argparse
 import datetime as dt
@@ -26,6 +26,7 @@ from tradetally.session import build_session
 from tradetally.sources.rate_service import RateService
 from tradetally.sources.responses import ResponseSource, read_response_folder, saved_responses
 from tradetally.streaming import queries as stream_queries
+from tradetally.streaming.following import LIVE_JOBS, follow_data_folder
 
 # The key is taken from the environment because arguments show up in process lists and job logs.
 KEY_VARIABLE = "TRADETALLY_API_KEY"
@@ -65,7 +66,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
     try:
-        options.job(SparkSession.getActiveSession() or build_session(), options).show(options.show, False)
+        result = options.job(SparkSession.getActiveSession() or build_session(), options)
+        if result is not None:
+            result.show(options.show, truncate=False)
     except (JobError, PySparkException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -103,6 +106,11 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warehouse.ledger.read().where("NOT accepted")
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a live table current from a growing folder of Parquet tables, resuming where it stopped."""
+    follow_data_folder(spark, options.name, options.data, options.output, options.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of Parquet tables."""
     query = named_queries()[options.name]
@@ -144,42 +152,50 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tradetally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    shown, landing, strict, ingesting, stored = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    ingesting = _ingestion_options()
+    shown, landing, data, strict, stored = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     shown.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     landing.add_argument("--landing", required=True, help="the folder with raw/events and raw/exchange-rates")
+    data.add_argument("--data", required=True, help="the folder of the input tables")
     strict.add_argument("--fail-fast", action="store_true", help="stop at bad input instead of reporting it")
     stored.add_argument("--output", required=True, help="the folder of the job's tables")
 
-    days = ingesting.add_mutually_exclusive_group(required=True)
-    days.add_argument("--date", action="append", help="a day as YYYY-MM-DD; may be repeated")
-    days.add_argument("--between", nargs=2, type=dt.date.fromisoformat, metavar=("FIRST", "LAST"))
-    source = ingesting.add_mutually_exclusive_group(required=True)
-    source.add_argument("--service", help=f"the address of the rate service; its key is in {KEY_VARIABLE}")
-    source.add_argument("--saved-files", help="a folder of responses named DATE.json")
-    source.add_argument("--saved-table", help="a Parquet table of responses")
-    ingesting.add_argument("--key-header", default=RateService.key_header, help="the header that takes the key")
-    ingesting.add_argument("--max-concurrency", type=int, default=RateService.max_concurrency)
-
     def command(name: str, job: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[*shared, shown], help=job.__doc__, description=job.__doc__)
+        added = commands.add_parser(name, parents=shared, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         return added
 
-    command("ingest-rates", _ingest_rates, landing, ingesting, strict)
-    command("backfill-rates", _backfill_rates, landing, ingesting)
-    build = command("build-warehouse", _build_warehouse, landing, strict)
+    command("ingest-rates", _ingest_rates, landing, ingesting, strict, shown)
+    command("backfill-rates", _backfill_rates, landing, ingesting, shown)
+    build = command("build-warehouse", _build_warehouse, landing, strict, shown)
     build.add_argument("--dataset", required=True, help="the name of the new dataset")
     build.add_argument("--location", help="where its tables go, if not in the catalog's warehouse folder")
     build.add_argument("--events-table", default="events")
     build.add_argument("--rates-table", default="rates")
     build.add_argument("--result-table", default="daily_volume")
-    command("run", _run, landing, ingesting, stored, strict)
-    command("append", _append, landing, stored)
-    query = command("query", _query)
+    command("run", _run, landing, ingesting, stored, strict, shown)
+    command("append", _append, landing, stored, shown)
+    stream = command("stream", _stream, data, stored)
+    stream.add_argument("name", choices=LIVE_JOBS)
+    stream.add_argument("--interval", help='such as "5 minutes"; without it, the job catches up and ends')
+    query = command("query", _query, data, shown)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--data", required=True, help="the folder of the input tables")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")
     for name, (convert, meaning) in _QUERY_OPTIONS.items():
         query.add_argument(f"--{name}", type=convert, help=meaning)
     commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
     return parser
+
+
+def _ingestion_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    days = options.add_mutually_exclusive_group(required=True)
+    days.add_argument("--date", action="append", help="a day as YYYY-MM-DD; may be repeated")
+    days.add_argument("--between", nargs=2, type=dt.date.fromisoformat, metavar=("FIRST", "LAST"))
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--service", help=f"the address of the rate service; its key is in {KEY_VARIABLE}")
+    source.add_argument("--saved-files", help="a folder of responses named DATE.json")
+    source.add_argument("--saved-table", help="a Parquet table of responses")
+    options.add_argument("--key-header", default=RateService.key_header, help="the header that takes the key")
+    options.add_argument("--max-concurrency", type=int, default=RateService.max_concurrency)
+    return options

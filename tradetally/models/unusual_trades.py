@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tradetally.functions.dates import time_slot
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pricing import with_usd_values
-from tradetally.sinks.scratch import materialize
+from tradetally.sinks.scratch import Scratch, materialize
 
 # Before any evidence, an item's log price is taken to vary by this much, with the weight of so many trades.
 _PRIOR_SPREAD, _PRIOR_TRADES = 0.5, 3
+# The square root of a Poisson count varies by this much, whatever its mean.
+_ROOT_COUNT_DEVIATION = 0.5
 _BURST_SLOT = dt.timedelta(hours=1)
+_SHOWN = ("ident", "ts", "project_id", "item", "user_id", "counterparty", "usd_value")
 _REASONS = ("price", "timing", "accounts")
 
 
@@ -29,7 +32,7 @@ def score_unusual_trades(events: DataFrame, rates: DataFrame) -> DataFrame:
     has_two_sides = user.isNotNull() & other.isNotNull()
     trades = materialize(
         with_usd_values(events, rates, "item", "counterparty").select(
-            *("ident", "ts", "project_id", "item", "user_id", "counterparty", "usd_value"),
+            *_SHOWN,
             F.when(F.col("project_id").isNotNull() & F.col("item").isNotNull(), F.ln("usd_value")).alias("log_price"),
             time_slot("ts", _BURST_SLOT).alias("slot"),
             F.when(has_two_sides, F.least(user, other)).alias("lower"),
@@ -46,7 +49,7 @@ def score_unusual_trades(events: DataFrame, rates: DataFrame) -> DataFrame:
     largest = F.greatest(*scores)
     main_reason = F.get(F.lit(list(_REASONS)), F.array_position(F.array(*scores), largest).cast("int") - 1)
     return scored.select(
-        *("ident", "ts", "project_id", "item", "user_id", "counterparty", "usd_value"),
+        *_SHOWN,
         *scores,
         F.sqrt(sum(score * score for score in scores)).alias("score"),
         F.when(largest > 0, main_reason).alias("main_reason"),
@@ -72,26 +75,30 @@ def _price_score() -> Column:
     return F.abs(price - mean) / F.sqrt(variance * (1 + 1 / others))
 
 
-def _excess(count: Column, usual: Column) -> Column:
-    """How far a count exceeds the usual one, on the scale on which a Poisson count has deviation 1."""
-    return 2 * (F.sqrt(count) - F.sqrt(usual))
-
-
 def _bursts(trades: DataFrame) -> DataFrame:
     hours = trades.dropna(subset=["user_id", "slot"]).groupBy("user_id", "slot").count()
     habits = hours.groupBy("user_id").agg(F.sum("count").alias("num_events"), F.count("*").alias("num_hours"))
     # The hour being judged is replaced by one with two events, which gives a newcomer a habit too.
     usual = (F.col("num_events") - F.col("count") + 2) / F.col("num_hours")
-    scored = join_lookup(hours, habits, ["user_id"]).withColumn("timing_score", _excess(F.col("count"), usual))
-    return scored.where(F.col("timing_score") > 0).select("user_id", "slot", "timing_score")
+    excess = (F.sqrt("count") - F.sqrt(usual)).alias("timing_score")
+    return _above_the_usual(join_lookup(hours, habits, ["user_id"]).select("user_id", "slot", excess), "timing_score")
 
 
 def _close_pairs(trades: DataFrame) -> DataFrame:
     one_way, other_way = F.count_if("lower_sells"), F.count_if(~F.col("lower_sells"))
     mirrored = F.when(F.col("lower") == F.col("higher"), F.count("*")).otherwise(2 * F.least(one_way, other_way))
-    return (
-        trades.dropna(subset="lower")
-        .groupBy("lower", "higher")
-        .agg(_excess(F.count("*") + mirrored, F.lit(1)).alias("accounts_score"))
-        .where(F.col("accounts_score") > 0)
-    )
+    closeness = F.sqrt(F.count("*") + mirrored).alias("accounts_score")
+    return _above_the_usual(trades.dropna(subset="lower").groupBy("lower", "higher").agg(closeness), "accounts_score")
+
+
+def _above_the_usual(rows: DataFrame, name: str) -> DataFrame:
+    """The rows above the market's median of a root count, with it restated in standard deviations from there.
+
+    The deviation is read off the 97.7th percentile, which the oddities themselves hardly move. It is never taken
+    to be smaller than that of pure chance.
+    """
+    scratch = Scratch.until_exit(rows.sparkSession)
+    rows, percentiles = scratch.keep_measured(rows, F.percentile_approx(name, [0.5, 0.977]))
+    median, high = percentiles or (0.0, 0.0)
+    deviation = max((high - median) / 2, _ROOT_COUNT_DEVIATION)
+    return rows.where(F.col(name) > median).withColumn(name, (F.col(name) - median) / deviation)

@@ -12,7 +12,7 @@ from tradetally.operators.selection import Values, distinct_values, no_rows
 from tradetally.sinks import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 500_000
 
 
 def deal_by_partition(rows: DataFrame, column: str, num_rows: int | None) -> DataFrame:

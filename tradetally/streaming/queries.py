@@ -6,7 +6,7 @@ from tradetally.sinks.scratch import new_location
 from tradetally.sources.tables import read_rates
 from tradetally.streaming.loading import LiveDistinctEvents, LiveEventLoader, LiveLatestRates
 from tradetally.streaming.running import replay_table
-from tradetally.streaming.users import LiveSpendAlerts, LiveVisits
+from tradetally.streaming.users import DAILY_LIMIT_USD, LiveSpendAlerts, LiveVisits
 from tradetally.streaming.volume import LiveDailyVolume, LivePricedTotals, LiveSlidingVolume
 
 
@@ -60,7 +60,7 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.visits.read()
 
 
-def stream_spend_alerts(spark: SparkSession, data_dir: str, limit: float = 250) -> DataFrame:
+def stream_spend_alerts(spark: SparkSession, data_dir: str, limit: float = DAILY_LIMIT_USD) -> DataFrame:
     """One alert per user and day whose dollar volume reaches the limit."""
     job = LiveSpendAlerts(spark, new_location(spark, "live-spend-alerts"), limit)
     job.start(replay_table(spark, data_dir, "market_events"), read_rates(spark, data_dir)).awaitTermination()

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradetally.functions.dates import micros, time_slot, utc_day, week_start
 from tradetally.operators.amounts import with_amounts
-from tradetally.operators.joins import join_lookup
+from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.operators.pricing import RATE_KEY, sum_amounts
 from tradetally.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tradetally.sinks.layout import by_week_of
@@ -24,6 +24,7 @@ VISITS = schema(user_id=STRING, visit_start=TIMESTAMP, visit_end=TIMESTAMP, num_
 SPENDING = schema(user_id=STRING, date=DATE, ts=TIMESTAMP, num_events=LONG, usd_value=DOUBLE)
 ALERTS = schema(user_id=STRING, date=DATE, crossed_at=TIMESTAMP, day_volume_usd=DOUBLE, num_transactions=LONG)
 
+DAILY_LIMIT_USD = 250
 _USER_DAY = ["user_id", "date"]
 
 
@@ -142,7 +143,7 @@ class LiveSpendAlerts:
     All `spending` is kept too, because a late event can move the moment of crossing earlier.
     """
 
-    def __init__(self, spark: SparkSession, location: str, limit: float):
+    def __init__(self, spark: SparkSession, location: str, limit: float = DAILY_LIMIT_USD):
         if limit <= 0:
             raise ValueError("the limit must be positive")
         self.location = location
@@ -155,13 +156,10 @@ class LiveSpendAlerts:
             priced = price_batch(sum_amounts(amounts, "user_id", "ts", *RATE_KEY), rates, scratch)
             spent, num_rows = scratch.keep_counted(priced.where(F.col("usd_value") > 0).select(*SPENDING.names))
             self.spending.append(spent, batch, num_rows)
+            touched = broadcast_if_small(spent.select(*_USER_DAY).distinct(), num_rows)
             recent = self.spending.read(self.alerts.partitions_of(spent))
-            # Most days stay far below the limit, and a plain sum is enough to leave those out.
-            totals = recent.groupBy(*_USER_DAY).agg(F.sum("usd_value").alias("total"))
-            near_limit = totals.where(F.col("total") >= 0.999 * self.limit - 1e-6)
-            wanted = scratch.keep(near_limit.join(spent.select(*_USER_DAY).distinct(), _USER_DAY, "semi"))
-            crossings = limit_crossings(join_lookup(recent, wanted, _USER_DAY, "semi"), self.limit)
-            self.alerts.upsert(batch, scratch.keep(crossings))
+            whole_days = scratch.keep(join_lookup(recent, touched, _USER_DAY, "semi"))
+            self.alerts.upsert(batch, scratch.keep(limit_crossings(whole_days, self.limit)))
 
         amounts = with_amounts(events.dropna(subset=["ts", "user_id"])).where(F.col("amount") > 0)
         return start_batches(amounts.select("user_id", "ts", *RATE_KEY, "amount"), self.location, interval, apply)
