@@ -1,14 +1,12 @@
 """The shape of the physical plans, which decides how the queries behave on large and skewed data."""
 
 import collections
-import contextlib
-import io
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_folder, day, frame, tuples
+from tests.support import assert_same_rows, data_folder, day, frame, plan_of, tuples
 from tradetally.operators import joins
 from tradetally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_every_match
 from tradetally.operators.pricing import positive_trades, with_usd_values
@@ -17,13 +15,6 @@ from tradetally.schemas import RATES
 from tradetally.sources.tables import read_events, read_rates
 
 
-def plan_of(rows) -> str:
-    printed = io.StringIO()
-    with contextlib.redirect_stdout(printed):
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
 def operators_of(rows) -> list[str]:
     """The operators from the result down to the scans, the left side of a join first."""
     return re.findall(r"(\w+)[\w ]* \(\d+\)$", plan_of(rows).split("\n\n")[0], re.MULTILINE)

@@ -1,9 +1,11 @@
 """Every query that has a plain SQL statement gives the same rows as that statement."""
 
+import re
+
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, data_folder, write_tables
+from tests.support import assert_matches_sql, data_folder, plan_of, write_tables
 from tradetally.cli import named_queries
 from tradetally.operators import joins
 from tradetally.plain_sql import plain_statements
@@ -23,17 +25,29 @@ def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """Fills with the plan of every DataFrame that is written during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plans.append(plan_of(rows)) or writer_of(rows)))
+    return plans
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_marketplace_data(spark, name):
+def test_on_marketplace_data_without_cross_joins_or_row_wise_python(spark, written_plans, name):
     folder = data_folder("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, folder, STATEMENTS[name])
+    for plan in [*written_plans, plan_of(result)]:
+        assert not re.findall("NestedLoopJoin|CartesianProduct|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_rows_with_the_plans_for_large_data(spark, configure, monkeypatch, odd_folder, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(layout, "_ROWS_PER_TASK", 0)
+    monkeypatch.setattr(layout, "SMALL_WRITE_ROWS", 0)
     assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, STATEMENTS[name])
 
 

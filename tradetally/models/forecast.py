@@ -10,7 +10,7 @@ from tradetally.operators.pricing import with_usd_values
 from tradetally.sinks.scratch import materialize
 
 _MEASURES = ("transactions_forecast", "volume_forecast_usd")
-# Weekday patterns are learned from this many of the last full weeks, and start out as one flat week.
+# The weekday pattern is learned from at most this many full weeks before the cutoff.
 _PATTERN_WEEKS = 12
 
 
@@ -49,7 +49,7 @@ def forecast_project_volume(
 
 
 def _weekday_factors(history: DataFrame) -> dict[str, list[float]]:
-    """Per measure, seven factors with mean 1, starting with the cutoff's weekday."""
+    """Per measure, seven factors with mean 1, from the cutoff's weekday on; one flat week is mixed in."""
     recent = history.where(F.col("days_ago") <= 7 * _PATTERN_WEEKS)
     days = recent.groupBy("days_ago").agg(*(F.sum(name).alias(name) for name in _MEASURES)).collect()
     weeks = max((day.days_ago for day in days), default=0) // 7

@@ -24,4 +24,4 @@ def among(column: str, values: Values) -> Column:
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0, numPartitions=1).select().to(columns).limit(0)
+    return spark.range(1).select().to(columns).where(F.lit(False))

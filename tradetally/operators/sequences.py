@@ -5,9 +5,9 @@ import functools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Numbers are compared within blocks, blocks within larger blocks, and those with each other, so that no
-# window ever has more than 2^22 rows.
-_BLOCK_BITS = (20, 42)
+# Numbers are compared within blocks, blocks within ever larger blocks, and the largest with each other, so that
+# no window has more than 2^18 rows.
+_BLOCK_BITS = (14, 30, 46)
 
 
 def holes(entries: DataFrame, number: str) -> DataFrame:

@@ -12,17 +12,18 @@ from tradetally.operators.selection import Values, distinct_values, no_rows
 from tradetally.sinks import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ROWS_PER_TASK = 500_000
+SMALL_WRITE_ROWS = 500_000
+_SMALL_WRITE_TASKS = 8
 
 
-def deal_by_partition(rows: DataFrame, column: str, num_rows: int | None) -> DataFrame:
-    """Bring each partition's rows together so that it gets few files. `num_rows` is an upper bound, if known.
+def deal_by_partition(rows: DataFrame, column: str, order: Sequence[str], num_rows: int | None) -> DataFrame:
+    """Bring each partition's rows together so that it gets few files, but split a large one over tasks.
 
-    Rebalancing splits a large partition over tasks, but leaves many small ones to a single task that then opens
-    their files one by one. So a write that is known to be small is spread over all cores instead.
+    Rebalancing would leave a small write to a single task that opens its files one by one. So if `num_rows`, an
+    upper bound, says that it is small, it is cut into a few equal ranges of partition and `order` instead.
     """
-    if num_rows is not None and num_rows <= _ROWS_PER_TASK:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    if num_rows is not None and num_rows <= SMALL_WRITE_ROWS:
+        return rows.repartitionByRange(_SMALL_WRITE_TASKS, column, *order)
     return rows.hint("rebalance", column)
 
 
@@ -59,7 +60,7 @@ class Partitioning:
     ) -> None:
         """Replace the folders, or subfolders by further columns, that occur in `rows`, and no others."""
         folders = [self.name, *subfolders]
-        dealt = deal_by_partition(rows.withColumn(self.name, self.value()), self.name, num_rows)
+        dealt = deal_by_partition(rows.withColumn(self.name, self.value()), self.name, order, num_rows)
         writer = dealt.sortWithinPartitions(*folders, *order).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, mode="overwrite", partitionBy=folders)
 

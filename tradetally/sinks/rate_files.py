@@ -17,8 +17,9 @@ def write_rate_days(rates: DataFrame, landing: str, num_rows: int | None = None)
     line = F.to_json(F.struct("symbol", "rate", "date"), {"ignoreNullFields": "false"})
     # Spark writes infinity as a string, which a strict load would refuse. This number reads back the same.
     line = F.regexp_replace(line, '"rate":"(-?)Infinity"', r'"rate":$1\1e999')
+    rows = rates.select("snapshot_date", "symbol", "rate", "date")
     (
-        deal_by_partition(rates.select("snapshot_date", "symbol", "rate", "date"), "snapshot_date", num_rows)
+        deal_by_partition(rows, "snapshot_date", ["symbol"], num_rows)
         .select("snapshot_date", line.alias("line"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
