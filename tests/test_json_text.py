@@ -57,6 +57,7 @@ TRICKY = [
     "",
     " ",
     '{"b":"' + "long \\n" * 20_000 + '","a":7}',
+    '{"a":7,"b":"' + 'cut \\" 🎲 ' * 50_000,
     '{"b":' + "[" * 200 + "]" * 200 + ',"a":7}',
 ]
 

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_folder, day, frame, plan_of, tuples
 from tradetally.operators import joins
+from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_every_match
 from tradetally.operators.pricing import positive_trades, with_usd_values
 from tradetally.operators.queries import agg_project_totals, project_rate_rows
+from tradetally.operators.volume import volume_report
+from tradetally.reports.event_quality import symbol_alias_candidates
+from tradetally.reports.network import round_trip_volume
+from tradetally.reports.valuation import clean_daily_volume
 from tradetally.schemas import RATES
 from tradetally.sources.tables import read_events, read_rates
 
@@ -36,6 +41,13 @@ def test_filters_do_not_make_cells_be_parsed_again_and_still_reach_the_scan(spar
     assert "EqualTo(project_id,52)" in plan
 
 
+@pytest.mark.parametrize("report", [volume_report, round_trip_volume, symbol_alias_candidates, clean_daily_volume])
+def test_events_stored_with_their_amounts_serve_a_report_without_their_json(spark, tmp_path, report):
+    events, rates = read_events(spark, data_folder("sf0.01")), read_rates(spark, data_folder("sf0.01"))
+    with_amounts(events, "item", "counterparty").drop("props", "nums").write.parquet(str(tmp_path / "read"))
+    assert_same_rows(report(spark.read.parquet(str(tmp_path / "read")), rates), report(events, rates))
+
+
 def test_responses_are_decoded_once_and_superseded_ones_dropped_before_the_shuffle(spark):
     rows = project_rate_rows(spark, data_folder("sf0.001"))
     assert plan_of(rows).count("from_json(") == 1

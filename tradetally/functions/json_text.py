@@ -69,7 +69,8 @@ def skeleton(text: Column) -> Column:
 
     It is strict JSON exactly if the text is, and has the same members with the same types.
     """
-    any_string = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+    # The closing quote is optional, or a cut string would be scanned again from each of its escaped quotes.
+    any_string = r'"[^"\\]*(?:\\.[^"\\]*)*+"?'
     return F.regexp_replace(text, rf'("){_UNESCAPED}"(?!\s*:)|({any_string})|([1-9])\d+', "$1$1$2$3")
 
 

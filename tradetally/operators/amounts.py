@@ -1,4 +1,8 @@
-"""The day, currency and exact amount of each event, read from its two JSON cells."""
+"""The day, currency and exact amount of each event, read from its two JSON cells.
+
+Reading the cells is most of the cost of any report. Events that already carry these columns are not read again,
+so a table written once from `with_amounts` serves every report without its JSON being scanned.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +14,8 @@ from tradetally.functions.numbers import number
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.projection import compute_once
 
+_READ_COLUMNS = {"date", "raw_symbol", "symbol", "amount_text", "amount"}
+
 
 def raw_symbol() -> Column:
     """The currency as the sender spelled it."""
@@ -26,8 +32,16 @@ def is_bad_amount() -> Column:
     return F.col("amount_text").isNotNull() & F.col("amount").isNull()
 
 
+def with_members(events: DataFrame, *props_members: str) -> DataFrame:
+    """Add members of props as text, each under its own name."""
+    missing = {name: member(F.col("props"), name) for name in props_members if name not in events.columns}
+    return compute_once(events, **missing) if missing else events
+
+
 def with_symbols(events: DataFrame) -> DataFrame:
     """Add `date`, `raw_symbol` and `symbol`, without reading the amounts."""
+    if _READ_COLUMNS.issubset(events.columns):
+        return events
     spelled = compute_once(events, raw_symbol=raw_symbol())
     return spelled.withColumns({"date": utc_day("ts"), "symbol": rate_symbol(F.col("raw_symbol"))})
 
@@ -37,6 +51,9 @@ def with_amounts(events: DataFrame, *props_members: str) -> DataFrame:
 
     The amount is in whole units and rounded row by row. It is null if missing or bad.
     """
+    events = with_members(events, *props_members)
+    if _READ_COLUMNS.issubset(events.columns):
+        return events
     spelling = F.col("raw_symbol")
     return compute_once(
         _as_sent(events),
@@ -44,7 +61,6 @@ def with_amounts(events: DataFrame, *props_members: str) -> DataFrame:
         symbol=rate_symbol(spelling),
         amount_text=F.col("amount_text"),
         amount=whole_units(spelling, F.col("amount")),
-        **{name: member(F.col("props"), name) for name in props_members},
     )
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradetally.functions.json_text import member
+from tradetally.operators.amounts import with_members
 from tradetally.operators.pricing import with_usd_values
-from tradetally.operators.projection import compute_once
 
 
 def is_purchase_or_sale() -> Column:
@@ -14,8 +13,7 @@ def is_purchase_or_sale() -> Column:
 
 def transfers(events: DataFrame) -> DataFrame:
     """The purchases and sales between two different accounts, with their `buyer` and `seller`."""
-    trades = events.where(is_purchase_or_sale())
-    return _with_sides(compute_once(trades, counterparty=member(F.col("props"), "counterparty")))
+    return _with_sides(with_members(events.where(is_purchase_or_sale()), "counterparty"))
 
 
 def valued_transfers(events: DataFrame, rates: DataFrame, *props_members: str) -> DataFrame:

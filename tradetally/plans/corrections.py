@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetally.operators.amounts import with_amounts
+from tradetally.operators.joins import join_lookup
 from tradetally.plans.quarantine import split_event_lines
 from tradetally.schemas import AMOUNT, LANDED_EVENTS, LONG, QUARANTINE, STRING, schema
 from tradetally.sinks.layout import Partitioning
@@ -49,8 +50,13 @@ class CorrectedEvents:
         self.without_ident.append(events.where(F.col("ident").isNull()), delivery)
         identified = events.dropna(subset="ident")
         versions = with_amounts(identified).withColumn("num_versions", F.lit(1)).select(*LATEST_VERSIONS.names)
-        buckets = self.latest.partitions_of(identified)
-        self.latest.rewrite(delivery, buckets, lambda stored: latest_versions(stored.unionByName(versions)))
+        idents = identified.select("ident").distinct()
+
+        def revise(stored: DataFrame) -> DataFrame:
+            challenged, untouched = (join_lookup(stored, idents, ["ident"], how) for how in ("semi", "anti"))
+            return untouched.unionByName(latest_versions(challenged.unionByName(versions)))
+
+        self.latest.rewrite(delivery, self.latest.partitions_of(identified), revise)
 
     def merge_lines(self, lines: DataFrame, delivery: int) -> None:
         """Merge the good lines of event files."""
