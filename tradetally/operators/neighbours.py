@@ -49,9 +49,10 @@ def nearest_by_cosine(
         matches = no_rows(spark, _MATCHES)
     else:
         num_cells = min(math.isqrt(count), _MAX_CELLS)
-        sample_size = max(num_cells * _SAMPLES_PER_CELL, _TUNING_VECTORS)
-        sample = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_size).toArrow()
-        centres = _fit_centres(_unit_matrix(sample, dimensions), num_cells)
+        # Vectors that shaped the centres find their neighbours too easily, so others are used for tuning.
+        num_training = num_cells * _SAMPLES_PER_CELL
+        sample = vectors.orderBy(F.xxhash64("id"), "id").limit(_TUNING_VECTORS + num_training).toArrow()
+        centres = _fit_centres(_unit_matrix(sample, dimensions)[-num_training:], num_cells)
         residents = scratch.keep(_in_nearest_cells(vectors, centres, probes=1))
         sizes = dict(residents.groupBy("cell").count().collect())
 
