@@ -31,6 +31,7 @@ def start_session(folder: Path) -> SparkSession:
         # Hundreds of tiny queries end before the optimising compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.buffer.pageSize": "1m",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")

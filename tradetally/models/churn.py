@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_day, utc_midnight
+from tradetally.operators.selection import present
 from tradetally.sinks.scratch import Scratch
 
 _RECENT_DAYS = 28
@@ -24,7 +25,7 @@ def predict_user_churn(events: DataFrame, cutoff: dt.date, horizon_days: int = 1
     """
     user_days = (
         events.where(F.col("ts") < utc_midnight(cutoff))
-        .dropna(subset="user_id")
+        .where(present("user_id"))
         .groupBy("user_id", F.datediff(F.lit(cutoff), utc_day("ts")).alias("days_ago"))
         .count()
     )

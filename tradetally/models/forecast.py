@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_midnight
 from tradetally.operators.pricing import with_usd_values
+from tradetally.operators.selection import present
 from tradetally.sinks.scratch import materialize
 
 _MEASURES = ("transactions_forecast", "volume_forecast_usd")
@@ -24,7 +25,7 @@ def forecast_project_volume(
     factor that all projects share, as most have too little trade to show their own. Nothing dated on or after
     the cutoff is read.
     """
-    past = events.where(F.col("ts") < utc_midnight(cutoff)).dropna(subset="project_id")
+    past = events.where(F.col("ts") < utc_midnight(cutoff)).where(present("project_id"))
     positive_volume = F.sum(F.greatest("usd_value", F.lit(0.0)))
     history = materialize(
         with_usd_values(past, rates.where(F.col("date") < cutoff))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradetally.functions.dates import utc_midnight
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.order_statistics import top_rows
+from tradetally.operators.selection import present
 from tradetally.sinks.scratch import materialize
 
 # How much the taste of the whole market counts beside that of a user's favourites, which add up to 1 at most.
@@ -22,7 +23,7 @@ def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5, num_f
     much the user trades in the favourite. Everyone also has the market as a faint favourite, whose taste covers all
     projects, so a list is short only when no other project is left. The work is linear in the user-project pairs.
     """
-    past = events.where(F.col("ts") < utc_midnight(cutoff)).dropna(subset=["user_id", "project_id"])
+    past = events.where(F.col("ts") < utc_midnight(cutoff)).where(present("user_id", "project_id"))
     interests = past.groupBy("user_id", "project_id").agg(F.count("*").alias("num_events"))
     strength = F.log1p("num_events")
     per_user = interests.groupBy("user_id").agg(F.sum(strength).alias("total"), F.count("*").alias("num_known"))

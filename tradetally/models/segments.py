@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.operators.pricing import with_usd_values
+from tradetally.operators.selection import present
 from tradetally.sinks.scratch import Scratch
 
 _MEASURES = ["num_transactions", "active_days", "num_projects", "volume_usd"]
@@ -13,7 +14,7 @@ _MEASURES = ["num_transactions", "active_days", "num_projects", "volume_usd"]
 
 def user_measures(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Each user's events, distinct days, distinct projects and positive USD volume."""
-    events = events.dropna(subset="user_id")
+    events = events.where(present("user_id"))
     activity = (
         with_usd_values(events, rates)
         .groupBy("user_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tradetally.functions.numbers import is_positive_finite
 from tradetally.operators.amounts import with_amounts, with_symbols
 from tradetally.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
+from tradetally.operators.selection import present
 from tradetally.sinks.scratch import Scratch
 
 RATE_KEY = ["date", "symbol"]
@@ -18,7 +19,7 @@ RATE_KEY = ["date", "symbol"]
 
 def day_rates(rates: DataFrame) -> DataFrame:
     """One `rate` per non-null date and symbol."""
-    usable = rates.dropna(subset=RATE_KEY).where(is_positive_finite(F.col("rate")))
+    usable = rates.where(present(*RATE_KEY) & is_positive_finite(F.col("rate")))
     return usable.groupBy(*RATE_KEY).agg(F.max("rate").alias("rate"))
 
 

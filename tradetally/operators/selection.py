@@ -1,5 +1,7 @@
-"""Short lists of days or buckets, for narrowing a scan to the files that matter."""
+"""Conditions that reach the scan, and the short lists of days or buckets that narrow it."""
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,11 @@ from pyspark.sql.types import StructType
 Values = Sequence[str | None]
 
 
+def present(*columns: str) -> Column:
+    """None of the columns is null. Unlike `dropna`, Parquet readers can apply this themselves."""
+    return functools.reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def distinct_values(rows: DataFrame, column: Column | str) -> Values:
     """The distinct values of a column that has few by its nature, such as days or bucket numbers."""
     distinct = rows.select(column).distinct().toDF("value")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.operators.amounts import stop_at_bad_amounts, with_amounts, with_ruled_amounts
-from tradetally.operators.joins import join_every_match, join_lookup
+from tradetally.operators.joins import join_every_match
 from tradetally.operators.pricing import RATE_KEY
+from tradetally.operators.selection import present
 
 REPORT_KEY = ["date", "project_id"]
 TOTALS_KEY = [*REPORT_KEY, "symbol"]
@@ -45,7 +46,7 @@ def with_reported_measures(totals: DataFrame, rates: DataFrame, fail_fast: bool
     first (`num_rate_rows`, `largest_rate`), so no number of repeats makes the join grow.
     """
     folded = (
-        rates.dropna(subset=RATE_KEY)
+        rates.where(present(*RATE_KEY))
         .withColumn("divisor", _divisor())
         .groupBy(*RATE_KEY)
         .agg(
@@ -63,7 +64,8 @@ def with_reported_measures(totals: DataFrame, rates: DataFrame, fail_fast: bool
     if fail_fast:
         complaint = F.concat_ws(" ", F.lit("division by a zero rate:"), "symbol", "date")
         volume = F.when(F.col("has_zero_rate") & amount.isNotNull(), F.raise_error(complaint)).otherwise(volume)
-    return join_lookup(totals, folded, RATE_KEY).withColumns(
+    # A key has at most one total per project, so none is hot, and a plain join reuses the shuffle of the rates.
+    return totals.join(folded, RATE_KEY, "left").withColumns(
         {
             "reported_transactions": F.col("num_transactions") * F.coalesce("num_rate_rows", F.lit(1)),
             "reported_volume_usd": volume,

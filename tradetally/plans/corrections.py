@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import join_lookup
+from tradetally.operators.selection import present
 from tradetally.plans.quarantine import split_event_lines
 from tradetally.schemas import AMOUNT, LANDED_EVENTS, LONG, QUARANTINE, STRING, schema
 from tradetally.sinks.layout import Partitioning
@@ -48,7 +49,7 @@ class CorrectedEvents:
     def merge_events(self, events: DataFrame, delivery: int) -> None:
         """Merge typed events that carry `landed_at`."""
         self.without_ident.append(events.where(F.col("ident").isNull()), delivery)
-        identified = events.dropna(subset="ident")
+        identified = events.where(present("ident"))
         versions = with_amounts(identified).withColumn("num_versions", F.lit(1)).select(*LATEST_VERSIONS.names)
         idents = identified.select("ident").distinct()
 

@@ -8,6 +8,7 @@ from tradetally.operators.joins import join_lookup
 from tradetally.operators.order_statistics import medians
 from tradetally.operators.pricing import with_usd_values
 from tradetally.operators.returns import plausible_returns, with_returns
+from tradetally.operators.selection import present
 from tradetally.sinks.scratch import materialize
 
 
@@ -64,7 +65,7 @@ def implied_rates(events: DataFrame, rates: DataFrame) -> DataFrame:
     """
     item_week, symbol_week = ["project_id", "item", "week_start"], ["symbol", "week_start"]
     payments = materialize(
-        with_usd_values(events.dropna(subset=["ts", "project_id"]), rates, "item")
+        with_usd_values(events.where(present("ts", "project_id")), rates, "item")
         .dropna(subset=["symbol", "item"])
         .where(F.col("amount") > 0)
         .withColumn("week_start", week_start("date"))

@@ -12,6 +12,7 @@ from tradetally.operators.joins import join_lookup
 from tradetally.operators.pricing import RATE_KEY, day_rates, usd_totals
 from tradetally.operators.projection import compute_once
 from tradetally.operators.requests import landing_path
+from tradetally.operators.selection import present
 from tradetally.operators.sequences import holes
 from tradetally.operators.volume import TOTALS_KEY
 from tradetally.schemas import EVENT_JSON_COLUMNS
@@ -186,7 +187,7 @@ def late_arrival_revisions(events: DataFrame, rates: DataFrame) -> DataFrame:
     """How each day's count and volume grew with each further day of waiting for late events."""
     days_late = F.greatest(F.datediff(utc_day("landed_at"), utc_day("ts")), F.lit(0))
     arrivals = (
-        usd_totals(events.dropna(subset="ts").withColumn("days_late", days_late), rates, "days_late")
+        usd_totals(events.where(present("ts")).withColumn("days_late", days_late), rates, "days_late")
         .groupBy("date", "days_late")
         .agg(F.sum("num_events").alias("num_events"), F.sum("usd_value").alias("usd_value"))
     )
@@ -207,7 +208,7 @@ def missing_event_numbers(events: DataFrame) -> DataFrame:
 
     `num_missing` is null for a run too long to count in 64 bits.
     """
-    arrived = materialize(events.dropna(subset="ident").groupBy("ident").agg(F.min("ts").alias("ts")))
+    arrived = materialize(events.where(present("ident")).groupBy("ident").agg(F.min("ts").alias("ts")))
     first_missing = F.col("before.ident") + 1
     return holes(arrived, "ident").select(
         first_missing.alias("first_missing"),

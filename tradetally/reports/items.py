@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tradetally.functions.dates import utc_day, week_start
 from tradetally.operators.as_of import join_as_of
 from tradetally.operators.pricing import positive_trades
+from tradetally.operators.selection import present
 from tradetally.operators.transfers import is_purchase_or_sale, valued_transfers
 from tradetally.sinks.scratch import materialize
 
@@ -60,7 +61,7 @@ def item_resales(events: DataFrame, rates: DataFrame) -> DataFrame:
     Each such sale is set against the seller's last purchase of that item, the dearest on a tie: what it cost,
     what it fetched and how long it was held. Only transfers with a positive USD value are used.
     """
-    used = valued_transfers(events.dropna(subset="project_id"), rates, "item").dropna(subset="item")
+    used = valued_transfers(events.where(present("project_id")), rates, "item").dropna(subset="item")
     trades = materialize(used.where(F.col("usd_value") > 0).select(*_ITEM, "buyer", "seller", "ts", "usd_value"))
     sales = trades.groupBy(*_ITEM, F.col("seller").alias("owner"), "ts").agg(
         F.count("*").alias("count"), F.sum("usd_value").alias("proceeds")
@@ -81,5 +82,5 @@ def item_resales(events: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def _item_trades(events: DataFrame, rates: DataFrame) -> DataFrame:
-    trades = positive_trades(events.where(is_purchase_or_sale()).dropna(subset="project_id"), rates, "item")
+    trades = positive_trades(events.where(is_purchase_or_sale() & present("project_id")), rates, "item")
     return trades.dropna(subset="item").withColumn("week_start", week_start("date"))

@@ -13,6 +13,7 @@ from tradetally.operators.joins import join_lookup
 from tradetally.operators.order_statistics import percentile_place, values_at
 from tradetally.operators.pricing import positive_trades, usd_totals, with_usd_values
 from tradetally.operators.projection import compute_once
+from tradetally.operators.selection import present
 from tradetally.sinks.scratch import materialize
 
 _ROLLUP_LEVELS = ["symbol", "project", "month", "total"]
@@ -134,7 +135,7 @@ def activity_spikes(
     """
     by_date = Window.partitionBy("project_id").orderBy(F.unix_date("date"))
     judged = (
-        events.dropna(subset=["ts", "project_id"])
+        events.where(present("ts", "project_id"))
         .groupBy("project_id", utc_day("ts").alias("date"))
         .agg(F.count("*").alias("num_transactions"))
         .withColumns(
@@ -174,7 +175,7 @@ def trade_size_percentiles(events: DataFrame, rates: DataFrame) -> DataFrame:
 
 def _project_days(events: DataFrame, rates: DataFrame) -> DataFrame:
     return (
-        usd_totals(events.dropna(subset=["ts", "project_id"]), rates, "project_id")
+        usd_totals(events.where(present("ts", "project_id")), rates, "project_id")
         .groupBy("project_id", "date")
         .agg(F.sum("num_events").alias("num_transactions"), F.sum("usd_value").alias("volume_usd"))
     )

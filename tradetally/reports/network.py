@@ -11,6 +11,7 @@ from tradetally.operators.components import connected_components, strong_compone
 from tradetally.operators.graphs import named_groups, with_end_labels
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pagerank import pagerank
+from tradetally.operators.selection import present
 from tradetally.operators.transfers import transfers, valued_transfers
 from tradetally.sinks.scratch import materialize
 
@@ -28,7 +29,7 @@ def round_trip_volume(
     and the next slot is soon enough.
     """
     legs = materialize(
-        valued_transfers(events.dropna(subset=["ts", "project_id"]), rates, "item")
+        valued_transfers(events.where(present("ts", "project_id")), rates, "item")
         .dropna(subset="item")
         .select(
             "project_id",

@@ -13,6 +13,7 @@ from tradetally.operators.pricing import RATE_KEY, amount_totals, day_rates
 from tradetally.operators.projection import compute_once
 from tradetally.operators.quotes import current_sound_quotes
 from tradetally.operators.requests import requested_days
+from tradetally.operators.selection import present
 from tradetally.operators.volume import REPORT_KEY, currency_totals, with_reported_measures
 from tradetally.sources.rate_files import parse_rate_lines
 
@@ -41,7 +42,7 @@ def rate_file_overlaps(rate_lines: DataFrame, rates: DataFrame) -> DataFrame:
     loaded row has another rate than it.
     """
     landed = parse_rate_lines(rate_lines).where(F.col("reason").isNull())
-    loaded = rates.dropna(subset=RATE_KEY).groupBy(*RATE_KEY)
+    loaded = rates.where(present(*RATE_KEY)).groupBy(*RATE_KEY)
     ranges = loaded.agg(F.count("*").alias("rows"), F.min("rate").alias("lowest"), F.max("rate").alias("highest"))
     conflicts = (F.col("rate") != F.col("lowest")) | (F.col("rate") != F.col("highest"))
     return (
@@ -58,7 +59,7 @@ def rate_file_overlaps(rate_lines: DataFrame, rates: DataFrame) -> DataFrame:
 def plan_missing_rate_days(events: DataFrame, rates: DataFrame, requests: DataFrame) -> DataFrame:
     """The days worth fetching again, ranked by the events that wait for a rate of a symbol quoted on other days."""
     known = day_rates(rates)
-    unrated = join_lookup(amount_totals(events.dropna(subset="ts")), known, RATE_KEY, "anti")
+    unrated = join_lookup(amount_totals(events.where(present("ts"))), known, RATE_KEY, "anti")
     waiting = (
         unrated.where(F.col("num_amounts") > 0)
         .join(known.select("symbol").distinct(), "symbol", "semi")

@@ -6,6 +6,7 @@ from pyspark.sql.types import BinaryType
 
 from tradetally.functions.dates import month_start, utc_day, week_start
 from tradetally.operators.pricing import positive_trades
+from tradetally.operators.selection import present
 from tradetally.schemas import DATE, LONG, schema
 
 USER_SKETCHES = schema(project_id=LONG, date=DATE, num_transactions=LONG, users=BinaryType())
@@ -23,7 +24,7 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
     # The sketch would skip an empty string, which is a user here, so it gets a hash instead.
     users = F.hll_sketch_agg(F.xxhash64("user_id"), _LOG_REGISTERS)
     return (
-        events.dropna(subset=["ts", "project_id", "user_id"])
+        events.where(present("ts", "project_id", "user_id"))
         .groupBy("project_id", utc_day("ts").alias("date"))
         .agg(F.count("*").alias("num_transactions"), users.alias("users"))
     )
@@ -67,7 +68,7 @@ def approx_heavy_users(events: DataFrame, min_share: float = 0.015, min_events:
     frequent = F.call_function("approx_top_k", F.col("user_id"), F.lit(most_possible), F.lit(tracked))
     estimate, total = F.col("approx_transactions"), F.col("project_transactions")
     return (
-        events.dropna(subset=["project_id", "user_id"])
+        events.where(present("project_id", "user_id"))
         .groupBy("project_id")
         .agg(frequent.alias("frequent"), F.count("*").alias("project_transactions"))
         .select("project_id", F.inline("frequent").alias("user_id", "approx_transactions"), total)

@@ -12,6 +12,7 @@ from tradetally.operators.joins import join_lookup
 from tradetally.operators.order_statistics import medians, rank_sums, top_rows
 from tradetally.operators.overlap import intersection_sizes
 from tradetally.operators.pricing import positive_trades, with_usd_values
+from tradetally.operators.selection import present
 from tradetally.sinks.scratch import materialize
 
 _MEMBER = ["project_id", "user_id"]
@@ -26,7 +27,7 @@ def active_users(events: DataFrame) -> DataFrame:
     periods = {"users_7d": 7, "users_28d": 28}
     by_date = Window.partitionBy(*_MEMBER).orderBy("date")
     user_days = (
-        events.dropna(subset=["ts", *_MEMBER])
+        events.where(present("ts", *_MEMBER))
         .select(*_MEMBER, utc_day("ts").alias("date"))
         .distinct()
         .withColumns(
@@ -66,7 +67,7 @@ def active_users(events: DataFrame) -> DataFrame:
 def cohort_retention(events: DataFrame, rates: DataFrame) -> DataFrame:
     """For each project and week of first trade: how many of those users trade in each week, and how much."""
     user_weeks = (
-        with_usd_values(events.dropna(subset=["ts", *_MEMBER]), rates)
+        with_usd_values(events.where(present("ts", *_MEMBER)), rates)
         .groupBy(*_MEMBER, week_start("date").alias("week"))
         .agg(F.sum("usd_value").alias("usd_value"))
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy(*_MEMBER)))
@@ -90,7 +91,7 @@ def cohort_retention(events: DataFrame, rates: DataFrame) -> DataFrame:
 
 def user_lifetime_value(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Each user's lifetime activity and volume, the first source that brought them, and their main project."""
-    events = events.dropna(subset="user_id")
+    events = events.where(present("user_id"))
     arrival = F.when(F.col("ts").isNotNull() & (F.col("source") != ""), F.struct("ts", "source"))
     activity = (
         with_usd_values(events, rates)
@@ -169,7 +170,7 @@ def session_metrics(events: DataFrame, rates: DataFrame) -> DataFrame:
 
 def spender_concentration(events: DataFrame, rates: DataFrame) -> DataFrame:
     """How much each project depends on a few users: the share of its ten largest, and the Gini coefficient."""
-    trades = positive_trades(events.dropna(subset=_MEMBER), rates)
+    trades = positive_trades(events.where(present(*_MEMBER)), rates)
     spends = materialize(trades.groupBy(*_MEMBER).agg(F.sum("usd_value").alias("spend")).drop("user_id"))
     largest = top_rows(spends, ["project_id"], [F.desc("spend")], 10)
     top_spend = largest.groupBy("project_id").agg(F.sum("spend").alias("top_spend"))

@@ -11,6 +11,7 @@ from tradetally.operators.as_of import join_as_of
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pricing import amount_totals, day_rates, price_totals, sum_amounts, usd_totals
 from tradetally.operators.quotes import current_sound_quotes
+from tradetally.operators.selection import present
 from tradetally.operators.volume import REPORT_KEY
 
 
@@ -106,7 +107,7 @@ def constant_currency_growth(events: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy("symbol", F.add_months(month_start("date"), 1).alias("month"))
         .agg(F.avg("rate").alias("base_rate"))
     )
-    priced = usd_totals(events.dropna(subset="project_id"), rates, "project_id").where(F.col("num_priced") > 0)
+    priced = usd_totals(events.where(present("project_id")), rates, "project_id").where(F.col("num_priced") > 0)
     monthly = (
         join_lookup(priced.withColumn("month", month_start("date")), base_rates, ["symbol", "month"])
         .groupBy("project_id", "month")

@@ -14,6 +14,7 @@ from tradetally.functions.dates import micros, time_slot, utc_day, week_start
 from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.operators.pricing import RATE_KEY, sum_amounts
+from tradetally.operators.selection import present
 from tradetally.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tradetally.sinks.layout import by_week_of
 from tradetally.sinks.scratch import Scratch
@@ -114,7 +115,7 @@ class LiveVisits:
             if first_week:
                 self._add(pieces.drop("slot"), first_week, batch)
 
-        amounts = with_amounts(events.dropna(subset=["ts", "user_id"])).select("user_id", "ts", *RATE_KEY, "amount")
+        amounts = with_amounts(events.where(present("ts", "user_id"))).select("user_id", "ts", *RATE_KEY, "amount")
         return start_batches(amounts, self.location, interval, apply)
 
     def _add(self, pieces: DataFrame, first_week: str, batch: int) -> None:
@@ -161,5 +162,5 @@ class LiveSpendAlerts:
             whole_days = scratch.keep(join_lookup(recent, touched, _USER_DAY, "semi"))
             self.alerts.upsert(batch, scratch.keep(limit_crossings(whole_days, self.limit)))
 
-        amounts = with_amounts(events.dropna(subset=["ts", "user_id"])).where(F.col("amount") > 0)
+        amounts = with_amounts(events.where(present("ts", "user_id"))).where(F.col("amount") > 0)
         return start_batches(amounts.select("user_id", "ts", *RATE_KEY, "amount"), self.location, interval, apply)

@@ -8,7 +8,7 @@ from tradetally.functions.numbers import is_positive_finite
 from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pricing import RATE_KEY, day_rates, sum_amounts
-from tradetally.operators.selection import among, distinct_values
+from tradetally.operators.selection import among, distinct_values, present
 from tradetally.operators.volume import REPORT_KEY, TOTALS_KEY, add_up_totals, currency_totals, project_totals
 from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, DOUBLE, LONG, RATES, TIMESTAMP, schema
 from tradetally.sinks.layout import by_week_of
@@ -71,7 +71,7 @@ class LiveSlidingVolume:
             )
             self.windows.accumulate(batch, additions, num_transactions=F.sum, total_volume_usd=F.sum, max_usd=F.max)
 
-        amounts = with_amounts(events.dropna(subset="ts")).select("ts", *TOTALS_KEY, "amount")
+        amounts = with_amounts(events.where(present("ts"))).select("ts", *TOTALS_KEY, "amount")
         return start_batches(amounts, self.location, interval, apply)
 
 
