@@ -1,0 +1,28 @@
+"""Row numbers for groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tradetally.operators.joins import join_lookup
+from tradetally.sinks.scratch import Scratch
+
+# Spark's increasing ids count a partition's rows in this many low bits.
+_ROW_BITS = 33
+
+
+def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
+    """Add `name`: 0, 1, 2 ... within each `group` by `order`, without bringing a group together in one task.
+
+    Rows are sorted in ranges and stored with their place in their range. Only one summary for each stretch of a
+    group in a range passes through a window. `rows` is read twice, once to choose the ranges.
+    """
+    ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    placed = scratch.keep(ranged.withColumn(name, F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright(name, _ROW_BITS))
+    stretches = placed.groupBy(group, "_range").agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(group).orderBy("_range"))
+    shifts = stretches.select(group, "_range", (rows_so_far - 1 - F.col("_last")).alias("_shift"))
+    shifted = join_lookup(placed, shifts, [group, "_range"], "inner")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
