@@ -212,7 +212,8 @@ class _Linker:
         partners = F.sequence(F.lit(0), F.when(is_main, minor).otherwise(minor + main) - 1)
         paired = join_lookup(nodes, blocks.where(minor > 0), ["region"], "inner")
         paired = paired.withColumn("other", F.explode(partners))
-        return paired.select("node", F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other")).alias("tile"))
+        tile = F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other"))
+        return paired.select("node", tile.alias("tile"))
 
     def _link(self, nodes: DataFrame, seats: DataFrame) -> DataFrame:
         """Merge the components of the nodes that turn out to be linked within a tile."""

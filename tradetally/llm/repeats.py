@@ -2,10 +2,11 @@
 
 No task could index a whole corpus, so it is cut in a way that brings equal strings to the same small index. Each
 *window* of `min_bytes` has an *anchor*, the least hash among its substrings of some length, and equal windows have
-equal anchors. A *piece* is the text under consecutive windows with one anchor. Only hashes are shuffled at first:
-an anchor that occurs once repeats nothing, and identical pieces are counted and travel as one *variant*. The variants
-of an anchor are then indexed together, and their matching statistics mark the repeats. An anchor with more variants
-than one index should hold is cut again by longer substrings, until at last the substring is the window itself.
+equal anchors. A *piece* is the text under consecutive windows with one anchor; it is *periodic* if it holds that
+anchor twice, and so may repeat itself. Only hashes are shuffled at first: an anchor that occurs once repeats nothing,
+and identical pieces are counted and travel as one *variant*. The variants of an anchor are then indexed together, and
+their matching statistics mark the repeats. An anchor with more variants than one index should hold is cut again by
+longer substrings, until at last the substring is the window itself.
 """
 
 import functools
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.llm.arrays import gaps_between, let, span_length
@@ -70,12 +71,12 @@ def _repeated_ranges(texts: DataFrame, window: int, reach: int, max_bytes: int,
     A window's anchor is chosen among `reach` substrings, so a piece holds at most that many windows.
     """
     cut = functools.partial(_cut_into_pieces, window, reach)
-    columns = "text_id long, text_hash long, offset int, size int, anchor long, piece long"
+    columns = "text_id long, text_hash long, offset int, size int, periodic boolean, anchor long, piece long"
     pieces = scratch.keep(texts.select(*_TEXT, "data").where(F.length("data") >= window).mapInArrow(cut, columns))
-    shared_anchors = pieces.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    shared_anchors = pieces.groupBy("anchor").agg(_recurs()).where("recurs").select("anchor")
     pieces = scratch.keep(join_lookup(pieces, shared_anchors, ["anchor"], "left_semi"))
 
-    place = F.min(F.struct(*_TEXT, "offset", "size"))
+    place = F.min(F.struct(*_TEXT, "offset", "size", "periodic"))
     variants = pieces.groupBy(*_VARIANT).agg(F.count("*").alias("copies"), place.alias("place"))
     variants = scratch.keep(variants.select(*_VARIANT, "copies", "place.*"))
     found = variants.where(F.col("copies") > 1).select(*_VARIANT, F.lit(0).alias("start"), F.col("size").alias("end"))
@@ -85,19 +86,23 @@ def _repeated_ranges(texts: DataFrame, window: int, reach: int, max_bytes: int,
     match = functools.partial(_mark_long_matches, window)
     found = found.union(families.mapInArrow(match, "anchor long, piece long, start int, end int"))
     if any_crowded:
-        crowd = rivals.where("crowded").withColumnsRenamed(dict(zip(_VARIANT, _TEXT)))
+        crowd = rivals.where("crowded").select(*_VARIANT, "data").toDF(*_TEXT, "data")
         found = found.union(_repeated_ranges(crowd, window, max(reach // _REFINEMENT, 1), max_bytes, scratch))
 
     shifted = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end"))
     return join_lookup(pieces, found, _VARIANT, "inner").select(*_TEXT, *shifted)
 
 
+def _recurs() -> Column:
+    """An aggregate over the pieces of an anchor: it occurs in them more than once."""
+    return ((F.count("*") > 1) | F.bool_or("periodic")).alias("recurs")
+
+
 def _rivals(variants: DataFrame, texts: DataFrame, max_bytes: int, scratch: Scratch) -> DataFrame:
-    """The `data` of each variant that shares its anchor with another, and whether that anchor is `crowded`."""
+    """The `data` of each variant whose anchor recurs among the variants, and whether that anchor is `crowded`."""
     is_crowded = F.sum(F.col("size") + 1) > max_bytes
-    anchors = variants.groupBy("anchor").agg(F.count("*").alias("variants"), is_crowded.alias("crowded"))
-    contested = anchors.where(F.col("variants") > 1).drop("variants")
-    wanted = join_lookup(variants.drop("copies"), contested, ["anchor"], "inner")
+    anchors = variants.groupBy("anchor").agg(_recurs(), is_crowded.alias("crowded"))
+    wanted = join_lookup(variants, anchors.where("recurs"), ["anchor"], "inner").drop("copies", "periodic", "recurs")
     wanted = broadcast_if_small(*scratch.keep_counted(wanted))
     data = F.col("data").substr(F.col("offset") + 1, F.col("size"))
     return texts.join(wanted, _TEXT).select(*_VARIANT, "crowded", data.alias("data")).distinct()
@@ -105,10 +110,11 @@ def _rivals(variants: DataFrame, texts: DataFrame, max_bytes: int, scratch: Scra
 
 def _cut_into_pieces(window: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush(batch: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
-        rows, offsets, sizes, anchors, hashes = np.array(pieces, np.uint64).reshape(-1, 5).view(np.int64).T
+        rows, offsets, sizes, periodic, anchors, hashes = np.array(pieces, np.uint64).reshape(-1, 6).view(np.int64).T
         pieces.clear()
         columns = [*(batch[name].take(rows) for name in _TEXT), offsets.astype(np.int32), sizes.astype(np.int32)]
-        return pa.record_batch([*columns, anchors, hashes], names=[*_TEXT, "offset", "size", *_VARIANT])
+        names = [*_TEXT, "offset", "size", "periodic", *_VARIANT]
+        return pa.record_batch([*columns, periodic != 0, anchors, hashes], names=names)
 
     for batch in batches:
         data, offsets = flat_bytes(batch["data"])
@@ -120,31 +126,39 @@ def _cut_into_pieces(window: int, reach: int, batches: Iterator[pa.RecordBatch])
         yield flush(batch, pieces)
 
 
-def _pieces_of(text: np.ndarray, window: int, reach: int) -> Iterator[tuple[int, int, int, int]]:
-    """Offset, size, anchor and hash of each piece. Every window of the text lies in exactly one."""
-    content = memoryview(text)
+def _pieces_of(text: np.ndarray, window: int, reach: int) -> Iterator[tuple[int, int, bool, int, int]]:
+    """Offset, size, periodicity, anchor and hash of each piece. Every window of the text lies in exactly one."""
     for base in range(0, len(text) - window + 1, _WINDOWS_PER_STEP):
-        anchors = _anchors(text[base : base + _WINDOWS_PER_STEP + window - 1], window, reach)
-        firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
+        part = text[base : base + _WINDOWS_PER_STEP + window - 1]
+        hashes, content = _substring_hashes(part, window - reach + 1), memoryview(part)
+        anchors = _sliding_minima(hashes, reach)
+        stays = anchors[1:] == anchors[:-1]
+        # An anchor that drops out of the window and yet stays its least hash occurs a second time.
+        is_renewed = stays & (hashes[: len(stays)] == anchors[:-1])
+        any_renewed, firsts = is_renewed.any(), [0, *(np.flatnonzero(~stays) + 1).tolist()]
         for first, stop, anchor in zip(firsts, [*firsts[1:], len(anchors)], anchors[firsts].tolist()):
-            # Only periodic text keeps one anchor for more than `reach` windows.
-            for start in range(base + first, base + stop, reach):
-                size = min(reach, base + stop - start) + window - 1
-                yield start, size, anchor, xxhash.xxh3_64_intdigest(content[start : start + size])
+            for start in range(first, stop, reach):
+                last = min(start + reach, stop) - 1
+                periodic = bool(any_renewed and is_renewed[start:last].any())
+                piece = content[start : last + window]
+                yield base + start, len(piece), periodic, anchor, xxhash.xxh3_64_intdigest(piece)
 
 
-def _anchors(text: np.ndarray, window: int, reach: int) -> np.ndarray:
-    """The anchor of each window. Both the hashes and their minima are built by doubling the stretch they cover."""
-    substring = window - reach + 1
-    values, covered = (eight_bytes(text)[: len(text) - 7], 8) if substring >= 8 else (text.astype(np.uint64), 1)
+def _substring_hashes(text: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` bytes from each position on, built by doubling the stretch that it covers."""
+    values, covered = (eight_bytes(text)[: len(text) - 7], 8) if length >= 8 else (text.astype(np.uint64), 1)
     values = values * _SCRAMBLER
-    while covered < substring:
-        step = min(covered, substring - covered)
+    while covered < length:
+        step = min(covered, length - covered)
         left = values[:-step]
         values, covered = (left ^ (left >> np.uint64(29))) * _SCRAMBLER + values[step:], covered + step
+    return values
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
-    while covered < reach:
-        step = min(covered, reach - covered)
+    while covered < width:
+        step = min(covered, width - covered)
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
     return values
 
