@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.llm.best_fit import Placement, best_fit_decreasing
-from tradetally.llm.numbering import numbered
 from tradetally.operators.joins import join_lookup
+from tradetally.operators.numbering import numbered
 from tradetally.sinks.scratch import Scratch
 
 Histogram = list[tuple[int, int]]
