@@ -2,8 +2,9 @@
 
 A word's vector is the mean of a few rows of one table, chosen by two hashes of the word and by its first bytes, so
 there is no vocabulary and inflected forms share evidence. Filters of several widths slide over the vectors, each
-keeps its strongest response anywhere in the text, and a logistic layer weighs those. The first coordinate of the
-table is a fixed channel of log-count ratios; it points max pooling at telling words from the first step on.
+keeps its strongest responses anywhere in the text, and a logistic layer weighs those. Pooling the runners-up beside
+the maximum tells a stray word from a habit. The first coordinate of the table is a fixed channel of log-count ratios;
+it points max pooling at telling words from the first step on.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ BUCKETS = 1 << 20
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+MAXIMA_PER_FILTER = 3
 STEM_BYTES = (4, 5, 6, 7)
 
 _WIDEST = max(FILTER_WIDTHS)
@@ -78,23 +80,27 @@ class TextCnn:
         for words in read_words(texts):
             if words.buckets is not buckets:
                 buckets, vectors = words.buckets, self._vectors(words.buckets)
-            logits.append(self._pool(vectors, words.sequence)[0] @ self.weights)
+            logits.append(np.vdot(self._pool(vectors, words.sequence)[0], self.weights))
         return _sigmoid(np.array(logits, np.float64) + self.bias)
 
     def _vectors(self, buckets: np.ndarray) -> np.ndarray:
         return self.table.take(buckets.T, axis=0).mean(axis=0)
 
     def _pool(self, vectors: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest rectified response, and where in the sequence it occurs."""
-        strongest, places = -self.filter_biases, np.zeros(len(self.filters), np.int64)
-        num_windows = len(sequence) - _WIDEST + 1
+        """Each filter's strongest rectified responses in falling order, and where in the sequence they occur."""
+        peaks, places = [], []
+        every_filter, num_windows = np.arange(len(self.filters)), len(sequence) - _WIDEST + 1
         for first in range(0, num_windows, _WORDS_PER_STEP):
             windows = sequence[first:].take(_WINDOWS[: num_windows - first])
             responses = self.filters @ vectors.take(windows, axis=0).reshape(len(windows), -1).T
-            best = responses.argmax(axis=1)
-            peaks = responses[np.arange(len(best)), best]
-            strongest, places = np.maximum(strongest, peaks), np.where(peaks > strongest, first + best, places)
-        return strongest + self.filter_biases, places
+            for _ in range(MAXIMA_PER_FILTER):
+                best = responses.argmax(axis=1)
+                peaks.append(responses[every_filter, best])
+                places.append(first + best)
+                responses[every_filter, best] = -np.inf
+        peaks, places = np.array(peaks), np.array(places)
+        strongest = np.argsort(-peaks, axis=0)[:MAXIMA_PER_FILTER], every_filter
+        return np.maximum(peaks[strongest].T + self.filter_biases, 0), places[strongest].T
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, prior: float, steps: int = 400, seed: int = 0) -> Self:
@@ -105,12 +111,12 @@ class TextCnn:
         random = np.random.default_rng(seed)
         filters = random.normal(0, 0.1, _IN_FILTER.shape) * _IN_FILTER
         filters[:, 0] += 1
-        shapes = [(BUCKETS, DIMENSIONS), len(filters), len(filters), 1]
+        shapes = [(BUCKETS, DIMENSIONS), (len(filters), 1), (len(filters), MAXIMA_PER_FILTER), 1]
         table, filter_biases, weights, bias = (np.zeros(shape, np.float32) for shape in shapes)
         model = cls(table, filters.astype(np.float32), filter_biases, weights, bias)
         by_label = [list(_distinct_texts(texts.filter(labels == label))) for label in (0, 1)]
         if all(by_label):
-            model.filter_biases -= random.uniform(0, 1, len(filters)).astype(np.float32)
+            model.filter_biases -= random.uniform(0, 1, filter_biases.shape).astype(np.float32)
             _Trainer(model, by_label, random).run(steps)
         model.bias += np.log(prior / (1 - prior))
         return model
@@ -135,9 +141,9 @@ def _distinct_texts(texts: pa.Array) -> Iterator[Words]:
 
 class _Trainer:
     _TEXTS_PER_LABEL = 12
-    _SMOOTHING = 4.0
+    _SMOOTHING = 16.0
     _RATE = 0.2
-    _TABLE_RATE = 0.05
+    _TABLE_RATE = 0.15
     _DECAY = 1e-4
 
     def __init__(self, model: TextCnn, by_label: list[list[Words]], random: np.random.Generator):
@@ -177,11 +183,11 @@ class _Trainer:
         vectors = model._vectors(words.buckets)
         vectors[:, 0] = self._ratios_without_self[label].take(words.buckets.T).mean(axis=0)
         pooled, places = model._pool(vectors, words.sequence)
-        error = _sigmoid(pooled @ model.weights + model.bias) - label
+        error = _sigmoid(np.vdot(pooled, model.weights) + model.bias) - label
         at_filters = error * model.weights * (pooled > 0)
-        windows = words.sequence[places[:, None] + np.arange(_WIDEST)]
+        windows = words.sequence[places[..., None] + np.arange(_WIDEST)]
         if abs(error) > 0.01:
-            at_words = (at_filters[:, None] * model.filters).reshape(-1, 1, DIMENSIONS)
+            at_words = (at_filters[..., None] * model.filters[:, None]).reshape(-1, 1, DIMENSIONS)
             np.subtract.at(model.table[:, 1:], words.buckets[windows.ravel()], self._TABLE_RATE * at_words[..., 1:])
-        inputs = vectors[windows].reshape(len(windows), -1)
-        return [at_filters[:, None] * inputs * _IN_FILTER, at_filters, error * pooled, error]
+        at_inputs = np.einsum("fm,fmi->fi", at_filters, vectors[windows].reshape(*places.shape, -1))
+        return [at_inputs * _IN_FILTER, at_filters.sum(axis=1, keepdims=True), error * pooled, error]
