@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, at, data_folder, day, event, frame, run_sql, tuples, write_tables
-from tradetally.models import churn, recommendations, segments, unusual_trades
+from tradetally.models import churn, forecast, recommendations, segments, unusual_trades
 from tradetally.models import queries as models
 from tradetally.plain_sql import plain_statements
 from tradetally.reports import queries as reports
 from tradetally.reports import sketches
 from tradetally.schemas import LANDED_EVENTS, RATES
+from tradetally.sources.tables import read_events, read_rates
 
 CUTOFF = models.DEFAULT_CUTOFF
 ODD_CUTOFF = day("2024-02-26")
@@ -124,12 +125,17 @@ def test_comoving_currencies_are_nearly_the_true_nearest(spark, marketplace):
     assert np.mean(shortfalls <= 0.02) >= 0.95
 
 
-def test_forecasts_beat_repeating_the_last_week(spark, marketplace):
-    events = valued_events(marketplace)
+def recent_events(spark, num_days):
+    """The largest marketplace with only that many days of history, for the models and as a table."""
+    folder, first = data_folder("sf0.1"), at(str(CUTOFF)) - dt.timedelta(num_days)
+    return read_events(spark, folder).where(F.col("ts") >= first), valued_events(folder).query(f"ahead >= {-num_days}")
+
+
+def assert_forecast_beats_the_last_week(forecasts, events):
     days = events.assign(volume=events.usd_value.clip(lower=0)).groupby(["project", "ahead"]).volume
     actuals = {"transactions_forecast": days.size(), "volume_forecast_usd": days.sum()}
 
-    found = as_pandas(models.forecast_project_volume(spark, marketplace))
+    found = as_pandas(forecasts)
 
     ahead = found.date.map(lambda date: (date - CUTOFF).days)
     assert len(found) == 14 * events.query("ahead < 0").project.nunique() and set(ahead) == set(range(14))
@@ -140,11 +146,30 @@ def test_forecasts_beat_repeating_the_last_week(spark, marketplace):
         assert np.mean((np.log1p(found[name]) - truth) ** 2) <= 0.65 * np.mean((naive - truth) ** 2)
 
 
-def test_churn_predictions_beat_idle_days_and_a_constant(spark, marketplace):
-    events = valued_events(marketplace)
+def test_forecasts_beat_repeating_the_last_week(spark, marketplace):
+    assert_forecast_beats_the_last_week(models.forecast_project_volume(spark, marketplace), valued_events(marketplace))
+
+
+@pytest.mark.parametrize("stray", ["1970-01-01", "2024-01-15"])
+def test_one_bad_clock_does_not_dilute_a_young_project(spark, stray):
+    events, table = recent_events(spark, 14)
+    strays = events.where(F.col("ts") < at(str(CUTOFF))).select("project_id", F.lit(at(stray)).alias("ts")).distinct()
+    events = events.unionByName(strays, allowMissingColumns=True)
+    forecasts = forecast.forecast_project_volume(events, read_rates(spark, data_folder("sf0.1")), CUTOFF)
+    assert_forecast_beats_the_last_week(forecasts, table)
+
+
+def test_a_thirteenth_week_reaches_the_weekday_pattern(spark):
+    rows = [event(at(str(CUTOFF)) - dt.timedelta(days_ago)) for days_ago in [*range(1, 92), *[91] * 50]]
+    forecasts = forecast.forecast_project_volume(frame(spark, LANDED_EVENTS, rows), frame(spark, RATES, []), CUTOFF)
+    monday, *others = as_pandas(forecasts).sort_values("date").transactions_forecast[:7]
+    assert monday > 1.2 * max(others)
+
+
+def assert_churn_beats_idle_days_and_a_constant(predictions, events, error_ratio):
     idle = -events.query("-28 <= ahead < 0").groupby("user_id").ahead.max()
 
-    found = as_pandas(models.predict_user_churn(spark, marketplace))
+    found = as_pandas(predictions)
 
     churned = ~found.user_id.isin(events.query("0 <= ahead < 14").user_id)
 
@@ -153,7 +178,18 @@ def test_churn_predictions_beat_idle_days_and_a_constant(spark, marketplace):
 
     assert dict(zip(found.user_id, found.days_idle)) == idle.to_dict()
     assert area_under_curve(found.churn_probability) >= area_under_curve(found.days_idle) - 0.01
-    assert np.mean((found.churn_probability - churned) ** 2) < 0.9 * churned.var(ddof=0)
+    assert np.mean((found.churn_probability - churned) ** 2) < error_ratio * churned.var(ddof=0)
+
+
+def test_churn_predictions_beat_idle_days_and_a_constant(spark, marketplace):
+    predictions = models.predict_user_churn(spark, marketplace)
+    assert_churn_beats_idle_days_and_a_constant(predictions, valued_events(marketplace), 0.9)
+
+
+@pytest.mark.parametrize("num_days", [7, 14, 15, 17, 22, 28])
+def test_churn_predictions_are_useful_after_any_length_of_history(spark, num_days):
+    events, table = recent_events(spark, num_days)
+    assert_churn_beats_idle_days_and_a_constant(churn.predict_user_churn(events, CUTOFF), table, 1.0)
 
 
 def test_with_no_history_to_train_on_rare_visitors_still_seem_likelier_to_churn(spark):
@@ -187,6 +223,13 @@ def test_recommendations_beat_the_most_popular_projects(spark, marketplace):
     assert hits >= 1.25 * baseline
 
 
+def test_a_sixth_project_makes_suggestions_too(spark):
+    histories = {"ann": [1, 2, 3, 4, 5] * 3 + [6], "bob": [6, 7]} | {f"fan{n}": [10 + n % 8] for n in range(40)}
+    rows = [event("2024-03-01", user_id=user, project_id=project) for user in histories for project in histories[user]]
+    found = recommendations.recommend_projects(frame(spark, LANDED_EVENTS, rows), CUTOFF)
+    assert found.where("user_id = 'ann' AND rank = 1").first().project_id == 7
+
+
 def test_recommendations_run_short_only_when_no_project_is_left(spark):
     histories = {"all": range(40), "most": range(38), "loner": [40]}
     rows = [event("2024-03-01", user_id=user, project_id=project) for user in histories for project in histories[user]]

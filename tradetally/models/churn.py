@@ -4,24 +4,26 @@ import datetime as dt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_day, utc_midnight
+from tradetally.operators.joins import join_lookup
 from tradetally.operators.selection import present
 from tradetally.sinks.scratch import Scratch
 
 _RECENT_DAYS = 28
-_TRAINING_WEEKS = 4
-_MIN_EXAMPLES_PER_OUTCOME = 10
+# How much the first guess about a current user counts beside an observed outcome.
+_GUESS_WEIGHT = 0.05
 
 
 def predict_user_churn(events: DataFrame, cutoff: dt.date, horizon_days: int = 14) -> DataFrame:
     """For each user active in the 28 days before `cutoff`, the chance of no event in the horizon from it on.
 
-    A logistic regression is trained on the same question asked at earlier weekly cutoffs, whose horizons ended
-    before the real one. With too little history for that, each user is taken to go on at their own past rate of
-    active days. Nothing dated on or after the cutoff is read.
+    A logistic regression learns from the same question asked at every earlier weekly cutoff whose horizon ended
+    before the real one. A cutoff with little history behind it says little about today's users, and weighs that much
+    less. The current users are examples too, labelled with a first guess from their own pace, so the model falls back
+    on that guess wherever outcomes are lacking. Nothing dated on or after the cutoff is read.
     """
     user_days = (
         events.where(F.col("ts") < utc_midnight(cutoff))
@@ -29,48 +31,65 @@ def predict_user_churn(events: DataFrame, cutoff: dt.date, horizon_days: int = 1
         .groupBy("user_id", F.datediff(F.lit(cutoff), utc_day("ts")).alias("days_ago"))
         .count()
     )
-    shifts = [0, *(horizon_days + 7 * week for week in range(_TRAINING_WEEKS))]
-    is_example, churned = F.col("shift") > 0, F.col("churned") == 1
-    snapshots, rarer_outcome = Scratch.until_exit(events.sparkSession).keep_measured(
-        _snapshots(user_days, shifts, horizon_days),
-        F.least(F.count_if(is_example & churned), F.count_if(is_example & ~churned)),
+    is_current = F.col("shift") == 0
+    snapshots, current_activity = Scratch.until_exit(events.sparkSession).keep_measured(
+        _snapshots(user_days, horizon_days), F.sum(F.when(is_current, F.col("recent_days")))
     )
+    if not current_activity:
+        return snapshots.where(is_current).select("user_id", "days_idle", F.lit(0.0).alias("churn_probability"))
 
-    if rarer_outcome < _MIN_EXAMPLES_PER_OUTCOME:
-        idle_chance = 1 - F.col("active_days") / (F.col("tenure") + F.col("days_idle") + 7)
-        scored = snapshots.withColumn("churn_probability", F.pow(idle_chance, F.lit(horizon_days)))
-    else:
-        features = _features()
-        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-            snapshots.withColumns(features)
-        )
-        regression = GeneralizedLinearRegression(
-            family="binomial", labelCol="churned", predictionCol="churn_probability", regParam=1e-3, tol=1e-4
-        )
-        scored = regression.fit(assembled.where(is_example)).transform(assembled)
-    return scored.where(~is_example).select("user_id", "days_idle", "churn_probability")
+    coverage = F.least(F.sum("recent_days") / current_activity, F.lit(1.0))
+    weights = snapshots.groupBy("shift").agg(F.when(is_current, _GUESS_WEIGHT).otherwise(coverage**3).alias("weight"))
+    features = _features()
+    label = F.when(is_current, _first_guess(horizon_days)).otherwise(F.col("churned"))
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        join_lookup(snapshots, weights, ["shift"]).withColumns(features | {"label": label})
+    )
+    examples = Scratch.until_exit(events.sparkSession).keep(examples.drop(*features))
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", predictionCol="churn_probability", regParam=1e-3, tol=1e-4
+    )
+    scored = regression.fit(examples).transform(examples.where(is_current))
+    return scored.select("user_id", "days_idle", "churn_probability")
 
 
-def _snapshots(user_days: DataFrame, shifts: list[int], horizon_days: int) -> DataFrame:
-    """Each recently active user as seen `shift` days before the cutoff, and whether they then `churned`."""
-    age = F.col("days_ago") - F.col("shift")
-    known = age > 0
+def _snapshots(user_days: DataFrame, horizon_days: int) -> DataFrame:
+    """Each recently active user as seen `shift` days before the cutoff, and whether they then `churned`.
+
+    A day is copied only to the few cutoffs around it. What lies further back reaches a cutoff as a running total.
+    """
+    days_ago, shift = F.col("days_ago"), F.col("shift")
+    # Week -1 stands for the real cutoff.
+    latest_week = F.greatest(F.floor((days_ago - _RECENT_DAYS - horizon_days) / 7), F.lit(-1))
+    weeks = F.sequence(latest_week, F.floor(days_ago / 7))
+    shifts = F.transform(weeks, lambda week: F.when(week < 0, 0).otherwise(horizon_days + 7 * week).cast("int"))
+    age = days_ago - shift
+    is_recent, is_new = age.between(1, _RECENT_DAYS), age.between(1, F.when(shift == 0, horizon_days).otherwise(7))
+    so_far = Window.partitionBy("user_id").orderBy(shift.desc())
     return (
-        user_days.withColumn("shift", F.explode(F.lit(shifts)))
+        user_days.withColumn("shift", F.explode(shifts))
         .groupBy("user_id", "shift")
         .agg(
-            F.min(F.when(known, age)).alias("days_idle"),
-            F.max(age).alias("tenure"),
-            F.count_if(known).alias("active_days"),
-            F.count_if(age.between(1, _RECENT_DAYS)).alias("recent_days"),
-            F.sum(F.when(known, F.pow(F.lit(0.5), age / 7))).alias("momentum"),
-            F.sum(F.when(known, F.col("count"))).alias("num_events"),
+            F.min(F.when(is_recent, age)).alias("days_idle"),
+            F.count_if(is_recent).alias("recent_days"),
+            F.sum(F.when(is_recent, F.pow(F.lit(0.5), age / 7))).alias("momentum"),
             (F.count_if(age.between(1 - horizon_days, 0)) == 0).cast("double").alias("churned"),
+            F.max(days_ago).alias("tenure"),
+            F.count_if(is_new).alias("active_days"),
+            F.sum(F.when(is_new, F.col("count"))).alias("num_events"),
         )
-        .where(F.col("days_idle") <= _RECENT_DAYS)
+        .withColumns({name: F.sum(name).over(so_far) for name in ("active_days", "num_events")})
+        .withColumn("tenure", F.max("tenure").over(so_far) - shift)
+        .where(present("days_idle"))
     )
 
 
+def _first_guess(horizon_days: int) -> Column:
+    """The chance of a silent horizon for a user who goes on at their own, uncertain, rate of active days."""
+    exposure = F.col("tenure") + F.col("days_idle") + 7
+    return F.pow(exposure / (exposure + horizon_days), "active_days")
+
+
 def _features() -> dict[str, Column]:
     pace = F.col("active_days") / (F.col("tenure") - F.col("days_idle") + 7)
     counts = ("days_idle", "tenure", "recent_days", "momentum", "num_events")

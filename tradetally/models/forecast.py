@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_midnight
@@ -11,8 +11,6 @@ from tradetally.operators.selection import present
 from tradetally.sinks.scratch import materialize
 
 _MEASURES = ("transactions_forecast", "volume_forecast_usd")
-# The weekday pattern is learned from at most this many full weeks before the cutoff.
-_PATTERN_WEEKS = 12
 
 
 def forecast_project_volume(
@@ -21,7 +19,7 @@ def forecast_project_volume(
     """Each project's expected events and positive USD volume for every day of the horizon from `cutoff` on.
 
     The model works on ln(1 + value), so that one whale or one launch day does not dominate. A project's level
-    is the exponentially weighted mean since its first event, idle days included. It is multiplied by a weekday
+    is the exponentially weighted mean over its history, idle days included. It is multiplied by a weekday
     factor that all projects share, as most have too little trade to show their own. Nothing dated on or after
     the cutoff is read.
     """
@@ -35,7 +33,7 @@ def forecast_project_volume(
 
     decay = 0.5 ** (1 / half_life_days)
     weight = F.pow(F.lit(decay), F.col("days_ago") - 1)
-    weight_of_all_days = (1 - F.pow(F.lit(decay), F.max("days_ago"))) / (1 - decay)
+    weight_of_all_days = (1 - F.pow(F.lit(decay), _days_of_history())) / (1 - decay)
     levels = history.groupBy("project_id").agg(
         *((F.sum(weight * F.col(name)) / weight_of_all_days).alias(name) for name in _MEASURES)
     )
@@ -49,16 +47,31 @@ def forecast_project_volume(
     )
 
 
+def _days_of_history() -> Column:
+    """An aggregate over a project's active days: how far back its history goes.
+
+    That is to its first day, but at most one typical pause beyond its second, so one bad clock cannot add idle years.
+    """
+    oldest_first = F.sort_array(F.collect_list("days_ago"), asc=False)
+    return F.least(oldest_first[0], F.ceil(F.get(oldest_first, 1) * (1 + 1 / F.count("*"))))
+
+
 def _weekday_factors(history: DataFrame) -> dict[str, list[float]]:
-    """Per measure, seven factors with mean 1, from the cutoff's weekday on; one flat week is mixed in."""
-    recent = history.where(F.col("days_ago") <= 7 * _PATTERN_WEEKS)
-    days = recent.groupBy("days_ago").agg(*(F.sum(name).alias(name) for name in _MEASURES)).collect()
-    weeks = max((day.days_ago for day in days), default=0) // 7
-    days = sorted(day for day in days if day.days_ago <= 7 * weeks)
+    """Per measure, seven factors with mean 1, from the cutoff's weekday on; one flat week is mixed in.
+
+    All days count, each in proportion to its trade, so neither stray dates nor a partial first week tilt the pattern.
+    """
+    days = history.groupBy("days_ago").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    moments = (F.array(F.sum(name), F.sum(F.col(name) ** 2)).alias(name) for name in _MEASURES)
+    weekdays = days.groupBy(F.pmod(-F.col("days_ago"), F.lit(7)).alias("weekday")).agg(*moments).collect()
 
     def factors(name: str) -> list[float]:
-        totals = [sum(day[name] for day in days if -day.days_ago % 7 == weekday) for weekday in range(7)]
-        mean = sum(totals) / 7
-        return [(weeks * total / mean + 1) / (weeks + 1) if mean else 1.0 for total in totals]
+        typical, weeks = [0.0] * 7, 0.0
+        for row in sorted(weekdays):
+            total, squares = row[name]
+            if squares:
+                typical[row.weekday], weeks = squares / total, weeks + total**2 / squares / 7
+        mean = sum(typical) / 7
+        return [(weeks * level / mean + 1) / (weeks + 1) if mean else 1.0 for level in typical]
 
     return {name: factors(name) for name in _MEASURES}

@@ -2,70 +2,61 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_midnight
 from tradetally.operators.joins import join_lookup
+from tradetally.operators.numbering import numbered
 from tradetally.operators.order_statistics import top_rows
 from tradetally.operators.selection import present
-from tradetally.sinks.scratch import materialize
+from tradetally.sinks.scratch import Scratch
 
-# How much the taste of the whole market counts beside that of a user's favourites, which add up to 1 at most.
+# How much the taste of the whole market counts beside those of a user's own projects, which add up to 1.
 _MARKET_WEIGHT = 0.001
 
 
-def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5, num_favourites: int = 5) -> DataFrame:
+def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5, min_share: float = 0.02) -> DataFrame:
     """For each user, the `count` best projects that they had not traded in before `cutoff`.
 
-    A user is described by their favourite projects. Each favourite has a *taste*: where else the users who
-    share that favourite trade. A project's `score` is its best standing in those tastes, each weighted by how
-    much the user trades in the favourite. Everyone also has the market as a faint favourite, whose taste covers all
-    projects, so a list is short only when no other project is left. The work is linear in the user-project pairs.
+    Each project has a *taste*: the projects that its users endorse, by giving them at least `min_share` of their
+    attention. Every project in a user's history suggests the top of its taste, more of it the more the user trades
+    there, and a `score` adds up these suggestions. The market's taste, which covers all projects, makes faint
+    suggestions too, so a list is short only when no other project is left. The work is linear in the histories.
     """
+    scratch = Scratch.until_exit(events.sparkSession)
     past = events.where(F.col("ts") < utc_midnight(cutoff)).where(present("user_id", "project_id"))
-    interests = past.groupBy("user_id", "project_id").agg(F.count("*").alias("num_events"))
-    strength = F.log1p("num_events")
-    per_user = interests.groupBy("user_id").agg(F.sum(strength).alias("total"), F.count("*").alias("num_known"))
-    known = materialize(
-        join_lookup(interests, per_user, ["user_id"]).withColumn("share", strength / F.col("total")).drop("total")
-    )
-
-    chosen = top_rows(known, ["user_id"], [F.desc("num_events"), "project_id"], num_favourites)
-    own = F.struct(F.col("project_id").alias("favourite"), F.col("share").alias("weight"), strength.alias("say"))
-    market = F.struct(F.lit(None).alias("favourite"), F.lit(_MARKET_WEIGHT).alias("weight"), F.lit(1.0).alias("say"))
-    favourites = chosen.select(
-        "user_id", "num_known", F.inline(F.when(F.col("rank") == 1, F.array(own, market)).otherwise(F.array(own)))
-    )
-
-    # Looking this far down a taste finds `count` projects that are new to the user, so none further down can win.
-    depth = F.col("num_known").cast("int") + count
-    asked = favourites.withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
-    suggested = join_lookup(asked, _tastes(favourites, known), ["favourite", "place"])
+    interests = past.groupBy("user_id", "project_id").agg(F.log1p(F.count("*")).alias("strength"))
+    per_user = interests.groupBy("user_id").agg(F.sum("strength").alias("total"), F.count("*").alias("num_known"))
+    share = (F.col("strength") / F.col("total")).alias("share")
+    known = join_lookup(interests, per_user, ["user_id"]).select("user_id", "project_id", "num_known", share)
+    known = scratch.keep(known)
+
+    # Looking `count` places further down than the user has projects is sure to find that many new ones.
+    own_depth = 2 * count + F.ceil(F.round(F.col("share") * F.col("num_known"), 6))
+    own = known.select("user_id", F.col("project_id").alias("origin"), "share", own_depth.alias("depth"))
+    market = known.select("user_id", F.lit(None), F.lit(_MARKET_WEIGHT), F.col("num_known") + count).distinct()
+    asked = own.union(market).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
+    suggested = join_lookup(asked, _tastes(known, min_share, scratch), ["origin", "place"], "inner")
     scores = (
-        suggested.select("user_id", "project_id", (F.col("weight") * F.col("standing")).alias("score"))
-        .unionByName(known.select("user_id", "project_id", "num_events"), allowMissingColumns=True)
+        suggested.select("user_id", "project_id", (F.col("share") * F.col("standing")).alias("score"))
+        .unionByName(known.drop("share"), allowMissingColumns=True)
         .groupBy("user_id", "project_id")
-        .agg(F.round(F.max("score"), 12).alias("score"), F.max("num_events").alias("num_events"))
-        .where(F.col("num_events").isNull() & F.col("score").isNotNull())
+        .agg(F.round(F.sum("score"), 12).alias("score"), F.isnull(F.max("num_known")).alias("is_new"))
+        .where("is_new")
     )
     best = top_rows(scores, ["user_id"], [F.desc("score"), "project_id"], count)
     return best.select("user_id", "rank", "project_id", "score")
 
 
-def _tastes(favourites: DataFrame, known: DataFrame) -> DataFrame:
-    """Per favourite, every project's `standing` (they sum to 1) and `place` among its users."""
+def _tastes(known: DataFrame, min_share: float, scratch: Scratch) -> DataFrame:
+    """Per `origin`, a project or null for the market, each project's `standing` (they sum to 1) and `place`."""
+    endorsed = known.where(F.round("share", 9) >= min_share)
+    origins = known.select("user_id", F.col("project_id").alias("origin"), F.sqrt("share").alias("say"))
+    ballots = join_lookup(origins, endorsed, ["user_id"], "inner").unionByName(known, allowMissingColumns=True)
     # Votes are whole numbers so that their sums, and with them the places, do not depend on row order.
-    vote = 1 + F.rint(F.col("say") * F.col("share") * 1e6).cast("long")
-    of_favourite = Window.partitionBy("favourite")
-    return materialize(
-        join_lookup(known, favourites.select("user_id", "favourite", "say"), ["user_id"], "inner")
-        .groupBy("favourite", "project_id")
-        .agg(F.sum(vote).alias("votes"))
-        .select(
-            "favourite",
-            "project_id",
-            (F.col("votes") / F.sum("votes").over(of_favourite)).alias("standing"),
-            F.row_number().over(of_favourite.orderBy(F.desc("votes"), "project_id")).alias("place"),
-        )
-    )
+    vote = 1 + F.rint(F.coalesce("say", F.lit(1.0)) * F.col("share") * 1e6).cast("long")
+    votes = scratch.keep(ballots.groupBy("origin", "project_id").agg(F.sum(vote).alias("votes")))
+    placed = numbered(votes, "origin", [F.desc("votes"), "project_id"], "place", scratch)
+    turnout = votes.groupBy("origin").agg(F.sum("votes").alias("turnout"))
+    return join_lookup(placed, turnout, ["origin"]).withColumn("standing", F.col("votes") / F.col("turnout"))
