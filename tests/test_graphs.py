@@ -113,12 +113,15 @@ def test_trader_rank(spark, tmp_path, rows):
     assert all(num_buyers == buyers[user] for user, _, num_buyers in ranked)
 
 
-def test_planted_communities_are_recovered(spark):
+@pytest.mark.parametrize("num_couples", [0, 20_000])
+def test_planted_communities_are_recovered_however_many_unrelated_accounts_there_are(spark, num_couples):
     chance = random.Random(5)
     pairs = itertools.combinations(range(240), 2)
     edges = [(a, b, 1) for a, b in pairs if chance.random() < (0.4 if a // 30 == b // 30 else 0.004)]
-    labels = communities(frame(spark, "src long, dst long, weight long", edges))
-    assert groups_of(tuples(labels)) == {frozenset(range(first, first + 30)) for first in range(0, 240, 30)}
+    couples = [(1000 + 2 * number, 1001 + 2 * number) for number in range(num_couples)]
+    labels = communities(frame(spark, "src long, dst long, weight long", edges + [(*couple, 1) for couple in couples]))
+    planted = [range(first, first + 30) for first in range(0, 240, 30)]
+    assert groups_of(tuples(labels)) == set(map(frozenset, planted + couples))
 
 
 @pytest.mark.parametrize("rows", ["odd", "marketplace"])
@@ -137,4 +140,4 @@ def test_trader_communities_describe_a_partition_of_all_traders(spark, tmp_path,
         touching = sum(buyer in members or seller in members for buyer, seller, _ in transfers)
         assert (community, size) == (min(members), len(members))
         assert (volume or 0, share) == pytest.approx((sum(filter(None, inside)), len(inside) / touching))
-    assert modularity(transfers, labels) > (0.3 if rows == "marketplace" else -0.01)
+    assert modularity(transfers, labels) > (0.68 if rows == "marketplace" else -0.01)

@@ -1,50 +1,81 @@
 """Communities of high modularity in a weighted graph (Blondel, Guillaume, Lambiotte and Lefebvre, 2008)."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradetally.operators.components import connected_components
 from tradetally.operators.graphs import NumberedGraph, between_labels, both_ways, follow_merges
 from tradetally.operators.joins import join_lookup
 from tradetally.sinks.scratch import Scratch
 
+# Added to the weight of each connected part, so that a handful of nodes on their own are not split for want of others.
+_BACKGROUND_WEIGHT = 100
+# A move must gain this share of the node's degree, which is far more than any rounding error.
+_LEAST_GAIN = 1e-9
+
 
-def communities(edges: DataFrame, *, max_sweeps: int = 12, settled_share: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each `node` with the `label` of its community, for undirected edges with `src`, `dst` and `weight`.
 
-    Nodes move to the neighbouring community that raises modularity most, until fewer than `settled_share` of
-    them want to. Then each community becomes one node and the same is done again, until nothing merges.
+    Nodes move to the neighbouring community that raises modularity most, until no move raises it. Then each
+    community becomes one node and the same is done again, until nothing merges. Modularity is taken within each
+    connected part of the graph, so unrelated nodes never change a part's communities.
     """
     with Scratch(edges.sparkSession) as scratch:
         graph = NumberedGraph(edges.select("src", "dst", "weight"), scratch)
-        links, total_weight = scratch.keep_measured(_added_up(both_ways(graph.edges)), F.sum("weight"))
-        merges = []
+        links = scratch.keep(_added_up(both_ways(graph.edges)))
+        degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+        parts = degrees.join(connected_components(links.where(F.col("src") <= F.col("dst"))), "node")
+        totals = parts.groupBy("label").agg((F.sum("degree") + _BACKGROUND_WEIGHT).alias("total"))
+        nodes, merges = join_lookup(parts, totals, ["label"]), []
         while True:
-            alone = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-            members, num_nodes = scratch.keep_counted(alone.withColumn("label", F.col("node")))
-            for sweep in range(max_sweeps):
-                members, restless = scratch.keep_measured(
-                    _sweep(links, members.drop("restless"), total_weight or 1, sweep), F.count_if("restless")
-                )
-                if restless <= settled_share * num_nodes:
-                    break
+            members = scratch.keep(nodes.withColumn("label", F.col("node")))
+            members, any_moved = _settle(links.where(F.col("src") != F.col("dst")), members, scratch)
             merges.append(members.select("node", "label"))
-            if members.select("label").distinct().count() >= (1 - settled_share) * num_nodes:
+            if not any_moved:
                 return graph.with_names(follow_merges(merges))
-            links = scratch.keep(_added_up(between_labels(links, members)))
+            links = scratch.keep(_added_up(between_labels(links, members).where(F.col("src") != F.col("dst"))))
+            merged = members.groupBy(F.col("label").alias("node"), "total").agg(F.sum("degree").alias("degree"))
+            nodes = merged.join(links.select(F.col("src").alias("node")).distinct(), "node")
 
 
 def _added_up(links: DataFrame) -> DataFrame:
     return links.groupBy("src", "dst").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
 
 
-def _sweep(links: DataFrame, members: DataFrame, total_weight: float, sweep: int) -> DataFrame:
-    """Let all nodes choose at once. `restless` marks those that found a better community than their own."""
-    neighbours = join_lookup(
-        links.where(F.col("src") != F.col("dst")), members.select(F.col("node").alias("dst"), "label"), ["dst"]
-    )
+def _settle(links: DataFrame, members: DataFrame, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """Sweep until no node has a better community, and tell whether any ever had.
+
+    Once few are restless, only they and their neighbours choose again. A sweep over all nodes has the last word.
+    """
+    awake, any_moved = None, False
+    for sweep in itertools.count():
+        choices = _choices(links, members, awake)
+        # Some nodes wait, and more as sweeps go by; otherwise those that move together could undo each other for ever.
+        moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1 << 30)) < (1 << 30) * 0.8 / (1 + sweep / 40)
+        is_restless = F.col("best").isNotNull()
+        label = F.when(is_restless & moves, F.col("best")).otherwise(F.col("label"))
+        moved = members.join(choices, "node", "left").withColumns({"label": label, "restless": is_restless})
+        members, restless_share = scratch.keep_measured(moved.drop("best"), F.avg(F.col("restless").cast("int")))
+        if not restless_share and awake is None:
+            return members, any_moved
+        awake, any_moved = None, True
+        if 0 < restless_share < 0.05:
+            restless = members.where("restless").select(F.col("node").alias("src"))
+            awake = links.join(restless, "src").select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+
+
+def _choices(links: DataFrame, members: DataFrame, awake: DataFrame | None) -> DataFrame:
+    """Each `node`, of those that are awake or of all, for which the `best` community is not its own."""
+    choosing = members
+    if awake is not None:
+        links, choosing = links.join(awake, "src"), members.join(awake.toDF("node"), "node")
+    neighbours = join_lookup(links, members.select(F.col("node").alias("dst"), "label"), ["dst"], "inner")
     options = (
         neighbours.select(F.col("src").alias("node"), F.col("label").alias("option"), "weight")
-        .union(members.select("node", "label", F.lit(0.0)))
+        .union(choosing.select("node", "label", F.lit(0.0)))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -52,17 +83,11 @@ def _sweep(links: DataFrame, members: DataFrame, total_weight: float, sweep: int
 
     degree, is_own = F.col("degree"), F.col("option") == F.col("label")
     others_degree = F.col("option_degree") - F.when(is_own, degree).otherwise(0)
-    gain = F.col("weight") - degree * others_degree / total_weight
-    choices = (
-        join_lookup(join_lookup(options, sizes, ["option"]), members, ["node"])
-        .groupBy("node", "label", "degree")
-        .agg(F.max(F.struct(gain, is_own, F.xxhash64("option"), "option"))["option"].alias("best"))
-    )
-    # A changing quarter of the nodes waits each sweep; otherwise two could swap places for ever.
-    waits = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(4)) == 0
-    return choices.select(
-        "node",
-        "degree",
-        F.when(waits, F.col("label")).otherwise(F.col("best")).alias("label"),
-        (F.col("best") != F.col("label")).alias("restless"),
+    gain = F.col("weight") - degree * others_degree / F.col("total") - F.when(is_own, 0).otherwise(degree * _LEAST_GAIN)
+    return (
+        join_lookup(join_lookup(options, sizes, ["option"], "inner"), members, ["node"], "inner")
+        .groupBy("node", "label")
+        .agg(F.max(F.struct(gain, F.xxhash64("option"), "option"))["option"].alias("best"))
+        .where(F.col("best") != F.col("label"))
+        .drop("label")
     )
