@@ -1,3 +1,4 @@
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -27,11 +28,20 @@ def test_numbers_are_exact_and_rounded_half_away_from_zero(spark):
         "9" * 29 + ".999999999": "9" * 29 + ".999999999",
         "0" * 60 + "1": "1",
         "0e99": "0",
+        "5e-10": "0.000000001",
+        "1" + "0" * 60 + "e-60": "1",
         "7e-99999999999": "0",
     }
     assert applied(spark, number, expected) == {text: Decimal(value) for text, value in expected.items()}
 
 
+def test_extreme_exponents_take_no_longer_than_others(spark):
+    texts = [f"{digits}e{sign}999999" for digits in range(1, 300) for sign in "+-"]
+    started = time.monotonic()
+    assert set(applied(spark, number, texts).values()) == {0, None}
+    assert time.monotonic() - started < 10
+
+
 def test_other_text_is_no_number(spark):
     texts = ["", " ", ".", "abc", "NaN", "true", "1e", "12,5", "1 2", "\t1", "1\n", "１", "0x10", "1e29", None]
     assert set(applied(spark, number, [*texts, "9" * 29 + ".9999999995", "1e99999999999"]).values()) == {None}

@@ -10,9 +10,7 @@ from tradetally.schemas import AMOUNT, LONG
 _MANTISSA = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _WITHOUT_EXPONENT = rf"{_MANTISSA} *\z"
 _WITH_EXPONENT = rf"{_MANTISSA}[eE][+-]?\d+ *\z"
-# Zero times any power of ten, or a power of minus a million and below. Spark's cast refuses the first and
-# spends minutes rounding the second.
-_VANISHING = r"\A[^1-9eE]*+[eE]|[eE]-0*+\d{7}"
+_ZERO_WITH_EXPONENT = r"\A[^1-9eE]*+[eE]"
 
 
 def number(text: Column) -> Column:
@@ -22,7 +20,10 @@ def number(text: Column) -> Column:
     with a size below 10^29. Outer spaces are ignored.
     """
     exact = text.try_cast(AMOUNT)
-    scientific = F.when(text.rlike(_VANISHING), F.lit(0).cast(AMOUNT)).otherwise(exact)
+    exponent = F.substring_index(F.translate(text, "E", "e"), "e", -1).try_cast("double")
+    # Spark's cast refuses zero times a large power of ten, and builds the whole power to round a tiny number.
+    vanishes = text.rlike(_ZERO_WITH_EXPONENT) | (exponent + F.length(text) < -AMOUNT.scale)
+    scientific = F.when(vanishes, F.lit(0).cast(AMOUNT)).otherwise(exact)
     return F.when(text.rlike(_WITHOUT_EXPONENT), exact).when(text.rlike(_WITH_EXPONENT), scientific)
 
 

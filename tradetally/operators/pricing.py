@@ -48,11 +48,11 @@ def positive_trades(events: DataFrame, rates: DataFrame, *props_members: str) ->
 
 
 def sum_amounts(amounts: DataFrame, *keys: str, **more: Column) -> DataFrame:
-    """`num_events`, `num_amounts`, the summed `amount` as a double, and any `more` aggregates per `keys`."""
+    """`num_events`, `num_amounts`, the exactly summed `amount` as a double, and any `more` aggregates per `keys`."""
     return amounts.groupBy(*keys).agg(
         F.count("*").alias("num_events"),
         F.count("amount").alias("num_amounts"),
-        F.sum(F.col("amount").cast("double")).alias("amount"),
+        F.sum("amount").cast("double").alias("amount"),
         *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
