@@ -5,7 +5,7 @@ import pytest
 from tests.landing import HEADER, body, event_line, land
 from tests.support import day, event, frame, tuples, write_tables
 from tradetally.cli import KEY_VARIABLE, main
-from tradetally.schemas import LANDED_EVENTS, RATES
+from tradetally.schemas import DAILY_VOLUME, LANDED_EVENTS, RATES
 from tradetally.sources.tables import TABLE_SCHEMAS
 from tradetally.streaming.following import LIVE_JOBS
 
@@ -34,6 +34,25 @@ def test_backfilling_a_range_and_then_appending(spark, tmp_path, ingesting, caps
     assert spark.read.parquet(str(tmp_path / "out/daily_volume")).first().total_volume_usd == 2.0
 
 
+@pytest.mark.parametrize("first_load", ["build-warehouse", "run"])
+def test_one_warehouse_is_loaded_appended_to_and_queried(spark, tmp_path, ingesting, first_load):
+    warehouse, landing, monday = str(tmp_path / "ware house"), ["--landing", str(tmp_path)], ["--date", "2024-04-15"]
+    if first_load == "run":
+        assert main(["run", *ingesting, *monday, "--output", warehouse]) == 0
+    else:
+        assert main(["ingest-rates", *ingesting, *monday]) == 0
+        assert main([first_load, *landing, "--dataset", f"dataset_{uuid.uuid4().hex}", "--location", warehouse]) == 0
+    land(tmp_path, "events/b.csv", HEADER, event_line(amount="2"))
+    land(tmp_path, "saved/2024-04-15.json", body("2024-04-15", SFL=2))
+
+    assert main(["ingest-rates", *ingesting, *monday]) == 0
+    assert main(["append", *landing, "--output", warehouse, "--reload-changed-rates"]) == 0
+    assert main(["query", "sort_result", "--data", warehouse, "--output", str(tmp_path / "answer")]) == 0
+
+    for table in (f"{warehouse}/current/daily_volume", str(tmp_path / "answer")):
+        assert tuples(spark.read.parquet(table).select(*DAILY_VOLUME.names)) == [(day("2024-04-15"), 1, 2, 5.0)]
+
+
 def test_the_full_run_prints_the_report(tmp_path, ingesting, capsys):
     assert main(["run", *ingesting, "--date", "2024-04-15", "--output", str(tmp_path / "out")]) == 0
     assert "|2024-04-15|1 " in capsys.readouterr().out
@@ -57,6 +76,14 @@ def test_a_stream_takes_only_new_files_when_it_is_run_again(spark, tmp_path):
     assert tuples(result) == [(day("2024-04-15"), 1, 2, 4.0)]
 
 
+def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, tmp_path):
+    backlog = frame(spark, LANDED_EVENTS, [event("2024-04-15", ident=ident) for ident in range(2)])
+    backlog.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "market_events.parquet"))
+    arguments = ["--data", str(tmp_path), "--output", str(tmp_path / "out"), "--batch-bytes", "1"]
+    assert main(["stream", "distinct-events", *arguments]) == 0
+    assert sorted(tuples(spark.read.parquet(str(tmp_path / "out/events")).select("batch"))) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_every_stream_starts_on_folders_that_are_still_empty(spark, tmp_path, name):
     for table in TABLE_SCHEMAS:

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tests.landing import HEADER, event_line, land, rate_line
 from tests.support import assert_same_rows, day, frame, tuples
+from tradetally.errors import BadDeliveryError
 from tradetally.schemas import EVENTS
 from tradetally.sinks.scratch import Scratch
 from tradetally.sources.deliveries import check_files, list_deliveries
@@ -133,6 +134,37 @@ def test_a_day_of_rates_may_be_a_file_or_a_folder_and_is_refused_whole(scratch,
     assert tuples(checked.refused.select("file_name")) == [("raw/exchange-rates/snapshot_date=2024-04-17",)]
 
 
+def test_files_that_spark_hides_are_reported_as_refused(scratch, tmp_path):
+    hidden = ["raw/events/_b.csv", "raw/events/2024/04/.c 100%+.csv"]
+    for name in [*hidden, "raw/events/a.csv", "raw/events/_SUCCESS"]:
+        land(tmp_path, name.removeprefix("raw/"), HEADER, event_line())
+
+    checked = check_files(scratch, str(tmp_path), EVENT_FILES)
+
+    assert checked.rows.count() == 1
+    assert_same_rows(checked.refused.select("file_name", "reason"), [(name, "hidden_name") for name in hidden])
+    assert_same_rows(
+        list_deliveries(scratch.spark, str(tmp_path), EVENT_FILES),
+        checked.deliveries.select("file_name", "num_bytes", "landed_at"),
+    )
+    with pytest.raises(BadDeliveryError, match="_b.csv"):
+        check_files(scratch, str(tmp_path), EVENT_FILES, hidden[:1], fail_fast=True)
+
+
+def test_a_byte_order_mark_spoils_a_rate_file_but_is_skipped_with_a_header(scratch, tmp_path):
+    land(tmp_path, "exchange-rates/2024-04-15.json", f"\ufeff{rate_line()}", rate_line(), line_end="\r\n")
+    land(tmp_path, "exchange-rates/2024-04-16.json", f"\ufeff{rate_line()}", line_end="")
+    land(tmp_path, "exchange-rates/2024-04-17.json", '{"symbol":"€🎲"}', line_end="")
+    land(tmp_path, "events/a.csv", f"\ufeff{HEADER}", event_line())
+
+    rates = check_files(scratch, str(tmp_path), RATE_FILES)
+
+    assert tuples(rates.rows) == [(None, None, "€🎲")]
+    refusals = rates.refused.select("num_records", "num_bad", "reason")
+    assert_same_rows(refusals, [(2, 1, "byte_order_mark"), (1, 1, "byte_order_mark")])
+    assert check_files(scratch, str(tmp_path), EVENT_FILES).rows.count() == 1
+
+
 def test_a_missing_folder_is_an_error(scratch, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         check_files(scratch, str(tmp_path), EVENT_FILES)

@@ -131,6 +131,27 @@ def test_a_stopped_backfill_resumes_without_asking_for_complete_days(spark, tmp_
     assert_same_rows(read_rate_days(spark, str(tmp_path)), [stored(MON, 1), stored(TUE, 2)])
 
 
+def test_a_second_request_for_a_complete_day_is_counted_but_not_fetched(spark, tmp_path):
+    backfill_rates(asking_for(spark, MON), answering(spark, response(1, MON, body(MON, SFL=1))), str(tmp_path))
+    ledger = backfill_rates(asking_for(spark, MON, MON), lambda days: pytest.fail("fetched again"), str(tmp_path))
+    assert tuples(ledger) == [(day(MON), 2, 1, 1, 0, 1, "complete")]
+
+
+def test_a_plain_json_reader_finds_the_rate_files(spark, tmp_path):
+    rows = [(day(MON), symbol, 1.0, day(MON)) for symbol in (' "a",\\\x01\x02\n🎲# ', "", None)]
+    write_rate_days(frame(spark, "snapshot_date date, symbol string, rate double, date date", rows), str(tmp_path))
+    found = spark.read.json(str(tmp_path), recursiveFileLookup=True, pathGlobFilter="*.json", mode="FAILFAST")
+    assert_same_rows(found.select("symbol", "rate"), [row[1:3] for row in rows])
+
+
+def test_a_document_of_zero_bytes_is_malformed(spark, tmp_path):
+    folder = land(tmp_path, f"saved 100%/{MON}.json").parent
+    land(tmp_path, f"saved 100%/{TUE}.json", "{}")
+    verdicts = response_verdicts(read_response_folder(spark, str(folder)))
+    expected = [(day(MON), "malformed", 0), (day(TUE), "empty", 3)]
+    assert_same_rows(verdicts.select("snapshot_date", "verdict", "body_bytes"), expected)
+
+
 def test_a_folder_of_documents_is_an_archive(spark, tmp_path):
     (tmp_path / f"{MON}.json").write_text(body(MON, SFL=1, ZORVA=2).replace(",", ",\n"))
     (tmp_path / f"{MON}.2.json").write_text("{cut")

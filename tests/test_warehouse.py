@@ -39,7 +39,7 @@ def test_building_makes_three_typed_tables_and_reports_refused_files(spark, land
     assert tuples(result) == REPORT
     for table, columns in {"trades": EVENTS, "fx": RATES, "`select`": DAILY_VOLUME}.items():
         assert spark.table(f"{name}.{table}").schema == columns
-    refused = spark.table(f"{name}.trades_refused_files")
+    refused = spark.table(f"{name}.trades_files").where("NOT accepted")
     assert tuples(refused.select("file_name", "reason")) == [("raw/events/b.csv", "project_id")]
     with pytest.raises(AnalysisException, match="SCHEMA_ALREADY_EXISTS"):
         build_warehouse(spark, str(landing), name)
@@ -89,7 +89,7 @@ def test_a_stopped_full_run_resumes_and_loads_nothing_twice(spark, landing, tmp_
 
     assert tuples(run.run(requests, source)) == REPORT
     assert len(asked) == (2 if writes == 1 else 1)
-    assert tuples(run.refused_files(run.events).read().select("file_name")) == [("raw/events/b.csv",)]
+    assert tuples(run.refused_files(run.events).select("file_name")) == [("raw/events/b.csv",)]
 
 
 def test_appending_changes_only_the_days_that_new_files_touch(spark, landing, tmp_path):
@@ -124,3 +124,26 @@ def test_a_stopped_append_is_redone_together_with_files_that_landed_since(spark,
 
     assert warehouse.events.read().count() == 5
     assert_same_rows(warehouse.result.read(), [*REPORT, (TUESDAY, 1, 1, None)])
+
+
+def test_a_rewritten_day_of_rates_is_reported_and_replaced_only_on_request(spark, landing, tmp_path):
+    land(landing, "events/c.csv", HEADER, event_line(ts="2024-04-16 00:00:00"))
+    land(landing, "exchange-rates/2024-04-15.json", rate_line("2024-04-16"))
+    warehouse = GrowingWarehouse(spark, str(tmp_path / "out"))
+    warehouse.append_new_files(str(landing))
+    before = tuples(warehouse.result.read())
+    land(landing, "exchange-rates/2024-04-15.json", rate_line())
+
+    assert warehouse.append_new_files(str(landing)) == 0
+    assert_same_rows(warehouse.result.read(), before)
+    troubles = [("raw/events/b.csv", "project_id"), ("raw/exchange-rates/2024-04-15.json", "changed")]
+    assert_same_rows(warehouse.troubles(str(landing)).drop("bad_line"), troubles)
+
+    with stopped_after(KeyedTable, "replace_partitions"):
+        warehouse.reload_changed_rates(str(landing))
+    assert [warehouse.reload_changed_rates(str(landing)) for _ in range(2)] == [1, 0]
+    assert_same_rows(warehouse.result.read(), [*REPORT, (TUESDAY, 1, 1, None)])
+
+    land(landing, "exchange-rates/2024-04-15.json", "cut")
+    assert warehouse.reload_changed_rates(str(landing)) == 1
+    assert_same_rows(warehouse.result.read(), [*REPORT, (TUESDAY, 1, 1, None)])

@@ -26,7 +26,7 @@ from tradetally.session import build_session
 from tradetally.sources.rate_service import RateService
 from tradetally.sources.responses import ResponseSource, read_response_folder, saved_responses
 from tradetally.streaming import queries as stream_queries
-from tradetally.streaming.following import LIVE_JOBS, follow_data_folder
+from tradetally.streaming.following import BATCH_BYTES, LIVE_JOBS, follow_data_folder
 
 # The key is taken from the environment because arguments show up in process lists and job logs.
 KEY_VARIABLE = "TRADETALLY_API_KEY"
@@ -100,19 +100,22 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _append(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Append newly landed files, update the daily volume and show all refused files."""
+    """Append newly landed files, update the daily volume and show the files that are refused or have changed."""
     warehouse = GrowingWarehouse(spark, options.output)
     warehouse.append_new_files(options.landing)
-    return warehouse.ledger.read().where("NOT accepted")
+    if options.reload_changed_rates:
+        warehouse.reload_changed_rates(options.landing)
+    return warehouse.troubles(options.landing)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a live table current from a growing folder of Parquet tables, resuming where it stopped."""
-    follow_data_folder(spark, options.name, options.data, options.output, options.interval).awaitTermination()
+    pace = options.interval, options.batch_bytes
+    follow_data_folder(spark, options.name, options.data, options.output, *pace).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a named query over a folder of Parquet tables."""
+    """Run a named query over a folder of Parquet tables, or over the events and rates of a warehouse."""
     query = named_queries()[options.name]
     given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name)) is not None}
     if unknown := given.keys() - inspect.signature(query).parameters:
@@ -174,10 +177,12 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--rates-table", default="rates")
     build.add_argument("--result-table", default="daily_volume")
     command("run", _run, landing, ingesting, stored, strict, shown)
-    command("append", _append, landing, stored, shown)
+    append = command("append", _append, landing, stored, shown)
+    append.add_argument("--reload-changed-rates", action="store_true", help="replace the days that were fetched again")
     stream = command("stream", _stream, data, stored)
     stream.add_argument("name", choices=LIVE_JOBS)
     stream.add_argument("--interval", help='such as "5 minutes"; without it, the job catches up and ends')
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much of a backlog one batch takes")
     query = command("query", _query, data, shown)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="a new folder to write the result to, as Parquet")

@@ -3,12 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradetally.errors import TableNotEmptyError
 from tradetally.operators.amounts import with_amounts
-from tradetally.operators.selection import among, no_rows
+from tradetally.operators.selection import Values, among, distinct_values, no_rows
 from tradetally.operators.volume import REPORT_KEY, add_up_totals, currency_totals, project_totals
-from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, EVENTS, FILE_VERDICTS, RATES
+from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, DELIVERIES, EVENTS, FILE_STATES, LONG, RATES, STRING
 from tradetally.sinks import files
 from tradetally.sinks.layout import BY_DAY
 from tradetally.sinks.scratch import Scratch
@@ -16,37 +17,40 @@ from tradetally.sinks.tables import BatchTable, KeyedTable
 from tradetally.sources.deliveries import FileFormat, check_files, list_deliveries
 from tradetally.sources.event_files import EVENT_FILES
 from tradetally.sources.rate_files import RATE_FILES
+from tradetally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class GrowingWarehouse:
+class GrowingWarehouse(Warehouse):
     """Events, rates and their volume report under `location`, with a ledger of loaded and refused files.
 
+    The location may be new, or hold what `build_warehouse` or a `FullRun` loaded; those tables stay as they are.
     Each step writes one numbered batch to every table, the ledger last. A step that was stopped is redone
     under the same number, so no file is appended twice. Exact per-currency totals are stored beside the
     events; a day is recomputed from these, and old events are never read again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.events = BatchTable(spark, f"{location}/events", EVENTS)
-        self.rates = BatchTable(spark, f"{location}/rates", RATES)
-        self.totals = BatchTable(spark, f"{location}/currency_totals", CURRENCY_TOTALS)
-        self.ledger = BatchTable(spark, f"{location}/ledger", FILE_VERDICTS)
-        self.result = KeyedTable(spark, f"{location}/daily_volume", DAILY_VOLUME, REPORT_KEY, BY_DAY)
+        super().__init__(spark, location)
+        self.totals = BatchTable(spark, f"{self.growing_folder}/currency_totals", CURRENCY_TOTALS)
+        self.result = KeyedTable(spark, f"{self.growing_folder}/daily_volume", DAILY_VOLUME, REPORT_KEY, BY_DAY)
 
     def start_from(self, events: DataFrame, rates: DataFrame) -> None:
-        """Take over events and rates that were loaded elsewhere. Only a new warehouse can."""
+        """Take over events and rates that were loaded elsewhere. Only a warehouse without appended batches can."""
         if self.ledger.next_batch():
             raise TableNotEmptyError(f"{self.ledger.location} shows that the warehouse is in use")
-        self._store(0, events, rates, no_rows(self.spark, FILE_VERDICTS))
+        self._store(0, events, rates.withColumn("file_name", F.lit(None).cast(STRING)), no_rows(self.spark, DELIVERIES))
 
     def append_new_files(self, landing: str, *, files_per_step: int = 10_000) -> int:
-        """Load or refuse each file that the ledger does not know yet, and return how many there were.
+        """Load or refuse each file whose name the ledger does not know yet, and return how many there were.
 
-        The ledger knows files by name, so a repaired file has to land under a new one.
+        Nothing is ever removed, so a known file that has changed is only reported; see `changed_deliveries`.
         """
+        if self.was_built and not self.ledger.next_batch():
+            self.start_from(no_rows(self.spark, EVENTS), no_rows(self.spark, RATES))
+        if changed := self.changed_deliveries(landing).count():
+            log.warning("%d deliveries have changed since they were handled, and were not read again", changed)
         handled = 0
         more = True
         while more:
@@ -54,33 +58,70 @@ class GrowingWarehouse:
             rate_files = self._new_files(landing, RATE_FILES, files_per_step)
             if not event_files and not rate_files:
                 break
-            batch = self.ledger.next_batch()
-            with Scratch(self.spark) as scratch:
-                events = check_files(scratch, landing, EVENT_FILES, event_files)
-                rates = check_files(scratch, landing, RATE_FILES, rate_files)
-                self._store(batch, events.rows, rates.rows, events.verdicts.unionByName(rates.verdicts))
-            log.info("batch %d handled %d event and %d rate files", batch, len(event_files), len(rate_files))
+            self._load(landing, event_files, rate_files)
             handled += len(event_files) + len(rate_files)
             more = files_per_step in (len(event_files), len(rate_files))
         return handled
 
-    def _new_files(self, landing: str, file_format: FileFormat, limit: int) -> list[str]:
+    def changed_deliveries(self, landing: str) -> DataFrame:
+        """The known deliveries whose size or time is no longer the ledger's, such as a day that was fetched again."""
+        state = F.struct("num_bytes", "landed_at")
+        handled = self.all_deliveries().groupBy("file_name").agg(F.max_by(state, "batch").alias("handled"))
+        landed = self._landed(landing, EVENT_FILES).union(self._landed(landing, RATE_FILES))
+        return landed.join(handled, "file_name").where(F.isnotnull("handled.num_bytes") & (state != F.col("handled")))
+
+    def troubles(self, landing: str) -> DataFrame:
+        """The `file_name` of each delivery that was last refused or has changed, with a `reason` and any `bad_line`."""
+        verdict = F.max_by(F.struct("reason", "bad_line"), "batch").alias("verdict")
+        latest = self.all_deliveries().groupBy("file_name").agg(verdict).select("file_name", "verdict.*")
+        changed = self.changed_deliveries(landing).select("file_name", F.lit("changed"), F.lit(None))
+        return latest.where(F.isnotnull("reason")).union(changed)
+
+    def reload_changed_rates(self, landing: str) -> int:
+        """Put the present rows of each changed day of rates in place of its earlier ones, and return how many changed.
+
+        If a day is now refused, its earlier rows stay.
+        """
+        changed = self.changed_deliveries(landing).where(F.col("file_name").startswith(f"{RATE_FILES.folder}/"))
+        names = distinct_values(changed, "file_name")
+        if names:
+            self._load(landing, [], names)
+        return len(names)
+
+    def _landed(self, landing: str, file_format: FileFormat) -> DataFrame:
         if not files.exists(self.spark, f"{landing}/{file_format.folder}"):
-            return []
-        new = list_deliveries(self.spark, landing, file_format).join(self.ledger.read(), "file_name", "anti")
+            return no_rows(self.spark, FILE_STATES)
+        return list_deliveries(self.spark, landing, file_format)
+
+    def _new_files(self, landing: str, file_format: FileFormat, limit: int) -> list[str]:
+        new = self._landed(landing, file_format).join(self.all_deliveries(), "file_name", "anti")
         return [row.file_name for row in new.orderBy("landed_at", "file_name").take(limit)]
 
-    def _store(self, batch: int, events: DataFrame, rates: DataFrame, verdicts: DataFrame) -> None:
+    def _load(self, landing: str, event_files: list[str], rate_files: list[str]) -> None:
+        batch = self.ledger.next_batch()
+        with Scratch(self.spark) as scratch:
+            events = check_files(scratch, landing, EVENT_FILES, event_files)
+            rates = check_files(scratch, landing, RATE_FILES, rate_files)
+            self._store(batch, events.rows, rates.named_rows, events.deliveries.union(rates.deliveries), rate_files)
+        log.info("batch %d handled %d event and %d rate files", batch, len(event_files), len(rate_files))
+
+    def _store(
+        self, batch: int, events: DataFrame, rates: DataFrame, deliveries: DataFrame, rate_files: Values = ()
+    ) -> None:
         self.events.append(events, batch)
-        new_totals = currency_totals(with_amounts(self.events.read_batch(batch)))
+        uncounted = self.events.read_batch(batch)
+        if batch == 0:
+            uncounted = uncounted.union(self.first_events().drop("batch"))
         # In files sorted by date, later runs can skip the days that they do not need.
         self.rates.append(rates.sortWithinPartitions("date"), batch)
-        self.totals.append(new_totals.sortWithinPartitions("date"), batch)
+        self.totals.append(currency_totals(with_amounts(uncounted)).sortWithinPartitions("date"), batch)
 
-        arrived = self.totals.read_batch(batch).select("date").union(self.rates.read_batch(batch).select("date"))
-        is_changed = among("date", self.result.partitions_of(arrived))
+        new_or_replaced = (F.col("batch") == batch) | among("file_name", rate_files)
+        rated_days = self.rate_history().where(new_or_replaced).select("date")
+        traded_days = self.totals.read_batch(batch).select("date")
+        is_changed = among("date", self.result.partitions_of(traded_days.union(rated_days)))
         totals = add_up_totals(self.totals.read().where(is_changed))
-        report = project_totals(totals, self.rates.read().where(is_changed))
+        rates = self.current_rates(self.all_deliveries().union(deliveries.withColumn("batch", F.lit(batch))))
         with Scratch(self.spark) as scratch:
-            self.result.replace_partitions(*scratch.keep_counted(report))
-        self.ledger.append(verdicts, batch)
+            self.result.replace_partitions(*scratch.keep_counted(project_totals(totals, rates.where(is_changed))))
+        self.ledger.append(deliveries, batch)

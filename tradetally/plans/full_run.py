@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradetally.operators.volume import in_report_order, volume_report
 from tradetally.plans.rate_ingestion import ingest_requested_days
-from tradetally.schemas import DAILY_VOLUME, EVENTS, FILE_VERDICTS, RATES
+from tradetally.schemas import DAILY_VOLUME, DELIVERED_RATES, DELIVERIES, EVENTS
 from tradetally.sinks import files
 from tradetally.sinks.scratch import Scratch
 from tradetally.sinks.tables import BatchTable
@@ -14,6 +14,7 @@ from tradetally.sources.deliveries import FileFormat, check_files
 from tradetally.sources.event_files import EVENT_FILES
 from tradetally.sources.rate_files import RATE_FILES
 from tradetally.sources.responses import ResponseSource
+from tradetally.sources.warehouse import FirstLoad
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ class FullRun:
         self.output = output
         self.fail_fast = fail_fast
         self.events = BatchTable(spark, f"{output}/events", EVENTS)
-        self.rates = BatchTable(spark, f"{output}/rates", RATES)
+        self.rates = BatchTable(spark, f"{output}/rates", DELIVERED_RATES)
         self.result = BatchTable(spark, f"{output}/daily_volume", DAILY_VOLUME)
 
     def run(self, requests: DataFrame, source: ResponseSource) -> DataFrame:
@@ -53,16 +54,21 @@ class FullRun:
     def finished_stages(self) -> list[str]:
         return files.children(self.spark, f"{self.output}/_finished")
 
-    def refused_files(self, table: BatchTable) -> BatchTable:
+    def refused_files(self, table: BatchTable) -> DataFrame:
         """The files that were kept out of `events` or `rates`."""
-        return BatchTable(self.spark, f"{table.location}_refused_files", FILE_VERDICTS)
+        return self._deliveries(table).read().where("NOT accepted")
+
+    def _deliveries(self, table: BatchTable) -> BatchTable:
+        return BatchTable(self.spark, f"{table.location}_files", DELIVERIES)
 
     def _load(self, file_format: FileFormat, table: BatchTable) -> None:
         with Scratch(self.spark) as scratch:
             checked = check_files(scratch, self.landing, file_format, fail_fast=self.fail_fast)
-            table.append(checked.rows, _ONLY_BATCH)
-            self.refused_files(table).append(checked.refused, _ONLY_BATCH)
+            table.append(checked.named_rows, _ONLY_BATCH)
+            self._deliveries(table).append(checked.deliveries, _ONLY_BATCH)
 
     def _report(self) -> None:
         report = volume_report(self.events.read(), self.rates.read(), fail_fast=self.fail_fast)
         self.result.append(report, _ONLY_BATCH)
+        ledgers = [f"{name}_files/batch={_ONLY_BATCH}" for name in ("events", "rates")]
+        FirstLoad(["events"], ["rates"], ledgers).record(self.spark, self.output)

@@ -81,13 +81,17 @@ def backfill_rates(
     """Ingest many days in steps and return the ledger, which has one row per requested day.
 
     A day enters the ledger only after its rates are stored, so a stop loses at most one step. Another call
-    skips the days that are `complete` and tries the `partial`, `failed` and `missing` ones again.
+    tries the `partial`, `failed` and `missing` days again; for `complete` ones it only counts the requests anew.
     """
     spark = requests.sparkSession
     ledger = _ledger_table(spark, landing)
     requested = requested_days(requests)
     complete = read_backfill_ledger(spark, landing).where(F.col("state") == "complete")
     pending = sorted(distinct_values(requested.join(complete, "snapshot_date", "anti"), "snapshot_date"))
+    recounted = complete.withColumnRenamed("num_requests", "counted").join(requested, "snapshot_date")
+    recounted = recounted.where(F.col("num_requests") != F.col("counted"))
+    if not recounted.isEmpty():
+        ledger.append(recounted, ledger.next_batch())
     for start in range(0, len(pending), days_per_step):
         days = requested.where(among("snapshot_date", pending[start : start + days_per_step]))
         with Scratch(spark) as scratch:

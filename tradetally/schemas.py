@@ -66,6 +66,9 @@ QUARANTINE = schema(file_name=STRING, line_no=LONG, reason=STRING, line=STRING)
 FILE_VERDICTS = schema(
     file_name=STRING, num_records=LONG, num_bad=LONG, accepted=BOOLEAN, reason=STRING, bad_line=STRING
 )
+FILE_STATES = schema(file_name=STRING, num_bytes=LONG, landed_at=TIMESTAMP)
+DELIVERIES = schema(FILE_VERDICTS, num_bytes=LONG, landed_at=TIMESTAMP)
+DELIVERED_RATES = schema(RATES, file_name=STRING)
 
 RATE_REQUESTS = schema(request_id=LONG, date_text=STRING)
 RATE_RESPONSES = schema(

@@ -4,6 +4,7 @@ import re
 import uuid
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,6 +72,10 @@ class Dataset:
         """Create a dataset with a fresh name in the shared folder, for a one-off run."""
         return cls.create(spark, f"tradetally_{uuid.uuid4().hex}", new_location(spark, "dataset"))
 
+    @property
+    def location(self) -> str:
+        return unquote(self.spark.catalog.getDatabase(quoted_name(self.name)).locationUri)
+
     def table(self, name: str, columns: StructType) -> CatalogTable:
         """The table of that name, created as an empty Parquet table if it is not there yet."""
         full_name = f"{quoted_name(self.name)}.{quoted_name(name)}"

@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames do not offer, for any Hadoop-compatible URI."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Whether a finished write leaves a file called _SUCCESS. Clusters differ in their default.
@@ -31,6 +33,31 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def without_wildcards(location: str) -> str:
+    """The location escaped so that Hadoop and Spark take it literally."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob, relative to the folder."""
+    paths = (status.getPath().toString().split("/") for status in _glob(spark, folder, pattern))
+    return ["/".join(parts[-1 - pattern.count("/") :]) for parts in paths]
+
+
+def hidden_below(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The paths at any depth whose names end in `suffix` but start with _ or a dot, which Spark's readers skip."""
+    found, parents = [], ""
+    while len(_glob(spark, folder, f"{parents}*")):
+        found += matching(spark, folder, f"{parents}[_.]*{suffix}")
+        parents += "[!_.]*/"
+    return found
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    file_system, path = _resolve(spark, f"{without_wildcards(folder)}/{pattern}")
+    return file_system.globStatus(path)
+
+
 def write_note(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a small text file, such as the marker of a finished step."""
     file_system, path = _resolve(spark, location)

@@ -24,5 +24,7 @@ def write_rate_days(rates: DataFrame, landing: str, num_rows: int | None = None)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
-        .text(f"{landing}/{RATES_FOLDER}")
+        # Only the CSV writer lets its files be called .json. JSON has no raw control characters, so nothing is quoted.
+        .options(extension="json", sep="\x01", quote="\x02", escape="\x02")
+        .csv(f"{landing}/{RATES_FOLDER}")
     )

@@ -5,20 +5,27 @@ text, so a huge one is spread over many tasks, and their rows are never shuffled
 """
 
 import logging
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradetally.errors import BadDeliveryError
 from tradetally.operators.joins import broadcast_if_small, join_lookup
+from tradetally.operators.selection import among, no_rows
+from tradetally.schemas import FILE_VERDICTS, STRING, schema
+from tradetally.sinks import files
 from tradetally.sinks.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+_BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd|gzip)\z"
+
 
 def _whole_folder(spark: SparkSession, folder: str) -> list[str]:
     return [folder]
@@ -33,6 +40,7 @@ class FileFormat:
     """
 
     folder: str
+    suffix: str
     name_pattern: str
     columns: StructType
     parse: Callable[[DataFrame], DataFrame]
@@ -45,22 +53,38 @@ class FileFormat:
             paths = self.locate(spark, f"{landing}/{self.folder}")
         else:
             paths = [f"{landing}/{name}" for name in names]
-        return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+        return [files.without_wildcards(path) for path in paths]
 
     def owns(self, path: Column) -> Column:
         return path.rlike(rf"/{self.folder}/(?:{self.name_pattern})(?:/|\z)")
 
-    def delivery_name(self, path: Column) -> Column:
+    def delivery_name(self, uri: Column) -> Column:
         """The delivery that a file belongs to, as a path relative to the landing folder."""
+        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         return F.regexp_extract(path, rf"\A.*/({self.folder}/(?:{self.name_pattern}))(?:/|\z)", 1)
 
+    def hidden_files(self, spark: SparkSession, landing: str) -> DataFrame:
+        """The `path` of each file that is named like a delivery or a part of one, but that Spark will not read."""
+        names = files.hidden_below(spark, f"{landing}/{self.folder}", self.suffix)
+        if not names:
+            return no_rows(spark, schema(path=STRING))
+        return spark.createDataFrame(pa.table({"path": [quote(f"/{self.folder}/{name}") for name in names]}))
+
 
 @dataclass(frozen=True)
 class CheckedFiles:
-    """The typed rows of the accepted deliveries, and a verdict for every delivery."""
+    """The typed rows of the accepted deliveries with their `file_name`, and every delivery's verdict, size and time."""
+
+    named_rows: DataFrame
+    deliveries: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.named_rows.drop("file_name")
 
-    rows: DataFrame
-    verdicts: DataFrame
+    @property
+    def verdicts(self) -> DataFrame:
+        return self.deliveries.select(*FILE_VERDICTS.names)
 
     @property
     def refused(self) -> DataFrame:
@@ -68,25 +92,33 @@ class CheckedFiles:
 
 
 def list_deliveries(spark: SparkSession, landing: str, file_format: FileFormat) -> DataFrame:
-    """The `file_name` and `landed_at` of every delivery. No file is opened."""
+    """The `file_name`, `num_bytes` and `landed_at` of every delivery. No file is opened."""
     listing = spark.read.load(file_format.locations(spark, landing), "binaryFile", recursiveFileLookup=True)
     return (
-        listing.where(file_format.owns(F.col("path")))
+        listing.select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
         .coalesce(spark.sparkContext.defaultParallelism)
+        .unionByName(file_format.hidden_files(spark, landing), allowMissingColumns=True)
+        .where(file_format.owns(F.col("path")))
         .groupBy(file_format.delivery_name(F.col("path")).alias("file_name"))
-        .agg(F.max("modificationTime").alias("landed_at"))
+        .agg(F.sum("length").alias("num_bytes"), F.max("modificationTime").alias("landed_at"))
     )
 
 
 def scan_lines(
     spark: SparkSession, landing: str, file_format: FileFormat, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """Each `line` without its line end, its file's URI as `path`, and whether it is `in_first_split`."""
+    """Each `line` without its line end, the `line_bytes` it took with it, and whether it is `in_first_split`.
+
+    `path`, `num_bytes` and `landed_at` are the URI, size and time of its file.
+    """
     text = spark.read.text(file_format.locations(spark, landing, names), lineSep="\n", recursiveFileLookup=True)
     path, value = F.col("_metadata.file_path"), F.col("value")
     return text.where(file_format.owns(path)).select(
         path.alias("path"),
+        F.col("_metadata.file_size").alias("num_bytes"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        (F.octet_length(value) + 1).alias("line_bytes"),
         F.when(value.endswith("\r"), F.regexp_replace(value, r"\r\z", "")).otherwise(value).alias("line"),
     )
 
@@ -102,20 +134,24 @@ def check_files(
     """Validate every cell of the named deliveries, or of all. With `fail_fast`, a bad line is an error.
 
     Lines are parsed once, into `scratch`, so the rows that get loaded are the very rows that were checked. A
-    missing folder is always an error.
+    missing folder is always an error. A file whose name starts with _ or a dot is refused as `hidden_name`.
     """
     lines = scratch.keep(_judge_lines(scan_lines(scratch.spark, landing, file_format, names), file_format))
+    hidden = file_format.hidden_files(scratch.spark, landing)
+    if names is not None:
+        hidden = hidden.withColumn("name", file_format.delivery_name(F.col("path"))).where(among("name", names))
 
     # A header is nearly always a bad line and drops out by itself, so few files need looking up.
     is_special = F.col("refused") | F.col("good_header").isNotNull()
     parts, (num_special, num_bad) = scratch.keep_measured(
-        _summarise_parts(lines, file_format), F.struct(F.count_if(is_special), F.sum("num_bad"))
+        _summarise_parts(lines, hidden, file_format), F.struct(F.count_if(is_special), F.sum("num_bad"))
     )
     special = broadcast_if_small(parts.where(is_special).select("path", "refused", "good_header"), num_special)
     dropped = F.col("refused") | (F.col("position") == F.col("good_header"))
     rows = join_lookup(lines.where("is_good"), special, ["path"]).where(~F.coalesce(dropped, F.lit(False)))
 
-    checked = CheckedFiles(rows.select(*file_format.columns.names), _verdicts(parts))
+    file_name = file_format.delivery_name(F.col("path")).alias("file_name")
+    checked = CheckedFiles(rows.select(*file_format.columns.names, file_name), _deliveries(parts))
     if num_bad and fail_fast:
         first = checked.refused.orderBy("file_name").first()
         raise BadDeliveryError(f"{first.file_name} has a bad line ({first.reason}): {first.bad_line}")
@@ -125,12 +161,15 @@ def check_files(
 
 
 def _judge_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
-    """Parse the lines, and give a rising `position` to those that could be a header."""
+    """Parse the lines, and give a rising `position` to those that could be the first of their file."""
     is_filled = F.col("line") != ""
     is_bad = is_filled & F.col("reason").isNotNull()
     return file_format.parse(lines.withColumn("position", F.monotonically_increasing_id())).select(
         "path",
-        F.when(F.col("in_first_split") & file_format.has_header, F.col("position")).alias("position"),
+        "num_bytes",
+        "landed_at",
+        "line_bytes",
+        F.when(F.col("in_first_split"), F.col("position")).alias("position"),
         (is_filled & ~is_bad).alias("is_good"),
         F.when(is_bad, F.col("reason")).alias("reason"),
         F.when(is_bad, F.col("line")).alias("bad_line"),
@@ -138,37 +177,50 @@ def _judge_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     )
 
 
-def _summarise_parts(lines: DataFrame, file_format: FileFormat) -> DataFrame:
-    """Per physical file: its good and bad records, leaving out the line with the lowest `position`."""
-    kinds = lines.groupBy("path", "is_good", "reason", "bad_line").agg(
-        F.count("*").alias("copies"), F.min("position").alias("position")
+def _summarise_parts(lines: DataFrame, hidden: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Per physical file: its good and bad records, one `example` of a bad one, and the position of a `good_header`."""
+
+    def fault(reason: str, line: str) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(line).alias("bad_line"))
+
+    def is_first(condition: Column) -> Column:
+        return F.equal_null(F.min(F.when(condition, F.col("position"))), F.coalesce(F.min("position"), F.lit(-1)))
+
+    is_good, is_bad = F.col("is_good"), F.col("reason").isNotNull()
+    # The text reader drops a byte-order mark without a word, but its bytes are then missing from the lines. The
+    # last line may lack its line feed. In a file with a header the mark is skipped with the rest of line 1.
+    unexplained = F.max("num_bytes") - F.sum("line_bytes") - len(_BYTE_ORDER_MARK.encode())
+    is_marked = unexplained.between(-1, 0) & ~F.col("path").rlike(_COMPRESSED) & (not file_format.has_header)
+    loses_first = is_marked | file_format.has_header
+    counts = lines.groupBy("path").agg(
+        F.max("num_bytes").alias("num_bytes"),
+        F.max("landed_at").alias("landed_at"),
+        F.when(is_first(is_good) & loses_first, F.min("position")).alias("good_header"),
+        (F.count_if(is_good) - (is_first(is_good) & loses_first).cast("int")).alias("num_good"),
+        (F.count_if(is_bad) - (is_first(is_bad) & loses_first).cast("int") + is_marked.cast("int")).alias("num_bad"),
+        F.when(is_marked, fault("byte_order_mark", _BYTE_ORDER_MARK)).alias("example"),
     )
-    copies, position, is_bad = F.col("copies"), F.col("position"), F.col("reason").isNotNull()
-    surely_no_header = (copies > 1) | position.isNull()
-    parts = kinds.groupBy("path").agg(
-        F.sum(F.when(F.col("is_good"), copies).otherwise(0)).alias("good_lines"),
-        F.sum(F.when(is_bad, copies).otherwise(0)).alias("bad_lines"),
-        F.min_by(F.struct("position", "is_good", "reason"), position).alias("header"),
-        F.max(F.when(is_bad, F.struct(surely_no_header, "position", "reason", "bad_line"))).alias("example"),
+    last_fault = F.max(F.struct(F.isnull("position"), "position", F.struct("reason", "bad_line").alias("fault")))
+    faults = lines.where(is_bad).groupBy("path").agg(last_fault["fault"].alias("fault"))
+    example = F.when(F.col("num_bad") > 0, F.coalesce("example", "fault"))
+    unread = {"num_good": F.lit(0), "num_bad": F.lit(1), "example": fault("hidden_name", "")}
+    return (
+        counts.join(faults, "path", "left")
+        .withColumn("example", example)
+        .drop("fault")
+        .unionByName(hidden.select("path").withColumns(unread), allowMissingColumns=True)
+        .withColumn("file_name", file_format.delivery_name(F.col("path")))
+        .withColumn("refused", F.sum("num_bad").over(Window.partitionBy("file_name")) > 0)
     )
-    good_header = F.when(F.col("header.is_good"), F.col("header.position"))
-    num_bad = F.col("bad_lines") - F.col("header.reason").isNotNull().cast("int")
-    plain_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return parts.select(
-        file_format.delivery_name(plain_path).alias("file_name"),
-        "path",
-        good_header.alias("good_header"),
-        (F.col("good_lines") - good_header.isNotNull().cast("int")).alias("num_good"),
-        num_bad.alias("num_bad"),
-        F.when(num_bad > 0, F.struct("example.reason", "example.bad_line")).alias("example"),
-    ).withColumn("refused", F.sum("num_bad").over(Window.partitionBy("file_name")) > 0)
 
 
-def _verdicts(parts: DataFrame) -> DataFrame:
+def _deliveries(parts: DataFrame) -> DataFrame:
     return parts.groupBy("file_name").agg(
         F.sum(F.col("num_good") + F.col("num_bad")).alias("num_records"),
         F.sum("num_bad").alias("num_bad"),
         F.bool_and(~F.col("refused")).alias("accepted"),
         F.min("example")["reason"].alias("reason"),
         F.min("example")["bad_line"].alias("bad_line"),
+        F.sum("num_bytes").alias("num_bytes"),
+        F.max("landed_at").alias("landed_at"),
     )

@@ -50,4 +50,4 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     return compute_once(texts.withColumns(typed), reason=reason).drop("cells")
 
 
-EVENT_FILES = FileFormat("raw/events", r".*?\.csv", EVENTS, parse_event_lines, has_header=True)
+EVENT_FILES = FileFormat("raw/events", ".csv", r".*?\.csv", EVENTS, parse_event_lines, has_header=True)

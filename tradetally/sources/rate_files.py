@@ -47,7 +47,7 @@ def _current_days(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in current if not name.startswith(("_", "."))]
 
 
-RATE_FILES = FileFormat(RATES_FOLDER, r"[^/]+\.json|[^/]+(?=/)", RATES, parse_rate_lines, locate=_current_days)
+RATE_FILES = FileFormat(RATES_FOLDER, ".json", r"[^/]+\.json|[^/]+(?=/)", RATES, parse_rate_lines, locate=_current_days)
 
 
 def read_rate_days(spark: SparkSession, landing: str) -> DataFrame:

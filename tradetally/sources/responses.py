@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import strict_date
@@ -24,9 +25,14 @@ def saved_responses(responses: DataFrame) -> ResponseSource:
 def read_response_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One response per file named DATE.json or DATE.PAGE.json, taken as fetched when the file was written.
 
-    A missing folder or a name without a real date is an error. Spark skips files of zero bytes.
+    A missing folder or a name without a real date is an error. A file of zero bytes has an empty body and no time.
     """
     documents = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    # Spark's scan skips empty files, so they are taken from its listing.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(documents.inputFiles(), pa.string())}))
+    scanned = documents.select(_without_scheme("_metadata.file_path").alias("scanned"))
+    empty = listed.join(scanned, _without_scheme("path") == F.col("scanned"), "anti").withColumn("content", F.lit(b""))
+    documents = documents.unionByName(empty, allowMissingColumns=True)
     name = F.substring_index("path", "/", -1)
     undated = F.raise_error(F.concat(F.lit("no date in the name of "), "path"))
     page = F.regexp_extract(name, r"\.(\d+)\.json\z", 1).try_cast("long")
@@ -38,3 +44,7 @@ def read_response_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(200).alias("http_status"),
         F.col("content").cast("string").alias("body"),
     )
+
+
+def _without_scheme(uri: str) -> Column:
+    return F.regexp_replace(uri, r"\A[^/]*/+", "")

@@ -1,8 +1,12 @@
-"""The input tables of a data folder, each a Parquet file or folder named NAME.parquet."""
+"""The input tables of a data folder, each a Parquet file or folder named NAME.parquet.
+
+A warehouse folder can stand in for a data folder, as far as events and rates go.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetally import schemas
+from tradetally.sources.warehouse import Warehouse, is_warehouse
 
 TABLE_SCHEMAS = {
     "market_events": schemas.LANDED_EVENTS,
@@ -13,6 +17,7 @@ TABLE_SCHEMAS = {
     "rate_requests": schemas.RATE_REQUESTS,
     "symbol_rules": schemas.SYMBOL_RULES,
 }
+_WAREHOUSE_TABLES = {"market_events": Warehouse.all_events, "exchange_rates": Warehouse.current_rates}
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -20,6 +25,8 @@ def table_location(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name in _WAREHOUSE_TABLES and is_warehouse(spark, data_dir):
+        return _WAREHOUSE_TABLES[name](Warehouse(spark, data_dir)).to(TABLE_SCHEMAS[name])
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 

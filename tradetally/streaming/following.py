@@ -19,15 +19,27 @@ LIVE_JOBS = {
     "event-loader": (LiveEventLoader, ["event_csv_lines"], []),
     "latest-rates": (LiveLatestRates, ["rate_responses"], []),
 }
+BATCH_BYTES = 32 << 30
 
 
 def follow_data_folder(
-    spark: SparkSession, name: str, data_dir: str, location: str, interval: str | None = None
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    location: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Start the job of that name with its tables under `location`, or resume it if it ran there before."""
+    """Start the job of that name with its tables under `location`, or resume it if it ran there before.
+
+    A backlog is worked off `batch_bytes` of each table at a time, so a stop loses only that much work.
+    """
     job, followed, standing = LIVE_JOBS[name]
     streams = [
-        spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(table_location(data_dir, table)) for table in followed
+        spark.readStream.schema(TABLE_SCHEMAS[table])
+        .option("maxBytesPerTrigger", batch_bytes)
+        .parquet(table_location(data_dir, table))
+        for table in followed
     ]
     tables = [read_table(spark, data_dir, table) for table in standing]
     return job(spark, location).start(*streams, *tables, interval=interval)
