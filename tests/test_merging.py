@@ -2,10 +2,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.landing import HEADER, body, event_line, response
+from tests.landing import HEADER, body, event_line, file_states, response
 from tests.stopping import stopped_after
 from tests.support import assert_same_rows, at, day, event, frame, tuples
-from tradetally.plans.corrections import CorrectedEvents
+from tradetally.plans.corrections import CorrectedEvents, IdentRanges
 from tradetally.plans.quarantine import QuarantiningLoader
 from tradetally.plans.revisions import RateBook, RestatedVolume
 from tradetally.schemas import EVENT_LINES, LANDED_EVENTS, RATE_RESPONSES, RATES
@@ -46,6 +46,19 @@ def test_an_older_version_never_replaces_a_newer_and_a_delivery_counts_once(spar
     assert (events.without_ident.read().count(), events.bad_lines.read().count()) == (2, 1)
 
 
+def test_a_small_delivery_rewrites_only_the_ranges_of_its_idents(spark, tmp_path):
+    idents = [-(2**63), *range(2**40, 2**40 + 3200), 2**63 - 1]
+    loaded = frame(spark, LANDED_EVENTS, [event(MON, ident=ident) for ident in idents])
+    CorrectedEvents(spark, str(tmp_path), IdentRanges.suited_to(loaded)).merge_events(loaded, delivery=0)
+    before, reopened = file_states(tmp_path / "latest"), CorrectedEvents(spark, str(tmp_path))
+
+    reopened.merge_events(loaded.where(f"ident = {2**40 + 3100}"), delivery=1)
+
+    rewritten = [str(path) for path in file_states(tmp_path / "latest").keys() - before if path.suffix == ".parquet"]
+    assert spark.read.parquet(*rewritten).count() < len(idents) / 10
+    assert_same_rows(reopened.latest.read().groupBy("num_versions").count(), [(1, len(idents) - 1), (2, 1)])
+
+
 def test_merging_the_same_quotes_again_keeps_every_rate(spark, tmp_path):
     book = RateBook(spark, str(tmp_path))
     book.start_from(frame(spark, RATES, [(day(MON), 1, "SFL"), (day(MON), 2, "SFL"), (day(MON), 7, "OLD")]))

@@ -10,6 +10,7 @@ from tests.stopping import stopped_after
 from tests.support import assert_same_rows, day, frame
 from tradetally.schemas import DATE, LONG, STRING, schema
 from tradetally.sinks import files
+from tradetally.sinks.changes import ChangingTable
 from tradetally.sinks.layout import BY_DAY
 from tradetally.sinks.scratch import Scratch
 from tradetally.sinks.tables import BatchTable, KeyedTable
@@ -18,6 +19,13 @@ COUNTS = schema(date=DATE, name=STRING, count=LONG)
 MONDAY, TUESDAY = day("2024-04-15"), day("2024-04-16")
 
 
+def add_counts(table, change_id, more):
+    def revise(stored):
+        return stored.union(more).groupBy("date", "name").agg(F.sum("count").alias("count"))
+
+    table.rewrite(change_id, table.partitions_of(more), revise)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     counts = KeyedTable(spark, str(tmp_path), COUNTS, ["date", "name"], BY_DAY)
@@ -38,18 +46,18 @@ def test_an_upsert_matches_null_keys_and_leaves_other_partitions_alone(spark, ta
 def test_a_change_counts_once_wherever_it_was_stopped(spark, table, notes):
     change = frame(spark, COUNTS, [(MONDAY, "a", 10)])
     with stopped_after(files, "write_note", notes):
-        table.accumulate(1, change, count=F.sum)
+        add_counts(table, 1, change)
     for _ in range(2):
-        table.accumulate(1, change, count=F.sum)
+        add_counts(table, 1, change)
     assert_same_rows(table.read([MONDAY]), [(MONDAY, "a", 11)])
 
 
 def test_a_partition_lost_in_mid_swap_comes_back_before_the_next_change(spark, table, tmp_path):
     with stopped_after(KeyedTable, "replace_partitions"):
-        table.accumulate(1, frame(spark, COUNTS, [(MONDAY, "a", 10)]), count=F.sum)
+        add_counts(table, 1, frame(spark, COUNTS, [(MONDAY, "a", 10)]))
     shutil.rmtree(tmp_path / "date=2024-04-15")
 
-    table.accumulate(2, frame(spark, COUNTS, [(MONDAY, "a", 100)]), count=F.sum)
+    add_counts(table, 2, frame(spark, COUNTS, [(MONDAY, "a", 100)]))
 
     assert_same_rows(table.read([MONDAY]), [(MONDAY, "a", 111)])
 
@@ -59,6 +67,38 @@ def test_a_rewrite_can_empty_a_partition(table):
     assert_same_rows(table.read(), [(TUESDAY, "a", 2)])
 
 
+def test_changes_leave_the_settled_days_alone_until_their_folders_are_full(spark, tmp_path):
+    table = ChangingTable(spark, str(tmp_path / "counts"), COUNTS, ["date", "name"], max_pending=2)
+    table.write(0, frame(spark, COUNTS, [(MONDAY, "a", 1), (MONDAY, "b", 1), (TUESDAY, "a", 2), (None, None, 3)]))
+    table.compact()
+    settled = file_states(tmp_path / "counts/settled")
+
+    table.write(1, frame(spark, COUNTS, [(MONDAY, "a", 9)]), frame(spark, COUNTS, [(MONDAY, n, 1) for n in "ab"]))
+    table.write(2, frame(spark, COUNTS, [(MONDAY, "a", 4), (None, None, 5)]))
+    assert file_states(tmp_path / "counts/settled") == settled
+    assert_same_rows(table.read([str(MONDAY), None]), [(MONDAY, "a", 4), (None, None, 5)])
+
+    table.write(3, frame(spark, COUNTS, []))
+    assert_same_rows(table.settled.read(), [(MONDAY, "a", 4), (TUESDAY, "a", 2), (None, None, 5)])
+    assert file_states(tmp_path / "counts/settled/date=2024-04-16").items() <= settled.items()
+
+
+@pytest.mark.parametrize("notes", [1, 2, 3, 4, 5])
+def test_a_batch_of_changes_counts_once_wherever_it_was_stopped(spark, tmp_path, notes):
+    table = ChangingTable(spark, str(tmp_path), COUNTS, ["date", "name"], max_pending=1)
+
+    def count_up(batches):
+        for batch in batches:
+            if table.is_due(batch):
+                so_far = sum(row["count"] for row in table.read().collect())
+                table.write(batch, frame(spark, COUNTS, [(MONDAY, "a", so_far + 1)]))
+
+    with stopped_after(files, "write_note", notes):
+        count_up([0, 1])
+    count_up([0, 1, 1])
+    assert_same_rows(table.read(), [(MONDAY, "a", 2)])
+
+
 def test_a_half_written_batch_is_the_next_one_and_gets_replaced(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path / "batches"), COUNTS)
     assert (batches.next_batch(), batches.read().count()) == (0, 0)

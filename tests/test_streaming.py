@@ -6,11 +6,13 @@ import itertools
 import pyarrow.parquet as pq
 import pytest
 
+from tests.landing import file_states
 from tests.odd_tables import odd_tables
 from tests.stopping import stopped_after
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, day, event, frame, tuples, write_tables
 from tradetally.plain_sql import plain_statements
 from tradetally.schemas import RATES
+from tradetally.sinks.changes import ChangingTable
 from tradetally.sinks.tables import BatchTable, KeyedTable
 from tradetally.sources.tables import TABLE_SCHEMAS
 from tradetally.streaming.loading import LiveDistinctEvents, LiveEventLoader, LiveLatestRates
@@ -56,7 +58,9 @@ def interrupted(spark, tmp_path):
         with stopped_after(*stop_at):
             start(feed.stream()).awaitTermination()
         start(feed.stream()).awaitTermination()
-        start(feed.add(rows[2::3]).stream()).awaitTermination()
+        last_run = start(feed.add(rows[2::3]).stream())
+        last_run.awaitTermination()
+        return last_run
 
     return run
 
@@ -69,25 +73,26 @@ def test_daily_volume(spark, tmp_path, folder, rates, interrupted):
 
 def test_sliding_volume(spark, tmp_path, folder, rates, interrupted):
     job = LiveSlidingVolume(spark, str(tmp_path))
-    interrupted(lambda events: job.start(events, rates))
+    interrupted(lambda events: job.start(events, rates), stop_at=(ChangingTable, "write", 1))
     assert_matches_sql(job.windows.read(), folder, STATEMENTS["stream_sliding_volume"])
 
 
 def test_visits(spark, tmp_path, folder, rates, interrupted):
     job = LiveVisits(spark, str(tmp_path))
-    interrupted(lambda events: job.start(events, rates))
+    interrupted(lambda events: job.start(events, rates), stop_at=(ChangingTable, "write", 1))
     assert_matches_sql(job.visits.read(), folder, STATEMENTS["stream_user_visits"])
 
 
 def test_spend_alerts(spark, tmp_path, folder, rates, interrupted):
     job = LiveSpendAlerts(spark, str(tmp_path), limit=250)
-    interrupted(lambda events: job.start(events, rates))
+    interrupted(lambda events: job.start(events, rates), stop_at=(ChangingTable, "write", 1))
     assert_matches_sql(job.alerts.read(), folder, STATEMENTS["stream_spend_alerts"])
 
 
 def test_latest_rates(spark, tmp_path, folder, interrupted):
     job = LiveLatestRates(spark, str(tmp_path))
-    interrupted(job.start, "rate_responses")
+    last_run = interrupted(job.start, "rate_responses")
+    assert "rocksdbSstFileSize" in last_run.lastProgress.stateOperators[0].customMetrics
     assert_matches_sql(job.latest.read(), folder, STATEMENTS["stream_latest_rates"])
 
 
@@ -114,9 +119,10 @@ def test_totals_wait_for_their_rates(spark, tmp_path, folder, interrupted):
 def test_repeats_stay_suppressed_after_a_restart(spark, tmp_path, folder):
     job, feed = LiveDistinctEvents(spark, str(tmp_path)), Feed(spark, tmp_path, "market_events")
     events = TABLES["market_events"]
-    first_run = job.start(feed.add(events[::2]).stream())
-    first_run.awaitTermination()
-    assert "rocksdbSstFileSize" in first_run.lastProgress.stateOperators[0].customMetrics
+    feed.add(events[::2])
+    for stop_at in [(BatchTable, "append"), (ChangingTable, "write")]:
+        with stopped_after(*stop_at):
+            job.start(feed.stream()).awaitTermination()
     job.start(feed.add([row | {"landed_at": at("2030-01-01")} for row in events]).stream()).awaitTermination()
     distinct = job.read().select("ident", "ts", "project_id", "user_id", "props", "nums")
     assert_matches_sql(distinct, folder, STATEMENTS["stream_dedup_events"])
@@ -135,6 +141,27 @@ def test_a_late_event_joins_visits_that_are_filed_weeks_apart(spark, tmp_path):
     assert tuples(job.visits.read()) == [("bot", moments[0], moments[-1], 1000, None)]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "name"), [(LiveVisits, "visits"), (LiveSlidingVolume, "windows"), (LiveSpendAlerts, "spending")]
+)
+def test_a_late_event_rewrites_no_stored_day_and_reads_only_those_around_it(spark, tmp_path, job_type, name):
+    job, feed = job_type(spark, str(tmp_path)), Feed(spark, tmp_path, "market_events")
+    dates = [f"2024-04-{number}" for number in range(15, 22)]
+    rates = frame(spark, RATES, [(day(date), 1, "SFL") for date in dates])
+    history = [event(f"{date} 12:00", user_id=str(n), project_id=n) for date in dates for n in range(50)]
+    job.start(feed.add(history).stream(), rates).awaitTermination()
+    getattr(job, name).compact()
+    # Files that are deliberately spoiled here would fail any attempt to read them.
+    for path in tmp_path.glob(f"{name}/settled/*=2024-04-?[!78]/*.parquet"):
+        path.write_text("spoiled")
+    settled = file_states(tmp_path / name / "settled")
+
+    job.start(feed.add([event("2024-04-17 12:05", user_id="7", project_id=7)]).stream(), rates).awaitTermination()
+
+    assert file_states(tmp_path / name / "settled") == settled
+    assert 1 <= spark.read.parquet(str(tmp_path / name / "changes/1")).count() <= 4
+
+
 def test_an_alert_is_stored_when_the_limit_is_reached_and_a_late_event_moves_it(spark, tmp_path):
     job, feed = LiveSpendAlerts(spark, str(tmp_path), limit=1), Feed(spark, tmp_path, "market_events")
     monday = day("2024-04-15")

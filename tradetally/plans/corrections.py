@@ -1,6 +1,10 @@
 """A table of the latest version of each event, into which resent and corrected events are merged."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from dataclasses import asdict, dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetally.operators.amounts import with_amounts
@@ -8,6 +12,7 @@ from tradetally.operators.joins import join_lookup
 from tradetally.operators.selection import present
 from tradetally.plans.quarantine import split_event_lines
 from tradetally.schemas import AMOUNT, LANDED_EVENTS, LONG, QUARANTINE, STRING, schema
+from tradetally.sinks import files
 from tradetally.sinks.layout import Partitioning
 from tradetally.sinks.scratch import Scratch
 from tradetally.sinks.tables import BatchTable, KeyedTable
@@ -16,9 +21,31 @@ LATEST_VERSIONS = schema(LANDED_EVENTS, symbol=STRING, amount=AMOUNT, num_versio
 # The version that is greatest in these columns wins, nulls being lowest.
 PRECEDENCE = ["landed_at", "amount", "ts", "project_id", "symbol", "user_id"]
 
-# Senders number their events in sequence. Keeping runs of 2^24 idents together lets a delivery of recent
-# events touch few of the 256 buckets, while any numbering still spreads over all of them.
-BY_IDENT = Partitioning("bucket", lambda: F.pmod(F.shiftright("ident", 24), F.lit(256)))
+
+@dataclass(frozen=True)
+class IdentRanges:
+    """Folders of `width` consecutive idents, counted from `first`.
+
+    Senders number their events in sequence, so a delivery of recent events touches only the last few folders.
+    Idents below `first`, and those beyond `max_ranges` folders, share one folder each.
+    """
+
+    first: int = 0
+    width: int = 1 << 22
+    max_ranges: int = 1 << 20
+
+    @classmethod
+    def suited_to(cls, events: DataFrame, rows_per_range: int = 1 << 22, min_ranges: int = 16) -> Self:
+        """Ranges that divide the bulk of these events evenly, and have room for a hundred times as many."""
+        bulk = F.percentile_approx(F.col("ident").cast("double"), [0.001, 0.999])
+        count, bounds = events.agg(F.count("ident"), bulk).first()
+        lowest, highest = (min(int(bound), 2**63 - 1) for bound in bounds or (0, 0))
+        ranges = max(count // rows_per_range, min_ranges)
+        return cls(lowest, (highest - lowest) // ranges + 1, 100 * ranges)
+
+    def number(self) -> Column:
+        number = F.floor((F.col("ident").cast("decimal(20,0)") - self.first) / self.width)
+        return F.greatest(F.least(number, F.lit(self.max_ranges)), F.lit(-1)).cast(LONG)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -37,12 +64,17 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 class CorrectedEvents:
     """The `latest` table under `location`, with quarantines for `bad_lines` and versions `without_ident`.
 
-    Each delivery has a number, and is applied once however often it is handed in.
+    Each delivery has a number, and is applied once however often it is handed in. The `ranges` that a table
+    was created with are stored, and hold whenever it is opened again.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, ranges: IdentRanges = IdentRanges()):
         self.spark = spark
-        self.latest = KeyedTable(spark, f"{location}/latest", LATEST_VERSIONS, ["ident"], BY_IDENT)
+        note = f"{location}/_ranges.json"
+        if not files.exists(spark, note):
+            files.write_note(spark, note, json.dumps(asdict(ranges)))
+        by_range = Partitioning("range", IdentRanges(**json.loads(files.read_note(spark, note))).number)
+        self.latest = KeyedTable(spark, f"{location}/latest", LATEST_VERSIONS, ["ident"], by_range)
         self.bad_lines = BatchTable(spark, f"{location}/bad_lines", QUARANTINE)
         self.without_ident = BatchTable(spark, f"{location}/without_ident", LANDED_EVENTS)
 

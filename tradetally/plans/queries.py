@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetally.operators.queries import agg_project_totals, project_rate_rows
-from tradetally.plans.corrections import CorrectedEvents
+from tradetally.plans.corrections import CorrectedEvents, IdentRanges
 from tradetally.plans.quarantine import QuarantiningLoader
 from tradetally.plans.rate_ingestion import backfill_rates, ingest_requested_days
 from tradetally.plans.revisions import RateBook, RestatedVolume
@@ -65,8 +65,9 @@ def quarantine_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loaded events and then the landed lines into the latest version of each event."""
-    events = CorrectedEvents(spark, new_location(spark, "corrected-events"))
-    events.merge_events(read_events(spark, data_dir), delivery=0)
+    loaded = read_events(spark, data_dir)
+    events = CorrectedEvents(spark, new_location(spark, "corrected-events"), IdentRanges.suited_to(loaded))
+    events.merge_events(loaded, delivery=0)
     events.merge_lines(read_table(spark, data_dir, "event_csv_lines"), delivery=1)
     return events.latest.read().select(
         "ident", "landed_at", "ts", "project_id", "user_id", "symbol", "amount", "num_versions"

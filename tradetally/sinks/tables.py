@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,24 +65,6 @@ class BatchTable:
         return f"{self.location}/batch={batch}"
 
 
-@dataclass(frozen=True)
-class PartitionedLog:
-    """An append-only table for a stream that looks back at a few partitions among very many batches."""
-
-    spark: SparkSession
-    location: str
-    columns: StructType
-    partitioning: Partitioning = BY_WEEK
-
-    def append(self, rows: DataFrame, batch: int, num_rows: int) -> None:
-        """Store the rows as that batch. Handing in the same batch again replaces it."""
-        numbered = rows.select(*self.columns.names, F.lit(batch).alias("batch"))
-        self.partitioning.overwrite(numbered, num_rows, self.location, subfolders=["batch"])
-
-    def read(self, partitions: Values | None = None) -> DataFrame:
-        return self.partitioning.read(self.spark, self.location, self.columns, partitions)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per `key`, changed by rewriting only the partitions that a change touches."""
@@ -118,22 +100,13 @@ class KeyedTable:
         self.rewrite(change_id, partitions, revise)
         return partitions
 
-    def accumulate(self, change_id: int, changes: DataFrame, **totals: Callable[[str], Column]) -> None:
-        """Combine `changes` with the stored rows of the same key, by one aggregate per other column."""
-
-        def revise(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(changes.select(*self.columns.names))
-            return both.groupBy(*self.key).agg(*(total(name).alias(name) for name, total in totals.items()))
-
-        self.rewrite(change_id, self.partitions_of(changes), revise)
-
     def rewrite(self, change_id: int, partitions: Values, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of `partitions` by `revise(those rows)`, exactly once per `change_id`.
 
         The new rows must belong to those partitions. They are staged in full before a stored row is touched;
         after a stop, the staged copy is applied again rather than recomputed from a half-changed table.
         """
-        self._finish_pending()
+        self.finish_pending()
         if not partitions or self._has_applied(change_id):
             return
         staged = files.OwnFolder(self.spark, f"{self.location}/_staged/{uuid.uuid4().hex}")
@@ -150,7 +123,12 @@ class KeyedTable:
     def _has_applied(self, change_id: int) -> bool:
         return files.exists(self.spark, f"{self.location}/_applied/{change_id}")
 
-    def _finish_pending(self) -> None:
+    def last_change(self) -> int:
+        """The highest id of a change that was applied, or -1."""
+        return max(map(int, files.children(self.spark, f"{self.location}/_applied")), default=-1)
+
+    def finish_pending(self) -> None:
+        """Apply a change that was staged in full before a stop."""
         for name in files.children(self.spark, f"{self.location}/_staged"):
             if files.exists(self.spark, f"{self.location}/_staged/{name}/ready"):
                 self._apply(f"{self.location}/_staged/{name}")

@@ -1,22 +1,23 @@
 """Continuous loading: event lines into a typed table, events without repeats, and the newest quotes."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
+from tradetally.functions.dates import utc_day
 from tradetally.operators.amounts import with_amounts
+from tradetally.operators.joins import join_lookup
 from tradetally.operators.quotes import decode_responses, sound_quotes
 from tradetally.plans.quarantine import QuarantiningLoader
-from tradetally.schemas import DOUBLE, EVENTS, LONG, STRING, TIMESTAMP, schema
+from tradetally.schemas import DATE, DOUBLE, EVENTS, LONG, STRING, TIMESTAMP, schema
+from tradetally.sinks.changes import ChangingTable
 from tradetally.sinks.layout import Partitioning
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import KeyedTable
+from tradetally.sinks.tables import BatchTable, KeyedTable
 from tradetally.streaming.running import start_batches, start_writer
 
+FINGERPRINTS = schema(date=DATE, fingerprint=BinaryType())
 LATEST_QUOTES = schema(symbol=STRING, quoted_at=TIMESTAMP, rate=DOUBLE, response_id=LONG, num_quotes=LONG)
 
 
@@ -46,27 +47,29 @@ class LiveEventLoader(QuarantiningLoader):
 class LiveDistinctEvents:
     """Appends each event once, however late a copy of it comes. A correction differs, and so is a new event.
 
-    The state holds the SHA-256 of each event's sixteen columns instead of the event.
+    The table `seen` holds the SHA-256 of each event's sixteen columns. Copies have the same date, so a batch looks
+    only at the days that occur in it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
         self.location = location
+        self.events = BatchTable(spark, f"{location}/events", EVENTS)
+        self.seen = ChangingTable(spark, f"{location}/seen", FINGERPRINTS, FINGERPRINTS.names)
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # Spark's streaming de-duplication shuffles every copy, so a flood of copies is thinned out before it.
-        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.take(pc.index_in(pc.unique(batch["fingerprint"]), batch["fingerprint"]))
-
         content = F.struct(*(F.unix_micros(name).alias(name) if name == "ts" else name for name in EVENTS.names))
-        marked = events.select(*EVENTS.names, F.unhex(F.sha2(F.to_json(content), 256)).alias("fingerprint"))
-        distinct = marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["fingerprint"]).drop("fingerprint")
-        writer = distinct.writeStream.format("parquet").option("path", f"{self.location}/events")
-        return start_writer(self.spark, writer, self.location, interval)
+        marks = {"date": utc_day("ts"), "fingerprint": F.unhex(F.sha2(F.to_json(content), 256))}
+        return start_batches(events.select(*EVENTS.names).withColumns(marks), self.location, interval, self._apply)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(EVENTS).parquet(f"{self.location}/events")
+        return self.events.read().drop("batch")
+
+    def _apply(self, marked: DataFrame, batch: int, scratch: Scratch) -> None:
+        if self.seen.is_due(batch):
+            distinct = scratch.keep(marked.dropDuplicates(["fingerprint"]))
+            seen = self.seen.read(self.seen.days_of(distinct))
+            self.events.append(join_lookup(distinct, seen, FINGERPRINTS.names, "anti"), batch)
+            self.seen.write(batch, distinct)
 
 
 class LiveLatestRates:

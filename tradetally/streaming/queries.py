@@ -57,6 +57,7 @@ def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, cut at pauses of more than half an hour, with their dollar volume."""
     job = LiveVisits(spark, new_location(spark, "live-visits"))
     job.start(replay_table(spark, data_dir, "market_events"), read_rates(spark, data_dir)).awaitTermination()
+    job.visits.compact()
     return job.visits.read()
 
 

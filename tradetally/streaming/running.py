@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradetally.operators.pricing import day_rates, price_totals
 from tradetally.operators.selection import among, distinct_values
+from tradetally.sinks import files
 from tradetally.sinks.scratch import Scratch
 from tradetally.sources.tables import TABLE_SCHEMAS, read_table, table_location
 
@@ -65,7 +66,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     A table with enough files is streamed where it lies. Otherwise it is first cut into files, in its own order.
     """
     table, location = read_table(spark, data_dir, name), table_location(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    if len(table.inputFiles()) < batches or not files.exists(spark, location):
         location = Scratch.until_exit(spark).new_location()
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / (4 * batches))).parquet(location)
         table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(location)

@@ -10,23 +10,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradetally.functions.dates import micros, time_slot, utc_day, week_start
+from tradetally.functions.dates import micros, time_slot, utc_day
 from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.operators.pricing import RATE_KEY, sum_amounts
-from tradetally.operators.selection import present
+from tradetally.operators.selection import distinct_values, present
 from tradetally.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
-from tradetally.sinks.layout import by_week_of
+from tradetally.sinks.changes import ChangingTable
+from tradetally.sinks.layout import Partitioning
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import KeyedTable, PartitionedLog
 from tradetally.streaming.running import price_batch, start_batches
 
 VISITS = schema(user_id=STRING, visit_start=TIMESTAMP, visit_end=TIMESTAMP, num_transactions=LONG, volume_usd=DOUBLE)
-SPENDING = schema(user_id=STRING, date=DATE, ts=TIMESTAMP, num_events=LONG, usd_value=DOUBLE)
+SPENDING = schema(user_id=STRING, date=DATE, ts=TIMESTAMP, batch=LONG, num_events=LONG, usd_value=DOUBLE)
 ALERTS = schema(user_id=STRING, date=DATE, crossed_at=TIMESTAMP, day_volume_usd=DOUBLE, num_transactions=LONG)
 
 DAILY_LIMIT_USD = 250
 _USER_DAY = ["user_id", "date"]
+_LONG_VISIT = dt.timedelta(days=1)
+
+
+def _filing_day() -> Column:
+    """The day on which a visit ends. Long visits are filed under null, so that others are never far from an event."""
+    is_short = F.unix_micros("visit_end") - F.unix_micros("visit_start") <= micros(_LONG_VISIT)
+    return F.when(is_short, utc_day("visit_end"))
 
 
 def join_visits(pieces: DataFrame, gap: dt.timedelta) -> DataFrame:
@@ -91,12 +98,13 @@ class LiveVisits:
     def __init__(self, spark: SparkSession, location: str, gap: dt.timedelta = dt.timedelta(minutes=30)):
         self.location = location
         self.gap = gap
-        # Visits are filed by their end, so that a batch need not look further back than its oldest event.
-        key = ["user_id", "visit_start"]
-        self.visits = KeyedTable(spark, f"{location}/visits", VISITS, key, by_week_of("visit_end"))
+        key = ["user_id", "visit_start", "visit_end"]
+        self.visits = ChangingTable(spark, f"{location}/visits", VISITS, key, Partitioning("day", _filing_day))
 
     def start(self, events: DataFrame, rates: DataFrame, interval: str | None = None) -> StreamingQuery:
         def apply(amounts: DataFrame, batch: int, scratch: Scratch) -> None:
+            if not self.visits.is_due(batch):
+                return
             # Events within one slot as long as the gap always belong to the same visit.
             slotted = amounts.withColumn("slot", time_slot("ts", self.gap))
             totals = sum_amounts(slotted, "user_id", "slot", *RATE_KEY, first=F.min("ts"), last=F.max("ts"))
@@ -110,32 +118,23 @@ class LiveVisits:
                     F.sum("usd_value").alias("volume_usd"),
                 )
             )
-            earliest_end = F.timestamp_micros(F.unix_micros(F.min("visit_start")) - micros(self.gap))
-            pieces, first_week = scratch.keep_measured(pieces, week_start(utc_day(earliest_end)).cast("string"))
-            if first_week:
-                self._add(pieces.drop("slot"), first_week, batch)
+            self._add(scratch.keep(pieces.drop("slot")), batch, scratch)
 
         amounts = with_amounts(events.where(present("ts", "user_id"))).select("user_id", "ts", *RATE_KEY, "amount")
         return start_batches(amounts, self.location, interval, apply)
 
-    def _add(self, pieces: DataFrame, first_week: str, batch: int) -> None:
-        """Join new pieces with the stored visits that they can touch, none of which ends before `first_week`."""
-        reach = pieces.groupBy("user_id").agg(
-            (F.unix_micros(F.min("visit_start")) - micros(self.gap)).alias("earliest"),
-            (F.unix_micros(F.max("visit_end")) + micros(self.gap)).alias("latest"),
-        )
-        overlaps = (F.unix_micros("visit_end") >= F.col("earliest")) & (F.unix_micros("visit_start") <= F.col("latest"))
-
-        def within_reach(visits: DataFrame, wanted: bool) -> DataFrame:
-            marked = join_lookup(visits, reach, ["user_id"])
-            return marked.where(F.coalesce(overlaps, F.lit(False)) == wanted).select(*VISITS.names)
+    def _add(self, pieces: DataFrame, batch: int, scratch: Scratch) -> None:
+        """Join new pieces with their users' stored visits of the days on which a visit that they touch can end."""
 
-        def revise(stored: DataFrame) -> DataFrame:
-            joined = join_visits(within_reach(stored, True).unionByName(pieces), self.gap)
-            return within_reach(stored, False).unionByName(joined)
+        def day_after(instant: str, distance: dt.timedelta) -> Column:
+            return utc_day(F.timestamp_micros(F.unix_micros(instant) + micros(distance)))
 
-        recent = self.visits.read([week for week in self.visits.partitions() if week >= first_week])
-        self.visits.rewrite(batch, self.visits.partitions_of(within_reach(recent, True).unionByName(pieces)), revise)
+        first, last = day_after("visit_start", -self.gap), day_after("visit_end", self.gap + _LONG_VISIT)
+        days = F.transform(F.sequence(F.lit(0), F.datediff(last, first)), lambda later: F.date_add(first, later))
+        reach = pieces.select("user_id", F.explode(F.array_append(days, F.lit(None).cast(DATE))).alias("date"))
+        stored = self.visits.read(distinct_values(reach, "date")).withColumn("date", _filing_day())
+        nearby = scratch.keep(join_lookup(stored, reach.distinct(), _USER_DAY, "semi").drop("date"))
+        self.visits.write(batch, join_visits(nearby.unionByName(pieces), self.gap), removed=nearby)
 
 
 class LiveSpendAlerts:
@@ -149,18 +148,20 @@ class LiveSpendAlerts:
             raise ValueError("the limit must be positive")
         self.location = location
         self.limit = limit
-        self.spending = PartitionedLog(spark, f"{location}/spending", SPENDING)
-        self.alerts = KeyedTable(spark, f"{location}/alerts", ALERTS, _USER_DAY)
+        self.spending = ChangingTable(spark, f"{location}/spending", SPENDING, [*_USER_DAY, "ts", "batch"])
+        self.alerts = ChangingTable(spark, f"{location}/alerts", ALERTS, _USER_DAY)
 
     def start(self, events: DataFrame, rates: DataFrame, interval: str | None = None) -> StreamingQuery:
         def apply(amounts: DataFrame, batch: int, scratch: Scratch) -> None:
             priced = price_batch(sum_amounts(amounts, "user_id", "ts", *RATE_KEY), rates, scratch)
-            spent, num_rows = scratch.keep_counted(priced.where(F.col("usd_value") > 0).select(*SPENDING.names))
-            self.spending.append(spent, batch, num_rows)
+            sums = (F.sum(name).alias(name) for name in ("num_events", "usd_value"))
+            moments = priced.where(F.col("usd_value") > 0).groupBy(*_USER_DAY, "ts").agg(*sums)
+            spent, num_rows = scratch.keep_counted(moments.withColumn("batch", F.lit(batch).cast(LONG)))
+            self.spending.write(batch, spent)
             touched = broadcast_if_small(spent.select(*_USER_DAY).distinct(), num_rows)
-            recent = self.spending.read(self.alerts.partitions_of(spent))
+            recent = self.spending.read(self.spending.days_of(spent))
             whole_days = scratch.keep(join_lookup(recent, touched, _USER_DAY, "semi"))
-            self.alerts.upsert(batch, scratch.keep(limit_crossings(whole_days, self.limit)))
+            self.alerts.write(batch, limit_crossings(whole_days, self.limit))
 
         amounts = with_amounts(events.where(present("ts", "user_id"))).where(F.col("amount") > 0)
         return start_batches(amounts.select("user_id", "ts", *RATE_KEY, "amount"), self.location, interval, apply)

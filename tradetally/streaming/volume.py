@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradetally.functions.dates import utc_day
 from tradetally.functions.numbers import is_positive_finite
 from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import join_lookup
@@ -11,7 +12,8 @@ from tradetally.operators.pricing import RATE_KEY, day_rates, sum_amounts
 from tradetally.operators.selection import among, distinct_values, present
 from tradetally.operators.volume import REPORT_KEY, TOTALS_KEY, add_up_totals, currency_totals, project_totals
 from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, DOUBLE, LONG, RATES, TIMESTAMP, schema
-from tradetally.sinks.layout import by_week_of
+from tradetally.sinks.changes import ChangingTable
+from tradetally.sinks.layout import Partitioning
 from tradetally.sinks.scratch import Scratch
 from tradetally.sinks.tables import KeyedTable
 from tradetally.streaming.running import price_batch, start_batches
@@ -20,6 +22,7 @@ WINDOWS = schema(
     window_start=TIMESTAMP, project_id=LONG, num_transactions=LONG, total_volume_usd=DOUBLE, max_usd=DOUBLE
 )
 PRICED_TOTALS = schema(CURRENCY_TOTALS, rate=DOUBLE, volume_usd=DOUBLE)
+_WINDOW_KEY = ["window_start", "project_id"]
 
 
 class LiveDailyVolume:
@@ -55,11 +58,13 @@ class LiveSlidingVolume:
         self.location = location
         self.step = f"{step_minutes} minutes"
         self.length = f"{step_minutes * steps_per_window} minutes"
-        key = ["window_start", "project_id"]
-        self.windows = KeyedTable(spark, f"{location}/windows", WINDOWS, key, by_week_of("window_start"))
+        by_day = Partitioning("day", lambda: utc_day("window_start"))
+        self.windows = ChangingTable(spark, f"{location}/windows", WINDOWS, _WINDOW_KEY, by_day)
 
     def start(self, events: DataFrame, rates: DataFrame, interval: str | None = None) -> StreamingQuery:
         def apply(amounts: DataFrame, batch: int, scratch: Scratch) -> None:
+            if not self.windows.is_due(batch):
+                return
             stepped = amounts.withColumn("step", F.window("ts", self.step)["start"])
             totals = sum_amounts(stepped, *TOTALS_KEY, "step", largest=F.max(F.col("amount").cast("double")))
             additions = price_batch(totals, rates, scratch).select(
@@ -69,12 +74,20 @@ class LiveSlidingVolume:
                 F.col("usd_value").alias("total_volume_usd"),
                 (F.col("largest") / F.col("rate")).alias("max_usd"),
             )
-            self.windows.accumulate(batch, additions, num_transactions=F.sum, total_volume_usd=F.sum, max_usd=F.max)
+            additions = scratch.keep(_add_up_windows(additions))
+            stored = self.windows.read(self.windows.days_of(additions))
+            changing = join_lookup(stored, additions.select(*_WINDOW_KEY), _WINDOW_KEY, "semi")
+            self.windows.write(batch, _add_up_windows(changing.unionByName(additions)))
 
         amounts = with_amounts(events.where(present("ts"))).select("ts", *TOTALS_KEY, "amount")
         return start_batches(amounts, self.location, interval, apply)
 
 
+def _add_up_windows(windows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("num_transactions", "total_volume_usd"))
+    return windows.groupBy(*_WINDOW_KEY).agg(*sums, F.max("max_usd").alias("max_usd"))
+
+
 class LivePricedTotals:
     """Keeps per-currency `totals` priced while both events and rates stream in, in any order.
 
