@@ -2,12 +2,13 @@ import collections
 import math
 import random
 
+import numpy as np
 import pytest
 import regex
 
 from tests.llm.corpus import documents, odd_rows, stored_rows
 from tests.support import assert_same_rows, frame, plan_of, tuples
-from tradetally.llm.imatch import build_lexicon, fingerprints, likeness, subset_masks
+from tradetally.llm.imatch import build_lexicon, fingerprints, likeness
 from tradetally.operators import joins
 
 ROWS = stored_rows("sf0.001")
@@ -46,13 +47,14 @@ def test_order_repeats_case_and_terms_outside_the_band_do_not_matter(spark, lexi
     assert plain == disguised != shortened
 
 
-def test_a_hash_agrees_exactly_where_the_changed_terms_miss_its_subset(spark, lexicon, banded_terms):
-    shared, added = banded_terms[:300], banded_terms[300:303]
-    before, after = fingerprints_of(spark, lexicon, [" ".join(shared), " ".join(shared + added)])
-    hashed = frame(spark, "word string", [(term,) for term in added]).selectExpr("xxhash64(word) AS term")
-    codes = [code for _, code in tuples(hashed.join(lexicon.terms, "term"))]
-    expected = [False, *(all(code & mask for code in codes) for mask in subset_masks(6, 5, 0))]
-    assert [a == b for a, b in zip(before.split(":"), after.split(":"), strict=True)] == expected
+def test_a_hash_agrees_exactly_where_the_changed_term_misses_its_subset(spark, lexicon, banded_terms):
+    before, after = fingerprints_of(spark, lexicon, [" ".join(banded_terms[:size]) for size in (300, 301)])
+    added = frame(spark, "word string", [(banded_terms[300],)]).selectExpr("xxhash64(word) AS term")
+    draws = "transform(sequence(1, 12), family -> transform(sequence(1, 4), step -> hash(code, family, step) >= 0))"
+    (families,) = added.join(lexicon.terms, "term").selectExpr(draws).first()
+    expected = [[not all(kept[: step + 1]) for step in range(4)] for kept in families]
+    before, after = ([family.split(":")[:4] for family in text.split("/")[1:]] for text in (before, after))
+    assert (np.array(before) == np.array(after)).tolist() == expected
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon, banded_terms):

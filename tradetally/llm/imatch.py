@@ -2,23 +2,23 @@
 
 The lexicon holds the terms that are neither common nor rare. A text's signature is the hash of its sorted distinct
 lexicon terms (Chowdhury et al., 2002). One changed term changes that hash, so more are taken over random subsets of
-the lexicon (Kolcz, Chowdhury and Alspector, 2004). The subsets come in sizes of a half, a quarter and so on: large
-ones survive only small edits and small ones survive large edits, which makes the share of equal hashes a likeness.
+the lexicon (Kolcz, Chowdhury and Alspector, 2004). The subsets come in *families*, in which each is a random half of
+the one before. Large subsets survive only small edits, while small ones survive large edits of long texts.
 """
 
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradetally.llm.arrays import let
 from tradetally.operators.joins import broadcast_if_small
 from tradetally.sinks.scratch import Scratch
 
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 _CODE_BITS = 32
-_SEPARATOR = ":"
+_SUBSET_HASH_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -46,16 +46,15 @@ def fingerprints(
     docs: DataFrame,
     lexicon: Lexicon,
     keys: Sequence[str] = ("doc_id",),
-    halvings: int = 6,
-    subsets_per_size: int = 5,
+    families: int = 12,
+    halvings: int = 14,
     min_terms: int = 3,
-    seed: int = 0,
 ) -> DataFrame:
     """The `keys` and a `fingerprint` for each distinct pair of keys and text. Other columns are ignored.
 
-    A fingerprint lists hexadecimal hashes between colons: the signature, then one for each subset, left empty where
-    the text has no term in it. A text with fewer than `min_terms` lexicon terms has the hash of the whole text as its
-    signature, so that unrelated short texts do not match. Null texts are empty; null keys are values like any other.
+    A fingerprint is the signature and then, after a slash for each family, the hashes of the subsets in which the
+    text has a term. With fewer than `min_terms` lexicon terms the signature is the hash of the whole text, so that
+    unrelated short texts do not share it. Null texts are empty; null keys are values like any other.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.struct(*keys).alias("key"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
@@ -69,29 +68,36 @@ def fingerprints(
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
     )
 
-    def subset_hash(mask: Column) -> Column:
-        # Hashing an empty array leaves the hash of what precedes it unchanged.
-        chosen = F.filter("codes", lambda code: code.bitwiseAND(mask) == 0)
-        return F.hash(mask, chosen).bitwiseXOR(F.hash(mask)).cast("long").bitwiseAND((1 << _CODE_BITS) - 1)
-
     signature = F.when(F.size("codes") >= min_terms, F.xxhash64("codes")).otherwise(F.col("text_hash"))
-    hashes = F.transform(F.lit(subset_masks(halvings, subsets_per_size, seed)).cast("array<int>"), subset_hash)
-    parts = F.transform(hashes, lambda value: F.when(value != 0, F.hex(value)).otherwise(""))
-    return coded.select("key.*", F.lower(F.concat_ws(_SEPARATOR, F.hex(signature), parts)).alias("fingerprint"))
+    parts = F.transform(F.sequence(F.lit(1), F.lit(families)), lambda family: _family_hashes(family, halvings))
+    fingerprint = F.lower(F.concat_ws("/", F.hex(signature), parts))
+    return coded.select("key.*", fingerprint.alias("fingerprint"))
 
 
-def subset_masks(halvings: int, subsets_per_size: int, seed: int) -> list[int]:
-    """A subset holds the terms whose code has none of its mask's bits, so each bit halves it."""
-    choose = random.Random(seed).sample
-    sizes = [bits for bits in range(1, halvings + 1) for _ in range(subsets_per_size)]
-    return [sum(1 << bit for bit in choose(range(_CODE_BITS - 1), bits)) for bits in sizes]
+def likeness(left: Column | str, right: Column | str) -> Column:
+    """The share of agreeing parts: the signatures, and the families in which some subset has the same hash.
 
+    It is 1 for equal fingerprints, and otherwise a little below the Jaccard similarity of the lexicon terms.
+    """
 
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of equal hashes among the subsets in which either text has a term: 1 for equal fingerprints."""
-    parts = (F.split(fingerprint, _SEPARATOR) for fingerprint in (left, right))
-    verdicts = F.array_compact(F.zip_with(*parts, lambda a, b: F.when((a != "") | (b != ""), a == b)))
-    return F.array_size(F.filter(verdicts, lambda same: same)) / F.array_size(verdicts)
+    def agree(one: Column, other: Column) -> Column:
+        return F.when((one != "") | (other != ""), F.arrays_overlap(F.split(one, ":"), F.split(other, ":")))
+
+    verdicts = F.array_compact(F.zip_with(F.split(left, "/"), F.split(right, "/"), agree))
+    return let(verdicts, lambda known: F.array_size(F.array_remove(known, False)) / F.array_size(known))
+
+
+def _family_hashes(family: Column, halvings: int) -> Column:
+    def halve(subsets: Column, step: Column) -> Column:
+        half = F.filter(F.element_at(subsets, -1), lambda code: F.hash(code, family, step) >= 0)
+        return F.concat(subsets, F.array(half))
+
+    def short_hash(codes: Column, step: Column) -> Column:
+        digits = F.hex(F.shiftrightunsigned(F.hash(family, step, codes), _CODE_BITS - _SUBSET_HASH_BITS))
+        return F.when((step > 0) & (F.size(codes) > 0), digits)
+
+    subsets = F.aggregate(F.sequence(F.lit(1), F.lit(halvings)), F.array("codes"), halve)
+    return F.array_join(F.transform(subsets, short_hash), ":")
 
 
 def _distinct_terms(text: Column) -> Column:
