@@ -94,17 +94,15 @@ def test_intersection_sizes_are_exact_however_elements_are_cut(spark, chunk_size
     assert_same_rows(found, [(*pair, count) for pair, count in shared.items()])
 
 
-def searched(spark, vectors, k=3):
+def searched(spark, vectors, k=3, **options):
     rows = [(str(number), list(range(len(vector))), list(vector)) for number, vector in enumerate(vectors)]
     sparse = frame(spark, "id string, axes array<long>, values array<double>", rows)
-    nearest = neighbours.nearest_by_cosine(sparse, len(vectors[0]), k)
+    nearest = neighbours.nearest_by_cosine(sparse, len(vectors[0]), k, **options)
     return tuples(nearest.select("id", "rank", "neighbour", "similarity"))
 
 
 @pytest.mark.parametrize("shape", ["clustered", "pure noise", "a third alike"])
-def test_nearest_neighbours_keep_their_quality_on_any_data(spark, monkeypatch, shape):
-    monkeypatch.setattr(neighbours, "_RESIDENTS_PER_TILE", 100)
-    monkeypatch.setattr(neighbours, "_VISITORS_PER_TILE", 700)
+def test_nearest_neighbours_keep_their_quality_on_any_data(spark, shape):
     chance = np.random.default_rng(9)
     vectors = chance.normal(size=(1500, 40))
     if shape == "clustered":
@@ -115,13 +113,25 @@ def test_nearest_neighbours_keep_their_quality_on_any_data(spark, monkeypatch, s
     truth = units @ units.T - 9 * np.eye(1500)
     best = -np.sort(-truth, axis=1)
 
-    found = searched(spark, vectors)
+    found = searched(spark, vectors, cell_size=100)
 
     assert len({(one, other) for one, _, other, _ in found}) == len(found) == 4500
     assert all(abs(similarity - truth[int(one), int(other)]) < 1e-9 for one, _, other, similarity in found)
     assert np.mean([similarity >= best[int(one), rank - 1] - 0.02 for one, rank, _, similarity in found]) >= 0.93
 
 
+def test_four_times_the_vectors_cost_far_less_than_sixteen_times_the_work(spark, caplog):
+    def seats_and_pairs(count):
+        chance = np.random.default_rng(count)
+        vectors = chance.normal(size=(count, 40)) + 1.5 * chance.normal(size=(count // 25, 40)).repeat(25, axis=0)
+        caplog.clear()
+        with caplog.at_level("INFO", neighbours.log.name):
+            searched(spark, vectors, cell_size=64)
+        return np.sum([record.args[1:] for record in caplog.records if record.name == neighbours.log.name], axis=0)
+
+    assert (seats_and_pairs(4000) < 8 * seats_and_pairs(1000)).all()
+
+
 def test_with_few_vectors_all_others_are_neighbours(spark):
     assert searched(spark, [[1.0, 0.0]]) == []
     assert sorted(searched(spark, [[1.0, 0.0], [-2.0, 0.0]])) == [("0", 1, "1", -1.0), ("1", 1, "0", -1.0)]

@@ -1,10 +1,14 @@
-"""Nearest neighbours by cosine, through an inverted-file index that tunes itself.
+"""Nearest neighbours by cosine, found in rounds of small meetings.
 
-Every vector lives in the cell of its nearest centre and looks for neighbours in only its few nearest cells.
-How few is measured, not guessed: a sample of vectors is searched exactly, and enough cells are probed for
-nearly all of the sample's neighbours to be matched.
+In each round a vector meets those that random hyperplanes put into its cell, and the neighbours of its neighbours.
+Every meeting is bounded in size, so a round's work is linear in the vectors. How many rounds it takes is measured,
+not guessed: some vectors are also searched exactly, and the rounds go on until nearly all of their neighbours are
+matched. Vectors with structure need one or two.
 """
 
+import functools
+import itertools
+import logging
 import math
 import sys
 from collections.abc import Iterator
@@ -13,54 +17,62 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tradetally.operators.joins import join_lookup
 from tradetally.operators.order_statistics import top_rows
 from tradetally.operators.selection import no_rows
 from tradetally.schemas import DOUBLE, STRING, schema
-from tradetally.sinks.scratch import Scratch
+from tradetally.sinks.scratch import Scratch, materialize
 
 # Send the task functions along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 _MATCHES = schema(id=STRING, neighbour=STRING, similarity=DOUBLE)
-# These bound all that is collected or broadcast: the centres, their training sample and the tuning sample.
-_MAX_CELLS = 2048
-_SAMPLES_PER_CELL = 8
-_TUNING_VECTORS = 400
-# These bound one task's work. A larger cell, or one probed by more vectors, is cut into tiles.
-_RESIDENTS_PER_TILE = 1024
-_VISITORS_PER_TILE = 16384
+# So many vectors are searched exactly, which measures the share matched to about a hundredth.
+_TRIAL_VECTORS = 400
+# Each vector remembers this many times the neighbours that are asked for, to have more introductions.
+_ACQUAINTANCE_FACTOR = 3
 
 
 def nearest_by_cosine(
-    vectors: DataFrame, dimensions: int, k: int, *, slack: float = 0.02, share_matched: float = 0.98
+    vectors: DataFrame,
+    dimensions: int,
+    k: int,
+    *,
+    slack: float = 0.02,
+    share_matched: float = 0.96,
+    cell_size: int = 512,
 ) -> DataFrame:
     """For each text `id`, `k` other ids as `neighbour`, with their exact `similarity` and a `rank` from 1.
 
-    A vector is given sparsely by `axes` (from 0) and `values`, not all zero. About `share_matched` of the rows
-    are within `slack` of the true similarity at their rank.
+    A vector is given sparsely by `axes` (from 0) and `values`, not all zero. At least about `share_matched` of the
+    rows are within `slack` of the true similarity at their rank.
     """
-    spark = vectors.sparkSession
-    scratch = Scratch.until_exit(spark)
-    vectors, count = scratch.keep_counted(vectors.select("id", "axes", "values"))
-    if count < 2:
-        matches = no_rows(spark, _MATCHES)
-    else:
-        num_cells = min(math.isqrt(count), _MAX_CELLS)
-        # Vectors that shaped the centres find their neighbours too easily, so others are used for tuning.
-        num_training = num_cells * _SAMPLES_PER_CELL
-        sample = vectors.orderBy(F.xxhash64("id"), "id").limit(_TUNING_VECTORS + num_training).toArrow()
-        centres = _fit_centres(_unit_matrix(sample, dimensions)[-num_training:], num_cells)
-        residents = scratch.keep(_in_nearest_cells(vectors, centres, probes=1))
-        sizes = dict(residents.groupBy("cell").count().collect())
-
-        needs = _probes_needed(residents, sample.slice(0, _TUNING_VECTORS), centres, k, slack)
-        # However small the probed cells are, together they must hold k vectors besides the visitor.
-        smallest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(num_cells)))
-        probes = max(np.quantile(needs, share_matched, method="higher"), np.sum(smallest_first <= k) + 1)
-        matches = _search(residents, _in_nearest_cells(vectors, centres, int(probes)), sizes, dimensions, k)
+    spark, remembered = vectors.sparkSession, _ACQUAINTANCE_FACTOR * k
+    with Scratch(spark) as scratch:
+        vectors, count = scratch.keep_counted(vectors.select("id", "axes", "values"))
+        known = _ranked(no_rows(spark, _MATCHES), remembered)
+        if count < 2:
+            return known
+        truth, num_true = scratch.keep_counted(_exact_trials(vectors, dimensions, k))
+        centre, bits = _centre(vectors, dimensions, count), max(math.ceil(math.log2(count / cell_size)), 0)
+        for turn in itertools.count():
+            planes = np.random.default_rng(turn).normal(size=(math.ceil(4 * 1.5**turn), dimensions, bits))
+            seats = _in_cells(vectors, centre, planes, cell_size, turn)
+            seats = seats.union(_around_each(known, remembered) if turn else _at_random(vectors, count, cell_size))
+            met, work = _meet(seats, vectors, dimensions, remembered)
+            known = scratch.keep(_ranked(known.drop("rank").union(met).dropDuplicates(["id", "neighbour"]), remembered))
+            log.info("round %d seated %d vectors and compared %d pairs", turn, work.get["seats"], work.get["pairs"])
+            matched = known.join(truth, ["id", "rank"]).where(F.col("similarity") >= F.col("best") - slack)
+            if matched.count() >= share_matched * num_true:
+                return materialize(known.where(F.col("rank") <= k))
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     return top_rows(matches, ["id"], [F.desc("similarity"), "neighbour"], k)
 
 
@@ -71,72 +83,73 @@ def _unit_matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _best_pairs(visitors: pa.Table, residents: pa.Table, dimensions: int, k: int) -> tuple[np.ndarray, ...]:
-    """Row numbers and similarities of each visitor's `k` most similar residents other than itself."""
-    similarity = _unit_matrix(visitors, dimensions) @ _unit_matrix(residents, dimensions).T
-    keep = min(k + 1, residents.num_rows)
-    resident = np.argpartition(-similarity, keep - 1, axis=1)[:, :keep].ravel()
-    visitor = np.repeat(np.arange(visitors.num_rows), keep)
-    differ = np.asarray(pc.not_equal(visitors["id"].take(visitor), residents["id"].take(resident)), bool)
-    return visitor[differ], resident[differ], similarity[visitor[differ], resident[differ]]
+def _best_matches(asking: pa.RecordBatch, others: pa.RecordBatch, dimensions: int, k: int) -> pa.RecordBatch:
+    """Each asking vector's `k` most similar others, itself excepted."""
+    similarity = _unit_matrix(asking, dimensions) @ _unit_matrix(others, dimensions).T
+    keep = min(k + 1, others.num_rows)
+    left = np.repeat(np.arange(asking.num_rows), keep)
+    right = np.argpartition(-similarity, keep - 1, axis=1)[:, :keep].ravel()
+    ids, neighbours = asking["id"].take(left), others["id"].take(right)
+    matches = pa.record_batch([ids, neighbours, similarity[left, right]], _MATCHES.names)
+    return matches.filter(pc.not_equal(ids, neighbours))
+
 
+def _exact_trials(vectors: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """The `best` similarity at each `rank`, for some of the vectors against all."""
+    (trials,) = vectors.orderBy(F.xxhash64("id"), "id").limit(_TRIAL_VECTORS).toArrow().combine_chunks().to_batches()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_best_matches(trials, batch, dimensions, k) for batch in batches)
 
-def _fit_centres(sample: np.ndarray, num_cells: int, steps: int = 8) -> np.ndarray:
-    centres = sample[:num_cells]
-    for _ in range(steps):
-        sums = centres.copy()
-        np.add.at(sums, np.argmax(sample @ centres.T, axis=1), sample)
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centres
+    return _ranked(vectors.mapInArrow(compare, _MATCHES), k).select("id", "rank", F.col("similarity").alias("best"))
 
 
-def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """Each vector once for each of its `probes` nearest cells."""
+def _centre(vectors: DataFrame, dimensions: int, count: int) -> np.ndarray:
+    """The mean direction of all vectors. Hyperplanes through it cut evenly even when all follow one market."""
+    norm = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
+    entries = vectors.withColumn("norm", norm).select("norm", F.inline(F.arrays_zip("axes", "values")))
+    sums = entries.groupBy("axes").agg(F.sum(F.col("values") / F.col("norm"))).toArrow()
+    return np.bincount(sums[0], sums[1], dimensions) / count
+
+
+def _in_cells(vectors: DataFrame, centre: np.ndarray, planes: np.ndarray, cell_size: int, turn: int) -> DataFrame:
+    """A `meeting` for each `id` and each set of hyperplanes. A crowded cell is dealt into several meetings."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = np.argsort(-_unit_matrix(batch, centres.shape[1]) @ centres.T, axis=1)[:, :probes]
-            yield batch.append_column("cells", pa.array(list(nearest), pa.list_(pa.int64())))
+            centred, bits = _unit_matrix(batch, len(centre)) - centre, planes.shape[2]
+            for number, normals in enumerate(planes):
+                cells = (number << bits) + (centred @ normals > 0) @ (1 << np.arange(bits))
+                yield pa.record_batch({"id": batch["id"], "cell": cells})
 
-    placed = vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, cells array<bigint>")
-    return placed.withColumn("cell", F.explode("cells")).drop("cells")
+    placed = vectors.mapInArrow(place, "id string, cell long")
+    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_size)).alias("parts"))
+    part = F.pmod(F.xxhash64("id", "cell", F.lit(turn)), "parts")
+    return join_lookup(placed, parts, ["cell"]).select("id", F.xxhash64("cell", part).alias("meeting"))
 
 
-def _probes_needed(residents: DataFrame, tested: pa.Table, centres: np.ndarray, k: int, slack: float) -> list[int]:
-    """For each tested vector and rank, how many cells it must probe to come within `slack` of the truth."""
-    dimensions, depth = centres.shape[1], 8 * k
-    probe_number = np.argsort(np.argsort(-_unit_matrix(tested, dimensions) @ centres.T, axis=1), axis=1) + 1
+def _at_random(vectors: DataFrame, count: int, cell_size: int) -> DataFrame:
+    """Meetings that give even a vector that is alone in its cells some neighbours to start from."""
+    return vectors.select("id", F.pmod(F.xxhash64("id"), F.lit(math.ceil(count / cell_size))))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            visitor, resident, similarity = _best_pairs(tested, batch, dimensions, depth)
-            found_at = probe_number[visitor, np.asarray(batch["cell"])[resident]]
-            yield pa.record_batch({"tested": visitor, "similarity": similarity, "probe": found_at})
-
-    compared = residents.mapInArrow(compare, "tested bigint, similarity double, probe bigint")
-    nearest = top_rows(compared, ["tested"], [F.desc("similarity")], depth)
-    lists = nearest.groupBy("tested").agg(F.sort_array(F.collect_list(F.struct("similarity", "probe")), False))
-    return [
-        sorted(other.probe for other in truth if other.similarity >= match.similarity - slack)[place]
-        for _, truth in lists.collect()
-        for place, match in enumerate(truth[:k])
-    ]
-
-
-def _search(residents: DataFrame, visitors: DataFrame, sizes: dict[int, int], dimensions: int, k: int) -> DataFrame:
-    """Each visitor's best `k` per tile of each cell that it visits."""
-    shards = F.lit([math.ceil(sizes.get(cell, 1) / _RESIDENTS_PER_TILE) for cell in range(max(sizes) + 1)])
-    num_shards = F.get(shards, F.col("cell").cast("int"))
-    num_parties = F.lit(math.ceil(sum(sizes.values()) / _VISITORS_PER_TILE))
-    at_home = residents.withColumns({"visiting": F.lit(False), "shard": F.pmod(F.hash("id"), num_shards)})
-    away = visitors.withColumns({"visiting": F.lit(True), "party": F.pmod(F.hash("id"), num_parties)})
-    tiles = at_home.withColumn("party", F.explode(F.sequence(F.lit(0), num_parties - 1))).unionByName(
-        away.withColumn("shard", F.explode(F.sequence(F.lit(0), num_shards - 1)))
-    )
-
-    def search(tile: pa.Table) -> pa.Table:
-        guests, hosts = tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"]))
-        guest, host, similarity = _best_pairs(guests, hosts, dimensions, k)
-        return pa.table([guests["id"].take(guest), hosts["id"].take(host), similarity], _MATCHES.names)
-
-    return tiles.groupBy("cell", "shard", "party").applyInArrow(search, _MATCHES)
+
+def _around_each(known: DataFrame, limit: int) -> DataFrame:
+    """A meeting of each vector's neighbours with the nearest of those that have it as theirs."""
+    admirers = top_rows(known, ["neighbour"], [F.desc("similarity"), "id"], limit)
+    return known.select("neighbour", F.xxhash64("id")).union(admirers.select("id", F.xxhash64("neighbour"))).distinct()
+
+
+def _meet(seats: DataFrame, vectors: DataFrame, dimensions: int, k: int) -> tuple[DataFrame, Observation]:
+    """The best matches within each meeting, and a count of the `seats` and `pairs` that it takes."""
+    work, size = Observation(), F.size("members").cast("long")
+    members = F.collect_list(F.struct(*vectors.columns)).alias("members")
+    meetings = join_lookup(seats, vectors, ["id"], "inner").groupBy("meeting").agg(members)
+    meetings = meetings.observe(work, F.sum(size).alias("seats"), F.sum(size * size).alias("pairs"))
+    return meetings.mapInArrow(functools.partial(_compare_members, dimensions, k), _MATCHES), work
+
+
+def _compare_members(dimensions: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for meeting in batch["members"]:
+            members = pa.RecordBatch.from_struct_array(meeting.values)
+            yield _best_matches(members, members, dimensions, k)
