@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_folder, day, frame, plan_of, tuples
+from tests.support import assert_same_rows, data_folder, day, event, frame, plan_of, tuples
 from tradetally.operators import joins
 from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_every_match
@@ -16,7 +16,7 @@ from tradetally.operators.volume import volume_report
 from tradetally.reports.event_quality import symbol_alias_candidates
 from tradetally.reports.network import round_trip_volume
 from tradetally.reports.valuation import clean_daily_volume
-from tradetally.schemas import RATES
+from tradetally.schemas import LANDED_EVENTS, RATES
 from tradetally.sources.tables import read_events, read_rates
 
 
@@ -66,6 +66,14 @@ def test_too_many_rates_are_narrowed_to_the_traded_ones_instead_of_shuffling_eve
     assert_same_rows(narrowed, with_all_rates)
 
 
+def test_few_rates_with_very_long_symbols_are_not_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    events = frame(spark, LANDED_EVENTS, [event("2024-04-15", "X" * 1000)])
+    valued = with_usd_values(events, frame(spark, RATES, [(day("2024-04-15"), 2, "X" * 1000)]))
+    assert "BroadcastHashJoin" not in operators_of(valued)
+
+
 def test_without_a_broadcast_the_events_of_a_hot_currency_are_split_over_tasks(spark, configure, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     configure(

@@ -4,11 +4,12 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Some tens of megabytes of narrow rows.
 MAX_BROADCAST_ROWS = 1_000_000
+_NARROW_ROW_BYTES = 64
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,6 +57,11 @@ def join_every_match(rows: DataFrame, matches: DataFrame, keys: Sequence[str], *
     )
 
 
+def narrow_row_count(text: str) -> Column:
+    """An aggregate for sizing a broadcast: the number of rows, where one with a long `text` counts as several."""
+    return F.count("*") + F.coalesce(F.sum(F.floor(F.octet_length(text) / _NARROW_ROW_BYTES)), F.lit(0))
+
+
 def fits_broadcast(num_rows: int) -> bool:
     return num_rows <= MAX_BROADCAST_ROWS
 

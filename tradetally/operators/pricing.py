@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradetally.functions.numbers import is_positive_finite
 from tradetally.operators.amounts import with_amounts, with_symbols
-from tradetally.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
+from tradetally.operators.joins import broadcast_if_small, fits_broadcast, join_lookup, narrow_row_count
 from tradetally.operators.selection import present
 from tradetally.sinks.scratch import Scratch
 
@@ -29,11 +29,12 @@ def day_rates_for(events: DataFrame, rates: DataFrame) -> DataFrame:
     The service quotes far more symbols than a marketplace trades in. So when the rates are too many, they are
     narrowed to those the events use: that takes a scan, but saves shuffling every event.
     """
-    if fits_broadcast(rates.count()):
+    size = narrow_row_count("symbol")
+    if fits_broadcast(rates.agg(size).first()[0]):
         return F.broadcast(day_rates(rates))
     scratch = Scratch.until_exit(events.sparkSession)
-    traded = broadcast_if_small(*scratch.keep_counted(with_symbols(events).select(*RATE_KEY).distinct()))
-    return broadcast_if_small(*scratch.keep_counted(day_rates(join_lookup(rates, traded, RATE_KEY, "semi"))))
+    traded = broadcast_if_small(*scratch.keep_measured(with_symbols(events).select(*RATE_KEY).distinct(), size))
+    return broadcast_if_small(*scratch.keep_measured(day_rates(join_lookup(rates, traded, RATE_KEY, "semi")), size))
 
 
 def with_usd_values(events: DataFrame, rates: DataFrame, *props_members: str) -> DataFrame:

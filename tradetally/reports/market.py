@@ -10,11 +10,12 @@ from tradetally.functions.dates import month_start, utc_day
 from tradetally.functions.numbers import sorted_array_median
 from tradetally.functions.text import ascii_lower, ascii_upper
 from tradetally.operators.joins import join_lookup
+from tradetally.operators.numbering import numbered
 from tradetally.operators.order_statistics import percentile_place, values_at
 from tradetally.operators.pricing import positive_trades, usd_totals, with_usd_values
 from tradetally.operators.projection import compute_once
 from tradetally.operators.selection import present
-from tradetally.sinks.scratch import materialize
+from tradetally.sinks.scratch import Scratch, materialize
 
 _ROLLUP_LEVELS = ["symbol", "project", "month", "total"]
 
@@ -108,17 +109,16 @@ def top_projects_daily(events: DataFrame, rates: DataFrame, limit: int = 10) ->
     Projects compete on their volume to six decimals, if that is positive; ties go to the lower id.
     """
     standing = F.round("volume_usd", 6)
-    of_day = Window.partitionBy("date")
-    ranked = (
-        _project_days(events, rates)
-        .where(standing > 0)
-        .select(
-            "date",
-            F.row_number().over(of_day.orderBy(standing.desc(), "project_id")).alias("rank"),
-            "project_id",
-            F.col("volume_usd").alias("total_volume_usd"),
-            (F.col("volume_usd") / F.sum("volume_usd").over(of_day)).alias("market_share"),
-        )
+    scratch = Scratch.until_exit(events.sparkSession)
+    competing = scratch.keep(_project_days(events, rates).where(standing > 0))
+    markets = competing.groupBy("date").agg(F.sum("volume_usd").alias("market_usd"))
+    placed = numbered(competing, "date", [standing.desc(), "project_id"], "place", scratch)
+    ranked = join_lookup(placed, markets, ["date"], "inner").select(
+        "date",
+        (F.col("place") + 1).cast("int").alias("rank"),
+        "project_id",
+        F.col("volume_usd").alias("total_volume_usd"),
+        (F.col("volume_usd") / F.col("market_usd")).alias("market_share"),
     )
     day_before = Window.partitionBy("project_id").orderBy(F.unix_date("date")).rangeBetween(-1, -1)
     return ranked.withColumn("previous_rank", F.max("rank").over(day_before)).where(F.col("rank") <= limit)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradetally.functions.dates import micros, time_slot, utc_day
 from tradetally.operators.amounts import with_amounts
-from tradetally.operators.joins import broadcast_if_small, join_lookup
+from tradetally.operators.joins import broadcast_if_small, join_lookup, narrow_row_count
 from tradetally.operators.pricing import RATE_KEY, sum_amounts
 from tradetally.operators.selection import distinct_values, present
 from tradetally.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
@@ -156,7 +156,8 @@ class LiveSpendAlerts:
             priced = price_batch(sum_amounts(amounts, "user_id", "ts", *RATE_KEY), rates, scratch)
             sums = (F.sum(name).alias(name) for name in ("num_events", "usd_value"))
             moments = priced.where(F.col("usd_value") > 0).groupBy(*_USER_DAY, "ts").agg(*sums)
-            spent, num_rows = scratch.keep_counted(moments.withColumn("batch", F.lit(batch).cast(LONG)))
+            moments = moments.withColumn("batch", F.lit(batch).cast(LONG))
+            spent, num_rows = scratch.keep_measured(moments, narrow_row_count("user_id"))
             self.spending.write(batch, spent)
             touched = broadcast_if_small(spent.select(*_USER_DAY).distinct(), num_rows)
             recent = self.spending.read(self.spending.days_of(spent))
