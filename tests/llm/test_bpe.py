@@ -29,7 +29,7 @@ def test_odd_and_long_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spa
     ranks, chance = bpe.read_ranks(tokenizer_file(vocabulary)), random.Random(1)
     pieces = [" ", " ", "\n", "\t", " ", " ", "　", "\x1f", "'", "s", "ll", "a", "A", "é", "7", ",", "."]
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(2000)]
-    texts += ["a" * size for size in (2, 3, 511, 512, 513, 20_001)] + [" " * 3000, "=" * 999, "word " * 100_000]
+    texts += ["a" * size for size in (2, 3, 511, 512, 513, 20_001)] + [" " * 3000, "=" * 999, "word " * 250_000]
     texts += ["".join(chance.choices("etaoinshr", k=20_000)), " ".join(map(chr, range(1, 0x860)))]
     rows = [*enumerate(texts), *odd_rows()]
 

@@ -63,6 +63,19 @@ def test_small_tiles_and_the_plans_for_large_data_lose_no_link(spark, configure,
     assert_same_rows(found, brute_force(tricky_rows(), 3, 85))
 
 
+def test_large_families_and_boilerplate_send_each_text_to_only_a_few_tiles(spark, monkeypatch):
+    chance, seats, link = random.Random(2), [], near_duplicates._Linker._link
+    original, boilerplate = words(chance, 100), words(chance, 80)
+    cousin = original[:86] + words(chance, 14)
+    texts = [base + words(chance, chance.choice([1, 2, 25])) for base in (original, cousin) for _ in range(300)]
+    texts += [boilerplate + words(chance, 20) for _ in range(300)]
+    rows = list(enumerate(map(" ".join, texts)))
+    monkeypatch.setattr(near_duplicates._Linker, "_link", lambda *args: seats.append(args[2].count()) or link(*args))
+
+    assert_same_rows(groups_of(spark, rows, Similarity(3, 0.85, block_shingles=4000)), brute_force(rows, 3, 85))
+    assert sum(seats) < 2 * len(rows)
+
+
 def test_the_threshold_itself_links(spark):
     a, b = (words(random.Random(seed), 102) for seed in (1, 2))
     rows = list(enumerate(map(" ".join, [a, a[:87], b, b[:86]])))

@@ -119,13 +119,14 @@ def _decode(database: duckdb.DuckDBPyConnection, ids: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(ids)
     tokens, counts = data.view(ID_TYPE), np.diff(offsets) // ID_TYPE.itemsize
     texts = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
-    positions = np.arange(len(tokens), dtype=np.int32)
-    database.register("id_rows", pa.table({"text": texts, "position": positions, "token": tokens}))
-    decoded = [None if count else b"" for count in counts]
-    for text, content, num_known in database.execute(CONCATENATE_TOKENS).fetchall():
-        if num_known == counts[text]:
-            decoded[text] = content
-    return pa.array(decoded, pa.binary())
+    id_rows = pa.table({"text": texts, "position": np.arange(len(tokens), dtype=np.int32), "token": tokens})
+    parts = [[] for _ in counts]
+    for first in range(0, len(tokens), _ROWS_PER_QUERY):
+        database.register("id_rows", id_rows.slice(first, _ROWS_PER_QUERY))
+        for text, content, num_known in database.execute(CONCATENATE_TOKENS).fetchall():
+            parts[text].append(content)
+            counts[text] -= num_known
+    return pa.array([None if unknown else b"".join(part) for part, unknown in zip(parts, counts)], pa.binary())
 
 
 class _Encoder:

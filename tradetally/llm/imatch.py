@@ -56,22 +56,22 @@ def fingerprints(
     text has a term. With fewer than `min_terms` lexicon terms the signature is the hash of the whole text, so that
     unrelated short texts do not share it. Null texts are empty; null keys are values like any other.
     """
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.struct(*keys).alias("key"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    words = texts.select("key", "text_hash", F.posexplode_outer(_distinct_terms(F.col("text"))).alias("place", "word"))
+    text, group = F.coalesce("text", F.lit("")), [*(f"key_{number}" for number in range(len(keys))), "text_hash"]
+    texts = docs.select(*keys, F.xxhash64(text), text).toDF(*group, "text")
+    words = texts.select(*group, F.posexplode_outer(_distinct_terms(F.col("text"))).alias("place", "word"))
     coded = (
         words.withColumn("term", F.xxhash64("word"))
         .join(broadcast_if_small(lexicon.terms, lexicon.size), "term", "left")
         # A text's first row always stays, so that one without lexicon terms still forms a group.
         .where(F.col("code").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
-        .groupBy("text_hash", "key")
+        .groupBy(*group)
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
     )
 
     signature = F.when(F.size("codes") >= min_terms, F.xxhash64("codes")).otherwise(F.col("text_hash"))
     parts = F.transform(F.sequence(F.lit(1), F.lit(families)), lambda family: _family_hashes(family, halvings))
     fingerprint = F.lower(F.concat_ws("/", F.hex(signature), parts))
-    return coded.select("key.*", fingerprint.alias("fingerprint"))
+    return coded.select(*group[:-1], fingerprint).toDF(*keys, "fingerprint")
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:

@@ -6,12 +6,15 @@ n - 1 links:
 1. Documents with the same shingle set become one *node*. Nodes that agree on a band share a *bucket*.
 2. Each node meets the most central node of its buckets in a *tile*, a bounded set of texts that one task links up.
    This joins a large group of near copies in linear work.
-3. Buckets that still hold several components are settled exactly. A node drops out if too few of its shingles occur
-   outside its component to allow a link, which clears the buckets that shared boilerplate fills. The rest meet in
-   tiles that cover every pair of different components.
+3. Of the buckets that still hold several components, a node drops out if too few of its shingles occur outside its
+   component to allow a link. This clears the buckets that shared boilerplate fills.
+4. What buckets still chain together is a *region*. Large regions are stirred into random tiles and cleared again, for
+   as long as that shrinks them. Then tiles cover every pair of different components that is left, so no link is lost.
 """
 
 import functools
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -32,6 +35,8 @@ from tradetally.sinks.scratch import Scratch, materialize
 
 MAX_LINKS_PER_TASK = 1_000_000
 _TEXT_BYTES_PER_STEP = 1 << 20
+# Up to this many blocks outside a region's largest component, covering all pairs is cheaper than stirring first.
+_FEW_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -74,13 +79,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         candidates = members.groupBy("node").agg(F.sum("bucket_size").alias("centrality"))
         described = nodes.where(F.col("serial") == F.col("node")).drop("serial")
         candidates, num_candidates = scratch.keep_counted(candidates.join(described, "node"))
-        components = candidates.select("node", F.col("node").alias("component"))
+        components = candidates.drop(*KEY).withColumn("component", F.col("node"))
         if num_candidates:
             texts = join_lookup(rows, broadcast_if_small(candidates.select(*KEY, "node"), num_candidates), KEY, "inner")
             linker = _Linker(scratch.keep(texts.select("node", "text").dropDuplicates(["node"])), similarity, scratch)
-            components = linker.components(members.drop("bucket_size"), candidates.drop(*KEY))
+            components = linker.components(members.drop("bucket_size"), components)
 
-        labelled = join_lookup(nodes, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+        labelled = join_lookup(nodes, components.select("node", "component"), ["node"])
+        labelled = labelled.withColumn("component", F.coalesce("component", "node"))
         place = F.struct(F.isnull("doc_id").alias("is_last"), *KEY)
         firsts = labelled.groupBy("component").agg(F.min(place).alias("first"))
         verdict = [F.col("first.doc_id").alias("component_id"), (place == F.col("first")).alias("kept")]
@@ -138,17 +144,27 @@ class _Linker:
     similarity: Similarity
     scratch: Scratch
 
-    def components(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Each candidate `node` and its `component`."""
-        nodes = candidates.withColumn("component", F.col("node"))
+    def components(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The nodes, which each begin as a `component` of their own, with those merged that links connect."""
         nodes = self._link(nodes, self._tiles_around_centres(members, nodes))
-        unsettled, count = self.scratch.keep_counted(self._in_mixed_buckets(members, nodes, F.col("n_shingles")))
-        if count:
-            hopeful = self.scratch.keep(self._with_foreign_shingles(unsettled))
-            unsettled, count = self.scratch.keep_counted(self._in_mixed_buckets(members, hopeful, F.col("foreign")))
-        if count:
-            nodes = self._link(nodes, self._tiles_across_components(members, unsettled))
-        return nodes.select("node", "component")
+        unsettled, strays_before = nodes, math.inf
+        for turn in itertools.count():
+            unsettled, count = self._unsettled(members, nodes.join(unsettled, "node", "left_semi") if turn else nodes)
+            if not count:
+                return nodes
+            extent = F.struct(F.max("minor"), F.count_if(~F.col("is_main")))
+            regions, (most_blocks, strays) = self.scratch.keep_measured(self._in_regions(members, unsettled), extent)
+            if most_blocks <= _FEW_BLOCKS or strays > 0.9 * strays_before:
+                return self._link(nodes, _tiles_across_components(regions))
+            nodes, strays_before = self._link(nodes, _random_tiles(regions, turn)), strays
+
+    def _unsettled(self, members: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
+        """The nodes that may still have a link to another component, and their number."""
+        mixed, count = self.scratch.keep_counted(self._in_mixed_buckets(members, nodes, F.col("n_shingles")))
+        if not count:
+            return mixed, 0
+        hopeful = self.scratch.keep(self._with_foreign_shingles(mixed))
+        return self.scratch.keep_counted(self._in_mixed_buckets(members, hopeful, F.col("foreign")))
 
     def _blocks(self, condition: Column) -> Column:
         """An aggregate: into how many blocks the nodes that meet the condition must be dealt."""
@@ -195,25 +211,19 @@ class _Linker:
         foreign = join_lookup(shingles, spread.where("mixed"), ["shingle"], "left_semi")
         return nodes.join(foreign.groupBy("node").agg(F.count("*").alias("foreign")), "node")
 
-    def _tiles_across_components(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Components that buckets chain together form a region. Its blocks meet in pairs, but not two blocks of its
-        largest component, so a few stragglers near a huge group cost one pass over that group."""
+    def _in_regions(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Add each node's `region`, whether it `is_main`, that is in the region's largest component, and into how many
+        blocks the region's `main` nodes and its other, `minor` ones must be dealt."""
         placed = members.join(nodes, "node").select("bucket", F.col("component").alias("src")).distinct()
         chains = join_lookup(placed, placed.groupBy("bucket").agg(F.min("src").alias("dst")), ["bucket"])
         regions = _connect(chains.select("src", "dst").distinct(), self.scratch).toDF("component", "region")
-        nodes = self.scratch.keep(join_lookup(nodes, regions, ["component"]))
+        nodes = join_lookup(nodes, regions, ["component"])
 
         sizes = nodes.groupBy("region", "component").count()
         largest = sizes.groupBy("region").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
         nodes, is_main = join_lookup(nodes, largest, ["region"]), F.col("component") == F.col("largest")
         blocks = nodes.groupBy("region").agg(self._blocks(~is_main).alias("minor"), self._blocks(is_main).alias("main"))
-        minor, main, spread = F.col("minor"), F.col("main"), F.xxhash64("node")
-        own = F.when(is_main, minor + F.pmod(spread, main)).otherwise(F.pmod(spread, minor))
-        partners = F.sequence(F.lit(0), F.when(is_main, minor).otherwise(minor + main) - 1)
-        paired = join_lookup(nodes, blocks.where(minor > 0), ["region"], "inner")
-        paired = paired.withColumn("other", F.explode(partners))
-        tile = F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other"))
-        return paired.select("node", tile.alias("tile"))
+        return join_lookup(nodes.select("node", "region", is_main.alias("is_main")), blocks, ["region"])
 
     def _link(self, nodes: DataFrame, seats: DataFrame) -> DataFrame:
         """Merge the components of the nodes that turn out to be linked within a tile."""
@@ -229,6 +239,20 @@ class _Linker:
         return self.scratch.keep(merged.withColumn("component", F.coalesce("label", "component")).drop("label"))
 
 
+def _random_tiles(regions: DataFrame, seed: int) -> DataFrame:
+    block = F.pmod(F.xxhash64("node", F.lit(seed)), F.col("main") + F.col("minor"))
+    return regions.where(F.col("minor") > 0).select("node", F.xxhash64("region", block).alias("tile"))
+
+
+def _tiles_across_components(regions: DataFrame) -> DataFrame:
+    """Blocks meet in pairs, but no two main ones, so a few strays near a huge group cost one pass over that group."""
+    is_main, minor, main, spread = F.col("is_main"), F.col("minor"), F.col("main"), F.xxhash64("node")
+    own = F.when(is_main, minor + F.pmod(spread, main)).otherwise(F.pmod(spread, minor))
+    partners = F.sequence(F.lit(0), F.when(is_main, minor).otherwise(minor + main) - 1)
+    paired = regions.where(minor > 0).withColumn("other", F.explode(partners))
+    return paired.select("node", F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other")).alias("tile"))
+
+
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Just enough links between the components of a tile to connect all that its texts connect."""
     tile = tile.sort_by([("centrality", "descending")])

@@ -2,7 +2,8 @@
 
 Packing is sequential, but it only needs to know how many groups there are of each size, and n bytes make fewer than
 sqrt(2n) distinct sizes. So Spark counts the sizes, the packing plan is made from that histogram, and groups find
-their shard by joining the plan on their size and their rank among groups of that size.
+their shard by joining the plan on their size and their rank among groups of that size. The plan has about one row
+for each size and a few for each shard.
 
 For both functions: a null group is a group like any other, a size that is null or below 1 counts as 1, repeated rows
 each get a slot, and no rows give no rows. Columns pass through, except that `shard` and `slot` are replaced.
