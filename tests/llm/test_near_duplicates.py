@@ -70,7 +70,7 @@ def test_large_families_and_boilerplate_send_each_text_to_only_a_few_tiles(spark
     texts = [base + words(chance, chance.choice([1, 2, 25])) for base in (original, cousin) for _ in range(300)]
     texts += [boilerplate + words(chance, 20) for _ in range(300)]
     rows = list(enumerate(map(" ".join, texts)))
-    monkeypatch.setattr(near_duplicates._Linker, "_link", lambda *args: seats.append(args[2].count()) or link(*args))
+    monkeypatch.setattr(near_duplicates._Linker, "_link", lambda *args: seats.append(args[1].count()) or link(*args))
 
     assert_same_rows(groups_of(spark, rows, Similarity(3, 0.85, block_shingles=4000)), brute_force(rows, 3, 85))
     assert sum(seats) < 2 * len(rows)

@@ -121,8 +121,10 @@ def band_keys(registers: np.ndarray, rows: int) -> np.ndarray:
     register in a random order of its own, which keeps the chance of agreement at the similarity (Shrivastava, 2017).
     """
     filled = registers.astype(np.uint64)
-    texts, buckets = np.nonzero(registers == 0)
+    texts, buckets = np.nonzero((registers == 0) & registers.any(axis=1, keepdims=True))
     for lenders in _LENDERS:
+        if not len(texts):
+            break
         borrowed = registers[texts, lenders[buckets]]
         filled[texts, buckets] = borrowed
         texts, buckets = texts[borrowed == 0], buckets[borrowed == 0]

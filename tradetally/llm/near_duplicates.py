@@ -24,11 +24,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from tradetally.llm import hyperminhash
 from tradetally.llm.documents import KEY, keyed
-from tradetally.llm.hyperminhash import BUCKETS, REGISTER_TYPE, JaccardEstimator, ShingleSets
-from tradetally.llm.text_buffers import binary_array, flat_bytes, small_batches
+from tradetally.llm.hyperminhash import BUCKETS, JaccardEstimator, ShingleSets
+from tradetally.llm.text_buffers import small_batches
 from tradetally.operators.components import connected_components
 from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.sinks.scratch import Scratch, materialize
@@ -37,6 +38,11 @@ MAX_LINKS_PER_TASK = 1_000_000
 _TEXT_BYTES_PER_STEP = 1 << 20
 # Up to this many blocks outside a region's largest component, covering all pairs is cheaper than stirring first.
 _FEW_BLOCKS = 8
+# Stirring goes on while a turn leaves at most this share of the nodes outside the largest components.
+_LEAST_SHRINKING = 0.9
+# What a tile is told about each of its nodes, besides the text.
+_SEATED = ["node", "component", "centrality"]
+_BUCKET_LIST = ArrayType(LongType())
 
 
 @dataclass(frozen=True)
@@ -66,31 +72,28 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """For each row: its KEY, `n_shingles`, the least doc_id of its group as `component_id`, and `kept`.
 
     `kept` marks the group's first document by KEY. A text that is null or has no words is a group by itself. Null ids
-    come last. Repeated rows are copies of each other and get the same result. Other columns are ignored.
+    come last. Repeated rows are copies of each other and get the same result. Other columns are ignored, and no rows
+    give no rows.
     """
     rows = keyed(docs.select("doc_id", "text")).select(*KEY, "row.text")
+    columns = rows.select(*KEY).schema.add("n_shingles", "long").add("digest", "binary").add("buckets", _BUCKET_LIST)
+    place, earliest = F.struct(F.isnull("doc_id").alias("is_last"), *KEY), F.min("first").alias("first")
     with Scratch(docs.sparkSession) as scratch:
-        columns = rows.select(*KEY).schema.add("n_shingles", "long").add("digest", "binary").add("registers", "binary")
-        sketches = rows.mapInArrow(functools.partial(_sketch, similarity), columns)
-        sketches = scratch.keep(sketches.withColumn("serial", F.monotonically_increasing_id()))
-        nodes = scratch.keep(_with_nodes(sketches.drop("registers")))
-        members = scratch.keep(_bucket_members(sketches, nodes, similarity))
-
-        candidates = members.groupBy("node").agg(F.sum("bucket_size").alias("centrality"))
-        described = nodes.where(F.col("serial") == F.col("node")).drop("serial")
-        candidates, num_candidates = scratch.keep_counted(candidates.join(described, "node"))
-        components = candidates.drop(*KEY).withColumn("component", F.col("node"))
-        if num_candidates:
-            texts = join_lookup(rows, broadcast_if_small(candidates.select(*KEY, "node"), num_candidates), KEY, "inner")
-            linker = _Linker(scratch.keep(texts.select("node", "text").dropDuplicates(["node"])), similarity, scratch)
-            components = linker.components(members.drop("bucket_size"), components)
-
-        labelled = join_lookup(nodes, components.select("node", "component"), ["node"])
-        labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-        place = F.struct(F.isnull("doc_id").alias("is_last"), *KEY)
-        firsts = labelled.groupBy("component").agg(F.min(place).alias("first"))
-        verdict = [F.col("first.doc_id").alias("component_id"), (place == F.col("first")).alias("kept")]
-        return materialize(join_lookup(labelled, firsts, ["component"], "inner").select(*KEY, "n_shingles", *verdict))
+        sketches = scratch.keep(rows.mapInArrow(functools.partial(_sketch, similarity), columns))
+        nodes = scratch.keep(_nodes(sketches.withColumn("first", place)))
+        firsts = nodes.where(F.col("copies") > 1).select("digest", "first")
+
+        candidates, count = scratch.keep_counted(_candidates(nodes))
+        if count:
+            wanted = broadcast_if_small(candidates.select("first.*", "node"), count)
+            texts = join_lookup(rows, wanted, KEY, "inner").select("node", "text").dropDuplicates(["node"])
+            linked = _Linker(scratch.keep(texts), similarity, scratch).components(candidates)
+            led = join_lookup(linked.drop("first"), linked.groupBy("component").agg(earliest), ["component"])
+            firsts = firsts.union(led.select("digest", "first")).groupBy("digest").agg(earliest)
+
+        first = F.coalesce("first", place)
+        verdict = [first["doc_id"].alias("component_id"), (place == first).alias("kept")]
+        return materialize(join_lookup(sketches, firsts, ["digest"]).select(*KEY, "n_shingles", *verdict))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -107,33 +110,34 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size and `digest` of each text's set, and the `buckets` that the bands of its registers fall in."""
+    rows_per_band = hyperminhash.registers_per_band(similarity.threshold, similarity.miss_chance)
     for batch in small_batches(batches, "text", _TEXT_BYTES_PER_STEP):
         sets = ShingleSets.of(batch["text"], similarity.shingle_words)
         digests = pa.array([xxhash.xxh3_128_digest(sets[row]) for row in range(len(batch))])
-        registers = binary_array(sets.registers().ravel(), BUCKETS * np.arange(len(batch) + 1))
-        columns = [*batch.select(KEY).columns, sets.sizes, digests, registers]
-        yield pa.record_batch(columns, names=[*KEY, "n_shingles", "digest", "registers"])
+        keys = hyperminhash.band_keys(sets.registers(), rows_per_band)
+        buckets = pa.ListArray.from_arrays(keys.shape[1] * np.arange(len(keys) + 1), keys.ravel())
+        columns = [*batch.select(KEY).columns, sets.sizes, digests, buckets]
+        yield pa.record_batch(columns, names=[*KEY, "n_shingles", "digest", "buckets"])
 
 
-def _with_nodes(sketches: DataFrame) -> DataFrame:
-    """Add `node`: the least serial number among the rows with the same non-empty set."""
-    firsts = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("serial").alias("node"))
-    return join_lookup(sketches, firsts, ["digest"]).withColumn("node", F.coalesce("node", "serial")).drop("digest")
+def _nodes(sketches: DataFrame) -> DataFrame:
+    """A numbered `node` for each distinct non-empty set, with its `first` document and its number of `copies`."""
+    sketch = F.min(F.struct("first", "n_shingles", "buckets")).alias("sketch")
+    distinct = sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.count("*").alias("copies"), sketch)
+    return distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "sketch.*")
 
 
-def _bucket_members(sketches: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node`, `bucket` and `bucket_size` for the buckets with more than one node."""
-    rows_per_band = hyperminhash.registers_per_band(similarity.threshold, similarity.miss_chance)
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
-    @F.arrow_udf("array<long>")
-    def bands(packed: pa.Array) -> pa.Array:
-        keys = hyperminhash.band_keys(flat_bytes(packed)[0].view(REGISTER_TYPE).reshape(-1, BUCKETS), rows_per_band)
-        return pa.ListArray.from_arrays(keys.shape[1] * np.arange(len(keys) + 1), keys.ravel())
 
-    standing = nodes.where((F.col("serial") == F.col("node")) & (F.col("n_shingles") > 0)).select("serial", "node")
-    banded = sketches.join(standing, "serial").select("node", F.explode(bands("registers")).alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return join_lookup(banded, sizes.where(F.col("bucket_size") > 1), ["bucket"], "inner")
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with only the shared `buckets`, whose sizes add up to their `centrality`."""
+    members = _members(nodes).select("node", "bucket")
+    shared = join_lookup(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"], "inner")
+    rated = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+    return rated.join(nodes.drop("buckets", "copies"), "node").withColumn("component", F.col("node"))
 
 
 @dataclass(frozen=True)
@@ -144,58 +148,69 @@ class _Linker:
     similarity: Similarity
     scratch: Scratch
 
-    def components(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    def components(self, nodes: DataFrame) -> DataFrame:
         """The nodes, which each begin as a `component` of their own, with those merged that links connect."""
-        nodes = self._link(nodes, self._tiles_around_centres(members, nodes))
+        nodes = self.scratch.keep(_relabelled(nodes, self._link(self._tiles_around_centres(nodes))))
         unsettled, strays_before = nodes, math.inf
         for turn in itertools.count():
-            unsettled, count = self._unsettled(members, nodes.join(unsettled, "node", "left_semi") if turn else nodes)
+            unsettled, count = self._unsettled(unsettled)
             if not count:
                 return nodes
             extent = F.struct(F.max("minor"), F.count_if(~F.col("is_main")))
-            regions, (most_blocks, strays) = self.scratch.keep_measured(self._in_regions(members, unsettled), extent)
-            if most_blocks <= _FEW_BLOCKS or strays > 0.9 * strays_before:
-                return self._link(nodes, _tiles_across_components(regions))
-            nodes, strays_before = self._link(nodes, _random_tiles(regions, turn)), strays
+            regions, (most_blocks, strays) = self.scratch.keep_measured(self._in_regions(unsettled), extent)
+            if most_blocks <= _FEW_BLOCKS or strays > _LEAST_SHRINKING * strays_before:
+                return _relabelled(nodes, self._link(_tiles_across_components(regions)))
+            merges, strays_before = self._link(_random_tiles(regions, turn)), strays
+            nodes, unsettled = (self.scratch.keep(_relabelled(some, merges)) for some in (nodes, unsettled))
 
-    def _unsettled(self, members: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
+    def _unsettled(self, nodes: DataFrame) -> tuple[DataFrame, int]:
         """The nodes that may still have a link to another component, and their number."""
-        mixed, count = self.scratch.keep_counted(self._in_mixed_buckets(members, nodes, F.col("n_shingles")))
+        mixed, count = self.scratch.keep_counted(self._in_mixed_buckets(nodes, F.col("n_shingles")))
         if not count:
             return mixed, 0
-        hopeful = self.scratch.keep(self._with_foreign_shingles(mixed))
-        return self.scratch.keep_counted(self._in_mixed_buckets(members, hopeful, F.col("foreign")))
+        hopeful = self.scratch.keep(mixed.join(self._foreign_shingles(mixed, count), "node"))
+        return self.scratch.keep_counted(self._in_mixed_buckets(hopeful, F.col("foreign")))
 
-    def _blocks(self, condition: Column) -> Column:
-        """An aggregate: into how many blocks the nodes that meet the condition must be dealt."""
-        weight = F.when(condition, F.col("n_shingles") + BUCKETS).otherwise(0)
-        return F.least(F.ceil(F.sum(weight) / self.similarity.block_shingles), F.count_if(condition))
+    def _blocks(self, count: Column, shingles: Column) -> Column:
+        """Into how many blocks so many nodes with so many shingles must be dealt."""
+        return F.least(F.ceil((shingles + BUCKETS * count) / self.similarity.block_shingles), count)
 
-    def _tiles_around_centres(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _tiles_around_centres(self, nodes: DataFrame) -> DataFrame:
         """The original of many edited copies shares the most buckets with the most nodes, so it is their centre."""
-        rated = members.join(nodes.select("node", F.struct("centrality", "node").alias("rating")), "node")
-        centres = rated.groupBy("bucket").agg(F.max("rating").alias("rating"))
+        members = _members(nodes)
+        centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
         offers = join_lookup(members, centres, ["bucket"], "inner")
-        chosen = offers.groupBy("node").agg(F.max("rating")["node"].alias("centre"))
-        guests = self.scratch.keep(chosen.where(F.col("node") != F.col("centre")).join(nodes, "node"))
-        blocks = guests.groupBy("centre").agg(self._blocks(F.lit(True)).alias("blocks"))
-        block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
-        seated = join_lookup(guests, blocks, ["centre"]).select("node", "centre", block)
-        hosts = blocks.select("centre", "centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        return seated.union(hosts).select("node", F.xxhash64("centre", "block").alias("tile"))
-
-    def _in_mixed_buckets(self, members: DataFrame, nodes: DataFrame, shareable: Column) -> DataFrame:
-        """The nodes in a bucket with another component, whose `shareable` shingles could link them to some member."""
-        placed = members.join(nodes, "node")
-        is_mixed = F.min("component") != F.max("component")
-        buckets = placed.groupBy("bucket").agg(is_mixed.alias("mixed"), F.min("n_shingles").alias("smallest"))
-        partner_size = F.greatest("smallest", shareable)
-        possible = self.similarity.allows(shareable, F.col("n_shingles") + partner_size)
-        in_mixed = join_lookup(placed, buckets.where("mixed"), ["bucket"], "inner")
-        return in_mixed.where(possible).select(nodes.columns).distinct()
-
-    def _with_foreign_shingles(self, nodes: DataFrame) -> DataFrame:
-        """Add `foreign`: how many of a node's shingles occur in another component. Nodes with none drop out."""
+        chosen = offers.groupBy(*_SEATED, "n_shingles").agg(F.max("centre").alias("centre"))
+        guests = self.scratch.keep(chosen.where(F.col("node") != F.col("centre.node")))
+
+        guests = guests.withColumns({"host": F.col("centre.node"), "host_centrality": F.col("centre.centrality")})
+        blocks = self._blocks(F.count("*"), F.sum("n_shingles")).alias("blocks")
+        hosts = guests.groupBy("host").agg(blocks, F.max("host_centrality").alias("centrality"))
+        seated = join_lookup(guests, hosts.select("host", "blocks"), ["host"])
+        seated = seated.select(*_SEATED, "host", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        seated = seated.union(hosts.select("host", "host", "centrality", "host", every_block))
+        return seated.select(*_SEATED, F.xxhash64("host", "block").alias("tile"))
+
+    def _in_mixed_buckets(self, nodes: DataFrame, shareable: Column) -> DataFrame:
+        """The nodes in a bucket with another component, whose `shareable` shingles could link them to some member.
+
+        They keep only those `buckets`, and the least component of each is among their `neighbours`.
+        """
+        members = _members(nodes)
+        buckets = members.groupBy("bucket").agg(
+            F.min("component").alias("least"), F.max("component").alias("greatest"), F.min("n_shingles").alias("fewest")
+        )
+        possible = self.similarity.allows(shareable, F.col("n_shingles") + F.greatest("fewest", shareable))
+        return (
+            join_lookup(members, buckets.where(F.col("least") != F.col("greatest")), ["bucket"], "inner")
+            .where(possible)
+            .groupBy(*_SEATED, "n_shingles")
+            .agg(F.collect_list("bucket").alias("buckets"), F.collect_set("least").alias("neighbours"))
+        )
+
+    def _foreign_shingles(self, nodes: DataFrame, count: int) -> DataFrame:
+        """Each `node` that has shingles which occur in another component too, and their number as `foreign`."""
         width = self.similarity.shingle_words
 
         def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,44 +219,49 @@ class _Linker:
                 shingles = pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
                 yield batch.drop_columns("text").append_column("shingles", shingles)
 
-        listed = self.texts.join(nodes, "node").select("node", "component", "text")
-        listed = listed.mapInArrow(list_shingles, "node long, component long, shingles array<long>")
+        texts = self.texts.join(broadcast_if_small(nodes.select("node", "component"), count), "node")
+        listed = texts.mapInArrow(list_shingles, "node long, component long, shingles array<long>")
         shingles = listed.select("node", "component", F.explode("shingles").alias("shingle"))
         spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("mixed"))
         foreign = join_lookup(shingles, spread.where("mixed"), ["shingle"], "left_semi")
-        return nodes.join(foreign.groupBy("node").agg(F.count("*").alias("foreign")), "node")
+        return foreign.groupBy("node").agg(F.count("*").alias("foreign"))
 
-    def _in_regions(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _in_regions(self, nodes: DataFrame) -> DataFrame:
         """Add each node's `region`, whether it `is_main`, that is in the region's largest component, and into how many
         blocks the region's `main` nodes and its other, `minor` ones must be dealt."""
-        placed = members.join(nodes, "node").select("bucket", F.col("component").alias("src")).distinct()
-        chains = join_lookup(placed, placed.groupBy("bucket").agg(F.min("src").alias("dst")), ["bucket"])
-        regions = _connect(chains.select("src", "dst").distinct(), self.scratch).toDF("component", "region")
-        nodes = join_lookup(nodes, regions, ["component"])
-
-        sizes = nodes.groupBy("region", "component").count()
-        largest = sizes.groupBy("region").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-        nodes, is_main = join_lookup(nodes, largest, ["region"]), F.col("component") == F.col("largest")
-        blocks = nodes.groupBy("region").agg(self._blocks(~is_main).alias("minor"), self._blocks(is_main).alias("main"))
-        return join_lookup(nodes.select("node", "region", is_main.alias("is_main")), blocks, ["region"])
-
-    def _link(self, nodes: DataFrame, seats: DataFrame) -> DataFrame:
-        """Merge the components of the nodes that turn out to be linked within a tile."""
+        chains = nodes.select(F.col("component").alias("src"), F.explode("neighbours").alias("dst"))
+        nodes = join_lookup(nodes, _connect(chains, self.scratch).toDF("component", "region"), ["component"])
+
+        parts = nodes.groupBy("region", "component").agg(F.count("*").alias("count"), F.sum("n_shingles").alias("size"))
+        largest = F.max(F.struct("count", "size", "component"))
+        regions = parts.groupBy("region").agg(
+            largest["component"].alias("largest"),
+            self._blocks(largest["count"], largest["size"]).alias("main"),
+            self._blocks(F.sum("count") - largest["count"], F.sum("size") - largest["size"]).alias("minor"),
+        )
+        is_main = (F.col("component") == F.col("largest")).alias("is_main")
+        return join_lookup(nodes, regions, ["region"]).select(*_SEATED, "region", is_main, "main", "minor")
+
+    def _link(self, seats: DataFrame) -> DataFrame:
+        """The new `label` of each `component` that turns out to be linked with another within a tile."""
         similarity = self.similarity
 
         def link_tile(tile: pa.Table) -> pa.Table:
             links = np.array(list(_spanning_links(tile, similarity)), np.int64).reshape(-1, 2)
             return pa.table(list(links.T), names=["src", "dst"])
 
-        tiles = seats.join(nodes, "node").join(self.texts, "node").select("tile", "component", "centrality", "text")
-        links = tiles.groupBy("tile").applyInArrow(link_tile, "src long, dst long")
-        merged = join_lookup(nodes, _connect(links, self.scratch).toDF("component", "label"), ["component"])
-        return self.scratch.keep(merged.withColumn("component", F.coalesce("label", "component")).drop("label"))
+        links = seats.join(self.texts, "node").groupBy("tile").applyInArrow(link_tile, "src long, dst long")
+        return _connect(links, self.scratch).toDF("component", "label")
+
+
+def _relabelled(nodes: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = join_lookup(nodes, merges, ["component"])
+    return merged.withColumn("component", F.coalesce("label", "component")).drop("label")
 
 
 def _random_tiles(regions: DataFrame, seed: int) -> DataFrame:
     block = F.pmod(F.xxhash64("node", F.lit(seed)), F.col("main") + F.col("minor"))
-    return regions.where(F.col("minor") > 0).select("node", F.xxhash64("region", block).alias("tile"))
+    return regions.where(F.col("minor") > 0).select(*_SEATED, F.xxhash64("region", block).alias("tile"))
 
 
 def _tiles_across_components(regions: DataFrame) -> DataFrame:
@@ -249,8 +269,8 @@ def _tiles_across_components(regions: DataFrame) -> DataFrame:
     is_main, minor, main, spread = F.col("is_main"), F.col("minor"), F.col("main"), F.xxhash64("node")
     own = F.when(is_main, minor + F.pmod(spread, main)).otherwise(F.pmod(spread, minor))
     partners = F.sequence(F.lit(0), F.when(is_main, minor).otherwise(minor + main) - 1)
-    paired = regions.where(minor > 0).withColumn("other", F.explode(partners))
-    return paired.select("node", F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other")).alias("tile"))
+    tile = F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other")).alias("tile")
+    return regions.where(minor > 0).withColumn("other", F.explode(partners)).select(*_SEATED, tile)
 
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
@@ -277,7 +297,8 @@ def _connect(links: DataFrame, scratch: Scratch) -> DataFrame:
     links, count = scratch.keep_counted(links)
     if count > MAX_LINKS_PER_TASK:
         return connected_components(links).select("node", "label")
-    return scratch.keep(links.repartition(1).mapInArrow(_union_find, "node long, label long"))
+    labels = links.coalesce(1).mapInArrow(_union_find, "node long, label long")
+    return broadcast_if_small(*scratch.keep_counted(labels))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
