@@ -4,32 +4,34 @@ import pytest
 
 from tests.llm.corpus import CLASHING, documents, odd_rows, stored_rows
 from tests.support import assert_same_rows, data_folder
-from tradetally.llm.line_dedup import remove_repeated_lines
+from tradetally.llm.line_dedup import RunLength, remove_repeated_lines
 from tradetally.llm.queries import deduplicated_lines
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, least=RunLength()):
     first_ends = {}
     for doc_id, text in sorted(rows):
         lines, gone = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for run in zip(*(filled[skip:] for skip in range(min_lines))):
-            first_end = first_ends.setdefault(tuple(lines[number] for number in run), (doc_id, run[-1]))
-            if (doc_id, run[0]) > first_end:
-                gone.update(range(run[0], run[-1] + 1))
+        for size in range(1, least.lines + 1):
+            for run in zip(*(filled[skip:] for skip in range(size))):
+                content = tuple(lines[number] for number in run)
+                first_end = first_ends.setdefault(content, (doc_id, run[-1]))
+                if (doc_id, run[0]) > first_end and (size == least.lines or len("".join(content)) >= least.characters):
+                    gone.update(range(run[0], run[-1] + 1))
         yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in gone), len(gone)
 
 
-def deduplicated(spark, rows, min_lines=3):
-    return remove_repeated_lines(documents(spark, rows), min_lines).select("doc_id", "text", "n_lines_removed")
+def deduplicated(spark, rows, least=RunLength()):
+    return remove_repeated_lines(documents(spark, rows), least).select("doc_id", "text", "n_lines_removed")
 
 
-@pytest.mark.parametrize("min_lines", [1, 3, 5])
-def test_every_later_run_goes_even_if_its_fingerprint_first_occurs_elsewhere(spark, min_lines):
-    chance = random.Random(min_lines)
-    lines = ["", " ", *"abcdef"]
+@pytest.mark.parametrize("least", [RunLength(1), RunLength(3), RunLength(5), RunLength(4, characters=5)])
+def test_every_later_run_goes_even_if_its_fingerprint_first_occurs_elsewhere(spark, least):
+    chance = random.Random(least.lines)
+    lines = ["", " ", *"abcd", "four", "fünf!"]
     rows = [(doc_id, "\n".join(chance.choices(lines, k=chance.randrange(25)))) for doc_id in range(150)]
-    assert_same_rows(deduplicated(spark, rows, min_lines), brute_force(rows, min_lines))
+    assert_same_rows(deduplicated(spark, rows, least), brute_force(rows, least))
 
 
 def test_the_first_occurrence_and_shorter_runs_stay(spark):
@@ -39,9 +41,16 @@ def test_the_first_occurrence_and_shorter_runs_stay(spark):
     assert_same_rows(deduplicated(spark, rows), [*expected, (5, "", 3), (1, "a\nb\nc\nd", 0)])
 
 
+def test_a_long_paragraph_is_a_run_by_itself_and_takes_its_matching_neighbours_along(spark):
+    long, nearly = "é" * 200, "é" * 199
+    rows = [(1, f"a\n{long}\nb"), (2, f"x\n{long}\nb\ny"), (3, f"a\n{long}\nz"), (4, nearly), (5, nearly)]
+    expected = [(1, rows[0][1], 0), (2, "x\ny", 2), (3, "z", 2), (4, nearly, 0), (5, nearly, 0)]
+    assert_same_rows(deduplicated(spark, rows), expected)
+
+
 def test_a_very_long_text(spark):
     rows = [(1, "\n".join(str(number % 7 if number % 50 < 9 else number) for number in range(50_000)))]
-    assert_same_rows(deduplicated(spark, rows), brute_force(rows, 3))
+    assert_same_rows(deduplicated(spark, rows), brute_force(rows))
 
 
 def test_odd_rows_and_other_columns_pass_through(spark):
@@ -53,4 +62,4 @@ def test_odd_rows_and_other_columns_pass_through(spark):
 
 
 def test_the_query(spark):
-    assert_same_rows(deduplicated_lines(spark, data_folder("sf0.01")), brute_force(stored_rows("sf0.01"), 3))
+    assert_same_rows(deduplicated_lines(spark, data_folder("sf0.01")), brute_force(stored_rows("sf0.01")))

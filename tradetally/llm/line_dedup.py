@@ -1,10 +1,13 @@
 """Deleting runs of lines that occurred earlier in the corpus, found by winnowing.
 
-Of every `min_lines` consecutive line hashes the least is a fingerprint, so two copies of a run that long are certain
-to share one (Schleimer, Wilkerson and Aiken, 2003). Positions with a shared fingerprint are extended both ways to full
-runs, and each run is compared only with its earliest occurrence, so a footer on a third of all pages makes no pairs.
+A *window* is a run of lines that is long enough to count as a repeat. The least line hash of every window is a
+fingerprint, so two copies of such a run are certain to share one (Schleimer, Wilkerson and Aiken, 2003). Positions with
+a shared fingerprint are extended both ways to full runs, and each run is compared only with its earliest occurrence,
+so a footer on a third of all pages makes no pairs.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +17,48 @@ from tradetally.operators.joins import join_lookup
 from tradetally.sinks.scratch import Scratch
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, counter: str = "n_lines_removed") -> DataFrame:
+@dataclass(frozen=True)
+class RunLength:
+    """A run counts as a repeat from this many `lines` on, or with fewer lines if they hold this many `characters`."""
+
+    lines: int = 3
+    characters: int = 200
+
+    def __post_init__(self) -> None:
+        if self.lines < 1:
+            raise ValueError("a run has at least one line")
+
+    def windows(self, lines: Column) -> Column:
+        """The runs that count, up to the least number of lines. Every longer run is a union of them."""
+
+        def counts(window: Column) -> Column:
+            characters = F.aggregate(window["length"], F.lit(0), lambda total, length: total + length)
+            return (F.size(window) == self.lines) | (characters >= self.characters)
+
+        def starting_at(_: Column, skipped: Column) -> Column:
+            sizes = F.sequence(F.lit(1), F.least(F.size(lines) - skipped, F.lit(self.lines)))
+            return F.filter(F.transform(sizes, lambda size: F.slice(lines, skipped + 1, size)), counts)
+
+        return F.flatten(F.transform(lines, starting_at))
+
+
+def remove_repeated_lines(
+    docs: DataFrame, least: RunLength = RunLength(), counter: str = "n_lines_removed"
+) -> DataFrame:
     """Every row of `docs`, its `text` without repeated runs, and the number of deleted lines as column `counter`.
 
-    A line goes if it lies in a run of `min_lines` lines whose first occurrence ended earlier, in the same document
+    A line goes if it lies in a run of the `least` length whose first occurrence ended earlier, in the same document
     or in one with a smaller doc_id. Lines end at line feeds and compare exactly, by a 64-bit hash. Blank lines are
     skipped in matching, and go only from inside a deleted run.
 
     Null and empty texts stay as they are. A null doc_id comes first, texts with the same doc_id are ordered by their
     hash, and rows equal in both are one document that gets one result. Other columns pass through, except that one
-    named `counter` is replaced.
+    named `counter` is replaced. No rows give no rows.
     """
-    if min_lines < 1:
-        raise ValueError("a run has at least one line")
     rows, text = keyed(docs), F.col("row.text")
     with Scratch(docs.sparkSession) as scratch:
-        fingerprints = scratch.keep(rows.select(*KEY, F.inline(_winnow(text, min_lines))))
-        runs = scratch.keep(_extend(_shared(fingerprints), min_lines))
+        fingerprints = scratch.keep(rows.select(*KEY, F.inline(_winnow(text, least))))
+        runs = scratch.keep(_extend(_shared(fingerprints), least))
         marked = with_marked_spans(rows, _later(runs), KEY)
 
     spans = F.col("spans")
@@ -39,24 +67,22 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, counter: str = "n
     return marked.select(result.alias("row")).select("row.*")
 
 
-def _winnow(text: Column, window: int) -> Column:
-    """Each window minimum once: its `fingerprint`, and the lines `around` it that a run through it can reach."""
+def _winnow(text: Column, least: RunLength) -> Column:
+    """Each window minimum once: its `fingerprint`, and the lines `around` it that a window through it can reach."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(r"\S"), F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
+        described = F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), F.length(line).alias("length"))
+        return F.when(line.rlike(r"\S"), described)
 
     def select(lines: Column) -> Column:
-        def least_from(first: Column) -> Column:
-            hashes = F.slice(lines, first, window)["hash"]
-            return first + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
-
         def describe(place: Column) -> Column:
-            first = F.greatest(place - window + 1, F.lit(1))
-            around = F.slice(lines, first, place + window - first)
-            return F.struct(F.element_at(lines, place)["hash"].alias("fingerprint"), around.alias("around"))
+            first = F.greatest(place - least.lines + 1, F.lit(0))
+            around = F.slice(lines, first + 1, place + least.lines - first)
+            return F.struct(lines[place]["hash"].alias("fingerprint"), around.alias("around"))
 
-        places = F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(lines) - window + 1), least_from))
-        return F.when(F.size(lines) >= window, F.transform(places, describe))
+        placed = F.transform(lines, lambda line, place: line.withField("place", place))
+        minima = F.transform(let(placed, least.windows), lambda window: F.array_min(window)["place"])
+        return F.transform(F.array_distinct(minima), describe)
 
     return let(F.array_compact(F.transform(F.split(text, "\n"), hashed)), select)
 
@@ -66,12 +92,10 @@ def _shared(fingerprints: DataFrame) -> DataFrame:
     return join_lookup(fingerprints, repeated, ["fingerprint"], "left_semi")
 
 
-def _extend(fingerprints: DataFrame, window: int) -> DataFrame:
-    """Every way to grow a fingerprint up and down to a run of `window` lines. Longer matches are unions of these."""
-    firsts = F.sequence(F.lit(1), F.size("around") - window + 1)
-    lines = F.explode(F.transform(firsts, lambda first: F.slice("around", first, window)))
+def _extend(fingerprints: DataFrame, least: RunLength) -> DataFrame:
+    """Every way to grow a fingerprint up and down to a window. Longer matches are unions of these."""
     return (
-        fingerprints.withColumn("lines", lines)
+        fingerprints.withColumn("lines", F.explode(least.windows(F.col("around"))))
         .where(F.array_min("lines.hash") == F.col("fingerprint"))
         .select(
             *KEY,
