@@ -64,6 +64,12 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon, banded_terms):
     assert 1 == same > slightly > much > unrelated == 0
 
 
+def test_a_repeated_row_has_the_fingerprint_of_a_single_one(spark, lexicon, banded_terms):
+    text = " ".join(banded_terms[:40])
+    found = dict(tuples(fingerprints(documents(spark, [(1, text), (2, text), (2, text)]), lexicon)))
+    assert found[1] == found[2]
+
+
 def test_texts_without_lexicon_terms_match_only_their_equals(spark, lexicon):
     prints = fingerprints_of(spark, lexicon, [None, "", "zzz", "?!"])
     assert likenesses(spark, prints[0], prints) == [1, 1, 0, 0]

@@ -54,7 +54,8 @@ def fingerprints(
 
     A fingerprint is the signature and then, after a slash for each family, the hashes of the subsets in which the
     text has a term. With fewer than `min_terms` lexicon terms the signature is the hash of the whole text, so that
-    unrelated short texts do not share it. Null texts are empty; null keys are values like any other.
+    unrelated short texts do not share it. Texts of any length are read whole, null texts are empty, and null keys are
+    values like any other. Repeated rows give one row, with the fingerprint of a single one. No rows give no rows.
     """
     text, group = F.coalesce("text", F.lit("")), [*(f"key_{number}" for number in range(len(keys))), "text_hash"]
     texts = docs.select(*keys, F.xxhash64(text), text).toDF(*group, "text")
@@ -65,7 +66,7 @@ def fingerprints(
         # A text's first row always stays, so that one without lexicon terms still forms a group.
         .where(F.col("code").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
         .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
     )
 
     signature = F.when(F.size("codes") >= min_terms, F.xxhash64("codes")).otherwise(F.col("text_hash"))
