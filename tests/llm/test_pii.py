@@ -28,12 +28,16 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
 }
+LISTED_RULES = {
+    "listed_card": (r"(?<=[0-9][ -])[0-9]{16}(?![0-9])|(?<![0-9])[0-9]{16}(?=[ -][0-9])", luhn),
+    "listed_phone": (r"\+[0-9] \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?=[ ().-]+[0-9])", bool),
+}
 
 
-def brute_force(text):
+def brute_force(text, rules=PLAIN_RULES):
     return [
         (kind, *match.span())
-        for kind, (pattern, confirms) in PLAIN_RULES.items()
+        for kind, (pattern, confirms) in rules.items()
         for match in re.finditer(pattern, text or "")
         if confirms(match[0])
     ]
@@ -75,11 +79,21 @@ def test_checksums_confirm_and_context_decides(spark):
         "078-05-1120" + " " * 40 + "SSN": [],
         "version 1.2.3.4": [("ip", 0.55)],
         "host 1.2.3.4": [("ip", 1.0)],
+        "call (555) 010-0199": [("national_phone", 0.6)],
+        "part 555-010-0199": [],
+        "call +1 (555) 010-0199": [("phone", 1.0)],
     }
     found = spans_in(spark, list(expected))
     assert [[(span["kind"], span["score"]) for span in spans] for spans in found] == list(expected.values())
 
 
+def test_numbers_that_follow_one_another_are_each_found(spark):
+    card = CARD.replace(" ", "")
+    found = spans_in(spark, [f"{card} {card} {card[:-1]}2", "+1 (555) 010-0199 192.168.100.1", card])
+    expected = [[("listed_card", 0), ("listed_card", 17)], [("ip", 18), ("listed_phone", 0)], [("card", 0)]]
+    assert [[(span["kind"], span["start"]) for span in spans] for spans in found] == expected
+
+
 def test_masking_joins_overlaps_and_leaves_everything_else(spark):
     masked = {f"🎲 ann@mail.example, {CARD}.": "🎲 <EMAIL>, <CARD>.", "bob@10.0.0.1": "<EMAIL>"}
     masked["é +1 (555) 010-0199; " * 5000] = "é <PHONE>; " * 5000
@@ -89,14 +103,17 @@ def test_masking_joins_overlaps_and_leaves_everything_else(spark):
 
 
 def test_the_query_scans_once_without_python_or_a_shuffle(spark):
-    def summary(spans):
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
+    def summary(text):
+        spans, further = brute_force(text), brute_force(text, LISTED_RULES)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
-        return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+        return *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), listed(spans + further)
 
     result = personal_data(spark, data_folder("sf0.01"))
 
-    expected = [(doc_id, *summary(brute_force(text))) for doc_id, text in stored_rows("sf0.01")]
+    expected = [(doc_id, *summary(text)) for doc_id, text in stored_rows("sf0.01")]
     assert_same_rows(result.drop("max_score"), expected)
     assert not re.findall("Python|Arrow|Pandas|Exchange", plan_of(result))
     assert plan_of(result).count("regexp_extract_all") == len(pii.RECOGNIZERS)

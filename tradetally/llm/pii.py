@@ -22,7 +22,10 @@ OPPOSITION = 0.2
 
 @dataclass(frozen=True)
 class Recognizer:
-    """`supporting` and `opposing` list the words, in any case, that make a nearby match more or less sure."""
+    """`supporting` and `opposing` list the words, in any case, that make a nearby match more or less sure.
+
+    Every match of `pattern` must hold a digit or an @, because texts without either are not searched.
+    """
 
     kind: str
     pattern: str
@@ -66,6 +69,8 @@ def _is_issued_ssn(match: Column) -> Column:
 
 _DIGIT_GROUPS = r"[0-9](?:[ -]?[0-9])++"
 _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|carte|karte|kreditkarte|tarjeta"
+_PHONE_WORDS = "phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono"
+_NATIONAL_NUMBER = r"(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?![0-9])"
 
 # These reach MIN_SCORE whatever stands near them.
 SELF_EVIDENT = (
@@ -91,7 +96,7 @@ SELF_EVIDENT = (
         r"\+[0-9][ ().0-9-]+[0-9]",
         functools.partial(_has_digits, 8, 15),
         score=0.75,
-        supporting="phone|telephone|tel|call|mobile|fax|telefon|téléphone|teléfono",
+        supporting=_PHONE_WORDS,
     ),
 )
 # Whether these count depends on the words near them.
@@ -111,6 +116,28 @@ CONTEXT_DEPENDENT = (
         score=0.3,
         supporting="ssn|social security",
     ),
+    Recognizer(
+        "national_phone",
+        rf"(?=[(0-9])(?<![(0-9]|[0-9][ .-]){_NATIONAL_NUMBER}",
+        F.isnotnull,
+        score=0.3,
+        supporting=_PHONE_WORDS,
+    ),
+    # Next to another number, the greedy patterns above take both as one and then drop it for its length.
+    Recognizer(
+        "listed_card",
+        r"[0-9](?<![0-9]{2})[0-9]{15}(?![0-9])(?:(?=[ -][0-9])|(?<=[0-9][ -][0-9]{16}))",
+        functools.partial(_passes_luhn, 16, 16),
+        score=0.6,
+        supporting=_CARD_WORDS,
+    ),
+    Recognizer(
+        "listed_phone",
+        rf"\+[0-9]{{1,3}}[ -]?{_NATIONAL_NUMBER}(?=[ ().-]++[0-9])",
+        F.isnotnull,
+        score=0.6,
+        supporting=_PHONE_WORDS,
+    ),
 )
 RECOGNIZERS = SELF_EVIDENT + CONTEXT_DEPENDENT
 
@@ -120,13 +147,14 @@ def personal_spans(
 ) -> Column:
     """An array of (start, end, kind, score), by kind in the order of `recognizers` and then by start.
 
-    Positions count code points from 0 and ends are exclusive. Spans of different kinds may overlap. Null and empty
-    texts give an empty array.
+    Positions count code points from 0 and ends are exclusive. Spans of different kinds may overlap. Texts of any
+    length are searched whole, and null and empty ones give an empty array.
     """
 
     def all_kinds(valid_text: Column) -> Column:
         spans = F.concat(*(_scored_spans(valid_text, recognizer) for recognizer in recognizers))
-        return F.filter(spans, lambda span: span["score"] >= min_score)
+        sure = F.filter(spans, lambda span: span["score"] >= min_score)
+        return F.when(valid_text.rlike("[0-9@]"), sure).otherwise(F.array())
 
     return let(F.make_valid_utf8(F.coalesce(text, F.lit(""))), all_kinds)
 
@@ -150,7 +178,10 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Every row with its `text` masked. Texts without findings, nulls among them, and other columns are unchanged."""
+    """Every row with its `text` masked. Texts without findings, nulls among them, and other columns are unchanged.
+
+    Each row is masked by itself, so ids may be null, repeated rows stay repeated, and no rows give no rows.
+    """
     text = F.col("text")
     return docs.withColumn("text", masked(text, personal_spans(text, min_score=min_score)))
 
