@@ -64,6 +64,22 @@ def test_a_resale_is_set_against_the_last_and_dearest_purchase(check):
     check(reports.item_resales, bought + sold, [(1, date(7), 1, 4.0, 10.0, 166.0)])
 
 
+def test_holdings_last_over_idle_weeks_and_an_absurd_price_leaves_no_trace(check):
+    mints = [trade(0, 99, item=item, user_id="ann", event="mint") for item in (1, 1, 2)]
+    unused = [trade(35, item=1, event="mint"), transfer(moment(35), "ann", "ann"), transfer(None, "ann", "bob")]
+    tied = [transfer(moment(21), "cy", "bob", price) for price in (3, 5)]
+    check(
+        reports.weekly_item_holdings,
+        [*mints, *unused, transfer(moment(7), "ann", "bob", "1e20"), *tied, transfer(moment(28), "bob", "cy", -1)],
+        [(1, date(0), 1, 3, None), (1, date(7), 2, 3, 2e20), (1, date(21), 2, 5, 20.0), (1, date(28), 2, 4, 15.0)],
+    )
+
+
+def test_an_item_that_was_passed_back_is_held_by_nobody(check):
+    there_and_back = [transfer(moment(0), "ann", "bob"), transfer(moment(1), "bob", "ann")]
+    check(reports.weekly_item_holdings, there_and_back, [(1, date(0), 0, 0, None)])
+
+
 def test_missing_numbers_are_found_across_the_borders_of_blocks(check):
     idents = [-(2**63), 2**14 - 1, 2**14, 2**14, 2**14 + 2, 2**30 - 1, 2**30, 2**46 + 1, None]
     holes = [(1 - 2**63, 2**14 - 2, None), (2**14 + 1, 2**14 + 1, 1), (2**14 + 3, 2**30 - 2, 2**30 - 2**14 - 4)]

@@ -11,6 +11,11 @@ def is_purchase_or_sale() -> Column:
     return F.col("event").isin("purchase", "sale")
 
 
+def is_transfer() -> Column:
+    """For events with the member `counterparty`: a purchase or sale between two different accounts."""
+    return is_purchase_or_sale() & (F.col("user_id") != F.col("counterparty"))
+
+
 def transfers(events: DataFrame) -> DataFrame:
     """The purchases and sales between two different accounts, with their `buyer` and `seller`."""
     return _with_sides(with_members(events.where(is_purchase_or_sale()), "counterparty"))

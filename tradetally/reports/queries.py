@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradetally.reports import (
     currencies,
     event_quality,
+    holdings,
     items,
     market,
     network,
@@ -93,6 +94,11 @@ def item_resales(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.item_resales(read_events(spark, data_dir), read_rates(spark, data_dir))
 
 
+def weekly_item_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's holders and held units at the end of each week, valued at the items' latest prices."""
+    return holdings.weekly_item_holdings(read_events(spark, data_dir), read_rates(spark, data_dir))
+
+
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's new, daily, weekly and monthly active users."""
     return users.active_users(read_events(spark, data_dir))
