@@ -49,10 +49,21 @@ def test_one_warehouse_is_loaded_appended_to_and_queried(spark, tmp_path, ingest
     assert main(["append", *landing, "--output", warehouse, "--reload-changed-rates"]) == 0
     assert main(["query", "sort_result", "--data", warehouse, "--output", str(tmp_path / "answer")]) == 0
 
-    for table in (f"{warehouse}/current/daily_volume", str(tmp_path / "answer")):
+    for table in (f"{warehouse}/daily_volume", str(tmp_path / "answer")):
         assert tuples(spark.read.parquet(table).select(*DAILY_VOLUME.names)) == [(day("2024-04-15"), 1, 2, 5.0)]
 
 
+def test_the_stored_volume_outlives_the_expiry_of_its_events(spark, tmp_path, ingesting, capsys):
+    dataset, stored = f"dataset_{uuid.uuid4().hex}", ["--output", str(tmp_path / "out")]
+    assert main(["volume", *stored]) == 1
+    assert main(["scheduled-run", *ingesting, "--date", "2024-04-15", "--dataset", dataset, *stored]) == 0
+    assert main(["upkeep", *stored, "--as-of", "9999-01-01"]) == 0
+    capsys.readouterr()
+
+    assert main(["volume", *stored]) == 0
+    assert "|2024-04-15|1 " in capsys.readouterr().out and spark.table(f"{dataset}.events").isEmpty()
+
+
 def test_the_full_run_prints_the_report(tmp_path, ingesting, capsys):
     assert main(["run", *ingesting, "--date", "2024-04-15", "--output", str(tmp_path / "out")]) == 0
     assert "|2024-04-15|1 " in capsys.readouterr().out

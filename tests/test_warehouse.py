@@ -8,15 +8,20 @@ from tests.stopping import stopped_after
 from tests.support import assert_same_rows, day, event, frame, tuples
 from tradetally.errors import BadDeliveryError, TableNotEmptyError
 from tradetally.plans.appending import GrowingWarehouse
-from tradetally.plans.full_run import FullRun
+from tradetally.plans.full_run import FullRun, scheduled_run
 from tradetally.plans.warehouse import build_warehouse, load_files, store_volume_report
 from tradetally.schemas import DAILY_VOLUME, EVENTS, LANDED_EVENTS, RATE_REQUESTS, RATE_RESPONSES, RATES
 from tradetally.sinks.catalog import Dataset
+from tradetally.sinks.events import EventTable
 from tradetally.sinks.tables import BatchTable, KeyedTable
 from tradetally.sources.rate_files import RATE_FILES
+from tradetally.sources.responses import saved_responses
 
 MONDAY, TUESDAY = day("2024-04-15"), day("2024-04-16")
 REPORT = [(None, 1, 1, None), (MONDAY, None, 1, 2.0), (MONDAY, 1, 2, 4.0)]
+IN_INGESTION = (BatchTable, "append")
+AFTER_THE_RATES = (KeyedTable, "replace_partitions")
+IN_THE_REPORT = (KeyedTable, "replace_partitions", 2)
 
 
 @pytest.fixture
@@ -39,7 +44,7 @@ def test_building_makes_three_typed_tables_and_reports_refused_files(spark, land
     assert tuples(result) == REPORT
     for table, columns in {"trades": EVENTS, "fx": RATES, "`select`": DAILY_VOLUME}.items():
         assert spark.table(f"{name}.{table}").schema == columns
-    refused = spark.table(f"{name}.trades_files").where("NOT accepted")
+    refused = spark.table(f"{name}.ledger").where("NOT accepted")
     assert tuples(refused.select("file_name", "reason")) == [("raw/events/b.csv", "project_id")]
     with pytest.raises(AnalysisException, match="SCHEMA_ALREADY_EXISTS"):
         build_warehouse(spark, str(landing), name)
@@ -73,8 +78,8 @@ def test_tables_take_rows_only_while_they_are_empty(spark, landing, name):
         store_volume_report(dataset, "result", events, rates)
 
 
-@pytest.mark.parametrize("writes", [1, 2, 4, 6])
-def test_a_stopped_full_run_resumes_and_loads_nothing_twice(spark, landing, tmp_path, writes):
+@pytest.mark.parametrize("stop", [IN_INGESTION, (EventTable, "append"), (BatchTable, "append", 3), IN_THE_REPORT])
+def test_a_stopped_full_run_resumes_and_loads_nothing_twice(spark, landing, tmp_path, stop):
     requests = frame(spark, RATE_REQUESTS, [(1, "2024-04-15")])
     asked = []
 
@@ -82,28 +87,28 @@ def test_a_stopped_full_run_resumes_and_loads_nothing_twice(spark, landing, tmp_
         asked.append(days)
         return frame(spark, RATE_RESPONSES, [response(1, "2024-04-15", body("2024-04-15", SFL=4))])
 
-    with stopped_after(BatchTable, "append", writes):
+    with stopped_after(*stop):
         FullRun(spark, str(landing), str(tmp_path / "out")).run(requests, source)
     run = FullRun(spark, str(landing), str(tmp_path / "out"))
     assert "report" not in run.finished_stages()
 
     assert tuples(run.run(requests, source)) == REPORT
-    assert len(asked) == (2 if writes == 1 else 1)
-    assert tuples(run.refused_files(run.events).select("file_name")) == [("raw/events/b.csv",)]
+    assert len(asked) == (2 if stop == IN_INGESTION else 1)
+    assert tuples(run.refused_files().select("file_name")) == [("raw/events/b.csv",)]
 
 
 def test_appending_changes_only_the_days_that_new_files_touch(spark, landing, tmp_path):
     warehouse = GrowingWarehouse(spark, str(tmp_path / "out"))
     history = [event("2024-04-16", amount="6"), event("2024-04-01")]
     warehouse.start_from(frame(spark, LANDED_EVENTS, history), frame(spark, RATES, []))
-    untouched = file_states(tmp_path / "out/daily_volume/date=2024-04-01")
+    untouched = file_states(tmp_path / "out/daily_volume/day=2024-04-01")
 
     assert warehouse.append_new_files(str(landing), files_per_step=1) == 3
     land(landing, "exchange-rates/2024-04-17.json", rate_line("2024-04-16", 2), rate_line("2024-04-16", 3))
     assert warehouse.append_new_files(str(landing)) == 1
 
     assert_same_rows(warehouse.result.read(), [*REPORT, (TUESDAY, 1, 2, 5.0), (day("2024-04-01"), 1, 1, None)])
-    assert file_states(tmp_path / "out/daily_volume/date=2024-04-01") == untouched
+    assert file_states(tmp_path / "out/daily_volume/day=2024-04-01") == untouched
     assert tuples(warehouse.ledger.read().where("NOT accepted").select("file_name")) == [("raw/events/b.csv",)]
 
     everything = file_states(tmp_path / "out")
@@ -113,10 +118,10 @@ def test_appending_changes_only_the_days_that_new_files_touch(spark, landing, tm
         warehouse.start_from(frame(spark, LANDED_EVENTS, []), frame(spark, RATES, []))
 
 
-@pytest.mark.parametrize(("owner", "step"), [(BatchTable, "append"), (KeyedTable, "replace_partitions")])
-def test_a_stopped_append_is_redone_together_with_files_that_landed_since(spark, landing, tmp_path, owner, step):
+@pytest.mark.parametrize("stop", [(BatchTable, "append"), IN_THE_REPORT])
+def test_a_stopped_append_is_redone_together_with_files_that_landed_since(spark, landing, tmp_path, stop):
     warehouse = GrowingWarehouse(spark, str(tmp_path / "out"))
-    with stopped_after(owner, step):
+    with stopped_after(*stop):
         warehouse.append_new_files(str(landing))
     land(landing, "events/c.csv", HEADER, event_line(ts="2024-04-16 00:00:00"))
 
@@ -139,11 +144,41 @@ def test_a_rewritten_day_of_rates_is_reported_and_replaced_only_on_request(spark
     troubles = [("raw/events/b.csv", "project_id"), ("raw/exchange-rates/2024-04-15.json", "changed")]
     assert_same_rows(warehouse.troubles(str(landing)).drop("bad_line"), troubles)
 
-    with stopped_after(KeyedTable, "replace_partitions"):
-        warehouse.reload_changed_rates(str(landing))
-    assert [warehouse.reload_changed_rates(str(landing)) for _ in range(2)] == [1, 0]
+    with stopped_after(*AFTER_THE_RATES):
+        warehouse.append_new_files(str(landing), reload_rates=True)
+    assert [warehouse.append_new_files(str(landing), reload_rates=True) for _ in range(2)] == [1, 0]
     assert_same_rows(warehouse.result.read(), [*REPORT, (TUESDAY, 1, 1, None)])
 
     land(landing, "exchange-rates/2024-04-15.json", "cut")
-    assert warehouse.reload_changed_rates(str(landing)) == 1
+    assert warehouse.append_new_files(str(landing), reload_rates=True) == 1
     assert_same_rows(warehouse.result.read(), [*REPORT, (TUESDAY, 1, 1, None)])
+
+    land(landing, "exchange-rates/2024-04-15.json", "")
+    assert warehouse.append_new_files(str(landing), reload_rates=True) == 1
+    assert warehouse.result.read().where("total_volume_usd IS NOT NULL").isEmpty()
+
+
+def test_scheduled_runs_grow_the_tables_that_the_first_one_built(spark, landing, tmp_path, name):
+    requests, out = frame(spark, RATE_REQUESTS, [(1, "2024-04-15"), (2, "2024-04-16")]), tmp_path / "out"
+    responses = [response(1, "2024-04-16", body("2024-04-16", SFL=1))]
+
+    def run():
+        source = saved_responses(frame(spark, RATE_RESPONSES, responses))
+        return tuples(scheduled_run(requests, source, str(landing), name, str(out)))
+
+    assert run() == REPORT and spark.table(f"{name}.events").count() == 4
+    undated = file_states(out / "daily_volume/day=__HIVE_DEFAULT_PARTITION__")
+    responses.append(response(2, "2024-04-15", body("2024-04-15", SFL=2)))
+    land(landing, "events/b.csv", HEADER, event_line())
+    repriced = [(None, 1, 1, None), (MONDAY, None, 1, 4.0), (MONDAY, 1, 3, 12.0)]
+
+    assert run() == repriced
+    assert_same_rows(spark.table(f"{name}.daily_volume"), repriced)
+    assert_same_rows(spark.table(f"{name}.rates"), [(MONDAY, 2.0, "SFL"), (TUESDAY, 1.0, "SFL")])
+    assert spark.table(f"{name}.events").count() == 5
+    assert undated and undated.items() <= file_states(out).items()
+    outcomes = spark.table(f"{name}.ledger").groupBy("outcome").count()
+    assert_same_rows(outcomes, [("loaded", 4), ("refused", 1), ("reloaded", 1)])
+
+    everything = file_states(tmp_path)
+    assert run() == repriced and file_states(tmp_path) == everything

@@ -17,7 +17,7 @@ from tradetally.models import queries as model_queries
 from tradetally.operators import queries as step_queries
 from tradetally.plans import queries as job_queries
 from tradetally.plans.appending import GrowingWarehouse
-from tradetally.plans.full_run import FullRun
+from tradetally.plans.full_run import FullRun, scheduled_run
 from tradetally.plans.rate_ingestion import backfill_rates, ingest_requested_days
 from tradetally.plans.warehouse import build_warehouse
 from tradetally.reports import queries as report_queries
@@ -25,6 +25,7 @@ from tradetally.schemas import RATE_REQUESTS, RATE_RESPONSES
 from tradetally.session import build_session
 from tradetally.sources.rate_service import RateService
 from tradetally.sources.responses import ResponseSource, read_response_folder, saved_responses
+from tradetally.sources.warehouse import is_warehouse
 from tradetally.streaming import queries as stream_queries
 from tradetally.streaming.following import BATCH_BYTES, LIVE_JOBS, follow_data_folder
 
@@ -102,12 +103,26 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _append(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append newly landed files, update the daily volume and show the files that are refused or have changed."""
     warehouse = GrowingWarehouse(spark, options.output)
-    warehouse.append_new_files(options.landing)
-    if options.reload_changed_rates:
-        warehouse.reload_changed_rates(options.landing)
+    warehouse.append_new_files(options.landing, reload_rates=options.reload_changed_rates)
     return warehouse.troubles(options.landing)
 
 
+def _scheduled_run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Ingest new responses, build the warehouse or take in what has arrived since, and show the daily volume."""
+    places = options.landing, options.dataset, options.output
+    return scheduled_run(_requests(spark, options), _source(spark, options), *places)
+
+
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Expire a warehouse's old events into exact totals and merge its small event files."""
+    _existing_warehouse(spark, options.output).keep_up(options.as_of, options.months)
+
+
+def _volume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the daily volume that a warehouse has stored."""
+    return _existing_warehouse(spark, options.output).report()
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a live table current from a growing folder of Parquet tables, resuming where it stopped."""
     pace = options.interval, options.batch_bytes
@@ -127,6 +142,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.schema(result.schema).parquet(options.output)
 
 
+def _existing_warehouse(spark: SparkSession, location: str) -> GrowingWarehouse:
+    if not is_warehouse(spark, location):
+        raise JobError(f"{location} holds no warehouse")
+    return GrowingWarehouse(spark, location)
+
+
 def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     days = options.date
     if options.between:
@@ -179,6 +200,12 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, landing, ingesting, stored, strict, shown)
     append = command("append", _append, landing, stored, shown)
     append.add_argument("--reload-changed-rates", action="store_true", help="replace the days that were fetched again")
+    scheduled = command("scheduled-run", _scheduled_run, landing, ingesting, stored, shown)
+    scheduled.add_argument("--dataset", required=True, help="the name of the dataset that the first run creates")
+    upkeep = command("upkeep", _upkeep, stored)
+    upkeep.add_argument("--as-of", required=True, type=dt.date.fromisoformat, help="the day to count back from")
+    upkeep.add_argument("--months", type=int, default=1, help="for how many calendar months events are kept")
+    command("volume", _volume, stored, shown)
     stream = command("stream", _stream, data, stored)
     stream.add_argument("name", choices=LIVE_JOBS)
     stream.add_argument("--interval", help='such as "5 minutes"; without it, the job catches up and ends')

@@ -1,127 +1,171 @@
 """A warehouse that grows as files land, for running on a schedule."""
 
+import datetime as dt
+import json
 import logging
+import uuid
+from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradetally.errors import TableNotEmptyError
-from tradetally.operators.amounts import with_amounts
+from tradetally.operators.amounts import stop_at_bad_amounts, with_amounts
 from tradetally.operators.selection import Values, among, distinct_values, no_rows
-from tradetally.operators.volume import REPORT_KEY, add_up_totals, currency_totals, project_totals
-from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, DELIVERIES, EVENTS, FILE_STATES, LONG, RATES, STRING
+from tradetally.operators.volume import add_up_totals, currency_totals, project_totals
+from tradetally.schemas import FILE_STATES, LONG, STRING
 from tradetally.sinks import files
-from tradetally.sinks.layout import BY_DAY
+from tradetally.sinks.catalog import Dataset
 from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import BatchTable, KeyedTable
 from tradetally.sources.deliveries import FileFormat, check_files, list_deliveries
 from tradetally.sources.event_files import EVENT_FILES
 from tradetally.sources.rate_files import RATE_FILES
-from tradetally.sources.warehouse import Warehouse
+from tradetally.sources.warehouse import LEDGER, TableNames, Warehouse, delivery_slot
 
 log = logging.getLogger(__name__)
 
 
 class GrowingWarehouse(Warehouse):
-    """Events, rates and their volume report under `location`, with a ledger of loaded and refused files.
+    """Loads landed files into the tables under `location` and keeps their volume report current.
 
-    The location may be new, or hold what `build_warehouse` or a `FullRun` loaded; those tables stay as they are.
-    Each step writes one numbered batch to every table, the ledger last. A step that was stopped is redone
-    under the same number, so no file is appended twice. Exact per-currency totals are stored beside the
-    events; a day is recomputed from these, and old events are never read again.
+    A load writes one numbered batch to the tables, the ledger last. One that was stopped is redone under the same
+    number, so no file is loaded twice. A changed day of the report is recomputed from the stored totals, so old events
+    are never read again. With `fail_fast`, a bad line, a bad amount or a division by a zero rate is an error.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, *, fail_fast: bool = False):
         super().__init__(spark, location)
-        self.totals = BatchTable(spark, f"{self.growing_folder}/currency_totals", CURRENCY_TOTALS)
-        self.result = KeyedTable(spark, f"{self.growing_folder}/daily_volume", DAILY_VOLUME, REPORT_KEY, BY_DAY)
+        self.fail_fast = fail_fast
 
-    def start_from(self, events: DataFrame, rates: DataFrame) -> None:
-        """Take over events and rates that were loaded elsewhere. Only a warehouse without appended batches can."""
-        if self.ledger.next_batch():
-            raise TableNotEmptyError(f"{self.ledger.location} shows that the warehouse is in use")
-        self._store(0, events, rates.withColumn("file_name", F.lit(None).cast(STRING)), no_rows(self.spark, DELIVERIES))
+    @classmethod
+    def create(cls, spark: SparkSession, names: TableNames, location: str | None, *, fail_fast: bool = False) -> Self:
+        """Create a dataset with empty tables, by default in the catalog's warehouse folder. Fails if it exists."""
+        location = Dataset.create(spark, names.dataset, location).location
+        names.record(spark, location)
+        warehouse = cls(spark, location, fail_fast=fail_fast)
+        warehouse.show_in_catalog()
+        return warehouse
 
-    def append_new_files(self, landing: str, *, files_per_step: int = 10_000) -> int:
-        """Load or refuse each file whose name the ledger does not know yet, and return how many there were.
+    def is_empty(self) -> bool:
+        return not self.ledger.next_batch()
 
-        Nothing is ever removed, so a known file that has changed is only reported; see `changed_deliveries`.
+    def start_from(self, events: DataFrame, rates: DataFrame) -> None:
+        """Fill the warehouse, which must be empty, with events and rates that were loaded elsewhere."""
+        self._require_empty()
+        self._store(0, events, rates.withColumn("file_name", F.lit(None).cast(STRING)))
+        self.ledger.append(no_rows(self.spark, LEDGER), 0)
+        self.update_result()
+
+    def load_all_files(self, landing: str) -> None:
+        """Fill the warehouse, which must be empty, from a landing folder. `update_result` then makes the report."""
+        self._require_empty()
+        self._load(landing, None, None)
+
+    def append_new_files(self, landing: str, *, reload_rates: bool = False, files_per_step: int = 10_000) -> int:
+        """Load or refuse each new delivery, update the days that change, and return the number of deliveries.
+
+        A refused delivery is new again once it has changed. A loaded one that has changed is only reported, so that
+        nothing is removed, unless it holds rates and `reload_rates` is set. Then its present rows replace its earlier
+        ones, which stay only if it is now refused.
         """
-        if self.was_built and not self.ledger.next_batch():
-            self.start_from(no_rows(self.spark, EVENTS), no_rows(self.spark, RATES))
-        if changed := self.changed_deliveries(landing).count():
-            log.warning("%d deliveries have changed since they were handled, and were not read again", changed)
-        handled = 0
-        more = True
+        is_rates = F.col("file_name").startswith(f"{RATE_FILES.folder}/")
+        is_due = ~F.col("was_loaded") | (is_rates & F.lit(reload_rates))
+        handled, more = 0, True
         while more:
-            event_files = self._new_files(landing, EVENT_FILES, files_per_step)
-            rate_files = self._new_files(landing, RATE_FILES, files_per_step)
-            if not event_files and not rate_files:
-                break
-            self._load(landing, event_files, rate_files)
-            handled += len(event_files) + len(rate_files)
-            more = files_per_step in (len(event_files), len(rate_files))
+            arrivals = self._arrivals(landing).withColumns({"is_rates": is_rates, "is_due": is_due})
+            step = arrivals.orderBy(F.desc("is_due"), "landed_at", "file_name").take(files_per_step)
+            due = [arrival for arrival in step if arrival.is_due]
+            if due:
+                self._load_arrivals(landing, due)
+            if len(due) < len(step):
+                log.warning("deliveries such as %s have changed since they were loaded", step[-1].file_name)
+            handled, more = handled + len(due), len(due) == files_per_step
+        self.update_result()
         return handled
 
-    def changed_deliveries(self, landing: str) -> DataFrame:
-        """The known deliveries whose size or time is no longer the ledger's, such as a day that was fetched again."""
-        state = F.struct("num_bytes", "landed_at")
-        handled = self.all_deliveries().groupBy("file_name").agg(F.max_by(state, "batch").alias("handled"))
-        landed = self._landed(landing, EVENT_FILES).union(self._landed(landing, RATE_FILES))
-        return landed.join(handled, "file_name").where(F.isnotnull("handled.num_bytes") & (state != F.col("handled")))
+    def update_result(self) -> None:
+        """Recompute the days that the batches loaded since the last update touch, and leave the others alone."""
+        batches = range(self.result.last_change() + 1, self.ledger.next_batch())
+        if batches:
+            totals, rates, is_new = self.totals.read(), self.rates.read(), F.col("batch") >= batches.start
+            touched = totals.where(is_new).select("date").union(rates.where(is_new).select("date"))
+            days = list({*self.result.partitions_of(touched), *self._days_of_replaced_rates(batches)})
+            is_changed = among("date", days)
+            report = project_totals(add_up_totals(totals.where(is_changed)), rates.where(is_changed), self.fail_fast)
+            self.result.rewrite(batches[-1], days, lambda outdated: report)
+        self.show_in_catalog()
+
+    def keep_up(self, as_of: dt.date, months: int = 1) -> None:
+        """Expire old events and merge small files. The report keeps counting the expired events."""
+        self.events.take_back(self.ledger.next_batch())
+        self.events.keep_up(as_of, months)
+        self.show_in_catalog()
 
     def troubles(self, landing: str) -> DataFrame:
         """The `file_name` of each delivery that was last refused or has changed, with a `reason` and any `bad_line`."""
         verdict = F.max_by(F.struct("reason", "bad_line"), "batch").alias("verdict")
-        latest = self.all_deliveries().groupBy("file_name").agg(verdict).select("file_name", "verdict.*")
-        changed = self.changed_deliveries(landing).select("file_name", F.lit("changed"), F.lit(None))
+        latest = self.ledger.read().groupBy("file_name").agg(verdict).select("file_name", "verdict.*")
+        changed = self._arrivals(landing).where("was_loaded").select("file_name", F.lit("changed"), F.lit(None))
         return latest.where(F.isnotnull("reason")).union(changed)
 
-    def reload_changed_rates(self, landing: str) -> int:
-        """Put the present rows of each changed day of rates in place of its earlier ones, and return how many changed.
+    def _require_empty(self) -> None:
+        if not self.is_empty():
+            raise TableNotEmptyError(f"{self.ledger.location} shows that the warehouse is in use")
 
-        If a day is now refused, its earlier rows stay.
-        """
-        changed = self.changed_deliveries(landing).where(F.col("file_name").startswith(f"{RATE_FILES.folder}/"))
-        names = distinct_values(changed, "file_name")
-        if names:
-            self._load(landing, [], names)
-        return len(names)
+    def _arrivals(self, landing: str) -> DataFrame:
+        """The deliveries whose slot the ledger lacks in its present size and time, and whether it `was_loaded`."""
+        state, slot = F.struct(*FILE_STATES.names), delivery_slot().alias("slot")
+        handled = (
+            self.ledger.read()
+            .groupBy("file_name")
+            .agg(F.max_by(state, "batch").alias("state"), F.bool_or("accepted").alias("was_loaded"))
+            .groupBy(slot)
+            .agg(F.collect_list("state").alias("states"), F.bool_or("was_loaded").alias("was_loaded"))
+        )
+        landed = self._landed(landing, EVENT_FILES).union(self._landed(landing, RATE_FILES)).select("*", slot)
+        is_known = F.bool_and(F.array_contains("states", state).eqNullSafe(True)).over(Window.partitionBy("slot"))
+        compared = landed.join(handled, "slot", "left").withColumn("is_known", is_known)
+        return compared.where(~F.col("is_known")).select("file_name", "landed_at", "was_loaded").fillna(False)
 
     def _landed(self, landing: str, file_format: FileFormat) -> DataFrame:
         if not files.exists(self.spark, f"{landing}/{file_format.folder}"):
             return no_rows(self.spark, FILE_STATES)
         return list_deliveries(self.spark, landing, file_format)
 
-    def _new_files(self, landing: str, file_format: FileFormat, limit: int) -> list[str]:
-        new = self._landed(landing, file_format).join(self.all_deliveries(), "file_name", "anti")
-        return [row.file_name for row in new.orderBy("landed_at", "file_name").take(limit)]
+    def _load_arrivals(self, landing: str, arrivals: list[Row]) -> None:
+        event_files = [arrival.file_name for arrival in arrivals if not arrival.is_rates]
+        rate_files = [arrival.file_name for arrival in arrivals if arrival.is_rates]
+        self._load(landing, event_files, rate_files, [arrival.file_name for arrival in arrivals if arrival.was_loaded])
 
-    def _load(self, landing: str, event_files: list[str], rate_files: list[str]) -> None:
-        batch = self.ledger.next_batch()
-        with Scratch(self.spark) as scratch:
-            events = check_files(scratch, landing, EVENT_FILES, event_files)
-            rates = check_files(scratch, landing, RATE_FILES, rate_files)
-            self._store(batch, events.rows, rates.named_rows, events.deliveries.union(rates.deliveries), rate_files)
-        log.info("batch %d handled %d event and %d rate files", batch, len(event_files), len(rate_files))
-
-    def _store(
-        self, batch: int, events: DataFrame, rates: DataFrame, deliveries: DataFrame, rate_files: Values = ()
+    def _load(
+        self, landing: str, event_files: list[str] | None, rate_files: list[str] | None, reloaded: Sequence[str] = ()
     ) -> None:
-        self.events.append(events, batch)
-        uncounted = self.events.read_batch(batch)
-        if batch == 0:
-            uncounted = uncounted.union(self.first_events().drop("batch"))
-        # In files sorted by date, later runs can skip the days that they do not need.
-        self.rates.append(rates.sortWithinPartitions("date"), batch)
-        self.totals.append(currency_totals(with_amounts(uncounted)).sortWithinPartitions("date"), batch)
-
-        new_or_replaced = (F.col("batch") == batch) | among("file_name", rate_files)
-        rated_days = self.rate_history().where(new_or_replaced).select("date")
-        traded_days = self.totals.read_batch(batch).select("date")
-        is_changed = among("date", self.result.partitions_of(traded_days.union(rated_days)))
-        totals = add_up_totals(self.totals.read().where(is_changed))
-        rates = self.current_rates(self.all_deliveries().union(deliveries.withColumn("batch", F.lit(batch))))
+        batch, is_reloaded = self.ledger.next_batch(), among("file_name", reloaded)
+        outcome = F.when(~F.col("accepted"), "refused").when(is_reloaded, "reloaded").otherwise("loaded")
         with Scratch(self.spark) as scratch:
-            self.result.replace_partitions(*scratch.keep_counted(project_totals(totals, rates.where(is_changed))))
-        self.ledger.append(deliveries, batch)
+            events = check_files(scratch, landing, EVENT_FILES, event_files, fail_fast=self.fail_fast)
+            rates = check_files(scratch, landing, RATE_FILES, rate_files, fail_fast=self.fail_fast)
+            if reloaded:
+                self._prepare_to_replace(rates.deliveries.where(is_reloaded & F.col("accepted")), batch)
+            self._store(batch, events.named_rows, rates.named_rows)
+            self.ledger.append(events.deliveries.union(rates.deliveries).withColumn("outcome", outcome), batch)
+        log.info("loaded batch %d into %s", batch, self.location)
+
+    def _store(self, batch: int, events: DataFrame, rates: DataFrame) -> None:
+        amounts = with_amounts(self.events.append(events, batch))
+        totals = currency_totals(stop_at_bad_amounts(amounts) if self.fail_fast else amounts)
+        # In files sorted by date, later runs can skip the days that they do not need.
+        self.totals.append(totals.sortWithinPartitions("date"), batch)
+        self.rates.replace_partitions(rates.withColumn("batch", F.lit(batch).cast(LONG)))
+
+    def _prepare_to_replace(self, deliveries: DataFrame, batch: int) -> None:
+        """Note the days that the outgoing rates price before those are gone, and empty the slots that get no rows."""
+        days = self.result.partitions_of(self.rates.read(self.rates.partitions_of(deliveries)))
+        files.write_note(self.spark, f"{self.location}/_replaced/{batch}/{uuid.uuid4().hex}", json.dumps(days))
+        self.rates.empty_partitions(self.rates.partitions_of(deliveries.where(F.col("num_records") == 0)))
+
+    def _days_of_replaced_rates(self, batches: range) -> Values:
+        notes = (name for batch in batches for name in files.matching(self.spark, self.location, f"_replaced/{batch}/*"))
+        texts = (files.read_note(self.spark, f"{self.location}/{name}") for name in notes)
+        return [day for text in texts for day in json.loads(text or "[]")]

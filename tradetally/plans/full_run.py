@@ -1,46 +1,34 @@
-"""Rate ingestion, loading and reporting as one run that can be resumed."""
+"""Rate ingestion, loading and reporting as one run: once with stages that can be resumed, or on a schedule."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradetally.operators.volume import in_report_order, volume_report
-from tradetally.plans.rate_ingestion import ingest_requested_days
-from tradetally.schemas import DAILY_VOLUME, DELIVERED_RATES, DELIVERIES, EVENTS
+from tradetally.plans.appending import GrowingWarehouse
+from tradetally.plans.rate_ingestion import ingest_new_responses, ingest_requested_days
 from tradetally.sinks import files
-from tradetally.sinks.scratch import Scratch
-from tradetally.sinks.tables import BatchTable
-from tradetally.sources.deliveries import FileFormat, check_files
-from tradetally.sources.event_files import EVENT_FILES
-from tradetally.sources.rate_files import RATE_FILES
 from tradetally.sources.responses import ResponseSource
-from tradetally.sources.warehouse import FirstLoad
+from tradetally.sources.warehouse import TableNames, is_warehouse
 
 log = logging.getLogger(__name__)
 
-# Every stage writes this one batch of its table, so redoing a stage replaces what it had half written.
-_ONLY_BATCH = 0
-
 
 class FullRun:
-    """From requested dates and event files to the stored daily volume, with its tables under `output`."""
+    """From requested dates and event files to the stored daily volume, in a `warehouse` under `output`."""
 
     def __init__(self, spark: SparkSession, landing: str, output: str, *, fail_fast: bool = False):
         self.spark = spark
         self.landing = landing
         self.output = output
         self.fail_fast = fail_fast
-        self.events = BatchTable(spark, f"{output}/events", EVENTS)
-        self.rates = BatchTable(spark, f"{output}/rates", DELIVERED_RATES)
-        self.result = BatchTable(spark, f"{output}/daily_volume", DAILY_VOLUME)
+        self.warehouse = GrowingWarehouse(spark, output, fail_fast=fail_fast)
 
     def run(self, requests: DataFrame, source: ResponseSource) -> DataFrame:
         """Do the stages that are not finished yet, stopping at the first that fails, and return the report."""
         stages = {
             "ingest_rates": lambda: ingest_requested_days(requests, source, self.landing, fail_fast=self.fail_fast),
-            "load_rates": lambda: self._load(RATE_FILES, self.rates),
-            "load_events": lambda: self._load(EVENT_FILES, self.events),
-            "report": self._report,
+            "load": self._load,
+            "report": self.warehouse.update_result,
         }
         finished = self.finished_stages()
         for name, stage in stages.items():
@@ -49,26 +37,34 @@ class FullRun:
                 continue
             stage()
             files.write_note(self.spark, f"{self.output}/_finished/{name}")
-        return in_report_order(self.result.read_batch(_ONLY_BATCH))
+        return self.warehouse.report()
 
     def finished_stages(self) -> list[str]:
         return files.children(self.spark, f"{self.output}/_finished")
 
-    def refused_files(self, table: BatchTable) -> DataFrame:
-        """The files that were kept out of `events` or `rates`."""
-        return self._deliveries(table).read().where("NOT accepted")
+    def refused_files(self) -> DataFrame:
+        """The event and rate files that were kept out."""
+        return self.warehouse.ledger.read().where("NOT accepted")
+
+    def _load(self) -> None:
+        if self.warehouse.is_empty():
+            self.warehouse.load_all_files(self.landing)
+        else:
+            self.warehouse.append_new_files(self.landing)
 
-    def _deliveries(self, table: BatchTable) -> BatchTable:
-        return BatchTable(self.spark, f"{table.location}_files", DELIVERIES)
 
-    def _load(self, file_format: FileFormat, table: BatchTable) -> None:
-        with Scratch(self.spark) as scratch:
-            checked = check_files(scratch, self.landing, file_format, fail_fast=self.fail_fast)
-            table.append(checked.named_rows, _ONLY_BATCH)
-            self._deliveries(table).append(checked.deliveries, _ONLY_BATCH)
+def scheduled_run(
+    requests: DataFrame, source: ResponseSource, landing: str, dataset_name: str, location: str
+) -> DataFrame:
+    """Take in whatever has arrived since the last run, and return the stored daily volume.
 
-    def _report(self) -> None:
-        report = volume_report(self.events.read(), self.rates.read(), fail_fast=self.fail_fast)
-        self.result.append(report, _ONLY_BATCH)
-        ledgers = [f"{name}_files/batch={_ONLY_BATCH}" for name in ("events", "rates")]
-        FirstLoad(["events"], ["rates"], ledgers).record(self.spark, self.output)
+    The first run creates the dataset. Later ones append new event files to the same tables and reload the days of
+    rates that have new responses. A stopped run can be started again, and one without arrivals changes nothing.
+    """
+    spark = requests.sparkSession
+    ingest_new_responses(requests, source, landing)
+    if not is_warehouse(spark, location):
+        GrowingWarehouse.create(spark, TableNames(dataset_name), location)
+    warehouse = GrowingWarehouse(spark, location)
+    warehouse.append_new_files(landing, reload_rates=True)
+    return warehouse.report()

@@ -15,7 +15,7 @@ from tradetally.sinks.rate_files import write_rate_days
 from tradetally.sinks.scratch import Scratch
 from tradetally.sinks.tables import BatchTable
 from tradetally.sources.rate_files import read_rate_days
-from tradetally.sources.responses import ResponseSource
+from tradetally.sources.responses import ResponseSource, saved_responses
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ LEDGER = schema(
     num_quotes=LONG,
     state=STRING,
 )
+_SEEN = schema(snapshot_date=DATE, digest=LONG)
 _FATAL_PROBLEMS = ("invalid_date", "no_usable_response")
 
 
@@ -75,6 +76,26 @@ def ingest_requested_days(
     return Ingestion(landing, problems)
 
 
+def ingest_new_responses(requests: DataFrame, source: ResponseSource, landing: str) -> int:
+    """Ingest only the requested days whose responses differ from those seen last time, and return how many.
+
+    The files of other days keep their times, so a warehouse does not reload them. Without news, nothing is written.
+    """
+    spark = requests.sparkSession
+    seen = BatchTable(spark, f"{landing}/reports/rate-responses-seen", _SEEN)
+    responses = source(requested_days(requests).select("snapshot_date"))
+    now = responses.groupBy("snapshot_date").agg(F.bit_xor(F.xxhash64("response_id", "fetched_at")).alias("digest"))
+    before = seen.read().groupBy("snapshot_date").agg(F.max_by("digest", "batch").alias("seen_digest"))
+    is_unchanged = F.equal_null("digest", "seen_digest")
+    with Scratch(spark) as scratch:
+        days, num_changed = scratch.keep_measured(now.join(before, "snapshot_date", "left"), F.count_if(~is_unchanged))
+        if num_changed:
+            settled = days.where(is_unchanged).select(F.col("snapshot_date").cast("string").alias("date_text"))
+            ingest_requested_days(requests.join(settled, "date_text", "anti"), saved_responses(responses), landing)
+            seen.append(days.where(~is_unchanged), seen.next_batch())
+    return num_changed
+
+
 def backfill_rates(
     requests: DataFrame, source: ResponseSource, landing: str, *, days_per_step: int = 64
 ) -> DataFrame:

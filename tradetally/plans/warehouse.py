@@ -1,18 +1,14 @@
-"""Building the warehouse: typed, write-once tables of events, rates and daily volume."""
+"""Building the warehouse: typed tables of events, rates and daily volume, which only take rows while empty."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradetally.operators.volume import in_report_order, volume_report
+from tradetally.plans.appending import GrowingWarehouse
 from tradetally.schemas import DAILY_VOLUME, DELIVERIES
-from tradetally.sinks.catalog import Dataset, quoted_name
+from tradetally.sinks.catalog import Dataset
 from tradetally.sinks.scratch import Scratch
-from tradetally.sources.deliveries import CheckedFiles, FileFormat, check_files
-from tradetally.sources.event_files import EVENT_FILES
-from tradetally.sources.rate_files import RATE_FILES
-from tradetally.sources.warehouse import FirstLoad
-
-# The rates with the names of their files, so that a day can be reloaded later. No table can have this name.
-_DELIVERED_RATES = "rates-by-file"
+from tradetally.sources.deliveries import FileFormat, check_files
+from tradetally.sources.warehouse import TableNames
 
 
 def load_files(
@@ -23,19 +19,13 @@ def load_files(
     A file with any bad line loads nothing; with `fail_fast` it stops the load. The table TABLE_NAME_files lists
     every file with whether it was `accepted` and, if not, one of its bad lines.
     """
-    with Scratch(dataset.spark) as scratch:
-        return _load(dataset, table_name, landing, file_format, fail_fast, scratch)[0]
-
-
-def _load(
-    dataset: Dataset, table_name: str, landing: str, file_format: FileFormat, fail_fast: bool, scratch: Scratch
-) -> tuple[DataFrame, CheckedFiles]:
     table = dataset.table(table_name, file_format.columns)
     table.require_empty()
-    checked = check_files(scratch, landing, file_format, fail_fast=fail_fast)
-    table.load(checked.rows)
-    dataset.table(f"{table_name}_files", DELIVERIES).append(checked.deliveries)
-    return table.read(), checked
+    with Scratch(dataset.spark) as scratch:
+        checked = check_files(scratch, landing, file_format, fail_fast=fail_fast)
+        table.load(checked.rows)
+        dataset.table(f"{table_name}_files", DELIVERIES).append(checked.deliveries)
+    return table.read()
 
 
 def store_volume_report(
@@ -60,18 +50,12 @@ def build_warehouse(
 ) -> DataFrame:
     """Create a dataset, load the landing folder into it, and store and return the volume report.
 
-    It fails if the dataset exists. `location` is where its tables go, if not in the catalog's warehouse
-    folder. With `fail_fast`, any bad line, bad amount or division by a zero rate stops the build. A
-    `GrowingWarehouse` on the dataset's location carries on from here.
+    It fails if the dataset exists. `location` is where its tables go, if not in the catalog's warehouse folder. The
+    table `ledger` lists every file as loaded or refused. With `fail_fast`, any bad line, bad amount or division by a
+    zero rate stops the build. A `GrowingWarehouse` on the dataset's location carries on with the same tables.
     """
-    if len({quoted_name(name).lower() for name in (events_table, rates_table, result_table)}) < 3:
-        raise ValueError("the events, rates and result tables need three different names")
-    dataset = Dataset.create(spark, dataset_name, location)
-    with Scratch(spark) as scratch:
-        events, _ = _load(dataset, events_table, landing, EVENT_FILES, fail_fast, scratch)
-        rates, rate_files = _load(dataset, rates_table, landing, RATE_FILES, fail_fast, scratch)
-        rate_files.named_rows.write.parquet(f"{dataset.location}/{_DELIVERED_RATES}")
-    report = store_volume_report(dataset, result_table, events, rates, fail_fast=fail_fast)
-    ledgers = [f"{name.lower()}_files" for name in (events_table, rates_table)]
-    FirstLoad([events_table.lower()], [_DELIVERED_RATES], ledgers).record(spark, dataset.location)
-    return report
+    names = TableNames(dataset_name, events_table, rates_table, result_table)
+    warehouse = GrowingWarehouse.create(spark, names, location, fail_fast=fail_fast)
+    warehouse.load_all_files(landing)
+    warehouse.update_result()
+    return warehouse.report()

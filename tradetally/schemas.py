@@ -68,7 +68,6 @@ FILE_VERDICTS = schema(
 )
 FILE_STATES = schema(file_name=STRING, num_bytes=LONG, landed_at=TIMESTAMP)
 DELIVERIES = schema(FILE_VERDICTS, num_bytes=LONG, landed_at=TIMESTAMP)
-DELIVERED_RATES = schema(RATES, file_name=STRING)
 
 RATE_REQUESTS = schema(request_id=LONG, date_text=STRING)
 RATE_RESPONSES = schema(

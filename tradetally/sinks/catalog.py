@@ -67,6 +67,13 @@ class Dataset:
             spark.sql(f"{statement} LOCATION :location", args={"location": files.full_uri(spark, location)})
         return cls(spark, name)
 
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, location: str) -> Self:
+        """The dataset whose tables lie at `location`, entered into the catalog if that does not know it."""
+        statement = f"CREATE SCHEMA IF NOT EXISTS {quoted_name(name)} LOCATION :location"
+        spark.sql(statement, args={"location": files.full_uri(spark, location)})
+        return cls(spark, name)
+
     @classmethod
     def create_unnamed(cls, spark: SparkSession) -> Self:
         """Create a dataset with a fresh name in the shared folder, for a one-off run."""
@@ -81,3 +88,12 @@ class Dataset:
         full_name = f"{quoted_name(self.name)}.{quoted_name(name)}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name} ({columns.toDDL()}) USING parquet")
         return CatalogTable(self.spark, full_name)
+
+    def list_folder(self, name: str, columns: StructType, location: str) -> None:
+        """Let the table of that name show the Parquet files that now lie at any depth below `location`."""
+        full_name = f"{quoted_name(self.name)}.{quoted_name(name)}"
+        if self.spark.catalog.tableExists(full_name):
+            self.spark.catalog.refreshTable(full_name)
+        else:
+            path = files.full_uri(self.spark, location)
+            self.spark.catalog.createTable(full_name, path, "parquet", columns, recursiveFileLookup="true")

@@ -53,16 +53,14 @@ class Partitioning:
         folders = [f"{location}/{folder}" for folder in self.existing_folders(spark, location, values)]
         if not folders:
             return no_rows(spark, columns)
-        return spark.read.schema(columns).option("basePath", location).parquet(*folders).select(*columns.names)
+        paths = [location] if values is None else folders
+        return spark.read.schema(columns).option("basePath", location).parquet(*paths).select(*columns.names)
 
-    def overwrite(
-        self, rows: DataFrame, num_rows: int, location: str, subfolders: Sequence[str] = (), order: Sequence[str] = ()
-    ) -> None:
-        """Replace the folders, or subfolders by further columns, that occur in `rows`, and no others."""
-        folders = [self.name, *subfolders]
+    def overwrite(self, rows: DataFrame, num_rows: int | None, location: str, order: Sequence[str] = ()) -> None:
+        """Replace the folders that occur in `rows`, and no others."""
         dealt = deal_by_partition(rows.withColumn(self.name, self.value()), self.name, order, num_rows)
-        writer = dealt.sortWithinPartitions(*folders, *order).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(location, mode="overwrite", partitionBy=folders)
+        writer = dealt.sortWithinPartitions(self.name, *order).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(location, mode="overwrite", partitionBy=self.name)
 
 
 BY_DAY = Partitioning("date", lambda: F.col("date"))

@@ -5,7 +5,8 @@ All are ordinary partitioned folders that `spark.read.parquet` can read. Each ex
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from tradetally.schemas import LONG, schema
 from tradetally.sinks import files
 from tradetally.sinks.layout import BY_WEEK, Partitioning
 
+_PARALLEL_WRITES = 8
+
 
 def _read(spark: SparkSession, location: str, columns: StructType) -> DataFrame:
     if not files.exists(spark, location):
@@ -85,10 +88,19 @@ class KeyedTable:
     def partitions_of(self, rows: DataFrame) -> Values:
         return self.partitioning.values_in(rows)
 
-    def replace_partitions(self, rows: DataFrame, num_rows: int) -> None:
+    def replace_partitions(self, rows: DataFrame, num_rows: int | None = None) -> None:
         """Replace the partitions that occur in `rows`, which must not be read from this table."""
         self.partitioning.overwrite(rows.select(*self.columns.names), num_rows, self.location, order=self.key)
 
+    def empty_partitions(self, partitions: Values) -> None:
+        """Replace the rows of some partitions by none, which `replace_partitions` cannot."""
+        self._empty(self.partitioning.existing_folders(self.spark, self.location, partitions))
+
+    def _empty(self, folders: Iterable[str]) -> None:
+        nothing = no_rows(self.spark, self.columns).drop(self.partitioning.name)
+        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+            list(pool.map(lambda folder: nothing.write.parquet(f"{self.location}/{folder}", mode="overwrite"), folders))
+
     def upsert(self, change_id: int, changes: DataFrame) -> Values:
         """Insert `changes`, replacing stored rows with the same key, and return the partitions they fall in."""
 
@@ -140,9 +152,5 @@ class KeyedTable:
         rows = self.spark.read.schema(self.columns).parquet(f"{staged}/rows")
         self.replace_partitions(rows, plan["num_rows"])
         if plan["old_folders"]:
-            # A dynamic overwrite leaves a partition alone when no row is left for it.
-            filled = set(map(self.partitioning.folder, self.partitions_of(rows)))
-            for folder in set(plan["old_folders"]) - filled:
-                nothing = rows.drop(self.partitioning.name).limit(0)
-                nothing.write.parquet(f"{self.location}/{folder}", mode="overwrite")
+            self._empty(set(plan["old_folders"]) - set(map(self.partitioning.folder, self.partitions_of(rows))))
         files.write_note(self.spark, f"{self.location}/_applied/{plan['change_id']}")

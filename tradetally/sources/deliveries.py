@@ -73,14 +73,14 @@ class FileFormat:
 
 @dataclass(frozen=True)
 class CheckedFiles:
-    """The typed rows of the accepted deliveries with their `file_name`, and every delivery's verdict, size and time."""
+    """The accepted deliveries' typed rows with their `file_name` and `landed_at`, and what is known of each delivery."""
 
     named_rows: DataFrame
     deliveries: DataFrame
 
     @property
     def rows(self) -> DataFrame:
-        return self.named_rows.drop("file_name")
+        return self.named_rows.drop("file_name", "landed_at")
 
     @property
     def verdicts(self) -> DataFrame:
@@ -151,7 +151,7 @@ def check_files(
     rows = join_lookup(lines.where("is_good"), special, ["path"]).where(~F.coalesce(dropped, F.lit(False)))
 
     file_name = file_format.delivery_name(F.col("path")).alias("file_name")
-    checked = CheckedFiles(rows.select(*file_format.columns.names, file_name), _deliveries(parts))
+    checked = CheckedFiles(rows.select(*file_format.columns.names, file_name, "landed_at"), _deliveries(parts))
     if num_bad and fail_fast:
         first = checked.refused.orderBy("file_name").first()
         raise BadDeliveryError(f"{first.file_name} has a bad line ({first.reason}): {first.bad_line}")

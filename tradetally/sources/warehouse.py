@@ -1,74 +1,88 @@
-"""Reading a warehouse folder: what a build or a full run loaded there, and what has been appended since."""
+"""The tables of a warehouse folder. Building, a full run and appending all fill these same tables."""
 
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tradetally.operators.joins import join_lookup
-from tradetally.operators.selection import no_rows
-from tradetally.schemas import DELIVERED_RATES, DELIVERIES, EVENTS, LONG, RATES
+from tradetally.operators.requests import RATES_FOLDER
+from tradetally.operators.volume import REPORT_KEY, in_report_order
+from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, DELIVERIES, EVENTS, LONG, RATES, STRING, schema
 from tradetally.sinks import files
-from tradetally.sinks.tables import BatchTable
+from tradetally.sinks.catalog import Dataset, quoted_name
+from tradetally.sinks.events import EventTable
+from tradetally.sinks.layout import Partitioning
+from tradetally.sinks.tables import BatchTable, KeyedTable
 
-_NOTE = "_first_load.json"
-# The batch number that the rows of a first load are read with. Appended batches count from 0.
-FIRST_LOAD = -1
+# `outcome` is loaded, reloaded or refused.
+LEDGER = schema(DELIVERIES, outcome=STRING)
+
+_NOTE, _LEDGER, _TOTALS = "_tables.json", "ledger", "currency_totals"
+# The date stays in the files too, so that the catalog can read them without knowing the folders.
+_BY_REPORT_DAY = Partitioning("day", lambda: F.col("date"))
+
+
+def delivery_slot() -> Column:
+    """What a `file_name` stands for, fit to name a folder. A day's rates have one slot, as a file or as a folder."""
+    name = F.regexp_replace("file_name", rf"\A{RATES_FOLDER}/(?:snapshot_date=)?|\.json\z", "")
+    return F.when(name.rlike(r"\A\d{4}-\d\d-\d\d\z"), name).otherwise(F.concat(F.lit("file-"), F.md5(name)))
 
 
 @dataclass(frozen=True)
-class FirstLoad:
-    """The folders, relative to the warehouse, of the write-once tables that it began with."""
+class TableNames:
+    """The names of the three main tables, and of the catalog `dataset` that lists them, if there is one."""
 
-    events: list[str]
-    delivered_rates: list[str]
-    deliveries: list[str]
+    dataset: str | None = None
+    events: str = "events"
+    rates: str = "rates"
+    result: str = "daily_volume"
+
+    def __post_init__(self) -> None:
+        names = [self.events, self.rates, self.result, _LEDGER, _TOTALS, f"{self.events}_expired"]
+        if len({quoted_name(name).lower() for name in names}) < len(names):
+            raise ValueError(f"the tables of a warehouse need different names, not {', '.join(names)}")
 
     def record(self, spark: SparkSession, location: str) -> None:
         files.write_note(spark, f"{location}/{_NOTE}", json.dumps(asdict(self)))
 
 
 def is_warehouse(spark: SparkSession, location: str) -> bool:
-    return any(files.exists(spark, f"{location}/{name}") for name in (_NOTE, "ledger"))
+    return any(files.exists(spark, f"{location}/{name}") for name in (_NOTE, _LEDGER))
 
 
 class Warehouse:
-    """`events`, `rates` and `ledger` are the appended batches. After a first load they lie in the folder `current`."""
+    """`events`, `rates` and their volume report in `result`, with a `ledger` of every delivery that was handled.
+
+    `totals` holds the exact per-currency totals of each batch of events, and outlives their expiry.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark, self.location = spark, location
-        self.was_built = files.exists(spark, f"{location}/{_NOTE}")
-        self._first = FirstLoad([], [], [])
-        if self.was_built:
-            self._first = FirstLoad(**json.loads(files.read_note(spark, f"{location}/{_NOTE}")))
-        self.growing_folder = f"{location}/current" if self.was_built else location
-        self.events = BatchTable(spark, f"{self.growing_folder}/events", EVENTS)
-        self.rates = BatchTable(spark, f"{self.growing_folder}/rates", DELIVERED_RATES)
-        self.ledger = BatchTable(spark, f"{self.growing_folder}/ledger", DELIVERIES)
-
-    def first_events(self) -> DataFrame:
-        return self._first_rows(self._first.events, EVENTS)
+        self.spark, self.location, self.names = spark, location, TableNames()
+        if files.exists(spark, f"{location}/{_NOTE}"):
+            self.names = TableNames(**json.loads(files.read_note(spark, f"{location}/{_NOTE}")))
+        by_delivery = Partitioning("delivery", delivery_slot)
+        delivered_rates = schema(RATES, file_name=STRING, batch=LONG)
+        self.events = EventTable(spark, f"{location}/{self.names.events}")
+        self.rates = KeyedTable(spark, f"{location}/{self.names.rates}", delivered_rates, ["date"], by_delivery)
+        self.result = KeyedTable(spark, f"{location}/{self.names.result}", DAILY_VOLUME, REPORT_KEY, _BY_REPORT_DAY)
+        self.totals = BatchTable(spark, f"{location}/{_TOTALS}", CURRENCY_TOTALS)
+        self.ledger = BatchTable(spark, f"{location}/{_LEDGER}", LEDGER)
 
     def all_events(self) -> DataFrame:
-        return self.first_events().union(self.events.read())
-
-    def all_deliveries(self) -> DataFrame:
-        """Every verdict ever given. A delivery that was reloaded has several."""
-        return self._first_rows(self._first.deliveries, DELIVERIES).union(self.ledger.read())
-
-    def rate_history(self) -> DataFrame:
-        return self._first_rows(self._first.delivered_rates, DELIVERED_RATES).union(self.rates.read())
-
-    def current_rates(self, deliveries: DataFrame | None = None) -> DataFrame:
-        """All rate rows, except those of a delivery that was accepted again in a later batch."""
-        accepted = (self.all_deliveries() if deliveries is None else deliveries).where("accepted")
-        versions = accepted.groupBy("file_name").agg(F.max("batch").alias("latest"), F.count("*").alias("versions"))
-        dated = join_lookup(self.rate_history(), versions.where(F.col("versions") > 1), ["file_name"])
-        return dated.where(F.isnull("latest") | (F.col("batch") == F.col("latest"))).select(*RATES.names)
-
-    def _first_rows(self, folders: list[str], columns: StructType) -> DataFrame:
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(columns).parquet(*paths) if paths else no_rows(self.spark, columns)
-        return rows.select(*columns.names, F.lit(FIRST_LOAD).cast(LONG).alias("batch"))
+        return self.events.read()
+
+    def current_rates(self) -> DataFrame:
+        return self.rates.read().select(*RATES.names)
+
+    def report(self) -> DataFrame:
+        """The stored volume report, by day and project."""
+        return in_report_order(self.result.read())
+
+    def show_in_catalog(self) -> None:
+        """List the tables in their dataset as they are now, also in a session whose catalog has not heard of it."""
+        if self.names.dataset:
+            dataset, names = Dataset.open(self.spark, self.names.dataset, self.location), self.names
+            listed = {names.events: EVENTS, names.rates: RATES, names.result: DAILY_VOLUME, _LEDGER: LEDGER}
+            for name, columns in listed.items():
+                dataset.list_folder(name, columns, f"{self.location}/{name}")
