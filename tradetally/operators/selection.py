@@ -23,6 +23,11 @@ def distinct_values(rows: DataFrame, column: Column | str) -> Values:
     return [row[0] for row in distinct.select(F.col("value").cast("string")).collect()]
 
 
+def values_seen(column: Column) -> Column:
+    """`distinct_values` as an aggregate, which can be observed during a write instead of taking a pass of its own."""
+    return F.flatten(F.collect_set(F.array(column.cast("string"))))
+
+
 def among(column: str, values: Values) -> Column:
     """`isin` that also matches null when the list holds None."""
     listed = F.col(column).isin([value for value in values if value is not None])

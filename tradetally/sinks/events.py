@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_day
 from tradetally.operators.amounts import with_amounts
-from tradetally.operators.selection import Values, distinct_values
+from tradetally.operators.selection import Values, distinct_values, values_seen
 from tradetally.operators.volume import TOTALS_KEY, add_up_totals, currency_totals
 from tradetally.schemas import CURRENCY_TOTALS, LANDED_EVENTS, LONG, schema
 from tradetally.sinks import files
@@ -59,10 +59,10 @@ class EventTable:
         landed = events.to(LANDED_EVENTS).withColumn("landed_at", F.coalesce("landed_at", F.current_timestamp()))
         rows = landed.withColumns({"batch": F.lit(batch).cast(LONG), "landed_on": _BY_LANDING_DAY.value()})
         written = Observation()
-        writer = rows.observe(written, F.collect_set(F.col("landed_on").cast("string")).alias("days")).write
+        writer = rows.observe(written, values_seen(F.col("landed_on")).alias("days")).write
         writer.option(_ATTEMPT_OPTION, random.getrandbits(30)).parquet(self.location, "append", "landed_on")
         files.write_note(self.spark, f"{self.location}/_ended/{batch}")
-        return self._days.read(list(written.get["days"])).where(F.col("batch") == batch).drop("batch")
+        return self._days.read(written.get["days"]).where(F.col("batch") == batch).drop("batch")
 
     def take_back(self, batch: int) -> None:
         """Undo an append, whether it ended or not. A batch that was never begun changes nothing."""

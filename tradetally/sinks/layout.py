@@ -16,14 +16,14 @@ SMALL_WRITE_ROWS = 500_000
 _SMALL_WRITE_TASKS = 8
 
 
-def deal_by_partition(rows: DataFrame, column: str, order: Sequence[str], num_rows: int | None) -> DataFrame:
+def deal_by_partition(rows: DataFrame, column: str, num_rows: int | None) -> DataFrame:
     """Bring each partition's rows together so that it gets few files, but split a large one over tasks.
 
     Rebalancing would leave a small write to a single task that opens its files one by one. So if `num_rows`, an
-    upper bound, says that it is small, it is cut into a few equal ranges of partition and `order` instead.
+    upper bound, says that it is small, its partitions are dealt to a few tasks instead.
     """
     if num_rows is not None and num_rows <= SMALL_WRITE_ROWS:
-        return rows.repartitionByRange(_SMALL_WRITE_TASKS, column, *order)
+        return rows.repartition(_SMALL_WRITE_TASKS, column)
     return rows.hint("rebalance", column)
 
 
@@ -58,7 +58,7 @@ class Partitioning:
 
     def overwrite(self, rows: DataFrame, num_rows: int | None, location: str, order: Sequence[str] = ()) -> None:
         """Replace the folders that occur in `rows`, and no others."""
-        dealt = deal_by_partition(rows.withColumn(self.name, self.value()), self.name, order, num_rows)
+        dealt = deal_by_partition(rows.withColumn(self.name, self.value()), self.name, num_rows)
         writer = dealt.sortWithinPartitions(self.name, *order).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, mode="overwrite", partitionBy=self.name)
 

@@ -19,7 +19,7 @@ def write_rate_days(rates: DataFrame, landing: str, num_rows: int | None = None)
     line = F.regexp_replace(line, '"rate":"(-?)Infinity"', r'"rate":$1\1e999')
     rows = rates.select("snapshot_date", "symbol", "rate", "date")
     (
-        deal_by_partition(rows, "snapshot_date", ["symbol"], num_rows)
+        deal_by_partition(rows, "snapshot_date", num_rows)
         .select("snapshot_date", line.alias("line"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

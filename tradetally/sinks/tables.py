@@ -5,16 +5,17 @@ All are ordinary partitioned folders that `spark.read.parquet` can read. Each ex
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradetally.operators.joins import join_lookup
-from tradetally.operators.selection import Values, no_rows
+from tradetally.operators.selection import Values, no_rows, values_seen
 from tradetally.schemas import LONG, schema
 from tradetally.sinks import files
 from tradetally.sinks.layout import BY_WEEK, Partitioning
@@ -28,11 +29,12 @@ def _read(spark: SparkSession, location: str, columns: StructType) -> DataFrame:
     return spark.read.schema(columns).parquet(location)
 
 
-def _write(rows: DataFrame, location: str, columns: StructType) -> int:
-    written = Observation()
-    writer = rows.select(*columns.names).observe(written, F.count("*").alias("rows")).write
+def _write(rows: DataFrame, location: str, columns: StructType, **measures: Column) -> dict[str, Any]:
+    """Gives the number of `rows` and the values of further aggregates."""
+    written, more = Observation(), (measure.alias(name) for name, measure in measures.items())
+    writer = rows.select(*columns.names).observe(written, F.count("*").alias("rows"), *more).write
     writer.option(files.SUCCESS_MARKER_OPTION, True).parquet(location, mode="overwrite")
-    return written.get["rows"]
+    return written.get
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int) -> int:
         """Store the rows as that batch and return how many there were."""
-        return _write(rows, self._folder(batch), self.columns)
+        return _write(rows, self._folder(batch), self.columns)["rows"]
 
     def read(self) -> DataFrame:
         """The rows of all finished batches, each with the number of its `batch`."""
@@ -94,21 +96,19 @@ class KeyedTable:
 
     def empty_partitions(self, partitions: Values) -> None:
         """Replace the rows of some partitions by none, which `replace_partitions` cannot."""
-        self._empty(self.partitioning.existing_folders(self.spark, self.location, partitions))
-
-    def _empty(self, folders: Iterable[str]) -> None:
+        folders = self.partitioning.existing_folders(self.spark, self.location, partitions)
         nothing = no_rows(self.spark, self.columns).drop(self.partitioning.name)
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
             list(pool.map(lambda folder: nothing.write.parquet(f"{self.location}/{folder}", mode="overwrite"), folders))
 
-    def upsert(self, change_id: int, changes: DataFrame) -> Values:
-        """Insert `changes`, replacing stored rows with the same key, and return the partitions they fall in."""
+    def upsert(self, change_id: int, changes: DataFrame, partitions: Values | None = None) -> Values:
+        """Insert `changes`, replacing stored rows with the same key, and return the `partitions` they fall in."""
 
         def revise(stored: DataFrame) -> DataFrame:
             unchanged = join_lookup(stored, changes.select(*self.key), self.key, "anti")
             return unchanged.unionByName(changes.select(*self.columns.names))
 
-        partitions = self.partitions_of(changes)
+        partitions = self.partitions_of(changes) if partitions is None else partitions
         self.rewrite(change_id, partitions, revise)
         return partitions
 
@@ -122,11 +122,10 @@ class KeyedTable:
         if not partitions or self._has_applied(change_id):
             return
         staged = files.OwnFolder(self.spark, f"{self.location}/_staged/{uuid.uuid4().hex}")
-        plan = {
-            "change_id": change_id,
-            "old_folders": self.partitioning.existing_folders(self.spark, self.location, partitions),
-            "num_rows": _write(revise(self.read(partitions)), f"{staged.location}/rows", self.columns),
-        }
+        filled = values_seen(self.partitioning.value())
+        written = _write(revise(self.read(partitions)), f"{staged.location}/rows", self.columns, filled=filled)
+        emptied = {None if value is None else str(value) for value in partitions} - set(written["filled"])
+        plan = {"change_id": change_id, "num_rows": written["rows"], "emptied": list(emptied)}
         files.write_note(self.spark, f"{staged.location}/plan.json", json.dumps(plan))
         files.write_note(self.spark, f"{staged.location}/ready")
         self._apply(staged.location)
@@ -151,6 +150,5 @@ class KeyedTable:
             return
         rows = self.spark.read.schema(self.columns).parquet(f"{staged}/rows")
         self.replace_partitions(rows, plan["num_rows"])
-        if plan["old_folders"]:
-            self._empty(set(plan["old_folders"]) - set(map(self.partitioning.folder, self.partitions_of(rows))))
+        self.empty_partitions(plan["emptied"])
         files.write_note(self.spark, f"{self.location}/_applied/{plan['change_id']}")

@@ -9,7 +9,7 @@ from tradetally.functions.numbers import is_positive_finite
 from tradetally.operators.amounts import with_amounts
 from tradetally.operators.joins import join_lookup
 from tradetally.operators.pricing import RATE_KEY, day_rates, sum_amounts
-from tradetally.operators.selection import among, distinct_values, present
+from tradetally.operators.selection import among, present, values_seen
 from tradetally.operators.volume import REPORT_KEY, TOTALS_KEY, add_up_totals, currency_totals, project_totals
 from tradetally.schemas import CURRENCY_TOTALS, DAILY_VOLUME, DOUBLE, LONG, RATES, TIMESTAMP, schema
 from tradetally.sinks.changes import ChangingTable
@@ -38,9 +38,10 @@ class LiveDailyVolume:
 
     def start(self, events: DataFrame, rates: DataFrame, interval: str | None = None) -> StreamingQuery:
         def apply(changed_totals: DataFrame, batch: int, scratch: Scratch) -> None:
-            changed = scratch.keep(changed_totals)
-            weeks = self.totals.upsert(batch, changed)
-            is_changed = among("date", distinct_values(changed, "date"))
+            extent = F.struct(values_seen(F.col("date")), values_seen(self.totals.partitioning.value()))
+            changed, (days, weeks) = scratch.keep_measured(changed_totals, extent)
+            self.totals.upsert(batch, changed, weeks)
+            is_changed = among("date", days)
             report = project_totals(self.totals.read(weeks).where(is_changed), rates.where(is_changed))
             self.result.rewrite(batch, weeks, lambda stored: stored.where(~is_changed.eqNullSafe(True)).union(report))
 
