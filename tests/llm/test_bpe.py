@@ -32,12 +32,12 @@ def test_odd_and_long_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spa
     texts += ["a" * size for size in (2, 3, 511, 512, 513, 20_001)] + [" " * 3000, "=" * 999, "word " * 250_000]
     texts += ["".join(chance.choices("etaoinshr", k=20_000)), " ".join(map(chr, range(1, 0x860)))]
     rows = [*enumerate(texts), *odd_rows()]
-
-    coded = bpe.decode(bpe.encode(documents(spark, rows).withColumn("ids", F.lit(0)), ranks), ranks)
+    docs = documents(spark, rows).withColumn("ids", F.lit(0))
 
     encode = expected_encoder(ranks)
     expected = [(doc_id, encode(text), (text or "").encode(), "row") for doc_id, text in rows]
-    assert_same_rows(coded.select("doc_id", "ids", "decoded", "row"), expected)
+    for coded in (bpe.decode(bpe.encode(docs, ranks), ranks), bpe.round_trip(docs, ranks)):
+        assert_same_rows(coded.select("doc_id", "ids", "decoded", "row"), expected)
 
 
 def test_the_query_digests_every_document_without_a_shuffle(spark, ranks):
@@ -48,6 +48,7 @@ def test_the_query_digests_every_document_without_a_shuffle(spark, ranks):
     ]
     assert_same_rows(result, expected)
     assert "Exchange" not in plan_of(result)
+    assert plan_of(result).count("code_partition(") == 1
 
 
 def test_unknown_ids_decode_to_null_and_half_a_character_to_its_bytes(spark, ranks):

@@ -76,17 +76,13 @@ def encode(rows: DataFrame, ranks: Ranks, text: str = "text", output: str = "ids
     row is encoded by itself, so repeated rows stay repeated and other columns are left alone. What counts as a letter
     or digit follows the Unicode version of the installed `regex` package.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary has a token for every byte")
+    _require_every_byte(ranks)
     shared = rows.sparkSession.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _connect() as database:
-            cache = WordCache(_Encoder(database, shared.value).encode)
-            for texts in batches:
-                steps = slices_by_size(np.diff(flat_bytes(texts)[1]), _TEXT_BYTES_PER_STEP)
-                yield from (cache.encode(texts[step]) for step in steps)
+            yield from _Encoder(database, shared.value).encode_batches(batches)
 
     return rows.withColumn(output, encode_partition(F.make_valid_utf8(text)))
 
@@ -101,32 +97,56 @@ def decode(rows: DataFrame, ranks: Ranks, ids: str = "ids", output: str = "decod
     @F.arrow_udf("binary")
     def decode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with _connect() as database:
-            tokens = {"token": pa.array(shared.value.values(), pa.uint32()), "digits": map(bytes.hex, shared.value)}
-            database.from_arrow(pa.table(tokens)).create("vocabulary")
-            for batch in batches:
-                steps = slices_by_size(np.diff(flat_bytes(batch)[1]), _ROWS_PER_QUERY * ID_TYPE.itemsize)
-                yield from (_decode(database, batch[step]) for step in steps)
+            yield from map(_Decoder(database, shared.value).decode, batches)
 
     return rows.withColumn(output, decode_partition(ids))
 
 
+def round_trip(rows: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
+    """`decode(encode(rows))`, with one Python worker and one database for each task instead of two."""
+    _require_every_byte(ranks)
+    shared = rows.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def code_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _connect() as database:
+            decoder = _Decoder(database, shared.value)
+            for ids in _Encoder(database, shared.value).encode_batches(batches):
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    coded = code_partition(F.make_valid_utf8(text))
+    return rows.withColumns({"ids": coded["ids"], "decoded": coded["decoded"]})
+
+
+def _require_every_byte(ranks: Ranks) -> None:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("a byte-level vocabulary has a token for every byte")
+
+
 def _connect() -> duckdb.DuckDBPyConnection:
     """An in-memory database on the task's one core. Its queries are small enough never to spill."""
     return duckdb.connect(config={"threads": 1, "temp_directory": ""})
 
 
-def _decode(database: duckdb.DuckDBPyConnection, ids: pa.Array) -> pa.Array:
-    data, offsets = flat_bytes(ids)
-    tokens, counts = data.view(ID_TYPE), np.diff(offsets) // ID_TYPE.itemsize
-    texts = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
-    id_rows = pa.table({"text": texts, "position": np.arange(len(tokens), dtype=np.int32), "token": tokens})
-    parts = [[] for _ in counts]
-    for first in range(0, len(tokens), _ROWS_PER_QUERY):
-        database.register("id_rows", id_rows.slice(first, _ROWS_PER_QUERY))
-        for text, content, num_known in database.execute(CONCATENATE_TOKENS).fetchall():
-            parts[text].append(content)
-            counts[text] -= num_known
-    return pa.array([None if unknown else b"".join(part) for part, unknown in zip(parts, counts)], pa.binary())
+class _Decoder:
+    def __init__(self, database: duckdb.DuckDBPyConnection, ranks: Ranks):
+        self._database = database
+        tokens = {"token": pa.array(ranks.values(), pa.uint32()), "digits": map(bytes.hex, ranks)}
+        database.from_arrow(pa.table(tokens)).create("vocabulary")
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(ids)
+        tokens, ends = data.view(ID_TYPE), offsets[1:] // ID_TYPE.itemsize
+        unknown, parts = np.diff(ends, prepend=0), [[] for _ in ends]
+        for first in range(0, len(tokens), _ROWS_PER_QUERY):
+            some = tokens[first : first + _ROWS_PER_QUERY]
+            counts = np.diff(np.clip(ends - first, 0, len(some)), prepend=0)
+            texts, positions = np.repeat(np.arange(len(ids), dtype="i4"), counts), np.arange(len(some), dtype="i4")
+            self._database.register("id_rows", pa.table({"text": texts, "position": positions, "token": some}))
+            for text, content, num_known in self._database.execute(CONCATENATE_TOKENS).fetchall():
+                parts[text].append(content)
+                unknown[text] -= num_known
+        return pa.array([None if count else b"".join(part) for part, count in zip(parts, unknown)], pa.binary())
 
 
 class _Encoder:
@@ -143,7 +163,13 @@ class _Encoder:
         pairs, merged = np.array(merges, np.int64).reshape(-1, 2).T
         database.from_arrow(pa.table({"pair": pairs, "rank": merged})).create("merges")
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cache = WordCache(self._encode)
+        for texts in batches:
+            steps = slices_by_size(np.diff(flat_bytes(texts)[1]), _TEXT_BYTES_PER_STEP)
+            yield from (cache.encode(texts[step]) for step in steps)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         matches = [self._split(text) for text in texts.to_pylist()]
         words = pa.array(itertools.chain.from_iterable(matches), pa.string()).dictionary_encode()
         steps = slices_by_size(np.diff(flat_bytes(words.dictionary)[1]), _ROWS_PER_QUERY)

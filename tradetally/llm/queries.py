@@ -22,8 +22,7 @@ MIN_CUT_TOKENS = 32
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of its ids and of what they decode to."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    coded = bpe.decode(bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), ranks), ranks)
-    return coded.select(
+    return bpe.round_trip(read_documents(spark, data_dir).select("doc_id", "text"), ranks).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
