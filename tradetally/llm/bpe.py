@@ -73,8 +73,9 @@ def encode(rows: DataFrame, ranks: Ranks, text: str = "text", output: str = "ids
     """Add the ids of each whole text as little-endian unsigned 32-bit integers, replacing any column `output`.
 
     No token is special. Null and empty texts have no ids, and bytes that are not UTF-8 are read as U+FFFD. Each
-    row is encoded by itself, so repeated rows stay repeated and other columns are left alone. What counts as a letter
-    or digit follows the Unicode version of the installed `regex` package.
+    row is encoded by itself, however long, so repeated rows stay repeated, other columns are left alone and no rows
+    give no rows. Of pairs with equal rank the leftmost merges first. What counts as a letter or digit follows the
+    Unicode version of the installed `regex` package.
     """
     _require_every_byte(ranks)
     shared = rows.sparkSession.sparkContext.broadcast(ranks)

@@ -53,7 +53,7 @@ def remove_repeated_lines(
 
     Null and empty texts stay as they are. A null doc_id comes first, texts with the same doc_id are ordered by their
     hash, and rows equal in both are one document that gets one result. Other columns pass through, except that one
-    named `counter` is replaced. No rows give no rows.
+    named `counter` is replaced. Texts of any length are read whole, and no rows give no rows.
     """
     rows, text = keyed(docs), F.col("row.text")
     with Scratch(docs.sparkSession) as scratch:

@@ -72,8 +72,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """For each row: its KEY, `n_shingles`, the least doc_id of its group as `component_id`, and `kept`.
 
     `kept` marks the group's first document by KEY. A text that is null or has no words is a group by itself. Null ids
-    come last. Repeated rows are copies of each other and get the same result. Other columns are ignored, and no rows
-    give no rows.
+    come last. Repeated rows are copies of each other and get the same result. Texts of any length are shingled
+    whole, other columns are ignored, and no rows give no rows.
     """
     rows = keyed(docs.select("doc_id", "text")).select(*KEY, "row.text")
     columns = rows.select(*KEY).schema.add("n_shingles", "long").add("digest", "binary").add("buckets", _BUCKET_LIST)

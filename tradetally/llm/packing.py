@@ -54,7 +54,7 @@ def pack_examples(
     An example is cut only if it exceeds a limit by itself or, when `min_cut` is given, to fill a gap of at least that
     many tokens into which nothing fits whole. Null texts and prompts are empty, spellings of special tokens are
     ordinary text, and ties go to the smaller doc_id. Every row is packed, also with a null or repeated doc_id.
-    Other columns are ignored.
+    No id of a long text is dropped, other columns are ignored, and no rows give no rows.
     """
     if min(limits) < 1:
         raise ValueError("every limit must allow at least 1")

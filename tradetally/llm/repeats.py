@@ -42,7 +42,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_anchor_bytes: int
     A byte is removed if it lies in a string of `min_bytes` that also starts anywhere else, in the same document too
     and overlapping too. Every occurrence goes, the first included. `kept` is binary since a span may end inside a
     character. Null texts are empty. Each row is a document whatever its doc_id, so repeated rows remove each other.
-    Other columns are ignored. `max_anchor_bytes` bounds one index and has no effect on the result.
+    Texts of any length are searched whole, other columns are ignored, and no rows give no rows. `max_anchor_bytes`
+    bounds one index and has no effect on the result.
     """
     if not 0 < 4 * min_bytes <= max_anchor_bytes <= MAX_SYMBOLS:
         raise ValueError(f"need 0 < 4 * min_bytes <= max_anchor_bytes <= {MAX_SYMBOLS}")

@@ -29,6 +29,7 @@ def fit_classifier(
 ) -> TextCnn:
     """Train on whole labelled texts, chosen by hash up to both bounds for each label.
 
+    A text above an eighth of the bound on bytes is not trained on, so that a few long ones cannot fill the sample.
     Without examples of both labels, every text scores the smoothed share of toxic labels: a half if there are none.
     """
     rows = keyed(docs.select("doc_id", "text"))
@@ -79,8 +80,9 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
 def classify(docs: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
     """For each row: its KEY, `lang`, `score`, its language's `threshold`, and whether it is `rejected`.
 
-    A language without labels has the default threshold. Rows with a null or repeated doc_id are scored like any
-    other, columns besides doc_id, text and lang are ignored, and no rows give no rows.
+    A score equal to the threshold is rejected, and a language without labels has the default one. Texts of any length
+    are scored whole, null ones as empty. Rows with a null or repeated doc_id are scored like any other, columns
+    besides doc_id, text and lang are ignored, and no rows give no rows.
     """
     scores = materialize(score_documents(docs, model or fit_classifier(docs, labels)))
     judged = join_lookup(scores, materialize(calibrate_thresholds(scores, labels)), ["lang"])
