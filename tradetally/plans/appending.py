@@ -166,6 +166,6 @@ class GrowingWarehouse(Warehouse):
         self.rates.empty_partitions(self.rates.partitions_of(deliveries.where(F.col("num_records") == 0)))
 
     def _days_of_replaced_rates(self, batches: range) -> Values:
-        notes = (name for batch in batches for name in files.matching(self.spark, self.location, f"_replaced/{batch}/*"))
-        texts = (files.read_note(self.spark, f"{self.location}/{name}") for name in notes)
-        return [day for text in texts for day in json.loads(text or "[]")]
+        folders = (f"{self.location}/_replaced/{batch}" for batch in batches)
+        notes = (f"{folder}/{name}" for folder in folders for name in files.children(self.spark, folder))
+        return [day for note in notes for day in json.loads(files.read_note(self.spark, note) or "[]")]

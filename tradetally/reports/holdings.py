@@ -73,10 +73,11 @@ def _units_and_value(changes: DataFrame) -> DataFrame:
     """
     item_weeks, since, until = _weeks_of("item"), F.col("week_start"), F.col("until")
     units, price = F.sum("gained").over(item_weeks), F.max("last_sale").over(item_weeks)["usd_value"]
+    value = F.when(units > 0, units * price)
     spells = (
         changes.groupBy(*_WEEK, "item")
         .agg(F.sum("gained").alias("gained"), F.max("last_sale").alias("last_sale"))
-        .withColumns({"units": units, "value": F.when(units > 0, units * price), "until": F.lead(since).over(item_weeks)})
+        .withColumns({"units": units, "value": value, "until": F.lead(since).over(item_weeks)})
         .groupBy(*_WEEK, "until")
         .agg(F.sum("units").alias("units"), F.sum("value").alias("value"))
     )

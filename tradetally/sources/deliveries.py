@@ -73,7 +73,7 @@ class FileFormat:
 
 @dataclass(frozen=True)
 class CheckedFiles:
-    """The accepted deliveries' typed rows with their `file_name` and `landed_at`, and what is known of each delivery."""
+    """The accepted deliveries' typed rows with their `file_name` and `landed_at`, and every delivery's verdict."""
 
     named_rows: DataFrame
     deliveries: DataFrame
