@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tradetally.llm.memory import then_release_memory
 from tradetally.llm.text_buffers import binary_array, flat_bytes, offsets_of, slices_by_size
 from tradetally.llm.word_cache import ID_TYPE, WordCache
 
@@ -78,7 +79,8 @@ def pack_examples(
     prompts = F.make_valid_utf8(prompt) if prompt else F.lit("")
     columns = [F.col("doc_id").cast("long"), prompts.alias("prompt"), F.make_valid_utf8("text").alias("text")]
     # In a fixed order, a task that is run again packs its rows the same way.
-    return examples.select(*columns).sortWithinPartitions("doc_id", "text", "prompt").mapInArrow(pack_partition, PIECES)
+    ordered = examples.select(*columns).sortWithinPartitions("doc_id", "text", "prompt")
+    return ordered.mapInArrow(lambda batches: then_release_memory(pack_partition(batches)), PIECES)
 
 
 def place_pieces(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.llm.documents import KEY, keyed
+from tradetally.llm.memory import release_memory, then_release_memory
 from tradetally.llm.text_cnn import TextCnn
 from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.sinks.scratch import Scratch, materialize
@@ -32,6 +33,15 @@ def fit_classifier(
     A text above an eighth of the bound on bytes is not trained on, so that a few long ones cannot fill the sample.
     Without examples of both labels, every text scores the smoothed share of toxic labels: a half if there are none.
     """
+    model = TextCnn.fit(*_training_sample(docs, labels, max_rows_per_label, max_bytes_per_label))
+    release_memory()
+    return model
+
+
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, max_rows_per_label: int, max_bytes_per_label: int
+) -> tuple[pa.Array, np.ndarray, float]:
+    """The chosen texts, their labels, and the smoothed share of toxic documents among all that are labelled."""
     rows = keyed(docs.select("doc_id", "text"))
     text = F.coalesce(F.make_valid_utf8("row.text"), F.lit(""))
     with Scratch(docs.sparkSession) as scratch:
@@ -46,7 +56,7 @@ def fit_classifier(
         chosen = clean.union(toxic).withColumn("size", bytes_so_far).where(F.col("size") <= max_bytes_per_label)
         sample = rows.join(F.broadcast(chosen), KEY).select("text_hash", "toxic", text.alias("text")).distinct()
         sample = sample.toArrow().sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
-    return TextCnn.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int8), prior)
+    return sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.int8), prior
 
 
 def score_documents(docs: DataFrame, model: TextCnn) -> DataFrame:
@@ -55,7 +65,7 @@ def score_documents(docs: DataFrame, model: TextCnn) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(TextCnn(**parameters.value).scores(texts)) for texts in batches)
+        return then_release_memory(pa.array(TextCnn(**parameters.value).scores(texts)) for texts in batches)
 
     rows = keyed(docs.select("doc_id", "text", "lang"))
     return rows.select(*KEY, "row.lang", score(F.make_valid_utf8("row.text")).alias("score"))
