@@ -148,16 +148,16 @@ class GrowingWarehouse(Warehouse):
             rates = check_files(scratch, landing, RATE_FILES, rate_files, fail_fast=self.fail_fast)
             if reloaded:
                 self._prepare_to_replace(rates.deliveries.where(is_reloaded & F.col("accepted")), batch)
-            self._store(batch, events.named_rows, rates.named_rows)
+            self._store(batch, events.named_rows, rates.named_rows, rates.num_good_lines)
             self.ledger.append(events.deliveries.union(rates.deliveries).withColumn("outcome", outcome), batch)
         log.info("loaded batch %d into %s", batch, self.location)
 
-    def _store(self, batch: int, events: DataFrame, rates: DataFrame) -> None:
+    def _store(self, batch: int, events: DataFrame, rates: DataFrame, max_rates: int | None = None) -> None:
         amounts = with_amounts(self.events.append(events, batch))
         totals = currency_totals(stop_at_bad_amounts(amounts) if self.fail_fast else amounts)
         # In files sorted by date, later runs can skip the days that they do not need.
         self.totals.append(totals.sortWithinPartitions("date"), batch)
-        self.rates.replace_partitions(rates.withColumn("batch", F.lit(batch).cast(LONG)))
+        self.rates.replace_partitions(rates.withColumn("batch", F.lit(batch).cast(LONG)), max_rates)
 
     def _prepare_to_replace(self, deliveries: DataFrame, batch: int) -> None:
         """Note the days that the outgoing rates price before those are gone, and empty the slots that get no rows."""

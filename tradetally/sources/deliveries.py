@@ -77,6 +77,7 @@ class CheckedFiles:
 
     named_rows: DataFrame
     deliveries: DataFrame
+    num_good_lines: int
 
     @property
     def rows(self) -> DataFrame:
@@ -143,15 +144,16 @@ def check_files(
 
     # A header is nearly always a bad line and drops out by itself, so few files need looking up.
     is_special = F.col("refused") | F.col("good_header").isNotNull()
-    parts, (num_special, num_bad) = scratch.keep_measured(
-        _summarise_parts(lines, hidden, file_format), F.struct(F.count_if(is_special), F.sum("num_bad"))
-    )
+    counts = F.struct(F.count_if(is_special), F.sum("num_good"), F.sum("num_bad"))
+    parts, counts = scratch.keep_measured(_summarise_parts(lines, hidden, file_format), counts)
+    num_special, num_good, num_bad = counts
     special = broadcast_if_small(parts.where(is_special).select("path", "refused", "good_header"), num_special)
     dropped = F.col("refused") | (F.col("position") == F.col("good_header"))
     rows = join_lookup(lines.where("is_good"), special, ["path"]).where(~F.coalesce(dropped, F.lit(False)))
 
     file_name = file_format.delivery_name(F.col("path")).alias("file_name")
-    checked = CheckedFiles(rows.select(*file_format.columns.names, file_name, "landed_at"), _deliveries(parts))
+    named_rows = rows.select(*file_format.columns.names, file_name, "landed_at")
+    checked = CheckedFiles(named_rows, _deliveries(parts), num_good or 0)
     if num_bad and fail_fast:
         first = checked.refused.orderBy("file_name").first()
         raise BadDeliveryError(f"{first.file_name} has a bad line ({first.reason}): {first.bad_line}")
