@@ -2,6 +2,7 @@ import collections
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -91,3 +92,10 @@ def test_the_query_pads_little_and_shuffles_nothing(spark):
         assert sum(piece.length for piece in by_document[doc_id]) == by_document[doc_id][0].doc_tokens == len(ids)
         assert all(p.ids_crc32 == zlib.crc32(ids[p.start : p.start + p.length]) for p in by_document[doc_id])
     assert "Exchange" not in plan_of(result)
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    docs = documents(spark, [(n, "word " * 20_000) for n in range(100)]).coalesce(1)
+    pack_examples(docs, tokenizer_file(BYTE_LEVEL), 1)
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long")
+    assert max(row.size for row in sizes.collect()) < 4 << 20

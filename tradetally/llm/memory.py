@@ -1,4 +1,4 @@
-"""Handing freed memory back to the system.
+"""Keeping the memory outside the JVM's heap small.
 
 The submitting process and Spark's Python workers outlive a step. Their allocators keep what the step freed, and that
 counts against the limit of their container while later steps need it for the JVM.
@@ -10,9 +10,21 @@ from collections.abc import Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 Batch = TypeVar("Batch")
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session names a size of its own.
+
+    A task holds several copies of a batch, in the JVM and in Python, and Spark's default lets one reach 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def release_memory() -> None:
     pa.default_memory_pool().release_unused()

@@ -29,6 +29,7 @@ from pyspark.sql.types import ArrayType, LongType
 from tradetally.llm import hyperminhash
 from tradetally.llm.documents import KEY, keyed
 from tradetally.llm.hyperminhash import BUCKETS, JaccardEstimator, ShingleSets
+from tradetally.llm.memory import prefer_small_batches
 from tradetally.llm.text_buffers import small_batches
 from tradetally.operators.components import connected_components
 from tradetally.operators.joins import broadcast_if_small, join_lookup
@@ -75,6 +76,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     come last. Repeated rows are copies of each other and get the same result. Texts of any length are shingled
     whole, other columns are ignored, and no rows give no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     rows = keyed(docs.select("doc_id", "text")).select(*KEY, "row.text")
     columns = rows.select(*KEY).schema.add("n_shingles", "long").add("digest", "binary").add("buckets", _BUCKET_LIST)
     place, earliest = F.struct(F.isnull("doc_id").alias("is_last"), *KEY), F.min("first").alias("first")

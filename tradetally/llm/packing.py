@@ -3,7 +3,7 @@
 A sequence is limited in tokens, in segments and in tokens that bear loss, all at once. One sequence is filled at a
 time with the fitting piece whose demands have the largest weighted dot product with the room that is left
 (Panigrahy, Talwar, Uyeda and Wieder, 2011), so a sequence that is short of loss room draws prompt-heavy examples.
-Each task packs its own rows, a pool of a few thousand at a time, which leaves one part-filled sequence per pool.
+Each task packs its own rows, a pool of some megabytes at a time, which leaves one part-filled sequence per pool.
 """
 
 import functools
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradetally.llm.memory import then_release_memory
+from tradetally.llm.memory import prefer_small_batches, release_memory, then_release_memory
 from tradetally.llm.text_buffers import binary_array, flat_bytes, offsets_of, slices_by_size
 from tradetally.llm.word_cache import ID_TYPE, WordCache
 
@@ -59,6 +59,7 @@ def pack_examples(
     """
     if min(limits) < 1:
         raise ValueError("every limit must allow at least 1")
+    prefer_small_batches(examples.sparkSession)
     definition = examples.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     end = np.array([end_id], ID_TYPE).tobytes()
 
@@ -66,6 +67,7 @@ def pack_examples(
         encode, next_sequence = None, TaskContext.get().partitionId() << _SEQUENCE_BITS
         for batch in batches:
             encode = encode or _encoder(definition.value)
+            release_memory()
             sizes = sum(np.diff(flat_bytes(batch[column])[1]) for column in ("prompt", "text"))
             for pool in (batch[rows] for rows in slices_by_size(sizes, _POOL_TEXT_BYTES)):
                 both = encode(pa.concat_arrays([pool["prompt"], pool["text"]]))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.llm.documents import KEY, keyed
-from tradetally.llm.memory import release_memory, then_release_memory
+from tradetally.llm.memory import prefer_small_batches, release_memory, then_release_memory
 from tradetally.llm.text_cnn import TextCnn
 from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.sinks.scratch import Scratch, materialize
@@ -61,6 +61,7 @@ def _training_sample(
 
 def score_documents(docs: DataFrame, model: TextCnn) -> DataFrame:
     """The KEY, `lang` and a `score` from 0 to 1 for each row. A null text scores as an empty one."""
+    prefer_small_batches(docs.sparkSession)
     parameters = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")
