@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import regex
 
-from tests.llm.corpus import documents, odd_rows, stored_rows
+from tests.llm.corpus import documents, odd_rows, stored_rows, words
 from tests.support import assert_same_rows, frame, plan_of, tuples
 from tradetally.llm.imatch import build_lexicon, fingerprints, likeness
 from tradetally.operators import joins
@@ -35,6 +35,13 @@ def likenesses(spark, first, others):
     return [value for (value,) in tuples(pairs.select(likeness("a", "b")))]
 
 
+def near_copies(original, count):
+    """Made-up copies, each with two words replaced by ones of its own."""
+    for number in range(count):
+        changed = random.Random(number).sample(range(len(original)), 2)
+        yield " ".join(f"edit{number}at{place}" if place in changed else word for place, word in enumerate(original))
+
+
 def test_the_lexicon_is_the_band_of_inverse_document_frequency(spark, lexicon, banded_terms):
     expected = frame(spark, "word string", [(term,) for term in banded_terms]).selectExpr("xxhash64(word)")
     assert_same_rows(lexicon.terms.select("term"), expected)
@@ -64,6 +71,34 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon, banded_terms):
     assert 1 == same > slightly > much > unrelated == 0
 
 
+@pytest.mark.parametrize("share", [0.1, 1 / 3, 0.5, 0.9])
+def test_near_copies_stay_alike_however_large_their_group(spark, share):
+    copies = list(near_copies(words(random.Random(2), 300), round(len(ROWS) * share / (1 - share))))
+    lexicon = build_lexicon(documents(spark, [*ROWS, *enumerate(copies, 9000)]))
+
+    first, *others = fingerprints_of(spark, lexicon, [*copies[:11], *(text for _, text in ROWS[:10])])
+
+    found = likenesses(spark, first, others)
+    assert min(found[:10]) > 0.8 and max(found[10:]) < 0.2
+
+
+def test_half_a_text_is_recognised_when_its_copies_hold_a_third_of_the_rows(spark):
+    original = words(random.Random(2), 300)
+    copies = list(near_copies(original, len(ROWS) // 2))
+    lexicon = build_lexicon(documents(spark, [*ROWS, *enumerate(copies, 9000)]))
+    foreign = " ".join(text for _, text in ROWS).split()[:150]
+
+    whole, spliced = fingerprints_of(spark, lexicon, [copies[0], " ".join(original[:150] + foreign)])
+
+    assert 0.1 < likenesses(spark, whole, [spliced])[0] < 0.8
+
+
+def test_a_few_common_terms_do_not_make_short_texts_alike(spark):
+    lexicon = build_lexicon(documents(spark, enumerate(["it is in the"] * 10)))
+    first, second = fingerprints_of(spark, lexicon, ["it is in the box", "it is in the news"])
+    assert likenesses(spark, first, [second]) == [0]
+
+
 def test_a_repeated_row_has_the_fingerprint_of_a_single_one(spark, lexicon, banded_terms):
     text = " ".join(banded_terms[:40])
     found = dict(tuples(fingerprints(documents(spark, [(1, text), (2, text), (2, text)]), lexicon)))

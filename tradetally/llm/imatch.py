@@ -4,6 +4,9 @@ The lexicon holds the terms that are neither common nor rare. A text's signature
 lexicon terms (Chowdhury et al., 2002). One changed term changes that hash, so more are taken over random subsets of
 the lexicon (Kolcz, Chowdhury and Alspector, 2004). The subsets come in *families*, in which each is a random half of
 the one before. Large subsets survive only small edits, while small ones survive large edits of long texts.
+
+A large group of copies makes its own terms common. So the lexicon reaches beyond a third of all documents, and the
+terms that are commoner still form a secondary lexicon, for texts that hold little else.
 """
 
 from collections.abc import Sequence
@@ -23,23 +26,30 @@ _SUBSET_HASH_BITS = 24
 
 @dataclass(frozen=True)
 class Lexicon:
-    """`terms` has each term's 64-bit hash as `term`, and the 32-bit `code` by which it is sorted and sampled."""
+    """`terms` has each term's 64-bit hash as `term`, and the 32-bit `code` by which it is sorted and sampled.
+
+    `common` is the secondary lexicon, with the same columns, and `size` counts the rows of both.
+    """
 
     terms: DataFrame
+    common: DataFrame
     size: int
 
 
-def build_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 7.0) -> Lexicon:
+def build_lexicon(docs: DataFrame, min_idf: float = 1.0, max_idf: float = 7.0) -> Lexicon:
     """The terms whose ln(documents / documents with the term) lies in the band, counted over all rows of `docs`.
 
-    The default band is about 5% to 0.1% of documents. Terms are lower-cased runs of letters, marks and digits.
+    The default band is about 37% to 0.1% of documents: room for a group of copies in a third of the rows, and for 5%
+    of the others. Commoner terms form the secondary lexicon. Terms are lower-cased runs of letters, marks and digits.
     Repeated rows count each time, null texts count as documents without terms, and no rows give an empty lexicon.
     """
     idf = F.log(F.lit(docs.count()) / F.col("count"))
     occurrences = docs.select(F.explode(_distinct_terms(F.col("text"))).alias("word"))
-    banded = occurrences.groupBy(F.xxhash64("word").alias("term")).count().where(idf.between(min_idf, max_idf))
-    coded = banded.select("term", F.shiftright("term", 64 - _CODE_BITS).cast("int").alias("code"))
-    return Lexicon(*Scratch.until_exit(docs.sparkSession).keep_counted(coded))
+    counted = occurrences.groupBy(F.xxhash64("word").alias("term")).count().where(idf <= max_idf)
+    code = F.shiftright("term", 64 - _CODE_BITS).cast("int")
+    coded = counted.select("term", code.alias("code"), (idf < min_idf).alias("is_common"))
+    coded, size = Scratch.until_exit(docs.sparkSession).keep_counted(coded)
+    return Lexicon(coded.where("NOT is_common").drop("is_common"), coded.where("is_common").drop("is_common"), size)
 
 
 def fingerprints(
@@ -49,6 +59,7 @@ def fingerprints(
     families: int = 12,
     halvings: int = 14,
     min_terms: int = 3,
+    common_ratio: float = 4.0,
 ) -> DataFrame:
     """The `keys` and a `fingerprint` for each distinct pair of keys and text. Other columns are ignored.
 
@@ -56,17 +67,24 @@ def fingerprints(
     text has a term. With fewer than `min_terms` lexicon terms the signature is the hash of the whole text, so that
     unrelated short texts do not share it. Texts of any length are read whole, null texts are empty, and null keys are
     values like any other. Repeated rows give one row, with the fingerprint of a single one. No rows give no rows.
+
+    A text's common terms count as lexicon terms if they are at least `common_ratio` times as many as its terms in the
+    band, and as `min_terms`. So near copies stay alike even where they are most of the corpus.
     """
     text, group = F.coalesce("text", F.lit("")), [*(f"key_{number}" for number in range(len(keys))), "text_hash"]
     texts = docs.select(*keys, F.xxhash64(text), text).toDF(*group, "text")
     words = texts.select(*group, F.posexplode_outer(_distinct_terms(F.col("text"))).alias("place", "word"))
+    both = lexicon.terms.unionByName(lexicon.common.withColumnRenamed("code", "common"), allowMissingColumns=True)
+    mostly_common = F.size("common") >= common_ratio * F.greatest(F.size("banded"), F.lit(min_terms))
     coded = (
         words.withColumn("term", F.xxhash64("word"))
-        .join(broadcast_if_small(lexicon.terms, lexicon.size), "term", "left")
+        .join(broadcast_if_small(both, lexicon.size), "term", "left")
         # A text's first row always stays, so that one without lexicon terms still forms a group.
-        .where(F.col("code").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
+        .where(F.coalesce("code", "common").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
         .groupBy(*group)
-        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
+        .agg(F.collect_set("code").alias("banded"), F.collect_set("common").alias("common"))
+        .withColumn("codes", F.when(mostly_common, F.array_union("banded", "common")).otherwise(F.col("banded")))
+        .withColumn("codes", F.sort_array("codes"))
     )
 
     signature = F.when(F.size("codes") >= min_terms, F.xxhash64("codes")).otherwise(F.col("text_hash"))
