@@ -1,3 +1,4 @@
+import collections
 import random
 
 import pytest
@@ -10,6 +11,8 @@ from tradetally.llm.queries import deduplicated_lines
 
 def brute_force(rows, least=RunLength()):
     first_ends = {}
+    counts = collections.Counter(line for _, text in set(rows) for line in text.split("\n"))
+    frequent = {(line,) for line, count in counts.items() if least.occurrences and count >= least.occurrences}
     for doc_id, text in sorted(rows):
         lines, gone = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
@@ -17,7 +20,8 @@ def brute_force(rows, least=RunLength()):
             for run in zip(*(filled[skip:] for skip in range(size))):
                 content = tuple(lines[number] for number in run)
                 first_end = first_ends.setdefault(content, (doc_id, run[-1]))
-                if (doc_id, run[0]) > first_end and (size == least.lines or len("".join(content)) >= least.characters):
+                is_long = size == least.lines or len("".join(content)) >= least.characters
+                if (doc_id, run[0]) > first_end and (is_long or content in frequent):
                     gone.update(range(run[0], run[-1] + 1))
         yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in gone), len(gone)
 
@@ -48,6 +52,16 @@ def test_a_long_paragraph_is_a_run_by_itself_and_takes_its_matching_neighbours_a
     assert_same_rows(deduplicated(spark, rows), expected)
 
 
+def test_a_frequent_short_line_stays_only_where_it_first_occurs(spark):
+    rows = [(number, f"top {number}\nShare\n\nend {number}") for number in range(10)]
+    expected = [(*rows[0], 0), *((number, f"top {number}\n\nend {number}", 1) for number in range(1, 10))]
+    rarer = [(number, f"Yes.\nend {number}") for number in [*range(10, 19), 18]]
+
+    found = remove_repeated_lines(documents(spark, rows + rarer)).select("doc_id", "text", "n_lines_removed")
+
+    assert_same_rows(found, [*expected, *((*row, 0) for row in rarer)])
+
+
 def test_a_very_long_text(spark):
     rows = [(1, "\n".join(str(number % 7 if number % 50 < 9 else number) for number in range(50_000)))]
     assert_same_rows(deduplicated(spark, rows), brute_force(rows))
@@ -62,4 +76,5 @@ def test_odd_rows_and_other_columns_pass_through(spark):
 
 
 def test_the_query(spark):
-    assert_same_rows(deduplicated_lines(spark, data_folder("sf0.01")), brute_force(stored_rows("sf0.01")))
+    expected = brute_force(stored_rows("sf0.01"), RunLength(occurrences=10))
+    assert_same_rows(deduplicated_lines(spark, data_folder("sf0.01")), expected)

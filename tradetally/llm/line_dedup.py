@@ -3,7 +3,8 @@
 A *window* is a run of lines that is long enough to count as a repeat. The least line hash of every window is a
 fingerprint, so two copies of such a run are certain to share one (Schleimer, Wilkerson and Aiken, 2003). Positions with
 a shared fingerprint are extended both ways to full runs, and each run is compared only with its earliest occurrence,
-so a footer on a third of all pages makes no pairs.
+so a footer on a third of all pages makes no pairs. Boilerplate may be too short for a window, so all lines are also
+counted, and a frequent one is a run by itself.
 """
 
 from dataclasses import dataclass
@@ -19,10 +20,14 @@ from tradetally.sinks.scratch import Scratch
 
 @dataclass(frozen=True)
 class RunLength:
-    """A run counts as a repeat from this many `lines` on, or with fewer lines if they hold this many `characters`."""
+    """A run counts as a repeat from this many `lines` on, or with fewer lines if they hold this many `characters`.
+
+    If `occurrences` is given, a single line of any length counts too once the corpus holds it that many times.
+    """
 
     lines: int = 3
     characters: int = 200
+    occurrences: int | None = None
 
     def __post_init__(self) -> None:
         if self.lines < 1:
@@ -43,7 +48,7 @@ class RunLength:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, least: RunLength = RunLength(), counter: str = "n_lines_removed"
+    docs: DataFrame, least: RunLength = RunLength(occurrences=10), counter: str = "n_lines_removed"
 ) -> DataFrame:
     """Every row of `docs`, its `text` without repeated runs, and the number of deleted lines as column `counter`.
 
@@ -58,7 +63,9 @@ def remove_repeated_lines(
     rows, text = keyed(docs), F.col("row.text")
     with Scratch(docs.sparkSession) as scratch:
         fingerprints = scratch.keep(rows.select(*KEY, F.inline(_winnow(text, least))))
-        runs = scratch.keep(_extend(_shared(fingerprints), least))
+        runs = scratch.keep(_extend(_shared(fingerprints, 2), least))
+        if least.occurrences is not None:
+            runs = runs.unionByName(_frequent_lines(rows, least.occurrences, scratch))
         marked = with_marked_spans(rows, _later(runs), KEY)
 
     spans = F.col("spans")
@@ -67,13 +74,19 @@ def remove_repeated_lines(
     return marked.select(result.alias("row")).select("row.*")
 
 
-def _winnow(text: Column, least: RunLength) -> Column:
-    """Each window minimum once: its `fingerprint`, and the lines `around` it that a window through it can reach."""
+def _filled_lines(text: Column) -> Column:
+    """The `hash`, `number` and `length` of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
         described = F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), F.length(line).alias("length"))
         return F.when(line.rlike(r"\S"), described)
 
+    return F.array_compact(F.transform(F.split(text, "\n"), hashed))
+
+
+def _winnow(text: Column, least: RunLength) -> Column:
+    """Each window minimum once: its `fingerprint`, and the lines `around` it that a window through it can reach."""
+
     def select(lines: Column) -> Column:
         def describe(place: Column) -> Column:
             first = F.greatest(place - least.lines + 1, F.lit(0))
@@ -84,11 +97,11 @@ def _winnow(text: Column, least: RunLength) -> Column:
         minima = F.transform(let(placed, least.windows), lambda window: F.array_min(window)["place"])
         return F.transform(F.array_distinct(minima), describe)
 
-    return let(F.array_compact(F.transform(F.split(text, "\n"), hashed)), select)
+    return let(_filled_lines(text), select)
 
 
-def _shared(fingerprints: DataFrame) -> DataFrame:
-    repeated = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+def _shared(fingerprints: DataFrame, times: int) -> DataFrame:
+    repeated = fingerprints.groupBy("fingerprint").count().where(F.col("count") >= times).drop("count")
     return join_lookup(fingerprints, repeated, ["fingerprint"], "left_semi")
 
 
@@ -107,6 +120,14 @@ def _extend(fingerprints: DataFrame, least: RunLength) -> DataFrame:
     )
 
 
+def _frequent_lines(rows: DataFrame, occurrences: int, scratch: Scratch) -> DataFrame:
+    """A run of one line wherever a line stands that has so many `occurrences`. Equal rows count once."""
+    lines = rows.select(*KEY, F.inline(_filled_lines(F.col("row.text"))))
+    lines = scratch.keep(lines.select(*KEY, "hash", "number").toDF(*KEY, "fingerprint", "start").distinct())
+    frequent = scratch.keep(_shared(lines, occurrences))
+    return frequent.withColumns({"run": F.xxhash64(F.array("fingerprint")), "end": F.col("start") + 1})
+
+
 def _later(runs: DataFrame) -> DataFrame:
     def place(line: str) -> Column:
         return F.struct(*KEY, F.col(line).alias("line"))

@@ -31,7 +31,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of at least three lines or 200 characters that occurred earlier."""
+    """Each document's text without repeats: runs of three lines or 200 characters, and lines found ten times."""
     return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
