@@ -230,6 +230,23 @@ def test_a_sixth_project_makes_suggestions_too(spark):
     assert found.where("user_id = 'ann' AND rank = 1").first().project_id == 7
 
 
+def test_a_user_who_trades_evenly_in_sixty_projects_is_learned_from(spark):
+    histories = {"ann": [1], "wide": range(1, 61)} | {f"fan{n}": [100 + n % 8] for n in range(40)}
+    rows = [event("2024-03-01", user_id=user, project_id=project) for user in histories for project in histories[user]]
+    found = recommendations.recommend_projects(frame(spark, LANDED_EVENTS, rows), CUTOFF)
+    assert [row.project_id for row in found.where("user_id = 'ann'").orderBy("rank").collect()] == [2, 3, 4, 5, 6]
+
+
+def test_a_project_far_down_in_several_tastes_wins_by_their_sum(spark):
+    histories = {"ann": [1, 2, 3]} | {f"peer{n}": [n, *range(100 * n, 100 * n + 30), 999] for n in (1, 2, 3)}
+    histories["other"] = range(500, 510)
+    histories["another"] = range(510, 520)
+    rows = [event("2024-03-01", user_id=user, project_id=project) for user in histories for project in histories[user]]
+    found = recommendations.recommend_projects(frame(spark, LANDED_EVENTS, rows), CUTOFF)
+    first, second = found.where("user_id = 'ann'").orderBy("rank").take(2)
+    assert first.project_id == 999 and first.score == pytest.approx(3 * second.score)
+
+
 def test_recommendations_run_short_only_when_no_project_is_left(spark):
     histories = {"all": range(40), "most": range(38), "loner": [40]}
     rows = [event("2024-03-01", user_id=user, project_id=project) for user in histories for project in histories[user]]

@@ -1,12 +1,13 @@
 """Projects that a user has not traded in but is likely to."""
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_midnight
-from tradetally.operators.joins import join_lookup
+from tradetally.operators.joins import join_every_match, join_lookup
 from tradetally.operators.numbering import numbered
 from tradetally.operators.order_statistics import top_rows
 from tradetally.operators.selection import present
@@ -14,46 +15,72 @@ from tradetally.sinks.scratch import Scratch
 
 # How much the taste of the whole market counts beside those of a user's own projects, which add up to 1.
 _MARKET_WEIGHT = 0.001
+# Each pass looks this many times further down the tastes. It changes the work, not the result.
+_DEEPENING = 4
 
 
-def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5, min_share: float = 0.02) -> DataFrame:
+def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5) -> DataFrame:
     """For each user, the `count` best projects that they had not traded in before `cutoff`.
 
-    Each project has a *taste*: the projects that its users endorse, by giving them at least `min_share` of their
-    attention. Every project in a user's history suggests the top of its taste, more of it the more the user trades
-    there, and a `score` adds up these suggestions. The market's taste, which covers all projects, makes faint
-    suggestions too, so a list is short only when no other project is left. The work is linear in the histories.
+    Each project has a *taste*: all the projects that its users trade in, by the share of their attention. A `score`
+    adds up a project's standing in the tastes of the user's whole history, each weighted by how much the user trades
+    there. The market's taste, which covers all projects, counts faintly too, so a list is short only when no other
+    project is left. Ties go to the lower project_id.
+
+    The lists are exact: a user's tastes are searched further and further down, until no other project can enter.
+    The work is quadratic in the number of projects of each user.
     """
     scratch = Scratch.until_exit(events.sparkSession)
     past = events.where(F.col("ts") < utc_midnight(cutoff)).where(present("user_id", "project_id"))
     interests = past.groupBy("user_id", "project_id").agg(F.log1p(F.count("*")).alias("strength"))
-    per_user = interests.groupBy("user_id").agg(F.sum("strength").alias("total"), F.count("*").alias("num_known"))
+    per_user = interests.groupBy("user_id").agg(F.sum("strength").alias("total"))
     share = (F.col("strength") / F.col("total")).alias("share")
-    known = join_lookup(interests, per_user, ["user_id"]).select("user_id", "project_id", "num_known", share)
+    known = join_lookup(interests, per_user, ["user_id"]).select("user_id", "project_id", share)
     known = scratch.keep(known)
+    tastes = scratch.keep(_tastes(known, scratch))
+
+    own = known.select("user_id", F.col("project_id").alias("origin"), "share")
+    market = known.select("user_id", F.lit(None), F.lit(_MARKET_WEIGHT)).distinct()
+    waiting, depth, lists = scratch.keep(own.union(market)), _DEEPENING * max(count, 1), []
+    while True:
+        best = scratch.keep(_best_near_top(waiting, tastes, depth, count, scratch))
+        waiting, num_waiting = scratch.keep_counted(_unsettled(waiting, tastes, depth, best, count))
+        lists.append(join_lookup(best, waiting.select("user_id"), ["user_id"], "left_anti"))
+        if not num_waiting:
+            return functools.reduce(DataFrame.union, lists).select("user_id", "rank", "project_id", "score")
+        depth *= _DEEPENING
+
+
+def _best_near_top(origins: DataFrame, tastes: DataFrame, depth: int, count: int, scratch: Scratch) -> DataFrame:
+    """Each user's best new projects among the first `depth` of any of their tastes, each scored in all of them."""
+    suggested = join_every_match(origins, tastes.where(F.col("place") < depth), ["origin"])
+    traded = origins.select("user_id", F.col("origin").alias("project_id"))
+    candidates = scratch.keep(suggested.select("user_id", "project_id").subtract(traded))
+    terms = join_lookup(join_every_match(candidates, origins, ["user_id"]), tastes, ["origin", "project_id"], "inner")
+    scores = terms.groupBy("user_id", "project_id").agg(_score().alias("score"))
+    return top_rows(scores, ["user_id"], [F.desc("score"), "project_id"], count)
+
+
+def _unsettled(origins: DataFrame, tastes: DataFrame, depth: int, best: DataFrame, count: int) -> DataFrame:
+    """The origins of the users whose list a project could still enter that is below `depth` in all their tastes.
+
+    At most, it would have the standing of the next place in each of them (Fagin, Lotem and Naor, 2001).
+    """
+    following = join_lookup(origins, tastes.where(F.col("place") == depth), ["origin"], "inner")
+    bounds = following.groupBy("user_id").agg(_score().alias("bound"))
+    last = best.where(F.col("rank") == count).select("user_id", "score")
+    unsure = join_lookup(bounds, last, ["user_id"]).where("score IS NULL OR score <= bound")
+    return join_lookup(origins, unsure.select("user_id"), ["user_id"], "left_semi")
+
+
+def _score() -> Column:
+    return F.round(F.sum(F.col("share") * F.col("standing")), 12)
+
 
-    # Looking `count` places further down than the user has projects is sure to find that many new ones.
-    own_depth = 2 * count + F.ceil(F.round(F.col("share") * F.col("num_known"), 6))
-    own = known.select("user_id", F.col("project_id").alias("origin"), "share", own_depth.alias("depth"))
-    market = known.select("user_id", F.lit(None), F.lit(_MARKET_WEIGHT), F.col("num_known") + count).distinct()
-    asked = own.union(market).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
-    suggested = join_lookup(asked, _tastes(known, min_share, scratch), ["origin", "place"], "inner")
-    scores = (
-        suggested.select("user_id", "project_id", (F.col("share") * F.col("standing")).alias("score"))
-        .unionByName(known.drop("share"), allowMissingColumns=True)
-        .groupBy("user_id", "project_id")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.isnull(F.max("num_known")).alias("is_new"))
-        .where("is_new")
-    )
-    best = top_rows(scores, ["user_id"], [F.desc("score"), "project_id"], count)
-    return best.select("user_id", "rank", "project_id", "score")
-
-
-def _tastes(known: DataFrame, min_share: float, scratch: Scratch) -> DataFrame:
+def _tastes(known: DataFrame, scratch: Scratch) -> DataFrame:
     """Per `origin`, a project or null for the market, each project's `standing` (they sum to 1) and `place`."""
-    endorsed = known.where(F.round("share", 9) >= min_share)
     origins = known.select("user_id", F.col("project_id").alias("origin"), F.sqrt("share").alias("say"))
-    ballots = join_lookup(origins, endorsed, ["user_id"], "inner").unionByName(known, allowMissingColumns=True)
+    ballots = join_every_match(origins, known, ["user_id"]).unionByName(known, allowMissingColumns=True)
     # Votes are whole numbers so that their sums, and with them the places, do not depend on row order.
     vote = 1 + F.rint(F.coalesce("say", F.lit(1.0)) * F.col("share") * 1e6).cast("long")
     votes = scratch.keep(ballots.groupBy("origin", "project_id").agg(F.sum(vote).alias("votes")))
