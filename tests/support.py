@@ -6,7 +6,8 @@ import io
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -38,6 +39,24 @@ def start_session(folder: Path) -> SparkSession:
     return spark
 
 
+def shuffle_figures(spark: SparkSession, work: Callable[[], object]) -> dict[str, int]:
+    """The `rows` and `bytes` that the work shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return {
+        "rows": sum(stage.shuffleWriteRecords() for stage in stages),
+        "bytes": sum(stage.shuffleWriteBytes() for stage in stages),
+    }
+
+
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")

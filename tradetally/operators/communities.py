@@ -1,19 +1,30 @@
 """Communities of high modularity in a weighted graph (Blondel, Guillaume, Lambiotte and Lefebvre, 2008)."""
 
-import itertools
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.operators.components import connected_components
+from tradetally.operators.graph_blocks import Block, GraphBlocks, Parcel
 from tradetally.operators.graphs import NumberedGraph, between_labels, both_ways, follow_merges
 from tradetally.operators.joins import join_lookup
 from tradetally.sinks.scratch import Scratch
 
+# The functions below travel with their tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Added to the weight of each connected part, so that a handful of nodes on their own are not split for want of others.
 _BACKGROUND_WEIGHT = 100
 # A move must gain this share of the node's degree, which is far more than any rounding error.
 _LEAST_GAIN = 1e-9
+# After so many sweeps, moves are too scattered to get in each other's way, and holding all of them back wastes time.
+_CROWDED_SWEEPS = 40
+_SWEEPS_PER_CHECKPOINT = 5
+_HASH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 def communities(edges: DataFrame) -> DataFrame:
@@ -25,18 +36,20 @@ def communities(edges: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession) as scratch:
         graph = NumberedGraph(edges.select("src", "dst", "weight"), scratch)
-        links = scratch.keep(_added_up(both_ways(graph.edges)))
+        links, num_links = scratch.keep_counted(_added_up(both_ways(graph.edges)))
         degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
         parts = degrees.join(connected_components(links.where(F.col("src") <= F.col("dst"))), "node")
         totals = parts.groupBy("label").agg((F.sum("degree") + _BACKGROUND_WEIGHT).alias("total"))
         nodes, merges = join_lookup(parts, totals, ["label"]), []
         while True:
-            members = scratch.keep(nodes.withColumn("label", F.col("node")))
-            members, any_moved = _settle(links.where(F.col("src") != F.col("dst")), members, scratch)
-            merges.append(members.select("node", "label"))
+            nodes = scratch.keep(nodes.select("node", "degree", "total"))
+            labels, any_moved = _settle(nodes, links.where(F.col("src") != F.col("dst")), num_links, scratch)
+            merges.append(labels)
             if not any_moved:
                 return graph.with_names(follow_merges(merges))
-            links = scratch.keep(_added_up(between_labels(links, members).where(F.col("src") != F.col("dst"))))
+            crossing = between_labels(links, labels).where(F.col("src") != F.col("dst"))
+            links, num_links = scratch.keep_counted(_added_up(crossing))
+            members = nodes.join(labels, "node")
             merged = members.groupBy(F.col("label").alias("node"), "total").agg(F.sum("degree").alias("degree"))
             nodes = merged.join(links.select(F.col("src").alias("node")).distinct(), "node")
 
@@ -45,49 +58,144 @@ def _added_up(links: DataFrame) -> DataFrame:
     return links.groupBy("src", "dst").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
 
 
-def _settle(links: DataFrame, members: DataFrame, scratch: Scratch) -> tuple[DataFrame, bool]:
-    """Sweep until no node has a better community, and tell whether any ever had.
+def _settle(nodes: DataFrame, links: DataFrame, num_links: int, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """Sweep until no node has a better community, and give the labels and whether any ever had.
 
-    Once few are restless, only they and their neighbours choose again. A sweep over all nodes has the last word.
+    The links stay in their blocks; a sweep shuffles only labels and the degrees of communities. A sweep over all
+    nodes has the last word.
     """
-    awake, any_moved = None, False
-    for sweep in itertools.count():
-        choices = _choices(links, members, awake)
-        # Some nodes wait, and more as sweeps go by; otherwise those that move together could undo each other for ever.
-        moves = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1 << 30)) < (1 << 30) * 0.8 / (1 + sweep / 40)
-        is_restless = F.col("best").isNotNull()
-        label = F.when(is_restless & moves, F.col("best")).otherwise(F.col("label"))
-        moved = members.join(choices, "node", "left").withColumns({"label": label, "restless": is_restless})
-        members, restless_share = scratch.keep_measured(moved.drop("best"), F.avg(F.col("restless").cast("int")))
-        if not restless_share and awake is None:
-            return members, any_moved
-        awake, any_moved = None, True
-        if 0 < restless_share < 0.05:
-            restless = members.where("restless").select(F.col("node").alias("src"))
-            awake = links.join(restless, "src").select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-
-
-def _choices(links: DataFrame, members: DataFrame, awake: DataFrame | None) -> DataFrame:
-    """Each `node`, of those that are awake or of all, for which the `best` community is not its own."""
-    choosing = members
-    if awake is not None:
-        links, choosing = links.join(awake, "src"), members.join(awake.toDF("node"), "node")
-    neighbours = join_lookup(links, members.select(F.col("node").alias("dst"), "label"), ["dst"], "inner")
-    options = (
-        neighbours.select(F.col("src").alias("node"), F.col("label").alias("option"), "weight")
-        .union(choosing.select("node", "label", F.lit(0.0)))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    sizes = members.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("option_degree"))
-
-    degree, is_own = F.col("degree"), F.col("option") == F.col("label")
-    others_degree = F.col("option_degree") - F.when(is_own, degree).otherwise(0)
-    gain = F.col("weight") - degree * others_degree / F.col("total") - F.when(is_own, 0).otherwise(degree * _LEAST_GAIN)
-    return (
-        join_lookup(join_lookup(options, sizes, ["option"], "inner"), members, ["node"], "inner")
-        .groupBy("node", "label")
-        .agg(F.max(F.struct(gain, F.xxhash64("option"), "option"))["option"].alias("best"))
-        .where(F.col("best") != F.col("label"))
-        .drop("label")
-    )
+    choose = (_choose, ("node", "degree", "total", "source", "target", "weight"))
+    sweeps = [(_tell_neighbours, ("wanted", "num_wanted")), choose, (_add_up_degrees, ())] * _SWEEPS_PER_CHECKPOINT
+    start = [(_start_alone, ("node", "degree")), (_add_up_degrees, ())]
+    with GraphBlocks(nodes, links, num_links, scratch) as blocks:
+        parcels, sweeps_needed = blocks.advance(None, start + sweeps, "sweeps_needed")
+        while not sweeps_needed:
+            parcels, sweeps_needed = blocks.advance(parcels, sweeps, "sweeps_needed")
+        return blocks.values(parcels, "label", "long"), sweeps_needed > 1
+
+
+def _start_alone(block: Block) -> Iterator[Parcel]:
+    size = len(block["node"])
+    yield from block.keep(sweeps=np.array([0]), all_chose=np.array([False]), late_moves=np.zeros(size, np.int32))
+    yield from _report(block, block["node"], np.ones(size, bool))
+
+
+def _report(block: Block, label: np.ndarray, restless: np.ndarray) -> Iterator[Parcel]:
+    """Send the degree of each community's members to the block of its label, and a count of the restless to all."""
+    labels, lengths, place = block.by_block(label)
+    yield from block.keep(labels=labels, place=_narrow(place), restless=restless)
+    yield from block.deal("reported", labels, lengths)
+    yield from block.deal("reported_degree", np.bincount(place, block["degree"]), lengths)
+    yield from ((other, "census", np.array([restless.sum(), len(restless)])) for other in range(block.count))
+
+
+def _carried(block: Block, *more: str) -> Iterator[Parcel]:
+    return block.keep(**{name: block[name] for name in ("labels", "place", "restless", "sweeps", "late_moves", *more)})
+
+
+def _add_up_degrees(block: Block) -> Iterator[Parcel]:
+    """Answer each report with the degrees of the whole communities."""
+    community = np.unique(block["reported"], return_inverse=True)[1]
+    degrees = np.bincount(community, block["reported_degree"])[community]
+    yield from block.deal("label_degree", degrees, list(map(len, block.received["reported"].values())))
+    num_restless, num_nodes = block["census"].reshape(-1, 2).sum(axis=0)
+    is_settled = block["all_chose"][0] and not num_restless
+    yield from block.keep(restless_share=num_restless / max(num_nodes, 1))
+    yield from block.keep(sweeps_needed=block["sweeps"][0] * is_settled)
+    if is_settled:
+        yield from block.keep(label=block["labels"][block["place"]])
+    yield from _carried(block)
+
+
+def _tell_neighbours(block: Block) -> Iterator[Parcel]:
+    """Send each block the communities of its targets."""
+    yield from _carried(block, "label_degree", "restless_share", "sweeps_needed")
+    if not block["sweeps_needed"][0]:
+        degrees = block["label_degree"]
+        for other, _, wanted in block.deal("wanted", block["wanted"], block["num_wanted"]):
+            used, option = np.unique(block["place"][wanted], return_inverse=True)
+            yield other, "options", block["labels"][used]
+            yield other, "option_degree", degrees[used]
+            yield other, "target_option", _narrow(option)
+            yield other, "target_restless", block["restless"][wanted]
+
+
+def _choose(block: Block) -> Iterator[Parcel]:
+    """Move restless nodes. Some wait, as those that move together could otherwise undo each other for ever.
+
+    At first more and more wait, and once few are restless, only they and their neighbours choose again. Later all
+    choose, and a node waits only as far as it keeps moving.
+    """
+    node, label, sweep = block["node"], block["labels"][block["place"]], int(block["sweeps"][0])
+    if block["sweeps_needed"][0]:
+        yield from block.keep(sweeps=block["sweeps"], all_chose=np.array([True]), late_moves=block["late_moves"])
+        yield from _report(block, label, block["restless"])
+        return
+
+    is_late = sweep >= _CROWDED_SWEEPS
+    all_choose = is_late or not 0 < block["restless_share"][0] < 0.05
+    links = slice(None)
+    if not all_choose:
+        awake = block["restless"].copy()
+        awake[block["source"][block["target_restless"][block["target"]]]] = True
+        links = awake[block["source"]]
+    best = _best_labels(block, label, links)
+    chance = 1 / (1 + block["late_moves"] / 4) if is_late else 0.8 / (1 + sweep / 40)
+    moves = (best != label) & (_xxhash64(node, sweep) % (1 << 30) < (1 << 30) * chance)
+    late_moves = block["late_moves"] + (moves & is_late)
+    yield from block.keep(sweeps=np.array([sweep + 1]), all_chose=np.array([all_choose]), late_moves=late_moves)
+    yield from _report(block, np.where(moves, best, label), best != label)
+
+
+def _best_labels(block: Block, label: np.ndarray, links: np.ndarray | slice) -> np.ndarray:
+    """For each node the best of its own community and those that these links lead to. A hash breaks ties."""
+    options, place = np.unique(block["options"], return_inverse=True)
+    option_degree = np.zeros(len(options))
+    option_degree[place] = block["option_degree"]
+    starts = np.cumsum([0, *map(len, block.received["options"].values())])
+    told = block.received["target_option"].values()
+    target_option = np.concatenate([place[start:][option] for start, option in zip(starts, told)])
+
+    pairs = block["source"][links].astype(np.int64) << 32 | target_option[block["target"][links]]
+    order = np.argsort(pairs, kind="stable")
+    firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    weight, pairs = np.add.reduceat(block["weight"][links][order], firsts), pairs[order[firsts]]
+    source, option = pairs >> 32, pairs & 0xFFFFFFFF
+
+    degree, total, is_own = block["degree"], block["total"], options[option] == label[source]
+    others_degree = block["label_degree"][block["place"]] - degree
+    staying = np.bincount(source[is_own], weight[is_own], len(label)) - degree * others_degree / total
+    gain = weight - degree[source] * option_degree[option] / total[source] - degree[source] * _LEAST_GAIN
+    is_rival = ~is_own & (gain >= staying[source])
+    tempted = np.unique(source[is_rival])
+    source = np.concatenate([source[is_rival], tempted])
+    choice = np.concatenate([options[option[is_rival]], label[tempted]])
+    order = np.lexsort((_xxhash64(choice), np.concatenate([gain[is_rival], staying[tempted]]), source))
+    winners = order[np.flatnonzero(np.diff(source[order], append=-1))]
+    best = label.copy()
+    best[source[winners]] = choice[winners]
+    return best
+
+
+def _narrow(places: np.ndarray) -> np.ndarray:
+    return places.astype(np.min_scalar_type(places.max(initial=0)))
+
+
+def _xxhash64(numbers: np.ndarray, salt: int | None = None) -> np.ndarray:
+    """XXH64 of 64-bit numbers and then of a 32-bit salt, with the same values as `F.xxhash64` gives."""
+    first, second, third, fourth, fifth = map(np.uint64, _HASH_PRIMES)
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << np.uint64(bits) | values >> np.uint64(64 - bits)
+
+    def mixed(values: np.ndarray) -> np.ndarray:
+        values = (values ^ values >> np.uint64(33)) * second
+        values = (values ^ values >> np.uint64(29)) * third
+        return values ^ values >> np.uint64(32)
+
+    taken_in = (fifth + np.uint64(42 + 8)) ^ rotated(numbers.view(np.uint64) * second, 31) * first
+    hashes = mixed(rotated(taken_in, 27) * first + fourth)
+    if salt is not None:
+        taken_in = (hashes + fifth + np.uint64(4)) ^ np.array([salt], np.uint64) * first
+        hashes = mixed(rotated(taken_in, 23) * second + third)
+    return hashes.view(np.int64)
