@@ -1,14 +1,23 @@
 """Weighted PageRank with a proven bound on the error of every score."""
 
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradetally.operators.graph_blocks import Block, GraphBlocks, Parcel
 from tradetally.operators.graphs import NumberedGraph
-from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.sinks.scratch import Scratch
 
+# The functions below travel with their tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STEPS_PER_CHECKPOINT = 10
-_EDGES_PER_ROW = 256
+_READ = ("node", "source", "target", "weight", "num_targets", "wanted")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
@@ -17,37 +26,42 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -
     A node without outgoing edges passes its score evenly to all. That only rescales the solution of
     mass = 1 + damping * inflow, so the steps need no global sum and are normalised once at the end. Mass only
     grows, and when no node gained more than `tolerance` in a step, every score is within that relative error.
+
+    The edges stay in their blocks. A step passes on what the last one gained, as one sum for each node and block that
+    pays it, rounded down to a millionth of the tolerance.
     """
-    node, mass = F.col("node"), F.col("mass")
+    unit = 2.0 ** (math.floor(math.log2(max(tolerance, sys.float_info.epsilon))) - 20)
     with Scratch(edges.sparkSession) as scratch:
         graph = NumberedGraph(edges.select("src", "dst", "weight"), scratch)
-        # A loop that carries nothing keeps every node in each step's result, and shows its mass before the step.
-        loops = graph.nodes.select(node, node.alias("dst"), F.lit(0.0).alias("weight"))
-        weighted, num_edges = scratch.keep_counted(graph.edges.withColumnRenamed("src", "node").unionByName(loops))
-        outgoing = broadcast_if_small(scratch.keep(_outgoing_shares(weighted, damping)), num_edges)
-
-        receiver = F.col("dst").alias("node")
-        new_mass = (1 + F.sum(mass * F.col("share"))).alias("mass")
-        old_mass = F.max(F.when(node == F.col("dst"), mass)).alias("before")
-        masses, largest_gain = graph.nodes.withColumn("mass", F.lit(1.0)), 1.0
-        while largest_gain and largest_gain > tolerance:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                sent = join_lookup(masses, outgoing, ["node"], "inner").select(node, mass, F.inline("shares"))
-                masses = sent.groupBy(receiver).agg(new_mass, old_mass)
-            masses, largest_gain = scratch.keep_measured(masses, F.max(mass - F.col("before")))
-        total = masses.agg(F.sum(mass)).first()[0]
-        return graph.with_names(masses.select(node, (mass / F.lit(total)).alias("score")))
-
-
-def _outgoing_shares(weighted: DataFrame, damping: float) -> DataFrame:
-    """Each node's edges packed into short lists, so that a step joins about one row per node, not per edge."""
-    totals = weighted.groupBy("node").agg(
-        F.sum("weight").alias("outflow"), F.ceil(F.count("*") / _EDGES_PER_ROW).alias("num_lists")
-    )
-    share = F.when(F.col("weight") > 0, damping * F.col("weight") / F.col("outflow")).otherwise(0.0)
-    return (
-        join_lookup(weighted, totals, ["node"])
-        .groupBy("node", F.pmod(F.hash("dst"), "num_lists").alias("list"))
-        .agg(F.collect_list(F.struct("dst", share.alias("share"))).alias("shares"))
-        .drop("list")
-    )
+        steps = [(lambda block: _step(block, damping, unit), _READ)] * _STEPS_PER_CHECKPOINT
+        start = (lambda block: _start(block, damping, unit), _READ)
+        with GraphBlocks(graph.nodes, *scratch.keep_counted(graph.edges), scratch) as blocks:
+            parcels, largest_gain = blocks.advance(None, [start, *steps], "gain")
+            while largest_gain and largest_gain > tolerance:
+                parcels, largest_gain = blocks.advance(parcels, steps, "gain")
+            masses = blocks.values(parcels, "mass", "double")
+        total = masses.agg(F.sum("mass")).first()[0]
+        return graph.with_names(masses.select("node", (F.col("mass") / F.lit(total)).alias("score")))
+
+
+def _step(block: Block, damping: float, unit: float) -> Iterator[Parcel]:
+    sums = [planes.reshape(8, -1).T.copy().view(np.float64).ravel() for planes in block.received["inflow"].values()]
+    gain = np.bincount(block["wanted"], np.concatenate(sums), len(block["node"]))
+    yield from block.keep(mass=block["mass"] + gain, gain=np.max(gain, initial=0))
+    yield from _pass_on(block, gain, damping, unit)
+
+
+def _start(block: Block, damping: float, unit: float) -> Iterator[Parcel]:
+    mass = np.ones(len(block["node"]))
+    yield from block.keep(mass=mass)
+    yield from _pass_on(block, mass, damping, unit)
+
+
+def _pass_on(block: Block, gain: np.ndarray, damping: float, unit: float) -> Iterator[Parcel]:
+    source, weight = block["source"], np.fmax(block["weight"], 0.0)
+    outflow = np.bincount(source, weight, len(gain))
+    share = weight / np.where(outflow > 0, outflow, 1.0)[source]
+    inflow = np.floor(np.bincount(block["target"], (damping * gain)[source] * share) / unit) * unit
+    # As gains shrink, more and more of their low bytes are zero. Sent plane by plane, those compress to nothing.
+    for other, name, sums in block.deal("inflow", inflow, block["num_targets"]):
+        yield other, name, sums.view(np.uint8).reshape(-1, 8).T.ravel()
