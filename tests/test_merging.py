@@ -1,10 +1,12 @@
+import random
 from decimal import Decimal
 
 import pytest
 
 from tests.landing import HEADER, body, event_line, file_states, response
 from tests.stopping import stopped_after
-from tests.support import assert_same_rows, at, day, event, frame, tuples
+from tests.support import assert_same_rows, at, day, event, frame, shuffle_figures, tuples
+from tradetally.operators import joins
 from tradetally.plans.corrections import CorrectedEvents, IdentRanges
 from tradetally.plans.quarantine import QuarantiningLoader
 from tradetally.plans.revisions import RateBook, RestatedVolume
@@ -59,6 +61,28 @@ def test_a_small_delivery_rewrites_only_the_ranges_of_its_idents(spark, tmp_path
     assert_same_rows(reopened.latest.read().groupBy("num_versions").count(), [(1, len(idents) - 1), (2, 1)])
 
 
+def test_new_events_are_shuffled_once_and_untouched_ones_never(spark, tmp_path):
+    chance, events = random.Random(1), CorrectedEvents(spark, str(tmp_path), IdentRanges(width=250))
+    rows = [event(MON, ident=ident, source=chance.randbytes(1000).hex()) for ident in range(1000)]
+    size = sum(len(row["source"]) for row in rows)
+
+    first = shuffle_figures(spark, lambda: events.merge_events(frame(spark, LANDED_EVENTS, rows), delivery=0))
+    second = shuffle_figures(spark, lambda: events.merge_events(frame(spark, LANDED_EVENTS, rows[::100]), delivery=1))
+
+    assert first["bytes"] < 1.5 * size and second["bytes"] < 0.2 * size
+    assert_same_rows(events.latest.read().groupBy("num_versions").count(), [(1, 990), (2, 10)])
+
+
+def test_very_many_versions_and_resent_events_are_all_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    rows = [event(MON, ident=1, amount=str(n)) for n in range(1500)] + [event(MON, ident=2), event(MON, ident=3)]
+    events = CorrectedEvents(spark, str(tmp_path))
+    events.merge_events(frame(spark, LANDED_EVENTS, rows), delivery=0)
+    events.merge_events(frame(spark, LANDED_EVENTS, rows[:-1]), delivery=1)
+    expected = [(1, Decimal(1499), 3000), (2, Decimal(1), 2), (3, Decimal(1), 1)]
+    assert_same_rows(events.latest.read().select("ident", "amount", "num_versions"), expected)
+
+
 def test_merging_the_same_quotes_again_keeps_every_rate(spark, tmp_path):
     book = RateBook(spark, str(tmp_path))
     book.start_from(frame(spark, RATES, [(day(MON), 1, "SFL"), (day(MON), 2, "SFL"), (day(MON), 7, "OLD")]))

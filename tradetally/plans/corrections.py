@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradetally.operators.amounts import with_amounts
-from tradetally.operators.joins import join_lookup
+from tradetally.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
 from tradetally.operators.selection import present
 from tradetally.plans.quarantine import split_event_lines
 from tradetally.schemas import AMOUNT, LANDED_EVENTS, LONG, QUARANTINE, STRING, schema
@@ -20,6 +20,8 @@ from tradetally.sinks.tables import BatchTable, KeyedTable
 LATEST_VERSIONS = schema(LANDED_EVENTS, symbol=STRING, amount=AMOUNT, num_versions=LONG)
 # The version that is greatest in these columns wins, nulls being lowest.
 PRECEDENCE = ["landed_at", "amount", "ts", "project_id", "symbol", "user_id"]
+# Beyond this, the versions of an ident are reduced where they lie before they meet in one task.
+_MAX_VERSIONS_TO_GATHER = 1000
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,16 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def _latest_in_ranges(versions: DataFrame) -> DataFrame:
+    """One shuffle both brings the versions of an ident together and lays the winners out as they are stored."""
+    return latest_versions(versions.repartitionByRange("ident"))
+
+
+def _split(versions: DataFrame, idents: DataFrame) -> list[DataFrame]:
+    """The versions of these idents, and the others."""
+    return [join_lookup(versions, idents, ["ident"], how) for how in ("semi", "anti")]
+
+
 class CorrectedEvents:
     """The `latest` table under `location`, with quarantines for `bad_lines` and versions `without_ident`.
 
@@ -74,7 +86,7 @@ class CorrectedEvents:
         if not files.exists(spark, note):
             files.write_note(spark, note, json.dumps(asdict(ranges)))
         by_range = Partitioning("range", IdentRanges(**json.loads(files.read_note(spark, note))).number)
-        self.latest = KeyedTable(spark, f"{location}/latest", LATEST_VERSIONS, ["ident"], by_range)
+        self.latest = KeyedTable(spark, f"{location}/latest", LATEST_VERSIONS, ["ident"], by_range, clustered=True)
         self.bad_lines = BatchTable(spark, f"{location}/bad_lines", QUARANTINE)
         self.without_ident = BatchTable(spark, f"{location}/without_ident", LANDED_EVENTS)
 
@@ -83,13 +95,22 @@ class CorrectedEvents:
         self.without_ident.append(events.where(F.col("ident").isNull()), delivery)
         identified = events.where(present("ident"))
         versions = with_amounts(identified).withColumn("num_versions", F.lit(1)).select(*LATEST_VERSIONS.names)
-        idents = identified.select("ident").distinct()
 
         def revise(stored: DataFrame) -> DataFrame:
-            challenged, untouched = (join_lookup(stored, idents, ["ident"], how) for how in ("semi", "anti"))
-            return untouched.unionByName(latest_versions(challenged.unionByName(versions)))
+            is_crowded = F.col("count") > _MAX_VERSIONS_TO_GATHER
+            idents, num_crowded = scratch.keep_measured(identified.groupBy("ident").count(), F.count_if(is_crowded))
+            arrived = versions
+            if num_crowded:
+                many, few = _split(versions, broadcast_if_small(idents.where(is_crowded), num_crowded))
+                arrived = few.unionByName(latest_versions(many))
+            resent, num_resent = scratch.keep_counted(stored.select("ident").join(idents, "ident", "semi"))
+            if not fits_broadcast(num_resent):
+                return _latest_in_ranges(stored.unionByName(arrived))
+            challenged, untouched = _split(stored, F.broadcast(resent))
+            return untouched.unionByName(_latest_in_ranges(challenged.unionByName(arrived)))
 
-        self.latest.rewrite(delivery, self.latest.partitions_of(identified), revise)
+        with Scratch(self.spark) as scratch:
+            self.latest.rewrite(delivery, self.latest.partitions_of(identified), revise)
 
     def merge_lines(self, lines: DataFrame, delivery: int) -> None:
         """Merge the good lines of event files."""

@@ -14,6 +14,8 @@ from tradetally.sinks import files
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SMALL_WRITE_ROWS = 500_000
 _SMALL_WRITE_TASKS = 8
+# A task writes to so many partitions at once before it falls back on sorting its rows by partition.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 8
 
 
 def deal_by_partition(rows: DataFrame, column: str, num_rows: int | None) -> DataFrame:
@@ -59,7 +61,20 @@ class Partitioning:
     def overwrite(self, rows: DataFrame, num_rows: int | None, location: str, order: Sequence[str] = ()) -> None:
         """Replace the folders that occur in `rows`, and no others."""
         dealt = deal_by_partition(rows.withColumn(self.name, self.value()), self.name, num_rows)
-        writer = dealt.sortWithinPartitions(self.name, *order).write.option("partitionOverwriteMode", "dynamic")
+        self._overwrite(dealt.sortWithinPartitions(self.name, *order), location)
+
+    def overwrite_clustered(self, rows: DataFrame, location: str) -> None:
+        """`overwrite` without a shuffle or a sort, for rows that already lie in long runs of one partition."""
+        settings = rows.sparkSession.conf
+        before = settings.get(_OPEN_FILES_SETTING)
+        settings.set(_OPEN_FILES_SETTING, max(int(before), _OPEN_FILES))
+        try:
+            self._overwrite(rows.withColumn(self.name, self.value()), location)
+        finally:
+            settings.set(_OPEN_FILES_SETTING, before)
+
+    def _overwrite(self, rows: DataFrame, location: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, mode="overwrite", partitionBy=self.name)
 
 

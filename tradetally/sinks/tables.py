@@ -72,13 +72,17 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `key`, changed by rewriting only the partitions that a change touches."""
+    """A table with one row per `key`, changed by rewriting only the partitions that a change touches.
+
+    If its rows are always handed in `clustered`, in long runs of one partition, they are written as they lie.
+    """
 
     spark: SparkSession
     location: str
     columns: StructType
     key: Sequence[str]
     partitioning: Partitioning = BY_WEEK
+    clustered: bool = False
 
     def read(self, partitions: Values | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
@@ -92,7 +96,11 @@ class KeyedTable:
 
     def replace_partitions(self, rows: DataFrame, num_rows: int | None = None) -> None:
         """Replace the partitions that occur in `rows`, which must not be read from this table."""
-        self.partitioning.overwrite(rows.select(*self.columns.names), num_rows, self.location, order=self.key)
+        rows = rows.select(*self.columns.names)
+        if self.clustered:
+            self.partitioning.overwrite_clustered(rows, self.location)
+        else:
+            self.partitioning.overwrite(rows, num_rows, self.location, order=self.key)
 
     def empty_partitions(self, partitions: Values) -> None:
         """Replace the rows of some partitions by none, which `replace_partitions` cannot."""
