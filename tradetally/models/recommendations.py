@@ -3,7 +3,7 @@
 import datetime as dt
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import utc_midnight
@@ -17,6 +17,8 @@ from tradetally.sinks.scratch import Scratch
 _MARKET_WEIGHT = 0.001
 # Each pass looks this many times further down the tastes. It changes the work, not the result.
 _DEEPENING = 4
+# Far more than a sum of standings can be off by rounding.
+_ROUNDING_MARGIN = 1e-9
 
 
 def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5) -> DataFrame:
@@ -53,14 +55,50 @@ def recommend_projects(events: DataFrame, cutoff: dt.date, count: int = 5) -> Da
 
 def _best_near_top(origins: DataFrame, tastes: DataFrame, depth: int, count: int, scratch: Scratch) -> DataFrame:
     """Each user's best new projects among the first `depth` of any of their tastes, each scored in all of them."""
-    suggested = join_every_match(origins, tastes.where(F.col("place") < depth), ["origin"])
-    traded = origins.select("user_id", F.col("origin").alias("project_id"))
-    candidates = scratch.keep(suggested.select("user_id", "project_id").subtract(traded))
+    candidates = scratch.keep(_contenders(origins, tastes, depth, count))
     terms = join_lookup(join_every_match(candidates, origins, ["user_id"]), tastes, ["origin", "project_id"], "inner")
     scores = terms.groupBy("user_id", "project_id").agg(_score().alias("score"))
     return top_rows(scores, ["user_id"], [F.desc("score"), "project_id"], count)
 
 
+def _contenders(origins: DataFrame, tastes: DataFrame, depth: int, count: int) -> DataFrame:
+    """Of the new projects among the first `depth` of a user's tastes, those that can be among the best `count`.
+
+    A project scores at least what those places give it, and at most has the standing of the next place in each other
+    taste. The top of a taste travels to a user as one list, so the many that are ruled out are never shuffled singly.
+    """
+    share, standing, following = F.col("share"), F.col("standing"), F.col("following")
+    entry = F.struct("project_id", "standing")
+    tops = (
+        tastes.where(F.col("place") <= depth)
+        .groupBy("origin")
+        .agg(
+            F.collect_list(F.when(F.col("place") < depth, entry)).alias("top"),
+            F.max(F.when(F.col("place") == depth, standing).otherwise(0.0)).alias("following"),
+        )
+        .select("origin", "top.project_id", "top.standing", "following")
+    )
+    # The origin joins its own list without a standing, which marks it as traded.
+    listed = F.arrays_zip(F.concat("project_id", F.array("origin")).alias("project_id"), "standing")
+    of_user = Window.partitionBy("user_id")
+    met = join_lookup(origins, tops, ["origin"], "inner").repartition("user_id")
+    bounded = (
+        met.withColumn("unseen", F.sum(share * following).over(of_user))
+        .select("user_id", "share", "following", "unseen", F.inline(listed))
+        .groupBy("user_id", "project_id")
+        .agg(
+            F.sum(share * standing).alias("at_least"),
+            (F.max("unseen") + F.sum(share * (standing - following))).alias("at_most"),
+            F.bool_and(standing.isNotNull()).alias("is_new"),
+        )
+        .where("is_new")
+    )
+    best_first = of_user.orderBy(F.desc("at_least")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    to_beat = F.coalesce(F.nth_value("at_least", max(count, 1)).over(best_first), F.lit(0.0))
+    contends = F.col("at_most") + _ROUNDING_MARGIN >= to_beat
+    return bounded.withColumn("contends", contends).where("contends").select("user_id", "project_id")
+
+
 def _unsettled(origins: DataFrame, tastes: DataFrame, depth: int, best: DataFrame, count: int) -> DataFrame:
     """The origins of the users whose list a project could still enter that is below `depth` in all their tastes.
 
