@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradetally.functions.dates import time_slot
-from tradetally.operators.joins import join_lookup
+from tradetally.operators.joins import join_lookup, join_optional
 from tradetally.operators.pricing import with_usd_values
 from tradetally.sinks.scratch import Scratch, materialize
 
@@ -40,9 +40,9 @@ def score_unusual_trades(events: DataFrame, rates: DataFrame) -> DataFrame:
             ((F.col("event") == "sale") == (user < other)).alias("lower_sells"),
         )
     )
-    compared = join_lookup(trades, _item_prices(trades), ["project_id", "item"])
-    compared = join_lookup(compared, _bursts(trades), ["user_id", "slot"])
-    compared = join_lookup(compared, _close_pairs(trades), ["lower", "higher"])
+    compared = join_optional(trades, _item_prices(trades), ["project_id", "item"])
+    compared = join_optional(compared, _bursts(trades), ["user_id", "slot"])
+    compared = join_optional(compared, _close_pairs(trades), ["lower", "higher"])
     scored = compared.withColumn("price_score", _price_score()).fillna(0.0, [f"{name}_score" for name in _REASONS])
 
     scores = [F.col(f"{name}_score") for name in _REASONS]

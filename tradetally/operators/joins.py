@@ -26,6 +26,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
+def join_optional(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `join_lookup` for keys that many rows lack. A null key matches nothing.
+
+    Such rows would all be shuffled to one task. They are dealt out by their other columns instead.
+    """
+    lacks_key = functools.reduce(operator.or_, map(F.isnull, keys))
+    dealt = rows.withColumn("_lot", F.when(lacks_key, F.pmod(F.hash(*rows.columns), F.lit(1 << 16))).otherwise(0))
+    return join_lookup(dealt, lookup.withColumn("_lot", -lacks_key.cast("int")), [*keys, "_lot"]).drop("_lot")
+
+
 def join_every_match(rows: DataFrame, matches: DataFrame, keys: Sequence[str], *, part_size: int = 1000) -> DataFrame:
     """A left join that gives a row for every match, for when one key may have very many on both sides.
 
