@@ -6,12 +6,14 @@ import random
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.landing import HEADER, event_line, land, rate_line
 from tests.support import assert_same_rows, day, frame, tuples
 from tradetally.errors import BadDeliveryError
 from tradetally.schemas import EVENTS
 from tradetally.sinks.scratch import Scratch
+from tradetally.sources import rate_files
 from tradetally.sources.deliveries import check_files, list_deliveries
 from tradetally.sources.event_files import EVENT_FILES, parse_event_lines
 from tradetally.sources.rate_files import RATE_FILES, parse_rate_lines
@@ -168,3 +170,17 @@ def test_a_byte_order_mark_spoils_a_rate_file_but_is_skipped_with_a_header(scrat
 def test_a_missing_folder_is_an_error(scratch, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         check_files(scratch, str(tmp_path), EVENT_FILES)
+
+
+def test_plain_rate_lines_need_no_parser_and_read_as_with_it(spark, monkeypatch):
+    rates = ["1.5", "-0.0", "4.9E-324", "1.0E999", "0.1234567890123456789", "01.5", "1.", "-0", '"1.5"', "null"]
+    cases = [(symbol, rate, "2024-04-15") for symbol in ("SFL", "", " a.b-", "\\u0041", 'a"b') for rate in rates]
+    cases += [("SFL", "1.5", date) for date in ("2024-02-30", "0001-01-01", "0000-01-01", "----------")]
+    lines = [f'{{"symbol":"{symbol}","rate":{rate},"date":"{date}"}}' for symbol, rate, date in cases]
+
+    def read(texts):
+        return tuples(parse_rate_lines(frame(spark, "line string", [(text,) for text in texts])).drop("line"))
+
+    assert repr(read(lines)) == repr(read(f" {line}" for line in lines))
+    monkeypatch.setattr(rate_files, "parse_object", lambda text, members: F.lit(None).cast(members))
+    assert read(lines[:1]) == [(day("2024-04-15"), 1.5, "SFL", None)]

@@ -13,6 +13,10 @@ from tradetally.sinks import files
 from tradetally.sources.deliveries import FileFormat, scan_lines
 
 _MEMBERS = schema(date=STRING, rate=DOUBLE, symbol=VariantType())
+# A line as `write_rate_days` writes it. One that matches is strict JSON, and its quotation marks delimit its members.
+_PLAIN_LINE = (
+    r'\A\{"symbol":"[\w .-]{0,100}","rate":-?(?:0|[1-9]\d{0,20})\.\d{1,20}(?:E-?\d{1,3})?,"date":"[\d-]{10}"\}\z'
+)
 
 
 def is_rate_record() -> Column:
@@ -24,18 +28,25 @@ def parse_rate_lines(lines: DataFrame) -> DataFrame:
     """Add `date`, `rate`, `symbol` and a `reason`, which is null for a good line.
 
     The reason is `json` unless the line is a strict JSON object whose rate is a number, and otherwise names
-    the member that does not fit. Absent and null members are null; unknown ones are ignored.
+    the member that does not fit. Absent and null members are null; unknown ones are ignored. A plain line is
+    checked by one pattern and cut apart; only the others pay for a JSON parser.
     """
-    row = F.col("row")
-    date = strict_date(row["date"])
+    line, row, pieces = F.col("line"), F.col("row"), F.col("pieces")
+    is_plain = pieces.isNotNull()
+    date_text = F.when(is_plain, pieces[9]).otherwise(row["date"])
+    rate = F.when(is_plain, F.btrim(pieces[6], F.lit(":,")).cast(DOUBLE)).otherwise(row["rate"])
+    symbol = F.when(is_plain, pieces[3]).otherwise(row["symbol"].cast("string"))
     reason = (
-        F.when(row.isNull(), "json")
-        .when(row["date"].isNotNull() & date.isNull(), "date")
+        F.when(~is_plain & row.isNull(), "json")
+        .when(date_text.isNotNull() & F.col("date").isNull(), "date")
         .when(~is_text_or_null(row["symbol"]), "symbol")
     )
-    parsed = lines.withColumn("row", parse_object(F.col("line"), _MEMBERS))
-    typed = compute_once(parsed, date=date, rate=row["rate"], symbol=row["symbol"].cast("string"), reason=reason)
-    return typed.drop("row")
+    parsed = (
+        lines.withColumn("pieces", F.when(line.rlike(_PLAIN_LINE), F.split(line, '"')))
+        .withColumn("row", F.when(~is_plain, parse_object(line, _MEMBERS)))
+        .withColumn("date", strict_date(date_text))
+    )
+    return compute_once(parsed, date=F.col("date"), rate=rate, symbol=symbol, reason=reason).drop("row", "pieces")
 
 
 def _current_days(spark: SparkSession, folder: str) -> list[str]:
