@@ -10,6 +10,9 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ZONE = rf"(?:Z|[+-]{_CLOCK})"
 _EVENT_TIME = rf"\A{_DAY}[ T]{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?{_ZONE}?\z"
 _RFC_3339 = rf"\A{_DAY}T{_CLOCK}:[0-5]\d(?:\.\d++)?{_ZONE}\z"
+_YEARLY_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+# For use within larger patterns. A match `is_rfc_3339` without a look at the calendar, as leap days are left out.
+PLAIN_TIME = rf"(?!0000)\d{{4}}-{_YEARLY_DAY}T{_CLOCK}:[0-5]\d(?:\.\d{{1,9}})?{_ZONE}"
 
 
 def micros(length: dt.timedelta) -> int:

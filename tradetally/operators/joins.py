@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Some tens of megabytes of narrow rows.
 MAX_BROADCAST_ROWS = 1_000_000
 _NARROW_ROW_BYTES = 64
+_BITMAP_WORDS = 1 << 19
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -67,6 +68,19 @@ def join_every_match(rows: DataFrame, matches: DataFrame, keys: Sequence[str], *
     )
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose `keys` occur in `wanted`, and a few more, so that a join that follows shuffles little else.
+
+    The keys need the same types on both sides. Their hashes are broadcast as a bitmap of bounded size, which lets
+    through about 3% of the other rows for each million wanted keys.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+
+
 def narrow_row_count(text: str) -> Column:
     """An aggregate for sizing a broadcast: the number of rows, where one with a long `text` counts as several."""
     return F.count("*") + F.coalesce(F.sum(F.floor(F.octet_length(text) / _NARROW_ROW_BYTES)), F.lit(0))

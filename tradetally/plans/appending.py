@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from tradetally.errors import TableNotEmptyError
 from tradetally.operators.amounts import stop_at_bad_amounts, with_amounts
+from tradetally.operators.joins import possible_matches
+from tradetally.operators.pricing import RATE_KEY
 from tradetally.operators.selection import Values, among, distinct_values, no_rows
 from tradetally.operators.volume import add_up_totals, currency_totals, project_totals
 from tradetally.schemas import FILE_STATES, LONG, STRING
+from tradetally.session import side_by_side
 from tradetally.sinks import files
 from tradetally.sinks.catalog import Dataset
 from tradetally.sinks.scratch import Scratch
@@ -53,7 +56,7 @@ class GrowingWarehouse(Warehouse):
     def start_from(self, events: DataFrame, rates: DataFrame) -> None:
         """Fill the warehouse, which must be empty, with events and rates that were loaded elsewhere."""
         self._require_empty()
-        self._store(0, events, rates.withColumn("file_name", F.lit(None).cast(STRING)))
+        self._store(0, events, rates.sortWithinPartitions("date").withColumn("file_name", F.lit(None).cast(STRING)))
         self.ledger.append(no_rows(self.spark, LEDGER), 0)
         self.update_result()
 
@@ -92,7 +95,8 @@ class GrowingWarehouse(Warehouse):
             touched = totals.where(is_new).select("date").union(rates.where(is_new).select("date"))
             days = list({*self.result.partitions_of(touched), *self._days_of_replaced_rates(batches)})
             is_changed = among("date", days)
-            report = project_totals(add_up_totals(totals.where(is_changed)), rates.where(is_changed), self.fail_fast)
+            traded_rates = possible_matches(rates.where(is_changed), totals.where(is_changed), RATE_KEY)
+            report = project_totals(add_up_totals(totals.where(is_changed)), traded_rates, self.fail_fast)
             self.result.rewrite(batches[-1], days, lambda outdated: report)
         self.show_in_catalog()
 
@@ -144,20 +148,23 @@ class GrowingWarehouse(Warehouse):
         batch, is_reloaded = self.ledger.next_batch(), among("file_name", reloaded)
         outcome = F.when(~F.col("accepted"), "refused").when(is_reloaded, "reloaded").otherwise("loaded")
         with Scratch(self.spark) as scratch:
-            events = check_files(scratch, landing, EVENT_FILES, event_files, fail_fast=self.fail_fast)
-            rates = check_files(scratch, landing, RATE_FILES, rate_files, fail_fast=self.fail_fast)
+            events, rates = side_by_side(
+                self.spark,
+                lambda: check_files(scratch, landing, EVENT_FILES, event_files, fail_fast=self.fail_fast),
+                lambda: check_files(scratch, landing, RATE_FILES, rate_files, fail_fast=self.fail_fast),
+            )
             if reloaded:
                 self._prepare_to_replace(rates.deliveries.where(is_reloaded & F.col("accepted")), batch)
-            self._store(batch, events.named_rows, rates.named_rows, rates.num_good_lines)
+            self._store(batch, events.named_rows, rates.named_rows)
             self.ledger.append(events.deliveries.union(rates.deliveries).withColumn("outcome", outcome), batch)
         log.info("loaded batch %d into %s", batch, self.location)
 
-    def _store(self, batch: int, events: DataFrame, rates: DataFrame, max_rates: int | None = None) -> None:
+    def _store(self, batch: int, events: DataFrame, rates: DataFrame) -> None:
         amounts = with_amounts(self.events.append(events, batch))
         totals = currency_totals(stop_at_bad_amounts(amounts) if self.fail_fast else amounts)
         # In files sorted by date, later runs can skip the days that they do not need.
         self.totals.append(totals.sortWithinPartitions("date"), batch)
-        self.rates.replace_partitions(rates.withColumn("batch", F.lit(batch).cast(LONG)), max_rates)
+        self.rates.replace_partitions(rates.withColumn("batch", F.lit(batch).cast(LONG)))
 
     def _prepare_to_replace(self, deliveries: DataFrame, batch: int) -> None:
         """Note the days that the outgoing rates price before those are gone, and empty the slots that get no rows."""

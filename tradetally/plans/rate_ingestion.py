@@ -134,7 +134,7 @@ def _ledger_table(spark: SparkSession, landing: str) -> BatchTable:
 
 
 def _decode(responses: DataFrame, scratch: Scratch) -> tuple[DataFrame, int | None]:
-    return scratch.keep_measured(decode_responses(responses).drop("body"), F.sum("num_quotes"))
+    return scratch.keep_measured(decode_responses(responses).drop("body"), F.sum("num_quotes"), bulk=True)
 
 
 def _problems(requests: DataFrame, days: DataFrame, decoded: DataFrame) -> DataFrame:

@@ -1,5 +1,10 @@
 """A Spark session with the settings that suit the jobs. Any other Spark 4.1 session works too."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -23,3 +28,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run at once so that each uses the cores that the others leave idle.
+
+    Their jobs belong to the caller's job group. All steps end before the error of the first failed one is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

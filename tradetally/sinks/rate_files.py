@@ -1,5 +1,7 @@
 """Writing the daily rate files of a landing folder."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ def write_rate_days(rates: DataFrame, landing: str, num_rows: int | None = None)
     """
     line = F.to_json(F.struct("symbol", "rate", "date"), {"ignoreNullFields": "false"})
     # Spark writes infinity as a string, which a strict load would refuse. This number reads back the same.
-    line = F.regexp_replace(line, '"rate":"(-?)Infinity"', r'"rate":$1\1e999')
+    overflowing = F.regexp_replace(line, '"rate":"(-?)Infinity"', r'"rate":$1\1e999')
+    line = F.when(F.abs("rate") == math.inf, overflowing).otherwise(line)
     rows = rates.select("snapshot_date", "symbol", "rate", "date")
     (
         deal_by_partition(rows, "snapshot_date", num_rows)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tradetally.errors import JobError
 from tradetally.sinks.files import SUCCESS_MARKER_OPTION, OwnFolder
 
+_BULK_OPTIONS = {"parquet.enable.dictionary": False, "compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -59,16 +61,19 @@ class Scratch:
     def new_location(self) -> str:
         return f"{self._folder.location}/{uuid.uuid4().hex}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows now and return them as read back."""
-        location = self.new_location()
-        rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(location)
+    def keep(self, rows: DataFrame, *, bulk: bool = False) -> DataFrame:
+        """Compute the rows now and return them as read back.
+
+        `bulk` is for much text that is soon dropped: it is only compressed, which is quicker than dictionaries.
+        """
+        location, options = self.new_location(), _BULK_OPTIONS if bulk else {}
+        rows.write.option(SUCCESS_MARKER_OPTION, False).options(**options).parquet(location)
         return self.spark.read.schema(rows.schema).parquet(location)
 
-    def keep_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    def keep_measured(self, rows: DataFrame, measure: Column, *, bulk: bool = False) -> tuple[DataFrame, Any]:
         """`keep`, plus the value of an aggregate that is observed during the write."""
         observation = Observation()
-        kept = self.keep(rows.observe(observation, measure.alias("value")))
+        kept = self.keep(rows.observe(observation, measure.alias("value")), bulk=bulk)
         return kept, observation.get["value"]
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -13,9 +13,10 @@ from tradetally.sinks import files
 from tradetally.sources.deliveries import FileFormat, scan_lines
 
 _MEMBERS = schema(date=STRING, rate=DOUBLE, symbol=VariantType())
-# A line as `write_rate_days` writes it. One that matches is strict JSON, and its quotation marks delimit its members.
+# A line as `write_rate_days` writes it. One that matches is strict JSON in ASCII, and its commas delimit its members.
 _PLAIN_LINE = (
-    r'\A\{"symbol":"[\w .-]{0,100}","rate":-?(?:0|[1-9]\d{0,20})\.\d{1,20}(?:E-?\d{1,3})?,"date":"[\d-]{10}"\}\z'
+    r'\A\{"symbol":"[\w .-]{0,100}","rate":-?(?:0|[1-9]\d{0,20})\.\d{1,20}(?:E-?\d{1,3})?,'
+    r'"date":"(?!0000)\d{4}-\d\d-\d\d"\}\z'
 )
 
 
@@ -31,22 +32,30 @@ def parse_rate_lines(lines: DataFrame) -> DataFrame:
     the member that does not fit. Absent and null members are null; unknown ones are ignored. A plain line is
     checked by one pattern and cut apart; only the others pay for a JSON parser.
     """
-    line, row, pieces = F.col("line"), F.col("row"), F.col("pieces")
-    is_plain = pieces.isNotNull()
-    date_text = F.when(is_plain, pieces[9]).otherwise(row["date"])
-    rate = F.when(is_plain, F.btrim(pieces[6], F.lit(":,")).cast(DOUBLE)).otherwise(row["rate"])
-    symbol = F.when(is_plain, pieces[3]).otherwise(row["symbol"].cast("string"))
+    line, row, plain = F.col("line"), F.col("row"), F.col("plain")
+    is_plain, comma, end = plain.isNotNull(), F.col("first_comma"), F.length(plain) + 1
+
+    def cut(start: Column, stop: Column) -> Column:
+        return F.substr(plain, start, stop - start).cast("string")
+
+    symbol_text = cut(F.lit(1 + len('{"symbol":"')), comma - 1)
+    rate_text = cut(comma + len(',"rate":'), end - len(',"date":"YYYY-MM-DD"}'))
+    date_text = cut(end - len('YYYY-MM-DD"}'), end - len('"}'))
+    rate = F.when(is_plain, rate_text.cast(DOUBLE)).otherwise(row["rate"])
+    symbol = F.when(is_plain, symbol_text).otherwise(row["symbol"].cast("string"))
     reason = (
         F.when(~is_plain & row.isNull(), "json")
-        .when(date_text.isNotNull() & F.col("date").isNull(), "date")
+        .when((is_plain | row["date"].isNotNull()) & F.col("date").isNull(), "date")
         .when(~is_text_or_null(row["symbol"]), "symbol")
     )
     parsed = (
-        lines.withColumn("pieces", F.when(line.rlike(_PLAIN_LINE), F.split(line, '"')))
+        lines.withColumn("plain", F.when(line.rlike(_PLAIN_LINE), line.cast("binary")))
+        .withColumn("first_comma", F.instr(line, ","))
         .withColumn("row", F.when(~is_plain, parse_object(line, _MEMBERS)))
-        .withColumn("date", strict_date(date_text))
+        .withColumn("date", F.when(is_plain, date_text.try_cast("date")).otherwise(strict_date(row["date"])))
     )
-    return compute_once(parsed, date=F.col("date"), rate=rate, symbol=symbol, reason=reason).drop("row", "pieces")
+    typed = compute_once(parsed, date=F.col("date"), rate=rate, symbol=symbol, reason=reason)
+    return typed.drop("row", "plain", "first_comma")
 
 
 def _current_days(spark: SparkSession, folder: str) -> list[str]:

@@ -64,7 +64,9 @@ class Warehouse:
         by_delivery = Partitioning("delivery", delivery_slot)
         delivered_rates = schema(RATES, file_name=STRING, batch=LONG)
         self.events = EventTable(spark, f"{location}/{self.names.events}")
-        self.rates = KeyedTable(spark, f"{location}/{self.names.rates}", delivered_rates, ["date"], by_delivery)
+        self.rates = KeyedTable(
+            spark, f"{location}/{self.names.rates}", delivered_rates, ["date"], by_delivery, clustered=True
+        )
         self.result = KeyedTable(spark, f"{location}/{self.names.result}", DAILY_VOLUME, REPORT_KEY, _BY_REPORT_DAY)
         self.totals = BatchTable(spark, f"{location}/{_TOTALS}", CURRENCY_TOTALS)
         self.ledger = BatchTable(spark, f"{location}/{_LEDGER}", LEDGER)
