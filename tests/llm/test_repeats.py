@@ -2,6 +2,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,33 @@ def brute_force(rows, size):
         yield doc_id, len(text), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
+def brute_force_passages(rows, size):
+    """The byte spans of each row that lie in `size` consecutive words which also start elsewhere."""
+    windows = []
+    for _, text in rows:
+        found = list(re.finditer(rb"\S+", (text or "").encode()))
+        runs = (found[at : at + size] for at in range(len(found) - size + 1))
+        windows.append([(b" ".join(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs])
+    counts = collections.Counter(passage for own in windows for passage, _, _ in own)
+    for own in windows:
+        spans = []
+        for passage, start, end in own:
+            if counts[passage] == 1:
+                continue
+            if spans and start <= spans[-1]["end"]:
+                spans[-1]["end"] = end
+            else:
+                spans.append({"start": start, "end": end})
+        yield spans
+
+
+def assert_passages_like_brute_force(spark, rows, size, **options):
+    result = remove_repeats(documents(spark, rows), passage_words=size, **options)
+    found = [(row["doc_id"], row["passages"]) for row in result.toArrow().to_pylist()]
+    expected = [(doc_id, spans) for (doc_id, _), spans in zip(rows, brute_force_passages(rows, size))]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def assert_like_brute_force(spark, rows, size, **options):
     result = remove_repeats(documents(spark, rows), size, **options)
     assert_same_rows(result.selectExpr("doc_id", "n_bytes", "size(spans)", "kept"), brute_force(rows, size))
@@ -79,9 +107,43 @@ def test_no_rows(spark):
     assert_like_brute_force(spark, [], 400)
 
 
+@pytest.mark.parametrize("size", [1, 6, 11])
+def test_random_texts_full_of_short_passages(spark, size):
+    chance = random.Random(size)
+    parts = ["a ", "a ", "a\n", "é ", "é\t ", "seventeen-letters"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(120)]
+    texts += ["once " * size, "again " * (size + 1), "to and fro " * 500]
+    assert_passages_like_brute_force(spark, [*enumerate(texts), *odd_rows()], size)
+
+
+def test_a_passage_spaced_in_too_many_ways_for_one_task_is_cut_finer(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    chance = random.Random(4)
+    passages = [words(chance, count) for count in (11, 20)]
+    settings = [[*words(chance, 3), *passages[n % 2], *words(chance, 3)] for n in range(100)]
+    texts = ["".join(word + chance.choice([" ", "\n", "  "]) for word in setting) for setting in settings]
+    assert_passages_like_brute_force(spark, [*enumerate(texts)], 12, min_bytes=200, max_anchor_bytes=800)
+
+
+def test_no_rows_have_no_passages(spark):
+    assert_passages_like_brute_force(spark, [], 51)
+
+
+def test_passages_of_over_fifty_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    chance = random.Random(5)
+    over, at_limit = (" ".join(word[:5] for word in words(chance, count)) for count in (51, 50))
+    texts = [f"one {over} two", f"three\n{over}", f"four {at_limit} five", f"six {at_limit} seven"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes")
+    assert_same_rows(result, [(0, 0, len(over)), (1, 0, len(over)), (2, 0, 0), (3, 0, 0)])
+
+
 def test_the_query(spark):
+    rows = stored_rows("sf0.001")
+    in_passages = [sum(span["end"] - span["start"] for span in spans) for spans in brute_force_passages(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest())
-        for doc_id, size, runs, kept in brute_force(stored_rows("sf0.001"), 400)
+        (doc_id, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest(), passage_bytes)
+        for (doc_id, size, runs, kept), passage_bytes in zip(brute_force(rows, 400), in_passages)
     ]
     assert_same_rows(repeated_passages(spark, data_folder("sf0.001")), expected)

@@ -88,13 +88,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur elsewhere too, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
+    """How much of each document lies in 400-byte strings that occur elsewhere too, and a digest of the rest.
+
+    `n_passage_bytes` counts the bytes in repeated passages of over 50 words, whether they are removed or not.
+    """
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         total_length(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        total_length(F.col("passages")).alias("n_passage_bytes"),
     )
 
 

@@ -7,10 +7,14 @@ anchor twice, and so may repeat itself. Only hashes are shuffled at first: an an
 and identical pieces are counted and travel as one *variant*. The variants of an anchor are then indexed together, and
 their matching statistics mark the repeats. An anchor with more variants than one index should hold is cut again by
 longer substrings, until at last the substring is the window itself.
+
+Repeated *passages* are found by the same steps, with windows of words instead of bytes. Words are few enough that the
+windows of an anchor's variants are compared by their hashes.
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +25,43 @@ from pyspark.sql import functions as F
 from tradetally.llm.arrays import gaps_between, let, span_length
 from tradetally.llm.documents import with_marked_spans
 from tradetally.llm.run_index import MAX_SYMBOLS, RunLengthIndex
-from tradetally.llm.text_buffers import eight_bytes, flat_bytes, offsets_of, slices_by_size, true_runs
+from tradetally.llm.text_buffers import (
+    eight_bytes,
+    flat_bytes,
+    offsets_of,
+    places_in_runs,
+    slices_by_size,
+    small_batches,
+    span_hashes,
+    true_runs,
+)
 from tradetally.operators.joins import broadcast_if_small, join_lookup
 from tradetally.sinks.scratch import Scratch
 
 # A text is named by two numbers: a document by its id and hash, a variant by its anchor and hash.
 _TEXT = ["text_id", "text_hash"]
 _VARIANT = ["anchor", "piece"]
+_PIECE = [*_TEXT, "offset", "size", "periodic", *_VARIANT]
 
 _INDEX_BYTES = 1 << 18
 _WINDOWS_PER_STEP = 1 << 20
+_WORD_BATCH_BYTES = 1 << 19
 _PIECES_PER_BATCH = 50_000
 _REFINEMENT = 8
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_anchor_bytes: int = 2_000_000) -> DataFrame:
+class _Search(NamedTuple):
+    """Windows of so many bytes or words: how to `cut` texts into pieces, and to `match` the windows of variants."""
+
+    window: int
+    cut: Callable[[int, int, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    match: Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_anchor_bytes: int = 2_000_000, passage_words: int | None = None
+) -> DataFrame:
     """For each row: doc_id, `n_bytes`, the removed `spans` of its UTF-8 bytes, and the bytes that are `kept`.
 
     A byte is removed if it lies in a string of `min_bytes` that also starts anywhere else, in the same document too
@@ -44,18 +69,32 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_anchor_bytes: int
     character. Null texts are empty. Each row is a document whatever its doc_id, so repeated rows remove each other.
     Texts of any length are searched whole, other columns are ignored, and no rows give no rows. `max_anchor_bytes`
     bounds one index and has no effect on the result.
+
+    `passage_words` adds `passages`: the spans of input bytes that lie in so many consecutive words which also start
+    anywhere else, however they are spaced. ASCII white space parts words. This shows copied text that is too short in
+    bytes to be removed, and changes no other column.
     """
     if not 0 < 4 * min_bytes <= max_anchor_bytes <= MAX_SYMBOLS:
         raise ValueError(f"need 0 < 4 * min_bytes <= max_anchor_bytes <= {MAX_SYMBOLS}")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     texts = docs.select(
         "doc_id",
         F.xxhash64("doc_id").alias("text_id"),
         F.xxhash64("text").alias("text_hash"),
         F.coalesce("text", F.lit("")).cast("binary").alias("data"),
     )
-    with Scratch(docs.sparkSession) as scratch:
-        marks = _repeated_ranges(texts, min_bytes, min_bytes - min_bytes // 4, max_anchor_bytes, scratch)
-        marked = with_marked_spans(texts, marks, _TEXT)
+
+    def with_spans(rows: DataFrame, search: _Search) -> DataFrame:
+        with Scratch(docs.sparkSession) as scratch:
+            marks = _repeated_ranges(texts, search, search.window - search.window // 4, max_anchor_bytes, scratch)
+            return with_marked_spans(rows, marks, _TEXT)
+
+    marked, reported = texts, []
+    if passage_words is not None:
+        by_words = _Search(passage_words, _cut_at_words, _repeated_words)
+        marked, reported = with_spans(texts, by_words).withColumnRenamed("spans", "passages"), ["passages"]
+    marked = with_spans(marked, _Search(min_bytes, _cut_into_pieces, _repeated_bytes))
 
     gaps = gaps_between(F.col("spans"), F.length("data"))
     # Joining strings does not look at their encoding, so any bytes pass through the casts unchanged.
@@ -63,17 +102,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_anchor_bytes: int
         F.col("data"), lambda data: F.transform(gaps, lambda gap: data.substr(gap["start"] + 1, span_length(gap)))
     )
     kept = F.array_join(parts.cast("array<string>"), "").cast("binary")
-    return marked.select("doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    size = F.length("data").cast("long")
+    return marked.select("doc_id", size.alias("n_bytes"), "spans", kept.alias("kept"), *reported)
 
 
-def _repeated_ranges(texts: DataFrame, window: int, reach: int, max_bytes: int, scratch: Scratch) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, search: _Search, reach: int, max_bytes: int, scratch: Scratch) -> DataFrame:
     """Ranges `start` .. `end` of named texts that cover exactly their repeated windows.
 
     A window's anchor is chosen among `reach` substrings, so a piece holds at most that many windows.
     """
-    cut = functools.partial(_cut_into_pieces, window, reach)
+    cut = functools.partial(search.cut, search.window, reach)
     columns = "text_id long, text_hash long, offset int, size int, periodic boolean, anchor long, piece long"
-    pieces = scratch.keep(texts.select(*_TEXT, "data").where(F.length("data") >= window).mapInArrow(cut, columns))
+    long_enough = texts.select(*_TEXT, "data").where(F.length("data") >= search.window)
+    pieces = scratch.keep(long_enough.mapInArrow(cut, columns))
     shared_anchors = pieces.groupBy("anchor").agg(_recurs()).where("recurs").select("anchor")
     pieces = scratch.keep(join_lookup(pieces, shared_anchors, ["anchor"], "left_semi"))
 
@@ -84,11 +125,15 @@ def _repeated_ranges(texts: DataFrame, window: int, reach: int, max_bytes: int,
 
     rivals, any_crowded = scratch.keep_measured(_rivals(variants, texts, max_bytes, scratch), F.bool_or("crowded"))
     families = rivals.where(~F.col("crowded")).groupBy("anchor").agg(F.collect_list(F.struct("piece", "data")))
-    match = functools.partial(_mark_long_matches, window)
+    match = functools.partial(_mark_long_matches, search)
     found = found.union(families.mapInArrow(match, "anchor long, piece long, start int, end int"))
     if any_crowded:
         crowd = rivals.where("crowded").select(*_VARIANT, "data").toDF(*_TEXT, "data")
-        found = found.union(_repeated_ranges(crowd, window, max(reach // _REFINEMENT, 1), max_bytes, scratch))
+        if reach > 1:
+            found = found.union(_repeated_ranges(crowd, search, max(reach // _REFINEMENT, 1), max_bytes, scratch))
+        else:
+            # The anchor now stands for the whole window, so its variants are the same words in other spacing.
+            found = found.union(crowd.select(*_TEXT, F.lit(0), F.length("data")))
 
     shifted = ((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end"))
     return join_lookup(pieces, found, _VARIANT, "inner").select(*_TEXT, *shifted)
@@ -114,8 +159,7 @@ def _cut_into_pieces(window: int, reach: int, batches: Iterator[pa.RecordBatch])
         rows, offsets, sizes, periodic, anchors, hashes = np.array(pieces, np.uint64).reshape(-1, 6).view(np.int64).T
         pieces.clear()
         columns = [*(batch[name].take(rows) for name in _TEXT), offsets.astype(np.int32), sizes.astype(np.int32)]
-        names = [*_TEXT, "offset", "size", "periodic", *_VARIANT]
-        return pa.record_batch([*columns, periodic != 0, anchors, hashes], names=names)
+        return pa.record_batch([*columns, periodic != 0, anchors, hashes], names=_PIECE)
 
     for batch in batches:
         data, offsets = flat_bytes(batch["data"])
@@ -145,10 +189,47 @@ def _pieces_of(text: np.ndarray, window: int, reach: int) -> Iterator[tuple[int,
                 yield base + start, len(piece), periodic, anchor, xxhash.xxh3_64_intdigest(piece)
 
 
+def _cut_at_words(window: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces that begin and end with a word. Every window of words lies in exactly one."""
+    for batch in small_batches(batches, "data", _WORD_BATCH_BYTES):
+        data, offsets = flat_bytes(batch["data"])
+        rows, starts, ends, hashes = _words_of(data, offsets)
+        if len(rows) < window:
+            continue
+        hashes = _widened(hashes, 1, window - reach + 1)
+        anchors = _sliding_minima(hashes, reach)
+        rows, in_one_text = rows[: len(anchors)], rows[: len(anchors)] == rows[window - 1 :]
+        changes = np.flatnonzero((anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])) + 1
+        firsts, stops = true_runs(in_one_text, changes)
+        counts = (stops - firsts - 1) // reach + 1
+        firsts = np.repeat(firsts, counts) + reach * places_in_runs(counts)
+        lasts = np.minimum(firsts + reach, np.repeat(stops, counts)) - 1
+        # An anchor that drops out before the piece's last window occurs in the piece a second time.
+        dropped = offsets_of(hashes[: len(anchors)] == anchors)
+
+        rows, starts, ends, content = rows[firsts], starts[firsts], ends[lasts + window - 1], memoryview(data)
+        pieces = (xxhash.xxh3_64_intdigest(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
+        place = [(starts - offsets[rows]).astype(np.int32), (ends - starts).astype(np.int32)]
+        variant = [anchors[firsts].view(np.int64), np.fromiter(pieces, np.uint64).view(np.int64)]
+        owners = [batch[name].take(rows) for name in _TEXT]
+        yield pa.record_batch([*owners, *place, dropped[lasts] > dropped[firsts], *variant], names=_PIECE)
+
+
+def _words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: the number of its text, where it starts and ends in `data`, and its hash."""
+    starts, ends = true_runs((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))), offsets)
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
+    return rows, starts, ends, span_hashes(data, starts, ends)
+
+
 def _substring_hashes(text: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the `length` bytes from each position on, built by doubling the stretch that it covers."""
+    """A hash of the `length` bytes from each position on."""
     values, covered = (eight_bytes(text)[: len(text) - 7], 8) if length >= 8 else (text.astype(np.uint64), 1)
-    values = values * _SCRAMBLER
+    return _widened(values * _SCRAMBLER, covered, length)
+
+
+def _widened(values: np.ndarray, covered: int, length: int) -> np.ndarray:
+    """Hashes of `length` symbols from those of `covered` symbols, built by doubling the stretch that they cover."""
     while covered < length:
         step = min(covered, length - covered)
         left = values[:-step]
@@ -164,8 +245,8 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _mark_long_matches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index the variants of several anchors at a time, and give the ranges of them that long matches cover."""
+def _mark_long_matches(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match the variants of several anchors at a time, and give the ranges of them that long matches cover."""
     for batch in batches:
         anchors, families = batch.columns
         variants, counts = families.flatten(), families.value_lengths().to_numpy()
@@ -174,8 +255,26 @@ def _mark_long_matches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         for block in slices_by_size(np.diff(symbols), _INDEX_BYTES):
             first = bounds[block.start]
             data, offsets = flat_bytes(variants.field("data")[first : bounds[block.stop]])
-            starts, stops = true_runs(RunLengthIndex(data, offsets).matching_statistics() >= window, offsets)
+            starts, ends = search.match(search.window, data, offsets)
             owners = np.searchsorted(offsets, starts, "right") - 1
-            ranges = ((bound - offsets[owners]).astype(np.int32) for bound in (starts, stops - 1 + window))
+            ranges = ((bound - offsets[owners]).astype(np.int32) for bound in (starts, ends))
             named = [anchors[first + owners], variants.field("piece").take(first + owners)]
             yield pa.record_batch([*named, *ranges], names=[*_VARIANT, "start", "end"])
+
+
+def _repeated_bytes(window: int, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of ranges of `data` that cover the windows of bytes which these texts hold more than once."""
+    starts, stops = true_runs(RunLengthIndex(data, offsets).matching_statistics() >= window, offsets)
+    return starts, stops - 1 + window
+
+
+def _repeated_words(window: int, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for windows of words. Each text holds at least one."""
+    rows, starts, ends, hashes = _words_of(data, offsets)
+    hashes = _widened(hashes, 1, window)
+    in_one_text = rows[: len(hashes)] == rows[window - 1 :]
+    _, kinds, counts = np.unique(hashes[in_one_text], return_inverse=True, return_counts=True)
+    repeated = np.zeros(len(rows), bool)
+    repeated[np.flatnonzero(in_one_text)] = counts[kinds] > 1
+    firsts, stops = true_runs(repeated, np.searchsorted(starts, offsets))
+    return starts[firsts], ends[stops + window - 2]
